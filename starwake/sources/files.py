@@ -1,0 +1,66 @@
+"""The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder at a local path or at an HDFS or object-store address."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def exists(self, name: str = ".") -> bool:
+        return self._system.exists(self._at(name))
+
+    def sizes(self, subfolder: str) -> dict[str, int]:
+        """Size in bytes of each Parquet file in a subfolder, by its path from this folder."""
+        found = self._system.listStatus(self._at(subfolder))
+        sizes = {status.getPath().getName(): status.getLen() for status in found}
+        return {f"{subfolder}/{name}": size for name, size in sorted(sizes.items()) if name.endswith(".parquet")}
+
+    def names(self, subfolder: str) -> list[str]:
+        if not self.exists(subfolder):
+            return []
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._at(subfolder)))
+
+    def read_text(self, name: str) -> str:
+        stream = self._system.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all. Raises FileExistsError if the name is taken."""
+        draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(name) or not self._system.rename(draft, self._at(name)):
+            self._system.delete(draft, False)
+            raise FileExistsError(self / name)
+
+    def _at(self, name: str):
+        return self._hadoop_path(self / name)
+
+
+class OwnFolder(Folder):
+    """A new, uniquely named folder under `parent`: the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._system.delete(self._hadoop_path(self.path), True)

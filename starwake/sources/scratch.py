@@ -1,0 +1,82 @@
+"""Intermediate results, written to the cluster's shared folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import functools
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starwake.sources.files import OwnFolder
+
+SHARED_FOLDER = "spark.checkpoint.dir"
+SMALL_INPUT_BYTES = "spark.starwake.smallInputBytes"
+
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names. Only a local session may go without one."""
+    configured = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER} to a folder that every executor can reach")
+    return _local_folder()
+
+
+@functools.cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="starwake-")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path under the shared folder, for a job that was given no place to write to."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Everything staged inside this block is removed when it ends."""
+    folder = OwnFolder(spark, shared_folder(spark), "scratch")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write `rows` as Parquet and read them back, in `spark` if given.
+
+    This cuts the lineage, and later readers get column pruning and a true size to plan joins with.
+    """
+    spark = spark or rows.sparkSession
+    scope = _scope.get()
+    path = scope / uuid.uuid4().hex if scope else new_folder(spark, "staged")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """`rows` made cheap to read several times: staged, unless computing them again costs less."""
+    return rows if is_small(rows) else stage(rows)
+
+
+def small_input_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(SMALL_INPUT_BYTES, str(16 * 2**20)))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files behind `rows` are, together, less than one task's worth. Runs no job.
+
+    A source of unknown size is not small. The answer picks between equivalent plans, never results.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = {int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size())}
+    return sum(sizes) <= small_input_bytes(rows.sparkSession)
