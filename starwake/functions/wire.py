@@ -1,125 +1,101 @@
-"""Typed values from the JSON forms that the feed sends. Each reader gives null for an unfit value."""
+"""Typed values from the JSON forms that the feed sends, as SQL expressions.
 
-from __future__ import annotations
+Fields are parsed as variants, because a variant remembers what a plain JSON schema forgets: whether
+a number was quoted, and whether a field was absent or null. Each reader gives null for an unfit value.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from __future__ import annotations
 
-from starwake.functions.times import date_from_days, time_from_millis
 from starwake.schemas import MONEY, TIME, Field
 
-_BASE64 = r"\A[A-Za-z0-9+/]+={0,2}\z"
+# Years 1 to 9999, as days and as milliseconds since 1970-01-01.
+_DAYS = "between -719162 and 2932896"
+_MILLIS = "between -62135596800000 and 253402300799999"
+
+_BASE64 = r"\A(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 _NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,4})?\z"
 _MAX_SCALE = 16_383
 _LIMB_DIGITS = 15
 
 
-def wire_type(field: Field) -> str:
-    """The type to parse a field as.
+def is_sent(raw: str) -> str:
+    """Whether a variant holds anything but JSON null."""
+    return f"({raw} is not null and not is_variant_null({raw}))"
 
-    Spark's JSON reader is strict about integers, but would read a number as text and cannot tell
-    an absent field from a null one. A variant keeps both distinctions.
-    """
-    return "bigint" if field.type in ("bigint", "int", "date", TIME) else "variant"
 
+def json_type(raw: str) -> str:
+    """The JSON name of a variant's type."""
+    return f"""case left(schema_of_variant({raw}), 4)
+        when 'VOID' then 'null' when 'BOOL' then 'boolean' when 'STRI' then 'string'
+        when 'OBJE' then 'object' when 'ARRA' then 'array' else 'number' end"""
 
-def is_sent(field: Field, raw: Column) -> Column:
-    """Whether the parsed field holds anything but JSON null."""
-    return raw.isNotNull() if wire_type(field) == "bigint" else raw.isNotNull() & ~F.is_variant_null(raw)
 
+def time_from_millis(millis: str) -> str:
+    """The zone-less time that many milliseconds after 1970-01-01; null outside years 1 to 9999."""
+    return f"if({millis} {_MILLIS}, timestamp_ntz '1970-01-01' + interval '0.001' second * {millis}, null)"
 
-def read_value(field: Field, raw: Column) -> Column:
-    """The column value of a parsed field other than a price."""
+
+def read_value(field: Field, raw: str) -> str:
+    """The column value of a field other than a price."""
+    if field.type == "boolean":
+        return _typed(raw, "BOOLEAN")
+    if field.type == "string":
+        text = _typed(raw, "STRING")
+        return f"if(length({text}) <= {field.max_length}, cast({raw} as string), null)" if field.max_length else text
+    integer = _typed(raw, "BIGINT")
     if field.type == "date":
-        return date_from_days(raw)
+        return f"if({integer} {_DAYS}, date_from_unix_date(cast({raw} as int)), null)"
     if field.type == TIME:
-        return time_from_millis(raw)
-    if field.type in ("bigint", "int"):
-        return raw.try_cast(field.type)
-    if field.type == "boolean":
-        return _variant_of(raw, "BOOLEAN")
-    text = _variant_of(raw, "STRING")
-    return text if field.max_length is None else F.when(F.length(text) <= field.max_length, text)
+        return time_from_millis(integer)
+    return f"try_cast({integer} as {field.type})"
 
 
-def json_type(value: Column) -> Column:
-    """The JSON name of a variant's type."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind == "VOID", "null")
-        .when(kind.isin("BOOLEAN", "STRING"), F.lower(kind))
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.isNotNull(), "number")
-    )
-
-
-def price_parts(raw: Column) -> Column:
-    """A price's wire form taken apart, for `read_price`."""
-    return F.when(
-        raw.isNotNull(),
-        F.struct(
-            F.schema_of_variant(raw).alias("kind"),
-            raw.alias("plain"),
-            _variant_of(F.try_variant_get(raw, "$.scale", "variant"), "BIGINT").alias("scale"),
-            _variant_of(F.try_variant_get(raw, "$.value", "variant"), "STRING").alias("unscaled"),
-        ),
-    )
-
-
-def read_price(parts: Column, reparsed: Column) -> Column:
+def read_price(raw: str, exact_number: str) -> str:
     """A price sent as a bare number, a quoted number or {"scale": n, "value": base64}.
 
     It is read exactly and rounded half away from zero to ten places. A variant holds a bare number
-    with an exponent or over 38 digits as a double; only then is `reparsed`, the same number parsed
+    with an exponent or over 38 digits as a double; only then is `exact_number`, the same field parsed
     straight to a decimal, evaluated.
     """
-    kind, plain = parts["kind"], parts["plain"]
-    text = F.try_variant_get(plain, "$", "string")
-    size = F.abs(F.try_variant_get(plain, "$", "double"))
-    return (
-        F.when(kind.startswith("OBJECT"), scaled_decimal(parts["unscaled"], parts["scale"]))
-        .when(kind == "STRING", F.when(text.rlike(_NUMBER), text.try_cast(MONEY)))
-        .when(kind == "DOUBLE", F.when(size == 0, F.lit(0).cast(MONEY)).when(size < 1e18, reparsed))
-        .when((kind == "BIGINT") | kind.startswith("DECIMAL"), F.try_variant_get(plain, "$", MONEY))
-    )
-
-
-def scaled_decimal(unscaled: Column, scale: Column) -> Column:
-    """A base64 big-endian two's-complement integer of any length, divided by ten to the `scale`."""
-    readable = unscaled.rlike(_BASE64) & (F.length(unscaled) % 4 == 0) & scale.between(-_MAX_SCALE, _MAX_SCALE)
-    octets = F.unbase64(unscaled)
-    digits = F.hex(octets)
-    negative = digits >= "8"
-    sign_extended = F.lpad(digits, 16, F.when(negative, "F").otherwise("0"))
-    integer = F.when(F.length(octets) <= 8, F.conv(sign_extended, 16, -10)).otherwise(_long_integer(octets, negative))
-    # Shifting the point in the text is exact, where a decimal division would lose places.
-    return F.when(readable, F.concat(integer, F.lit("E"), (-scale).cast("string")).try_cast(MONEY))
-
-
-def _long_integer(octets: Column, negative: Column) -> Column:
-    """Decimal text of an integer beyond 64 bits, by long multiplication on 15-digit limbs, lowest first."""
-    size = F.length(octets)
-    base = 10**_LIMB_DIGITS
+    kind, text, size = f"schema_of_variant({raw})", f"cast({raw} as string)", f"abs(cast({raw} as double))"
+    unscaled = _typed(f"try_variant_get({raw}, '$.value')", "STRING")
+    scale = _typed(f"try_variant_get({raw}, '$.scale')", "BIGINT")
+    return f"""case
+        when {raw} is null then null
+        when {kind} like 'OBJECT%' then {_scaled_decimal(unscaled, scale)}
+        when {kind} = 'DOUBLE' then case when {size} = 0 then 0 when {size} < 1e18 then {exact_number} end
+        when {text} rlike r'{_NUMBER}' then try_cast({text} as {MONEY}) end"""
 
-    def magnitude_octet(position: Column) -> Column:
-        octet = F.conv(F.hex(octets.substr(position, F.lit(1))), 16, 10).cast("bigint")
-        return F.when(negative, 255 - octet + (position == size).cast("int")).otherwise(octet)
 
-    def carry_into(done: Column, limb: Column) -> Column:
-        value = limb * 256 + done["carry"]
-        carry = F.call_function("div", value, F.lit(base))
-        return F.struct(F.concat(done["limbs"], F.array(value % base)).alias("limbs"), carry.alias("carry"))
+def _typed(raw: str, kind: str) -> str:
+    return f"if(schema_of_variant({raw}) = '{kind}', cast({raw} as {kind}), null)"
 
-    def shift_in(limbs: Column, position: Column) -> Column:
-        start = F.struct(F.array().cast("array<bigint>").alias("limbs"), magnitude_octet(position).alias("carry"))
-        return F.aggregate(limbs, start, carry_into, lambda done: done["limbs"])
 
-    zero = F.array_repeat(F.lit(0).cast("bigint"), (size / 6).cast("int") + 1).cast("array<bigint>")
-    limbs = F.aggregate(F.sequence(F.lit(1), size), zero, shift_in)
-    padded = F.transform(F.reverse(limbs), lambda limb: F.lpad(limb.cast("string"), _LIMB_DIGITS, "0"))
-    return F.concat(F.when(negative, "-").otherwise(""), F.array_join(padded, ""))
-
-
-def _variant_of(raw: Column, kind: str) -> Column:
-    return F.when(F.schema_of_variant(raw) == kind, F.try_variant_get(raw, "$", kind))
+def _scaled_decimal(unscaled: str, scale: str) -> str:
+    """A base64 big-endian two's-complement integer of any length, divided by ten to the `scale`."""
+    digits = f"hex(unbase64({unscaled}))"
+    integer = f"""if(length({digits}) <= 16,
+        conv(lpad(nullif({digits}, ''), 16, if({digits} >= '8', 'F', '0')), 16, -10),
+        transform(array({digits}), digits -> {_long_integer("digits")})[0])"""
+    # Shifting the point in the text is exact, where a decimal division would lose places.
+    return f"""if({unscaled} rlike r'{_BASE64}' and {scale} between -{_MAX_SCALE} and {_MAX_SCALE},
+        try_cast(concat({integer}, 'E', -{scale}) as {MONEY}), null)"""
+
+
+def _long_integer(digits: str) -> str:
+    """Decimal text of a hexadecimal two's-complement integer beyond 64 bits, by long multiplication."""
+    negative, octets, base = f"{digits} >= '8'", f"cast(length({digits}) / 2 as int)", 10**_LIMB_DIGITS
+    octet = f"cast(conv(substr({digits}, 2 * place - 1, 2), 16, 10) as bigint)"
+    magnitude = f"if({negative}, 255 - {octet} + if(place = {octets}, 1, 0), {octet})"
+    lowest_first = f"""aggregate(
+        sequence(1, {octets}),
+        cast(array_repeat(0, cast({octets} / 6 as int) + 1) as array<bigint>),
+        (limbs, place) -> aggregate(
+            limbs,
+            named_struct('limbs', cast(array() as array<bigint>), 'carry', {magnitude}),
+            (done, limb) -> named_struct(
+                'limbs', concat(done.limbs, array((limb * 256 + done.carry) % {base})),
+                'carry', (limb * 256 + done.carry) div {base}),
+            done -> done.limbs))"""
+    padded = f"transform(reverse({lowest_first}), limb -> lpad(cast(limb as string), {_LIMB_DIGITS}, '0'))"
+    return f"concat(if({negative}, '-', ''), array_join({padded}, ''))"

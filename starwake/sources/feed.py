@@ -10,95 +10,106 @@ run for the few messages that have no usable `after` or that the first parse had
 
 from __future__ import annotations
 
-import functools
-import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from starwake.functions import wire
-from starwake.functions.times import time_from_millis
-from starwake.schemas import CHANGE_FEED, ENTITIES, MONEY, PRODUCTS, UPDATED_AT, Field, Table, business_fields, topic_of
+from starwake.schemas import ENTITIES, MONEY, PRODUCTS, UPDATED_AT, Field, Table, business_fields, topic_of
 
 # Create, update, delete and snapshot read.
 OPERATIONS = ("c", "u", "d", "r")
-REJECTIONS = ("bad_json", "missing_field", "bad_value")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "trouble"}
+IS_CHANGE = "outcome = 'change'"
+IS_REJECTED = "outcome in ('bad_json', 'missing_field', 'bad_value')"
+IS_TOMBSTONE = "coalesce(msg_value, '') = ''"
 
-
-def on_topics(feed: DataFrame, entities: Sequence[Table] = ENTITIES) -> DataFrame:
-    return feed.where(F.col("topic").isin([topic_of(entity) for entity in entities]))
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'trouble')"
 
 
-def entity_name(entities: Sequence[Table] = ENTITIES) -> Column:
-    """The entity that a feed row's topic carries; null for any other topic."""
-    topics = [topic_of(entity) for entity in entities]
-    return F.when(F.col("topic").isin(topics), F.substring_index("topic", ".", -1))
+def on_topics(feed: DataFrame, entities: Sequence[Table] = ENTITIES) -> DataFrame:
+    return feed.where(feed["topic"].isin([topic_of(entity) for entity in entities]))
 
 
-def value_columns(entities: Sequence[Table]) -> list[str]:
-    """The typed image columns that `classify` gives for these entities."""
-    return [field.name for field in _fields(entities)]
+def with_entity(feed: DataFrame, entities: Sequence[Table] = ENTITIES) -> DataFrame:
+    """Add `entity`, the source table that a row's topic carries; null for any other topic."""
+    cases = " ".join(f"when '{topic_of(entity)}' then '{entity.name}'" for entity in entities)
+    return feed.selectExpr("*", f"case topic {cases} end as entity")
 
 
-def classify(feed: DataFrame, entities: Sequence[Table] = ENTITIES, with_before: bool = False) -> DataFrame:
-    """Every feed row with its `entity`, its `outcome` and, meaningful for changes only, its content.
+def classify(feed: DataFrame, columns: Sequence[str], entities: Sequence[Table] = ENTITIES) -> DataFrame:
+    """The `outcome` of every feed row, and the named `columns`. Works on batches and on streams.
 
     The outcome is the first that fits of other_topic, tombstone, bad_json, other_op, no_image,
-    missing_field, bad_value and change. The content is op, from_after, entity_id, the image's typed
-    columns, change_time, commit_time and lsn. `with_before` adds `before`, a struct of the typed
-    columns that is null unless the before image is well formed. Works on batches and on streams.
+    missing_field, bad_value and change. On offer are the feed's own columns, `entity`, and, meaningful
+    for changes only: op, from_after, entity_id, the image's typed columns, change_time, commit_time,
+    lsn, and `before`, a struct of the typed columns that is null unless the before image is well formed.
     """
-    expressions = _Decoder(tuple(entities), with_before)
-    rows = feed.select(*CHANGE_FEED.columns, entity_name(entities).alias("entity"))
-    for step in expressions.steps:
-        rows = _computed_once(rows, step)
-    return rows.select(*CHANGE_FEED.columns, "entity", *expressions.content)
-
-
-def changes(
-    feed: DataFrame, entities: Sequence[Table] = ENTITIES, columns: Iterable[str] = (), with_before: bool = False
-) -> DataFrame:
+    row = _row_type(entities)
+    earlier = f"{parse_message(f'before: {row}')}.message.before"
+    # A known key settles that an object is not empty; only without one are its fields counted.
+    keys = ", ".join(f"parsed.message.after.{entity.key}" for entity in entities)
+    from_after = f"parsed.message.after is not null and (coalesce({keys}) is not null or {_has_fields('after')})"
+    sides = {"image": (f"if({from_after}, parsed.message.after, {earlier})", "from_after")}
+    if "before" in columns:
+        sides["earlier"] = (f"if(parsed.message.op in ('u', 'd'), {earlier}, null)", "false")
+
+    envelope = parse_message(f"op: string, after: {row}, source: struct<ts_ms: bigint, lsn: bigint>")
+    typed = (
+        with_entity(feed, entities)
+        .selectExpr("*", f"if(entity is null or {IS_TOMBSTONE}, null, {envelope}) as parsed")
+        .selectExpr(
+            "*",
+            f"{is_json_object('parsed')} as is_object",
+            f"{from_after} as from_after",
+            "parsed.message.op",
+            "parsed.message.source.*",
+            *(f"if(parsed is null, null, {raw}) as raw_{side}" for side, (raw, _) in sides.items()),
+        )
+        .selectExpr("*", *(f"{_values(entities, side, after)} as {side}" for side, (_, after) in sides.items()))
+    )
+    derived = {
+        **{field.name: f"image.{field.name}" for field in _fields(entities)},
+        "outcome": _outcome(entities),
+        "entity_id": _by_entity(entities, lambda entity: f"image.{entity.key}"),
+        "change_time": "coalesce(image.updated_at, ingest_ts)",
+        "commit_time": f"coalesce({wire.time_from_millis('ts_ms')}, ingest_ts)",
+        "before": f"if({_fault(entities, 'earlier')} is null, earlier, null)",
+    }
+    return fenced(typed.selectExpr(*(f"{derived.get(name, name)} as {name}" for name in ("outcome", *columns))))
+
+
+def changes(feed: DataFrame, columns: Sequence[str], entities: Sequence[Table] = ENTITIES) -> DataFrame:
     """One row per change of these entities: its seq and the named `columns` of `classify`.
 
     Copies are dropped after decoding, so only the narrow typed columns are shuffled.
     """
-    decoded = classify(on_topics(feed, entities), entities, with_before)
-    return decoded.where(F.col("outcome") == "change").select("seq", *columns).distinct()
+    classified = classify(on_topics(feed, entities), ["seq", *columns], entities)
+    return classified.where(IS_CHANGE).drop("outcome").distinct()
 
 
-def rejected_messages(classified: DataFrame) -> DataFrame:
-    """The malformed messages among `classified`, unaltered, with the reason."""
-    rejected = classified.where(F.col("outcome").isin(*REJECTIONS))
-    return rejected.select(*CHANGE_FEED.columns, F.col("outcome").alias("reason"))
-
-
-def parse_message(schema: str) -> Column:
+def parse_message(schema: str) -> str:
     """`msg_value` parsed as {message: schema, complete, trouble}.
 
     Spark stops reading at the end of the first JSON value. Framing the text in an outer object makes
     trailing rubbish a syntax error, so `complete` is only reached after one whole value.
     """
-    framed = F.concat(F.lit('{"message":'), F.col("msg_value"), F.lit(',"complete":true}'))
-    return F.from_json(framed, f"message struct<{schema}>, complete boolean, trouble string", _STRICT_JSON)
+    framed = """concat('{"message":', msg_value, ',"complete":true}')"""
+    return f"from_json({framed}, 'message struct<{schema}>, complete boolean, trouble string', {_STRICT})"
 
 
-def is_json_object(parsed: Column) -> Column:
+def is_json_object(parsed: str) -> str:
     """Whether the text behind a `parse_message` result is one JSON object.
 
-    Trouble may be bad syntax or just an ill-typed field; a parse that reads no field tells which.
+    Trouble may be bad syntax or just an ill-typed field; a parse that accepts any type tells which.
     """
-    syntax_only = parse_message("op: string")
-    sound = F.when(parsed["trouble"].isNull(), True).otherwise(syntax_only["trouble"].isNull())
-    return F.coalesce(parsed["complete"] & parsed["message"].isNotNull() & sound, F.lit(False))
+    sound = f"{parsed}.trouble is null or {parse_message('op: string')}.trouble is null"
+    return f"if({parsed}.complete and {parsed}.message is not null, {sound}, false)"
 
 
-def _computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add columns behind a one-row generator, so that no filter is pushed beneath them to parse again."""
-    packed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", packed.alias("_packed")).select("*", F.inline(F.array("_packed"))).drop("_packed")
+def fenced(rows: DataFrame) -> DataFrame:
+    """`rows` behind a one-row generator. A filter pushed beneath it would parse the JSON over again."""
+    return rows.selectExpr("inline(array(struct(*)))")
 
 
 def _fields(entities: Sequence[Table]) -> list[Field]:
@@ -106,108 +117,55 @@ def _fields(entities: Sequence[Table]) -> list[Field]:
     return [*fields.values(), UPDATED_AT]
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return functools.reduce(operator.or_, conditions)
-
-
-class _Decoder:
-    """The columns of `classify`, in steps that each build on the one before."""
-
-    def __init__(self, entities: tuple[Table, ...], with_before: bool):
-        self.entities = entities
-        self.fields = _fields(entities)
-        self.prices = [field for field in self.fields if field.type == MONEY]
-        row = ", ".join(f"{field.name}: {wire.wire_type(field)}" for field in self.fields)
-
-        parsed, message = F.col("parsed"), F.col("parsed.message")
-        readable = F.col("entity").isNotNull() & (F.col("msg_value") != "")
-        envelope = f"op: string, after: struct<{row}>, source: struct<ts_ms: bigint, lsn: bigint>"
-        doubtful = parsed["trouble"].isNotNull() | self._own_key(message["after"]).isNull()
-        wants_before = F.col("parsed").isNotNull() & (doubtful | F.lit(with_before))
-        loosely = parse_message("after: map<string, string>, before: map<string, string>")["message"]
-        from_after = F.col("texts").isNull() | F.coalesce(F.size("texts.after") > 0, F.lit(False))
-
-        def side(prefix: str, pick) -> dict[str, Column]:
-            raw = pick(message["after"], F.col("earlier.message.before"))
-            return {
-                f"{prefix}_raw": raw,
-                f"{prefix}_texts": pick(F.col("texts.after"), F.col("texts.before")),
-                **{f"{prefix}_{field.name}": wire.price_parts(raw[field.name]) for field in self.prices},
-            }
-
-        sides = {"image": lambda after, before: F.when(from_after, after).otherwise(before)}
-        if with_before:
-            sides["before"] = lambda after, before: before
-
-        self.steps = [
-            {"parsed": F.when(readable, parse_message(envelope))},
-            {"earlier": F.when(wants_before, parse_message(f"before: struct<{row}>"))},
-            {"texts": F.when(parsed.isNotNull() & (doubtful | F.col("earlier.trouble").isNotNull()), loosely)},
-            {name: column for prefix, pick in sides.items() for name, column in side(prefix, pick).items()},
-            {prefix: self._values(prefix, pick) for prefix, pick in sides.items()},
-            {"outcome": self._outcome(from_after)},
-        ]
-        self.content = [
-            F.col("outcome"),
-            message["op"].alias("op"),
-            from_after.alias("from_after"),
-            self._own_key(F.col("image")).alias("entity_id"),
-            F.col("image.*"),
-            F.coalesce("image.updated_at", "ingest_ts").alias("change_time"),
-            F.coalesce(time_from_millis(message["source"]["ts_ms"]), "ingest_ts").alias("commit_time"),
-            message["source"]["lsn"].alias("lsn"),
-        ]
-        if with_before:
-            self.content.append(F.when(self._fault("before").isNull(), F.col("before")).alias("before"))
-
-    def _by_entity(self, column_for) -> Column:
-        first, *others = self.entities
-        cases = F.when(F.col("entity") == first.name, column_for(first))
-        for entity in others:
-            cases = cases.when(F.col("entity") == entity.name, column_for(entity))
-        return cases
-
-    def _own_key(self, row: Column) -> Column:
-        return self._by_entity(lambda entity: row[entity.key])
-
-    def _values(self, prefix: str, pick) -> Column:
-        values = {}
-        for field in self.fields:
-            raw = F.col(f"{prefix}_raw.{field.name}")
-            if field in self.prices:
-                exact = f"struct<{field.name}: {MONEY}>"
-                after, before = (parse_message(f"{name}: {exact}")["message"][name] for name in ("after", "before"))
-                values[field.name] = wire.read_price(F.col(f"{prefix}_{field.name}"), pick(after, before)[field.name])
-            elif field.name == "is_active":
-                absent_from_product = raw.isNull() & (F.col("entity") == PRODUCTS.name)
-                values[field.name] = F.when(absent_from_product, True).otherwise(wire.read_value(field, raw))
-            else:
-                values[field.name] = wire.read_value(field, raw)
-        return F.struct(*(value.alias(name) for name, value in values.items()))
-
-    def _fault(self, prefix: str) -> Column:
-        """missing_field or bad_value if that row does not fit its table, else null."""
-        sent = {
-            field.name: wire.is_sent(field, F.col(f"{prefix}_raw.{field.name}"))
-            | F.col(f"{prefix}_texts")[field.name].isNotNull()
-            for field in self.fields
-        }
-
-        def fault_of(entity: Table) -> Column:
-            fields = (*business_fields(entity), UPDATED_AT)
-            missing = _any(~sent[field.name] for field in fields if field.required)
-            unfit = _any(F.col(f"{prefix}.{field.name}").isNull() & sent[field.name] for field in fields)
-            return F.when(missing, "missing_field").when(unfit, "bad_value")
-
-        return self._by_entity(fault_of)
-
-    def _outcome(self, from_after: Column) -> Column:
-        has_image = from_after | F.coalesce(F.size("texts.before") > 0, F.lit(False))
-        return (
-            F.when(F.col("entity").isNull(), "other_topic")
-            .when(F.col("msg_value").isNull() | (F.col("msg_value") == ""), "tombstone")
-            .when(~is_json_object(F.col("parsed")), "bad_json")
-            .when(~F.coalesce(F.col("parsed.message.op").isin(*OPERATIONS), F.lit(False)), "other_op")
-            .when(~has_image, "no_image")
-            .otherwise(F.coalesce(self._fault("image"), F.lit("change")))
-        )
+def _row_type(entities: Sequence[Table]) -> str:
+    return f"struct<{', '.join(f'{field.name}: variant' for field in _fields(entities))}>"
+
+
+def _has_fields(side: str) -> str:
+    return f"coalesce(size({parse_message(f'{side}: map<string, string>')}.message.{side}) > 0, false)"
+
+
+def _by_entity(entities: Sequence[Table], expression: Callable[[Table], str]) -> str:
+    cases = " ".join(f"when '{entity.name}' then {expression(entity)}" for entity in entities)
+    return f"case entity {cases} end"
+
+
+def _values(entities: Sequence[Table], side: str, from_after: str) -> str:
+    """The typed columns of one parsed row image, as a struct."""
+
+    def value(field: Field) -> str:
+        raw = f"raw_{side}.{field.name}"
+        if field.type == MONEY:
+            after, before = (
+                f"{parse_message(f'{part}: struct<{field.name}: {MONEY}>')}.message.{part}.{field.name}"
+                for part in ("after", "before")
+            )
+            return wire.read_price(raw, f"if({from_after}, {after}, {before})")
+        if field.name == "is_active":
+            return f"if({raw} is null and entity = '{PRODUCTS.name}', true, {wire.read_value(field, raw)})"
+        return wire.read_value(field, raw)
+
+    return f"struct({', '.join(f'{value(field)} as {field.name}' for field in _fields(entities))})"
+
+
+def _fault(entities: Sequence[Table], side: str) -> str:
+    """missing_field or bad_value if that row image does not fit its table, else null."""
+
+    def fault_of(entity: Table) -> str:
+        sent = {field: wire.is_sent(f"raw_{side}.{field.name}") for field in _fields([entity])}
+        complete = " and ".join(sent[field] for field in sent if field.required)
+        unfit = " or ".join(f"{side}.{field.name} is null and {sent[field]}" for field in sent)
+        return f"case when not ({complete}) then 'missing_field' when {unfit} then 'bad_value' end"
+
+    return _by_entity(entities, fault_of)
+
+
+def _outcome(entities: Sequence[Table]) -> str:
+    keys = ", ".join(f"raw_image.{entity.key}" for entity in entities)
+    return f"""case
+        when entity is null then 'other_topic'
+        when {IS_TOMBSTONE} then 'tombstone'
+        when not is_object then 'bad_json'
+        when op is null or op not in {OPERATIONS} then 'other_op'
+        when not (from_after or coalesce({keys}) is not null or {_has_fields("before")}) then 'no_image'
+        else coalesce({_fault(entities, "image")}, 'change') end"""
