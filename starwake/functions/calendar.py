@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwake.functions.times import date_from_key, date_key
+from starwake.functions.times import date_from_key, date_key, date_literal
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,3 @@ DEFAULT_CALENDAR = Calendar()
 
 def is_weekend(day: Column) -> Column:
     return F.weekday(day) >= 5
-
-
-def date_literal(day: date) -> Column:
-    return F.lit(day.isoformat()).cast("date")

@@ -17,13 +17,9 @@ PRICE_PLACES = 6
 _OPERAND = "decimal(37,10)"
 
 
-def comparable_price(price: Column) -> Column:
-    return F.round(price, PRICE_PLACES)
-
-
-def line_value() -> Column:
-    """Quantity times unit price of an order line; null if either is."""
-    return F.col("quantity") * F.col("unity_price")
+def comparable(column: str) -> str:
+    """A column in the form in which two of its values are compared: prices rounded, the rest as they are."""
+    return f"round({column}, {PRICE_PLACES})" if column.endswith("unity_price") else column
 
 
 def total(amount: Column) -> Column:

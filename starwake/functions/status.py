@@ -31,15 +31,16 @@ STATUS_FILTERS = {
 DEFAULT_STATUS = "open"
 
 
-def has_status(status: str) -> Column:
-    """A predicate on `status_sk` for "open", "closed" or a status code, in any case.
-
-    It is a list of literal keys rather than a join, so it reaches the Parquet scan.
-    """
-    keys = STATUS_FILTERS.get(status.upper())
-    if keys is None:
+def status_keys(status: str) -> list[int]:
+    """The keys that "open", "closed" or a status code stands for, in any case."""
+    if status.upper() not in STATUS_FILTERS:
         raise ValueError(f"unknown status {status!r}: allowed are open, closed, {', '.join(STATUS_CODES)}")
-    return F.col("status_sk").isin(keys)
+    return STATUS_FILTERS[status.upper()]
+
+
+def has_status(*statuses: str) -> Column:
+    """Whether `status_sk` fits any of these filters. A list of keys, not a join, so it reaches the scan."""
+    return F.col("status_sk").isin(sorted({key for status in statuses for key in status_keys(status)}))
 
 
 def status_key(code: Column) -> Column:

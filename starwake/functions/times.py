@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Years 1 to 9999, as days and as milliseconds since 1970-01-01.
-DAY_RANGE = (-719_162, 2_932_896)
-MILLI_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
-
 _EPOCH = "timestamp_ntz '1970-01-01 00:00:00'"
 
 
-def date_from_days(days: Column) -> Column:
-    """The date `days` after 1970-01-01; null outside years 1 to 9999."""
-    return F.when(days.between(*DAY_RANGE), F.date_from_unix_date(days.cast("int")))
+def date_literal(day: date) -> Column:
+    return F.lit(day.isoformat()).cast("date")
 
 
-def time_from_millis(millis: Column) -> Column:
-    """The time `millis` after 1970-01-01 00:00; null outside years 1 to 9999."""
-    return F.when(millis.between(*MILLI_RANGE), F.expr(_EPOCH) + F.expr("interval '0.001' second") * millis)
+def time_literal(moment: datetime) -> Column:
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
 def utc_time(instant: Column) -> Column:

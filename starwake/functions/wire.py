@@ -1,7 +1,8 @@
 """Typed values from the JSON forms that the feed sends, as SQL expressions.
 
-Fields are parsed as variants, because a variant remembers what a plain JSON schema forgets: whether
-a number was quoted, and whether a field was absent or null. Each reader gives null for an unfit value.
+Integers, dates and times are parsed as plain 64-bit integers. Text, flags and prices are parsed as
+variants, because a variant remembers what a plain JSON schema forgets: whether a value was quoted,
+and whether a field was absent or null. Each reader gives null for a value that doesn't fit.
 """
 
 from __future__ import annotations
@@ -18,14 +19,21 @@ _MAX_SCALE = 16_383
 _LIMB_DIGITS = 15
 
 
-def is_sent(raw: str) -> str:
-    """Whether a variant holds anything but JSON null."""
-    return f"({raw} is not null and not is_variant_null({raw}))"
+def parsed_type(field: Field) -> str:
+    """The type that the JSON parser is asked for."""
+    return "variant" if field.type in ("string", "boolean", MONEY) else "bigint"
 
 
-def json_type(raw: str) -> str:
+def is_filled(field: Field, raw: str) -> str:
+    """Whether the parsed field holds anything but JSON null."""
+    if parsed_type(field) == "variant":
+        return f"({raw} is not null and not is_variant_null({raw}))"
+    return f"{raw} is not null"
+
+
+def json_type(variant: str) -> str:
     """The JSON name of a variant's type."""
-    return f"""case left(schema_of_variant({raw}), 4)
+    return f"""case left(schema_of_variant({variant}), 4)
         when 'VOID' then 'null' when 'BOOL' then 'boolean' when 'STRI' then 'string'
         when 'OBJE' then 'object' when 'ARRA' then 'array' else 'number' end"""
 
@@ -36,18 +44,17 @@ def time_from_millis(millis: str) -> str:
 
 
 def read_value(field: Field, raw: str) -> str:
-    """The column value of a field other than a price."""
+    """The column value of a parsed field other than a price."""
     if field.type == "boolean":
-        return _typed(raw, "BOOLEAN")
+        return _exactly(raw, "BOOLEAN")
     if field.type == "string":
-        text = _typed(raw, "STRING")
+        text = _exactly(raw, "STRING")
         return f"if(length({text}) <= {field.max_length}, cast({raw} as string), null)" if field.max_length else text
-    integer = _typed(raw, "BIGINT")
     if field.type == "date":
-        return f"if({integer} {_DAYS}, date_from_unix_date(cast({raw} as int)), null)"
+        return f"if({raw} {_DAYS}, date_from_unix_date(cast({raw} as int)), null)"
     if field.type == TIME:
-        return time_from_millis(integer)
-    return f"try_cast({integer} as {field.type})"
+        return time_from_millis(raw)
+    return f"try_cast({raw} as {field.type})"
 
 
 def read_price(raw: str, exact_number: str) -> str:
@@ -57,29 +64,30 @@ def read_price(raw: str, exact_number: str) -> str:
     with an exponent or over 38 digits as a double; only then is `exact_number`, the same field parsed
     straight to a decimal, evaluated.
     """
-    kind, text, size = f"schema_of_variant({raw})", f"cast({raw} as string)", f"abs(cast({raw} as double))"
-    unscaled = _typed(f"try_variant_get({raw}, '$.value')", "STRING")
-    scale = _typed(f"try_variant_get({raw}, '$.scale')", "BIGINT")
+    text, size = f"cast({raw} as string)", f"abs(cast({raw} as double))"
+    unscaled, scale = (f"try_variant_get({raw}, '$.{name}')" for name in ("value", "scale"))
     return f"""case
         when {raw} is null then null
-        when {kind} like 'OBJECT%' then {_scaled_decimal(unscaled, scale)}
-        when {kind} = 'DOUBLE' then case when {size} = 0 then 0 when {size} < 1e18 then {exact_number} end
+        when schema_of_variant({unscaled}) = 'STRING' and schema_of_variant({scale}) = 'BIGINT'
+            then {_scaled_decimal(f"cast({unscaled} as string)", f"cast({scale} as bigint)")}
+        when schema_of_variant({raw}) = 'DOUBLE'
+            then case when {size} = 0 then 0 when {size} < 1e18 then {exact_number} end
         when {text} rlike r'{_NUMBER}' then try_cast({text} as {MONEY}) end"""
 
 
-def _typed(raw: str, kind: str) -> str:
-    return f"if(schema_of_variant({raw}) = '{kind}', cast({raw} as {kind}), null)"
+def _exactly(variant: str, kind: str) -> str:
+    return f"if(schema_of_variant({variant}) = '{kind}', cast({variant} as {kind}), null)"
 
 
 def _scaled_decimal(unscaled: str, scale: str) -> str:
     """A base64 big-endian two's-complement integer of any length, divided by ten to the `scale`."""
-    digits = f"hex(unbase64({unscaled}))"
-    integer = f"""if(length({digits}) <= 16,
-        conv(lpad(nullif({digits}, ''), 16, if({digits} >= '8', 'F', '0')), 16, -10),
-        transform(array({digits}), digits -> {_long_integer("digits")})[0])"""
+    integer = f"""if(length(digits) <= 16,
+        conv(lpad(nullif(digits, ''), 16, if(digits >= '8', 'F', '0')), 16, -10),
+        {_long_integer("digits")})"""
     # Shifting the point in the text is exact, where a decimal division would lose places.
+    number = f"concat(transform(array(hex(unbase64({unscaled}))), digits -> {integer})[0], 'E', -{scale})"
     return f"""if({unscaled} rlike r'{_BASE64}' and {scale} between -{_MAX_SCALE} and {_MAX_SCALE},
-        try_cast(concat({integer}, 'E', -{scale}) as {MONEY}), null)"""
+        try_cast({number} as {MONEY}), null)"""
 
 
 def _long_integer(digits: str) -> str:

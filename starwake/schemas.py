@@ -10,8 +10,9 @@ MONEY = "decimal(27,10)"
 AMOUNT = "decimal(38,10)"
 TIME = "timestamp_ntz"
 
-# The position given to whatever was stored before the messages in hand.
+# Positions before and after every message: for what was already stored, and for what has not ended.
 BEFORE_FEED = -(2**63)
+AFTER_FEED = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -21,6 +22,7 @@ class Field:
     required: bool = False
     max_length: int | None = None
     unique: bool = False
+    generated_as: str | None = None
 
 
 def primary_key(name: str, data_type: str = "bigint") -> Field:
@@ -57,13 +59,14 @@ class Table:
         return _ddl(self.fields + self.derived)
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """`rows` in the stored layout; derived columns that it lacks are null."""
+        """`rows` in the stored layout. Generated columns are computed; other derived ones may be left out."""
         lacking = {field.name for field in self.derived} - set(rows.columns)
+
+        def value(field: Field) -> str:
+            return field.generated_as or ("null" if field.name in lacking else field.name)
+
         return rows.selectExpr(
-            *(
-                f"cast({'null' if field.name in lacking else field.name} as {field.type}) as {field.name}"
-                for field in self.fields + self.derived
-            )
+            *(f"cast({value(field)} as {field.type}) as {field.name}" for field in self.fields + self.derived)
         )
 
     def empty(self, spark: SparkSession) -> DataFrame:
@@ -252,13 +255,39 @@ FACT_ORDER_ITEMS = Table(
         Field("unity_price", MONEY),
         Field("updated_at", TIME, required=True),
     ),
-    derived=(Field("line_value", AMOUNT), Field("source_seq", "bigint")),
+    derived=(Field("line_value", AMOUNT, generated_as="quantity * unity_price"), Field("source_seq", "bigint")),
     cluster_by=("order_id", "order_item_id"),
 )
 
-STAR_TABLES = (DIM_DATE, DIM_ORDER_STATUS, DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS, FACT_ORDER_ITEMS)
+LOADED_TABLES = (DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS, FACT_ORDER_ITEMS)
+STAR_TABLES = (DIM_DATE, DIM_ORDER_STATUS, *LOADED_TABLES)
+
+
+@dataclass(frozen=True)
+class Dimension:
+    """A versioned dimension: a change to any `tracked` column of its `source` opens a new version."""
+
+    name: str
+    table: Table
+    source: Table
+    tracked: tuple[str, ...]
+
+    @property
+    def surrogate_key(self) -> str:
+        return self.table.key
+
+    @property
+    def natural_key(self) -> str:
+        return self.source.key
+
+
+CUSTOMER = Dimension("customer", DIM_CUSTOMER, CUSTOMERS, ("customer_name", "customer_address", "is_active"))
+PRODUCT = Dimension("product", DIM_PRODUCT, PRODUCTS, ("product_name", "barcode", "unity_price", "is_active"))
+DIMENSIONS = (CUSTOMER, PRODUCT)
+
+# A load's bookkeeping, kept beside the star schema: what it has taken, and what it could not apply.
 
-# What a load could not apply, kept beside the star schema.
+TAKEN_MESSAGES = Table("taken_messages", (primary_key("seq"),), cluster_by=("seq",))
 
 REJECTED_MESSAGES = Table(
     "rejected_messages",
@@ -295,3 +324,19 @@ WAITING_LINES = Table(
     ),
     cluster_by=("missing_parent", "missing_id", "order_item_id"),
 )
+
+# Hourly figures per topic, kept by the feed monitor.
+FEED_HEALTH = Table(
+    "feed_health",
+    (
+        Field("entity", "string", required=True),
+        Field("hour_start", TIME, required=True),
+        Field("message_count", "bigint", required=True),
+        Field("change_count", "bigint", required=True),
+        Field("delete_count", "bigint", required=True),
+        Field("tombstone_count", "bigint", required=True),
+        Field("rejected_count", "bigint", required=True),
+        Field("max_lag_ms", "bigint"),
+    ),
+    cluster_by=("hour_start", "entity"),
+)

@@ -5,7 +5,7 @@ envelope is {"op", "before", "after", "source"}. Its image is `after` if that is
 else `before`. A message is a change if its op is known and its image fits the source table.
 
 A sound message is parsed once, against an explicit schema. Further parses are conditional and only
-run for the few messages that have no usable `after` or that the first parse had trouble with.
+run for the few messages whose image lacks its key or that the first parse had trouble with.
 """
 
 from __future__ import annotations
@@ -24,11 +24,12 @@ IS_CHANGE = "outcome = 'change'"
 IS_REJECTED = "outcome in ('bad_json', 'missing_field', 'bad_value')"
 IS_TOMBSTONE = "coalesce(msg_value, '') = ''"
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'trouble')"
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'trouble')"""
 
 
 def on_topics(feed: DataFrame, entities: Sequence[Table] = ENTITIES) -> DataFrame:
-    return feed.where(feed["topic"].isin([topic_of(entity) for entity in entities]))
+    return feed.where(f"topic in ({', '.join(repr(topic_of(entity)) for entity in entities)})")
 
 
 def with_entity(feed: DataFrame, entities: Sequence[Table] = ENTITIES) -> DataFrame:
@@ -37,6 +38,11 @@ def with_entity(feed: DataFrame, entities: Sequence[Table] = ENTITIES) -> DataFr
     return feed.selectExpr("*", f"case topic {cases} end as entity")
 
 
+def value_columns(entities: Sequence[Table] = ENTITIES) -> list[str]:
+    """The columns that the images of these entities carry, audit columns aside."""
+    return [field.name for field in _fields(entities) if field != UPDATED_AT]
+
+
 def classify(feed: DataFrame, columns: Sequence[str], entities: Sequence[Table] = ENTITIES) -> DataFrame:
     """The `outcome` of every feed row, and the named `columns`. Works on batches and on streams.
 
@@ -45,36 +51,43 @@ def classify(feed: DataFrame, columns: Sequence[str], entities: Sequence[Table]
     for changes only: op, from_after, entity_id, the image's typed columns, change_time, commit_time,
     lsn, and `before`, a struct of the typed columns that is null unless the before image is well formed.
     """
-    row = _row_type(entities)
-    earlier = f"{parse_message(f'before: {row}')}.message.before"
-    # A known key settles that an object is not empty; only without one are its fields counted.
-    keys = ", ".join(f"parsed.message.after.{entity.key}" for entity in entities)
-    from_after = f"parsed.message.after is not null and (coalesce({keys}) is not null or {_has_fields('after')})"
-    sides = {"image": (f"if({from_after}, parsed.message.after, {earlier})", "from_after")}
-    if "before" in columns:
-        sides["earlier"] = (f"if(parsed.message.op in ('u', 'd'), {earlier}, null)", "false")
+    row = f"struct<{', '.join(f'{field.name}: {wire.parsed_type(field)}' for field in _fields(entities))}>"
+    source = ", source: struct<ts_ms: bigint, lsn: bigint>" if {"commit_time", "lsn"} & set(columns) else ""
+    envelope = parse_message(f"op: string, after: {row}, before: {row}{source}")
+    as_text = parse_message("after: map<string, string>, before: map<string, string>")
+
+    def key(image: str) -> str:
+        return _by_entity(entities, lambda entity: f"{image}.{entity.key}")
+
+    def has_fields(side: str) -> str:
+        return f"({key(side)} is not null or coalesce(size(as_text.{side}) > 0, false))"
 
-    envelope = parse_message(f"op: string, after: {row}, source: struct<ts_ms: bigint, lsn: bigint>")
+    unclear = f"parsed.complete and (troubled or {key('coalesce(after, before)')} is null)"
     typed = (
         with_entity(feed, entities)
         .selectExpr("*", f"if(entity is null or {IS_TOMBSTONE}, null, {envelope}) as parsed")
-        .selectExpr(
-            "*",
-            f"{is_json_object('parsed')} as is_object",
-            f"{from_after} as from_after",
-            "parsed.message.op",
-            "parsed.message.source.*",
-            *(f"if(parsed is null, null, {raw}) as raw_{side}" for side, (raw, _) in sides.items()),
-        )
-        .selectExpr("*", *(f"{_values(entities, side, after)} as {side}" for side, (_, after) in sides.items()))
+        .selectExpr("*", "parsed.message.*", "parsed.trouble is not null as troubled")
+        .selectExpr("*", f"if({unclear}, {as_text}.message, null) as as_text")
+        .selectExpr("*", f"{has_fields('after')} as from_after")
+        .selectExpr("*", "if(from_after, after, before) as raw", "if(from_after, as_text.after, as_text.before) as sent")
+        .selectExpr("*", f"{_values(entities, 'raw', 'from_after')} as image")
     )
+    if "before" in columns:
+        typed = typed.selectExpr("*", f"{_values(entities, 'before', 'false')} as earlier")
     derived = {
         **{field.name: f"image.{field.name}" for field in _fields(entities)},
-        "outcome": _outcome(entities),
-        "entity_id": _by_entity(entities, lambda entity: f"image.{entity.key}"),
+        "entity_id": key("image"),
         "change_time": "coalesce(image.updated_at, ingest_ts)",
-        "commit_time": f"coalesce({wire.time_from_millis('ts_ms')}, ingest_ts)",
-        "before": f"if({_fault(entities, 'earlier')} is null, earlier, null)",
+        "commit_time": f"coalesce({wire.time_from_millis('source.ts_ms')}, ingest_ts)",
+        "lsn": "source.lsn",
+        "before": f"if({_fault(entities, 'earlier', 'before', 'as_text.before')} is null, earlier, null)",
+        "outcome": f"""case
+            when entity is null then 'other_topic'
+            when {IS_TOMBSTONE} then 'tombstone'
+            when not {is_json_object("parsed")} then 'bad_json'
+            when op is null or op not in {OPERATIONS} then 'other_op'
+            when not (from_after or {has_fields("before")}) then 'no_image'
+            else coalesce({_fault(entities, "image", "raw", "sent")}, 'change') end""",
     }
     return fenced(typed.selectExpr(*(f"{derived.get(name, name)} as {name}" for name in ("outcome", *columns))))
 
@@ -84,8 +97,12 @@ def changes(feed: DataFrame, columns: Sequence[str], entities: Sequence[Table] =
 
     Copies are dropped after decoding, so only the narrow typed columns are shuffled.
     """
-    classified = classify(on_topics(feed, entities), ["seq", *columns], entities)
-    return classified.where(IS_CHANGE).drop("outcome").distinct()
+    return changes_with_copies(feed, columns, entities).distinct()
+
+
+def changes_with_copies(feed: DataFrame, columns: Sequence[str], entities: Sequence[Table] = ENTITIES) -> DataFrame:
+    """As `changes` but without its shuffle, for work that a repeated row cannot disturb."""
+    return classify(on_topics(feed, entities), ["seq", *columns], entities).where(IS_CHANGE).drop("outcome")
 
 
 def parse_message(schema: str) -> str:
@@ -95,7 +112,7 @@ def parse_message(schema: str) -> str:
     trailing rubbish a syntax error, so `complete` is only reached after one whole value.
     """
     framed = """concat('{"message":', msg_value, ',"complete":true}')"""
-    return f"from_json({framed}, 'message struct<{schema}>, complete boolean, trouble string', {_STRICT})"
+    return f"from_json({framed}, 'message struct<{schema}>, complete boolean, trouble string', {_STRICT_JSON})"
 
 
 def is_json_object(parsed: str) -> str:
@@ -117,30 +134,22 @@ def _fields(entities: Sequence[Table]) -> list[Field]:
     return [*fields.values(), UPDATED_AT]
 
 
-def _row_type(entities: Sequence[Table]) -> str:
-    return f"struct<{', '.join(f'{field.name}: variant' for field in _fields(entities))}>"
-
-
-def _has_fields(side: str) -> str:
-    return f"coalesce(size({parse_message(f'{side}: map<string, string>')}.message.{side}) > 0, false)"
-
-
 def _by_entity(entities: Sequence[Table], expression: Callable[[Table], str]) -> str:
     cases = " ".join(f"when '{entity.name}' then {expression(entity)}" for entity in entities)
     return f"case entity {cases} end"
 
 
-def _values(entities: Sequence[Table], side: str, from_after: str) -> str:
-    """The typed columns of one parsed row image, as a struct."""
+def _values(entities: Sequence[Table], image: str, is_after: str) -> str:
+    """The typed columns of a parsed row image, as a struct."""
 
     def value(field: Field) -> str:
-        raw = f"raw_{side}.{field.name}"
+        raw = f"{image}.{field.name}"
         if field.type == MONEY:
             after, before = (
-                f"{parse_message(f'{part}: struct<{field.name}: {MONEY}>')}.message.{part}.{field.name}"
-                for part in ("after", "before")
+                f"{parse_message(f'{side}: struct<{field.name}: {MONEY}>')}.message.{side}.{field.name}"
+                for side in ("after", "before")
             )
-            return wire.read_price(raw, f"if({from_after}, {after}, {before})")
+            return wire.read_price(raw, f"if({is_after}, {after}, {before})")
         if field.name == "is_active":
             return f"if({raw} is null and entity = '{PRODUCTS.name}', true, {wire.read_value(field, raw)})"
         return wire.read_value(field, raw)
@@ -148,24 +157,19 @@ def _values(entities: Sequence[Table], side: str, from_after: str) -> str:
     return f"struct({', '.join(f'{value(field)} as {field.name}' for field in _fields(entities))})"
 
 
-def _fault(entities: Sequence[Table], side: str) -> str:
-    """missing_field or bad_value if that row image does not fit its table, else null."""
+def _fault(entities: Sequence[Table], values: str, image: str, as_text: str) -> str:
+    """missing_field or bad_value if a row image does not fit its table, else null.
+
+    The parser leaves an ill-typed integer null, so where it had trouble the image's text says what was sent.
+    """
+
+    def was_sent(field: Field) -> str:
+        return f"({wire.is_filled(field, f'{image}.{field.name}')} or troubled and {as_text}['{field.name}'] is not null)"
 
     def fault_of(entity: Table) -> str:
-        sent = {field: wire.is_sent(f"raw_{side}.{field.name}") for field in _fields([entity])}
-        complete = " and ".join(sent[field] for field in sent if field.required)
-        unfit = " or ".join(f"{side}.{field.name} is null and {sent[field]}" for field in sent)
+        fields = _fields([entity])
+        complete = " and ".join(was_sent(field) for field in fields if field.required)
+        unfit = " or ".join(f"{values}.{field.name} is null and {was_sent(field)}" for field in fields)
         return f"case when not ({complete}) then 'missing_field' when {unfit} then 'bad_value' end"
 
     return _by_entity(entities, fault_of)
-
-
-def _outcome(entities: Sequence[Table]) -> str:
-    keys = ", ".join(f"raw_image.{entity.key}" for entity in entities)
-    return f"""case
-        when entity is null then 'other_topic'
-        when {IS_TOMBSTONE} then 'tombstone'
-        when not is_object then 'bad_json'
-        when op is null or op not in {OPERATIONS} then 'other_op'
-        when not (from_after or coalesce({keys}) is not null or {_has_fields("before")}) then 'no_image'
-        else coalesce({_fault(entities, "image")}, 'change') end"""

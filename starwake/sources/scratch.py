@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -51,7 +51,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, split_by: Sequence[str] = (), spark: SparkSession | None = None) -> DataFrame:
     """Write `rows` as Parquet and read them back, in `spark` if given.
 
     This cuts the lineage, and later readers get column pruning and a true size to plan joins with.
@@ -59,7 +59,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or rows.sparkSession
     scope = _scope.get()
     path = scope / uuid.uuid4().hex if scope else new_folder(spark, "staged")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*split_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
