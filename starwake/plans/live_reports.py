@@ -20,7 +20,7 @@ from starwake.sources.warehouse import Edit, Snapshot
 
 def live_report(snapshot: Snapshot, report: Report) -> DataFrame:
     """The written report, for open orders and the default limit, as of `snapshot`."""
-    if not snapshot.has(_report_table(report)):
+    if snapshot.version and not snapshot.has(_report_table(report)):
         raise LookupError(f"this warehouse does not keep the {report.name} report")
     return snapshot.table(_report_table(report)).orderBy(*report.order)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwake.functions.status import DEFAULT_STATUS, has_status, status_code
@@ -146,3 +146,10 @@ def over_all_versions(report: Report, star: Star, status: str = DEFAULT_STATUS)
         )
         .where(F.isnotnull(report.ranked_by))
     )
+
+
+def ranking(report: Report, rows: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """The first `limit` of a report's rows, with their `position` as the second column."""
+    first, *others = rows.columns
+    position = F.row_number().over(Window.orderBy(*report.order)).alias("position")
+    return rows.orderBy(*report.order).limit(check_limit(limit)).select(first, position, *others)

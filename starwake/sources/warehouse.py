@@ -60,6 +60,10 @@ class Warehouse:
         versions = self.versions()
         return self.at(versions[-1]) if versions else Snapshot(self)
 
+    def caught_up(self, known: Snapshot) -> Snapshot:
+        """As `latest`, but without listing all commits if `known` still is the newest."""
+        return self.latest() if self.folder.exists(_commit_name(known.version + 1)) else known
+
     def at(self, version: int) -> Snapshot:
         commit = json.loads(self.folder.read_text(_commit_name(version)))
         calendar = Calendar(*map(date.fromisoformat, commit["calendar"]))
