@@ -1,6 +1,6 @@
 """Typed values from the JSON forms that the feed sends, as SQL expressions.
 
-Integers, dates and times are parsed as plain 64-bit integers. Text, flags and prices are parsed as
+Integers, dates and times are parsed as plain integers. Text, flags and prices are parsed as
 variants, because a variant remembers what a plain JSON schema forgets: whether a value was quoted,
 and whether a field was absent or null. Each reader gives null for a value that doesn't fit.
 """
@@ -19,16 +19,16 @@ _MAX_SCALE = 16_383
 _LIMB_DIGITS = 15
 
 
-def parsed_type(field: Field) -> str:
-    """The type that the JSON parser is asked for."""
-    return "variant" if field.type in ("string", "boolean", MONEY) else "bigint"
+def let(result: str, **values: str) -> str:
+    """`result`, in which each name stands for its value. A value is computed once and may use the names before it."""
+    for name, value in reversed(values.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result
 
 
-def is_filled(field: Field, raw: str) -> str:
-    """Whether the parsed field holds anything but JSON null."""
-    if parsed_type(field) == "variant":
-        return f"({raw} is not null and not is_variant_null({raw}))"
-    return f"{raw} is not null"
+def parsed_type(field: Field) -> str:
+    """The type that the JSON parser is asked for."""
+    return {"string": "variant", "boolean": "variant", MONEY: "variant", "int": "int"}.get(field.type, "bigint")
 
 
 def json_type(variant: str) -> str:
@@ -45,16 +45,11 @@ def time_from_millis(millis: str) -> str:
 
 def read_value(field: Field, raw: str) -> str:
     """The column value of a parsed field other than a price."""
-    if field.type == "boolean":
-        return _exactly(raw, "BOOLEAN")
-    if field.type == "string":
-        text = _exactly(raw, "STRING")
-        return f"if(length({text}) <= {field.max_length}, cast({raw} as string), null)" if field.max_length else text
+    if field.type in ("string", "boolean"):
+        return _exactly(raw, field.type)
     if field.type == "date":
         return f"if({raw} {_DAYS}, date_from_unix_date(cast({raw} as int)), null)"
-    if field.type == TIME:
-        return time_from_millis(raw)
-    return f"try_cast({raw} as {field.type})"
+    return time_from_millis(raw) if field.type == TIME else raw
 
 
 def read_price(raw: str, exact_number: str) -> str:
@@ -64,30 +59,28 @@ def read_price(raw: str, exact_number: str) -> str:
     with an exponent or over 38 digits as a double; only then is `exact_number`, the same field parsed
     straight to a decimal, evaluated.
     """
-    text, size = f"cast({raw} as string)", f"abs(cast({raw} as double))"
-    unscaled, scale = (f"try_variant_get({raw}, '$.{name}')" for name in ("value", "scale"))
-    return f"""case
-        when {raw} is null then null
-        when schema_of_variant({unscaled}) = 'STRING' and schema_of_variant({scale}) = 'BIGINT'
-            then {_scaled_decimal(f"cast({unscaled} as string)", f"cast({scale} as bigint)")}
-        when schema_of_variant({raw}) = 'DOUBLE'
-            then case when {size} = 0 then 0 when {size} < 1e18 then {exact_number} end
-        when {text} rlike r'{_NUMBER}' then try_cast({text} as {MONEY}) end"""
+    size = f"abs(cast({raw} as double))"
+    # Shifting the point in the text is exact, where a decimal division would lose places.
+    return let(
+        f"""case
+            when unscaled rlike r'{_BASE64}' and scale between -{_MAX_SCALE} and {_MAX_SCALE}
+                then try_cast(concat({_integer("unscaled")}, 'E', -scale) as {MONEY})
+            when schema_of_variant({raw}) = 'DOUBLE'
+                then case when {size} = 0 then 0 when {size} < 1e18 then {exact_number} end
+            else try_cast(regexp_substr(cast({raw} as string), r'{_NUMBER}') as {MONEY}) end""",
+        unscaled=_exactly(f"try_variant_get({raw}, '$.value')", "string"),
+        scale=_exactly(f"try_variant_get({raw}, '$.scale')", "bigint"),
+    )
 
 
 def _exactly(variant: str, kind: str) -> str:
-    return f"if(schema_of_variant({variant}) = '{kind}', cast({variant} as {kind}), null)"
+    return f"if(schema_of_variant({variant}) = '{kind.upper()}', cast({variant} as {kind}), null)"
 
 
-def _scaled_decimal(unscaled: str, scale: str) -> str:
-    """A base64 big-endian two's-complement integer of any length, divided by ten to the `scale`."""
-    integer = f"""if(length(digits) <= 16,
-        conv(lpad(nullif(digits, ''), 16, if(digits >= '8', 'F', '0')), 16, -10),
-        {_long_integer("digits")})"""
-    # Shifting the point in the text is exact, where a decimal division would lose places.
-    number = f"concat(transform(array(hex(unbase64({unscaled}))), digits -> {integer})[0], 'E', -{scale})"
-    return f"""if({unscaled} rlike r'{_BASE64}' and {scale} between -{_MAX_SCALE} and {_MAX_SCALE},
-        try_cast({number} as {MONEY}), null)"""
+def _integer(base64: str) -> str:
+    """Decimal text of a big-endian two's-complement integer of any length."""
+    short = "conv(lpad(nullif(digits, ''), 16, if(digits >= '8', 'F', '0')), 16, -10)"
+    return let(f"if(length(digits) <= 16, {short}, {_long_integer('digits')})", digits=f"hex(unbase64({base64}))")
 
 
 def _long_integer(digits: str) -> str:

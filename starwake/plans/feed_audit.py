@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.functions.times import millis_between
-from starwake.functions.wire import json_type
+from starwake.functions.wire import json_type, let
 from starwake.operators.history import History
 from starwake.schemas import ENTITIES
 from starwake.sources.feed import changes, fenced, is_json_object, on_topics, parse_message, value_columns, with_entity
@@ -76,16 +76,12 @@ def field_profile(feed: DataFrame) -> DataFrame:
     """
     entries = "map_entries(parsed.message.after)"
     shape = f"transform({entries}, field -> struct(field.key as field_name, {json_type('field.value')} as json_type))"
-    shapes = (
-        with_entity(on_topics(feed))
-        .selectExpr("*", f"{parse_message('after: map<string, variant>')} as parsed")
-        .selectExpr("entity", "seq", f"if({is_json_object('parsed')}, {shape}, null) as shape")
-    )
+    shaped = let(f"if({is_json_object('parsed')}, {shape}, null)", parsed=parse_message("after: map<string, variant>"))
     # Where a name is repeated in one object, its last value counts.
     last_of_name = "(field, index) -> array_position(reverse(shape.field_name), field.field_name) = size(shape) - index"
     known = ", ".join(f"'{entity.name}.{column}'" for entity in ENTITIES for column in entity.columns)
     return (
-        fenced(shapes)
+        fenced(with_entity(on_topics(feed)).selectExpr("entity", "seq", f"{shaped} as shape"))
         .where("size(shape) > 0")
         .groupBy("entity", "shape")
         .agg(F.count_distinct("seq").alias("messages"), F.min("seq").alias("first"), F.max("seq").alias("last"))

@@ -5,7 +5,7 @@ envelope is {"op", "before", "after", "source"}. Its image is `after` if that is
 else `before`. A message is a change if its op is known and its image fits the source table.
 
 A sound message is parsed once, against an explicit schema. Further parses are conditional and only
-run for the few messages whose image lacks its key or that the first parse had trouble with.
+run for deletes and for the few messages in which some column is left without a value.
 """
 
 from __future__ import annotations
@@ -48,48 +48,43 @@ def classify(feed: DataFrame, columns: Sequence[str], entities: Sequence[Table]
 
     The outcome is the first that fits of other_topic, tombstone, bad_json, other_op, no_image,
     missing_field, bad_value and change. On offer are the feed's own columns, `entity`, and, meaningful
-    for changes only: op, from_after, entity_id, the image's typed columns, change_time, commit_time,
-    lsn, and `before`, a struct of the typed columns that is null unless the before image is well formed.
+    for changes only: op, from_after, entity_id, the image's typed columns, change_time, commit_time and
+    lsn. An update or delete whose before image is well formed also has its typed columns as `before`.
     """
     row = f"struct<{', '.join(f'{field.name}: {wire.parsed_type(field)}' for field in _fields(entities))}>"
     source = ", source: struct<ts_ms: bigint, lsn: bigint>" if {"commit_time", "lsn"} & set(columns) else ""
-    envelope = parse_message(f"op: string, after: {row}, before: {row}{source}")
-    as_text = parse_message("after: map<string, string>, before: map<string, string>")
-
-    def key(image: str) -> str:
-        return _by_entity(entities, lambda entity: f"{image}.{entity.key}")
-
-    def has_fields(side: str) -> str:
-        return f"({key(side)} is not null or coalesce(size(as_text.{side}) > 0, false))"
-
-    unclear = f"parsed.complete and (troubled or {key('coalesce(after, before)')} is null)"
+    envelope, before = parse_message(f"op: string, after: {row}{source}"), _part("before", row)
+    # An `after` without its key is either empty, so that `before` is the image, or makes the message malformed.
+    after_key = _by_entity(entities, lambda entity: f"parsed.message.after.{entity.key}")
     typed = (
         with_entity(feed, entities)
         .selectExpr("*", f"if(entity is null or {IS_TOMBSTONE}, null, {envelope}) as parsed")
-        .selectExpr("*", "parsed.message.*", "parsed.trouble is not null as troubled")
-        .selectExpr("*", f"if({unclear}, {as_text}.message, null) as as_text")
-        .selectExpr("*", f"{has_fields('after')} as from_after")
-        .selectExpr("*", "if(from_after, after, before) as raw", "if(from_after, as_text.after, as_text.before) as sent")
-        .selectExpr("*", f"{_values(entities, 'raw', 'from_after')} as image")
+        .selectExpr(
+            "*",
+            "parsed.message.*",
+            f"{is_json_object('parsed')} as is_object",
+            "parsed.message.after is not null as has_after",
+            f"{after_key} is not null as from_after",
+            f"case when {after_key} is not null then parsed.message.after when parsed.complete then {before} end as raw",
+        )
+        .selectExpr("*", *_values(entities, "raw", "from_after"))
     )
-    if "before" in columns:
-        typed = typed.selectExpr("*", f"{_values(entities, 'before', 'false')} as earlier")
     derived = {
-        **{field.name: f"image.{field.name}" for field in _fields(entities)},
-        "entity_id": key("image"),
-        "change_time": "coalesce(image.updated_at, ingest_ts)",
+        "outcome": _outcome(entities),
+        "entity_id": _by_entity(entities, lambda entity: entity.key),
+        "change_time": "coalesce(updated_at, ingest_ts)",
         "commit_time": f"coalesce({wire.time_from_millis('source.ts_ms')}, ingest_ts)",
         "lsn": "source.lsn",
-        "before": f"if({_fault(entities, 'earlier', 'before', 'as_text.before')} is null, earlier, null)",
-        "outcome": f"""case
-            when entity is null then 'other_topic'
-            when {IS_TOMBSTONE} then 'tombstone'
-            when not {is_json_object("parsed")} then 'bad_json'
-            when op is null or op not in {OPERATIONS} then 'other_op'
-            when not (from_after or {has_fields("before")}) then 'no_image'
-            else coalesce({_fault(entities, "image", "raw", "sent")}, 'change') end""",
     }
-    return fenced(typed.selectExpr(*(f"{derived.get(name, name)} as {name}" for name in ("outcome", *columns))))
+    if "before" in columns:
+        typed = typed.selectExpr("*", f"if(op in ('u', 'd'), {before}, null) as old")
+        typed = typed.selectExpr("*", *_values(entities, "old", "false", prefix="old_"))
+        values = ", ".join(f"old_{name} as {name}" for name in value_columns(entities))
+        is_sound = f"old is not null and {_verdict(entities, _sent('before'), prefix='old_')} = 'change'"
+        derived["before"] = f"if({is_sound}, struct({values}), null)"
+    # Columns that pass through get no alias: each would double the constraints that the optimizer derives.
+    shown = (f"{derived[name]} as {name}" if name in derived else name for name in (*columns, "outcome"))
+    return fenced(typed.selectExpr(*shown))
 
 
 def changes(feed: DataFrame, columns: Sequence[str], entities: Sequence[Table] = ENTITIES) -> DataFrame:
@@ -129,9 +124,17 @@ def fenced(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))")
 
 
+def _part(name: str, data_type: str) -> str:
+    return f"{parse_message(f'{name}: {data_type}')}.message.{name}"
+
+
+def _sent(side: str) -> str:
+    """Every field of a row image as text, whatever its type."""
+    return _part(side, "map<string, string>")
+
+
 def _fields(entities: Sequence[Table]) -> list[Field]:
-    fields = {field.name: field for entity in entities for field in business_fields(entity)}
-    return [*fields.values(), UPDATED_AT]
+    return [*{field.name: field for entity in entities for field in business_fields(entity)}.values(), UPDATED_AT]
 
 
 def _by_entity(entities: Sequence[Table], expression: Callable[[Table], str]) -> str:
@@ -139,37 +142,56 @@ def _by_entity(entities: Sequence[Table], expression: Callable[[Table], str]) ->
     return f"case entity {cases} end"
 
 
-def _values(entities: Sequence[Table], image: str, is_after: str) -> str:
-    """The typed columns of a parsed row image, as a struct."""
+def _values(entities: Sequence[Table], image: str, is_after: str, prefix: str = "") -> list[str]:
+    """The typed columns of a parsed row image."""
 
     def value(field: Field) -> str:
         raw = f"{image}.{field.name}"
         if field.type == MONEY:
-            after, before = (
-                f"{parse_message(f'{side}: struct<{field.name}: {MONEY}>')}.message.{side}.{field.name}"
-                for side in ("after", "before")
-            )
-            return wire.read_price(raw, f"if({is_after}, {after}, {before})")
+            after, before = (_part(side, f"struct<{field.name}: {MONEY}>") for side in ("after", "before"))
+            return f"if({raw} is null, null, {wire.read_price(raw, f'if({is_after}, {after}, {before}).{field.name}')})"
         if field.name == "is_active":
             return f"if({raw} is null and entity = '{PRODUCTS.name}', true, {wire.read_value(field, raw)})"
         return wire.read_value(field, raw)
 
-    return f"struct({', '.join(f'{value(field)} as {field.name}' for field in _fields(entities))})"
+    return [f"{value(field)} as {prefix}{field.name}" for field in _fields(entities)]
 
 
-def _fault(entities: Sequence[Table], values: str, image: str, as_text: str) -> str:
-    """missing_field or bad_value if a row image does not fit its table, else null.
+def _outcome(entities: Sequence[Table]) -> str:
+    after, before = _sent("after"), _sent("before")
+    return f"""case
+        when entity is null then 'other_topic'
+        when {IS_TOMBSTONE} then 'tombstone'
+        when not is_object then 'bad_json'
+        when coalesce(op, '') not in {OPERATIONS} then 'other_op'
+        when has_after and not from_after and size({after}) > 0
+            then if({_lacks_required(entities, after)}, 'missing_field', 'bad_value')
+        else {_verdict(entities, f"if(from_after, {after}, {before})")} end"""
 
-    The parser leaves an ill-typed integer null, so where it had trouble the image's text says what was sent.
-    """
 
-    def was_sent(field: Field) -> str:
-        return f"({wire.is_filled(field, f'{image}.{field.name}')} or troubled and {as_text}['{field.name}'] is not null)"
+def _verdict(entities: Sequence[Table], sent: str, prefix: str = "") -> str:
+    """change, or what is wrong with a row image. If a column has no fit value, what was `sent` for it decides."""
+
+    def fits(field: Field) -> str:
+        value = prefix + field.name
+        return f"length({value}) <= {field.max_length}" if field.max_length else f"{value} is not null"
+
+    def all_fit(entity: Table) -> str:
+        return " and ".join(map(fits, _fields([entity])))
+
+    def rest_not_sent(entity: Table) -> str:
+        return " and ".join(f"({fits(field)} or sent['{field.name}'] is null)" for field in _fields([entity]))
+
+    second_look = f"""case
+        when sent is null or size(sent) = 0 then 'no_image'
+        when {_lacks_required(entities, "sent")} then 'missing_field'
+        when {_by_entity(entities, rest_not_sent)} then 'change'
+        else 'bad_value' end"""
+    return f"if({_by_entity(entities, all_fit)}, 'change', {wire.let(second_look, sent=sent)})"
+
 
-    def fault_of(entity: Table) -> str:
-        fields = _fields([entity])
-        complete = " and ".join(was_sent(field) for field in fields if field.required)
-        unfit = " or ".join(f"{values}.{field.name} is null and {was_sent(field)}" for field in fields)
-        return f"case when not ({complete}) then 'missing_field' when {unfit} then 'bad_value' end"
+def _lacks_required(entities: Sequence[Table], sent: str) -> str:
+    def required(entity: Table) -> str:
+        return f"array({', '.join(repr(field.name) for field in entity.fields if field.required)})"
 
-    return _by_entity(entities, fault_of)
+    return f"exists({_by_entity(entities, required)}, name -> {sent}[name] is null)"
