@@ -2,5 +2,5 @@
 
 A job that writes takes `out`, the folder to write to; without one it writes to a new folder under
 `spark.checkpoint.dir`. A job that reads the star schema takes a data folder with exported tables or the
-folder of a warehouse. `python -m starwake jobs` lists them all.
+folder of a warehouse. `python -m starwake run --help` lists them all.
 """
