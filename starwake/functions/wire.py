@@ -1,8 +1,8 @@
 """Typed values from the JSON forms that the feed sends, as SQL expressions.
 
-Integers, dates and times are parsed as plain integers. Text, flags and prices are parsed as
-variants, because a variant remembers what a plain JSON schema forgets: whether a value was quoted,
-and whether a field was absent or null. Each reader gives null for a value that doesn't fit.
+Integers, dates, times and flags are left to the JSON parser, which is strict about them. Text and prices
+are parsed as variants, because a variant remembers whether a value was quoted and a plain string field
+does not. Each reader gives null for a value that doesn't fit.
 """
 
 from __future__ import annotations
@@ -28,14 +28,7 @@ def let(result: str, **values: str) -> str:
 
 def parsed_type(field: Field) -> str:
     """The type that the JSON parser is asked for."""
-    return {"string": "variant", "boolean": "variant", MONEY: "variant", "int": "int"}.get(field.type, "bigint")
-
-
-def json_type(variant: str) -> str:
-    """The JSON name of a variant's type."""
-    return f"""case left(schema_of_variant({variant}), 4)
-        when 'VOID' then 'null' when 'BOOL' then 'boolean' when 'STRI' then 'string'
-        when 'OBJE' then 'object' when 'ARRA' then 'array' else 'number' end"""
+    return {"string": "variant", MONEY: "variant", "date": "bigint", TIME: "bigint"}.get(field.type, field.type)
 
 
 def time_from_millis(millis: str) -> str:
@@ -45,7 +38,7 @@ def time_from_millis(millis: str) -> str:
 
 def read_value(field: Field, raw: str) -> str:
     """The column value of a parsed field other than a price."""
-    if field.type in ("string", "boolean"):
+    if field.type == "string":
         return _exactly(raw, field.type)
     if field.type == "date":
         return f"if({raw} {_DAYS}, date_from_unix_date(cast({raw} as int)), null)"

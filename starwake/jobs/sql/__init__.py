@@ -14,11 +14,11 @@ _USES = "-- uses:"
 def statements() -> dict[str, str]:
     """Each job's statement, by the job's name."""
     files = sorted(file.name for file in resources.files(__name__).iterdir() if file.name.endswith(".sql"))
-    return {file.removesuffix(".sql"): _statement(file) for file in files}
+    return {file.removesuffix(".sql"): with_shared(_read(file)) for file in files}
 
 
-def _statement(file: str) -> str:
-    text = _read(file)
+def with_shared(text: str) -> str:
+    """A statement with the shared expressions that it uses written out in front."""
     if not text.startswith(_USES):
         return text
     header, body = text.split("\n", 1)

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.functions.times import millis_between
-from starwake.functions.wire import json_type, let
 from starwake.operators.history import History
 from starwake.schemas import ENTITIES
-from starwake.sources.feed import changes, fenced, is_json_object, on_topics, parse_message, value_columns, with_entity
+from starwake.sources.feed import changes, fenced, on_topics, value_columns, with_entity, with_envelope
 from starwake.sources.scratch import reusable
 
 _ROW = ("entity", "entity_id")
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 # Quantile sketches are off by at most one part in this many rows.
 _QUANTILE_ACCURACY = 2_000
@@ -74,14 +74,19 @@ def field_profile(feed: DataFrame) -> DataFrame:
     Messages are first counted by their shape, the list of their fields and types. There are few shapes,
     so only those are exploded, not the messages.
     """
-    entries = "map_entries(parsed.message.after)"
-    shape = f"transform({entries}, field -> struct(field.key as field_name, {json_type('field.value')} as json_type))"
-    shaped = let(f"if({is_json_object('parsed')}, {shape}, null)", parsed=parse_message("after: map<string, variant>"))
+    # A map of strings forgets which values were quoted, so every JSON string, names included, first gets a mark.
+    marked = with_entity(on_topics(feed)).withColumn("msg_value", F.regexp_replace("msg_value", _JSON_STRING, '"s$1"'))
+    json_type = """case when field.value is null then 'null' else decode(left(field.value, 1),
+        's', 'string', '{', 'object', '[', 'array', 't', 'boolean', 'f', 'boolean', 'number') end"""
+    described = f"field -> struct(substr(field.key, 2) as field_name, {json_type} as json_type)"
+    shapes = with_envelope(marked, "safter: map<string, string>").selectExpr(
+        "entity", "seq", f"if(is_object, transform(map_entries(envelope.safter), {described}), null) as shape"
+    )
     # Where a name is repeated in one object, its last value counts.
     last_of_name = "(field, index) -> array_position(reverse(shape.field_name), field.field_name) = size(shape) - index"
     known = ", ".join(f"'{entity.name}.{column}'" for entity in ENTITIES for column in entity.columns)
     return (
-        fenced(with_entity(on_topics(feed)).selectExpr("entity", "seq", f"{shaped} as shape"))
+        fenced(shapes)
         .where("size(shape) > 0")
         .groupBy("entity", "shape")
         .agg(F.count_distinct("seq").alias("messages"), F.min("seq").alias("first"), F.max("seq").alias("last"))

@@ -18,9 +18,13 @@ from starwake.sources.scratch import reusable
 from starwake.sources.warehouse import Edit, Snapshot
 
 
+def keeps(snapshot: Snapshot, report: Report) -> bool:
+    return snapshot.has(_tally_table(report))
+
+
 def live_report(snapshot: Snapshot, report: Report) -> DataFrame:
     """The written report, for open orders and the default limit, as of `snapshot`."""
-    if snapshot.version and not snapshot.has(_report_table(report)):
+    if snapshot.version and not keeps(snapshot, report):
         raise LookupError(f"this warehouse does not keep the {report.name} report")
     return snapshot.table(_report_table(report)).orderBy(*report.order)
 
@@ -29,7 +33,7 @@ def refresh_reports(before: Snapshot, after: Snapshot, wanted: Sequence[Report]
     """`after` with the `wanted` reports, and all that `before` already kept, up to date."""
     edits = []
     for report in REPORTS.values():
-        if report in wanted or before.has(_tally_table(report)):
+        if report in wanted or keeps(before, report):
             tallies = reusable(_updated_tallies(report, before, after))
             rows = report.present(tallies, after) if report.is_limited else report.label(tallies, after)
             edits += [Edit(_tally_table(report), tallies), Edit(_report_table(report), rows)]
@@ -40,7 +44,7 @@ def _updated_tallies(report: Report, before: Snapshot, after: Snapshot) -> DataF
     def tally(facts: DataFrame) -> DataFrame:
         return report.tally(facts.where(has_status(DEFAULT_STATUS)))
 
-    if not before.has(_tally_table(report)):
+    if not keeps(before, report):
         return tally(after.table(report.fact))
     added = tally(after.rows_beyond(before, report.fact))
     withdrawn = tally(before.rows_beyond(after, report.fact)).selectExpr(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starwake.functions.calendar import DEFAULT_CALENDAR, Calendar
 from starwake.functions.status import status_dimension
 from starwake.operators.joins import matching, stack
-from starwake.plans.live_reports import refresh_reports
+from starwake.plans.live_reports import keeps, refresh_reports
 from starwake.plans.merge import Merge
 from starwake.plans.reports import Report
 from starwake.schemas import (
@@ -63,7 +63,8 @@ def load(
         first, last = feed.agg(F.min("seq"), F.max("seq")).first()
         late = _never_taken(feed, stored, first)
         is_ahead = last is not None and (mark is None or last > mark)
-        if not is_ahead and late is None and stored.has(TAKEN_MESSAGES):
+        is_set_up = stored.has(TAKEN_MESSAGES) and all(keeps(stored, report) for report in reports)
+        if is_set_up and not is_ahead and late is None:
             log.info("nothing new after seq %s", mark)
             return stored
         if is_ahead:

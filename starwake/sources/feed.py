@@ -53,19 +53,17 @@ def classify(feed: DataFrame, columns: Sequence[str], entities: Sequence[Table]
     """
     row = f"struct<{', '.join(f'{field.name}: {wire.parsed_type(field)}' for field in _fields(entities))}>"
     source = ", source: struct<ts_ms: bigint, lsn: bigint>" if {"commit_time", "lsn"} & set(columns) else ""
-    envelope, before = parse_message(f"op: string, after: {row}{source}"), _part("before", row)
+    before = _part("before", row)
     # An `after` without its key is either empty, so that `before` is the image, or makes the message malformed.
-    after_key = _by_entity(entities, lambda entity: f"parsed.message.after.{entity.key}")
+    from_after = f"{_by_entity(entities, lambda entity: f'envelope.after.{entity.key}')} is not null"
     typed = (
-        with_entity(feed, entities)
-        .selectExpr("*", f"if(entity is null or {IS_TOMBSTONE}, null, {envelope}) as parsed")
+        with_envelope(with_entity(feed, entities), f"op: string, after: {row}{source}")
         .selectExpr(
             "*",
-            "parsed.message.*",
-            f"{is_json_object('parsed')} as is_object",
-            "parsed.message.after is not null as has_after",
-            f"{after_key} is not null as from_after",
-            f"case when {after_key} is not null then parsed.message.after when parsed.complete then {before} end as raw",
+            "envelope.*",
+            "envelope.after is not null as has_after",
+            f"{from_after} as from_after",
+            f"case when {from_after} then envelope.after when envelope is not null then {before} end as raw",
         )
         .selectExpr("*", *_values(entities, "raw", "from_after"))
     )
@@ -100,23 +98,17 @@ def changes_with_copies(feed: DataFrame, columns: Sequence[str], entities: Seque
     return classify(on_topics(feed, entities), ["seq", *columns], entities).where(IS_CHANGE).drop("outcome")
 
 
-def parse_message(schema: str) -> str:
-    """`msg_value` parsed as {message: schema, complete, trouble}.
+def with_envelope(feed: DataFrame, fields: str) -> DataFrame:
+    """Add `envelope`, these `fields` of `msg_value`, and `is_object`: whether the text is one whole JSON object.
 
-    Spark stops reading at the end of the first JSON value. Framing the text in an outer object makes
-    trailing rubbish a syntax error, so `complete` is only reached after one whole value.
+    An ill-typed field is left null. That is trouble to the parser just as bad syntax is, so a second parse,
+    which accepts any type, tells the two apart.
     """
-    framed = """concat('{"message":', msg_value, ',"complete":true}')"""
-    return f"from_json({framed}, 'message struct<{schema}>, complete boolean, trouble string', {_STRICT_JSON})"
-
-
-def is_json_object(parsed: str) -> str:
-    """Whether the text behind a `parse_message` result is one JSON object.
-
-    Trouble may be bad syntax or just an ill-typed field; a parse that accepts any type tells which.
-    """
-    sound = f"{parsed}.trouble is null or {parse_message('op: string')}.trouble is null"
-    return f"if({parsed}.complete and {parsed}.message is not null, {sound}, false)"
+    is_sound = f"parsed.trouble is null or {_parse('op: string')}.trouble is null"
+    is_one_value = "parsed.complete and size(parsed.values) = 1 and get(parsed.values, 0) is not null"
+    return feed.selectExpr("*", f"{_parse(fields)} as parsed").selectExpr(
+        "* except (parsed)", "get(parsed.values, 0) as envelope", f"if({is_one_value}, {is_sound}, false) as is_object"
+    )
 
 
 def fenced(rows: DataFrame) -> DataFrame:
@@ -124,8 +116,14 @@ def fenced(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))")
 
 
+def _parse(fields: str) -> str:
+    """Spark stops reading after the first JSON value. In a frame, whatever trails it can't go unnoticed."""
+    framed = """concat('{"values":[', msg_value, '],"complete":true}')"""
+    return f"from_json({framed}, 'values array<struct<{fields}>>, complete boolean, trouble string', {_STRICT_JSON})"
+
+
 def _part(name: str, data_type: str) -> str:
-    return f"{parse_message(f'{name}: {data_type}')}.message.{name}"
+    return f"get({_parse(f'{name}: {data_type}')}.values, 0).{name}"
 
 
 def _sent(side: str) -> str:
@@ -150,8 +148,10 @@ def _values(entities: Sequence[Table], image: str, is_after: str, prefix: str =
         if field.type == MONEY:
             after, before = (_part(side, f"struct<{field.name}: {MONEY}>") for side in ("after", "before"))
             return f"if({raw} is null, null, {wire.read_price(raw, f'if({is_after}, {after}, {before}).{field.name}')})"
-        if field.name == "is_active":
-            return f"if({raw} is null and entity = '{PRODUCTS.name}', true, {wire.read_value(field, raw)})"
+        if field.name == "is_active" and PRODUCTS in entities:
+            # A product that doesn't mention the flag is active; one that sends null is not known to be.
+            is_absent = f"not map_contains_key(if({is_after}, {_sent('after')}, {_sent('before')}), '{field.name}')"
+            return f"coalesce({raw}, if(entity = '{PRODUCTS.name}' and {is_absent}, true, null))"
         return wire.read_value(field, raw)
 
     return [f"{value(field)} as {prefix}{field.name}" for field in _fields(entities)]
