@@ -10,28 +10,27 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starwake.operators.slicing import Slicing
 from starwake.sources.scratch import is_small
 
-SLICE_ROWS = "spark.starwake.sliceRows"
-MAX_SLICES = 16_384
-
-_DEFAULT_SLICE_ROWS = 100_000
-_SAMPLES_PER_SLICE = 32
 _SLICE = "_slice"
 
+_last_known = partial(F.last, ignorenulls=True)
+
 
 @dataclass(frozen=True)
 class History:
-    """Rows in `order` within each `key`. Each method adds one column, from a SQL expression."""
+    """Rows in `order` within each `key`. Each method adds one column, from SQL expressions."""
 
     frame: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
-    is_sliced: bool
+    slicing: Slicing | None
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], spread: str = "0") -> History:
@@ -39,13 +38,13 @@ class History:
 
         Keys must not be null. Rows that tie in `order` stay together, unless `spread` tells them apart.
         """
-        slice_number = None if is_small(rows) else _slice_number(rows, key, [*order, spread])
-        frame = rows if slice_number is None else rows.withColumn(_SLICE, slice_number)
-        return cls(frame, tuple(key), tuple(order), slice_number is not None)
+        slicing = None if is_small(rows) else Slicing.of(rows, key, [*order, spread])
+        frame = rows.withColumn(_SLICE, slicing.number) if slicing else rows
+        return cls(frame, tuple(key), tuple(order), slicing)
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop(_SLICE)
+        return self.frame.drop(_SLICE) if self.slicing else self.frame
 
     def where(self, condition: str) -> History:
         """Keep some rows. They stay where they are, so looking along them again needs no shuffle."""
@@ -53,99 +52,67 @@ class History:
 
     def previous(self, name: str, *columns: str) -> History:
         """A struct of `columns` from the row before; null on a key's first row."""
-        return self._nearest(name, f"struct({', '.join(columns)})", ahead=False, neighbour=F.lag)
+        return self._neighbour(name, columns, ahead=False)
 
     def following(self, name: str, *columns: str) -> History:
         """A struct of `columns` from the row after; null on a key's last row."""
-        return self._nearest(name, f"struct({', '.join(columns)})", ahead=True, neighbour=F.lead)
+        return self._neighbour(name, columns, ahead=True)
 
     def nearest(self, name: str, value: str, ahead: bool = False) -> History:
         """The nearest non-null `value` among the earlier rows, or among the later ones if `ahead`."""
-        return self._nearest(name, value, ahead)
+        within = _last_known(F.expr(value)).over(self._rows_passed(ahead))
+        return self._add(name, within, value, self._edge(ahead), _last_known, F.coalesce, ahead)
 
     def greatest(self, name: str, value: str, ahead: bool = False) -> History:
         """The greatest `value` among the earlier rows, or among the later ones if `ahead`."""
-        return self._extreme(name, value, ahead, F.max)
+        within = F.max(F.expr(value)).over(self._rows_passed(ahead))
+        return self._add(name, within, value, F.max, F.max, F.greatest, ahead)
 
     def least(self, name: str, value: str, ahead: bool = False) -> History:
         """The least `value` among the earlier rows, or among the later ones if `ahead`."""
-        return self._extreme(name, value, ahead, F.min)
+        within = F.min(F.expr(value)).over(self._rows_passed(ahead))
+        return self._add(name, within, value, F.min, F.min, F.least, ahead)
 
     @property
     def _groups(self) -> list[str]:
-        return [*self.key, _SLICE] if self.is_sliced else [*self.key]
-
-    def _nearest(self, name: str, value: str, ahead: bool, neighbour: Callable | None = None) -> History:
-        wanted = F.expr(value)
-        if neighbour:
-            within = neighbour(wanted).over(Window.partitionBy(*self._groups).orderBy(*self.order))
-        else:
-            within = _last_known(wanted).over(_rows_passed(self._groups, self.order, ahead))
-        edge = f"{'min_by' if ahead else 'max_by'}({value}, if(({value}) is null, null, struct({', '.join(self.order)})))"
-        return self._add(name, within, edge, _last_known, F.coalesce, ahead)
-
-    def _extreme(self, name: str, value: str, ahead: bool, extreme: Callable[[Column], Column]) -> History:
-        within = extreme(F.expr(value)).over(_rows_passed(self._groups, self.order, ahead))
-        summary, combine = (f"max({value})", F.greatest) if extreme is F.max else (f"min({value})", F.least)
-        return self._add(name, within, summary, extreme, combine, ahead)
-
-    def _add(self, name: str, within: Column, summary: str, across: Callable, combine: Callable, ahead: bool) -> History:
-        """Combine what a row sees `within` its slice with what it sees `across` the other slices' summaries."""
-        frame = self.frame.withColumn(name, within)
-        if self.is_sliced:
-            slices = self.frame.where(F.col(_SLICE) > 0).groupBy(*self._groups).agg(F.expr(summary).alias("_summary"))
-            carried = across(F.col("_summary")).over(_rows_passed(self.key, [_SLICE], ahead))
-            frame = (
-                frame.join(slices.select(*self._groups, carried.alias("_carried")), self._groups, "left")
-                .withColumn(name, combine(name, "_carried"))
-                .drop("_carried")
-            )
-        return replace(self, frame=frame)
+        return [*self.key, _SLICE] if self.slicing else [*self.key]
 
+    def _rows_passed(self, ahead: bool) -> WindowSpec:
+        return _walk(self._groups, self.order, ahead).rowsBetween(Window.unboundedPreceding, -1)
 
-def _last_known(value: Column) -> Column:
-    return F.last(value, ignorenulls=True)
+    def _edge(self, ahead: bool) -> Callable[[Column], Column]:
+        """An aggregate that takes the value at that end of a slice from which the next one is entered."""
+        return lambda value: (F.min_by if ahead else F.max_by)(value, F.struct(*self.order))
 
+    def _neighbour(self, name: str, columns: Sequence[str], ahead: bool) -> History:
+        value = f"struct({', '.join(columns)})"
+        window = f"partition by {', '.join(self._groups)} order by {', '.join(self.order)}"
+        within = F.expr(f"{'lead' if ahead else 'lag'}({value}) over ({window})")
+        return self._add(name, within, value, self._edge(ahead), _last_known, F.coalesce, ahead)
 
-def _rows_passed(groups: Sequence[str], order: Sequence[str], ahead: bool) -> WindowSpec:
+    def _add(
+        self, name: str, within: Column, value: str, sum_up: Callable, pass_on: Callable, combine: Callable, ahead: bool
+    ) -> History:
+        """Combine what a row sees `within` its slice with what the slices before it, summed up, pass on."""
+        frame = self.frame.withColumn(name, within)
+        if not self.slicing:
+            return replace(self, frame=frame)
+
+        slices = _walk(self.key, [_SLICE], ahead)
+        step, end = (-1, self.slicing.first_number) if ahead else (1, self.slicing.last_number)
+        # A slice without values has no summary, so each summary serves all slices up to the next that has one.
+        reach = F.coalesce(F.lead(_SLICE).over(slices), end + step)
+        carried = (
+            self.frame.where(self.slicing.is_long & F.isnotnull(F.expr(value)))
+            .groupBy(*self._groups)
+            .agg(sum_up(F.expr(value)).alias("_summary"))
+            .withColumns({"_carried": pass_on(F.col("_summary")).over(slices), "_reach": reach})
+            .select(*self.key, "_carried", F.expr(f"explode(sequence({_SLICE} + {step}, _reach)) as {_SLICE}"))
+        )
+        joined = frame.join(carried, self._groups, "left")
+        return replace(self, frame=joined.withColumn(name, combine(name, "_carried")).drop("_carried"))
+
+
+def _walk(groups: Sequence[str], order: Sequence[str], ahead: bool) -> WindowSpec:
     # Looking ahead sorts backwards, because Spark recomputes a frame that shrinks for every row.
-    direction = F.desc if ahead else F.asc
-    return Window.partitionBy(*groups).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _slice_number(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column | None:
-    """0 for the rows of short keys, and a number that rises with `order` for long keys; None if all are short."""
-    key_hash = f"xxhash64({', '.join(key)})"
-    parts = ", ".join(f"{column} as part_{index}" for index, column in enumerate(order))
-    position = F.expr(f"struct({key_hash} as key_hash, {parts})")
-    positions = rows.select(position.alias("position"))
-    cuts = _cuts(positions)
-    if not cuts:
-        return None
-
-    listed = F.lit(f"[{','.join(cut.as_json for cut in cuts)}]")
-    ladder = F.sort_array(F.from_json(listed, f"array<{positions.schema[0].dataType.simpleString()}>"))
-    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-    binary_search = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(ladder, passed + stride - 1) <= position, passed + stride).otherwise(passed),
-    )
-    is_long = F.expr(f"{key_hash} in ({', '.join({f'{cut.key_hash}L' for cut in cuts})})")
-    return F.when(is_long, binary_search + 1).otherwise(0)
-
-
-def _cuts(positions: DataFrame) -> list:
-    """Evenly spaced positions within each long key: about MAX_SLICES at most, however many rows there are."""
-    total = positions.count()
-    slice_rows = max(int(positions.sparkSession.conf.get(SLICE_ROWS, str(_DEFAULT_SLICE_ROWS))), total // MAX_SLICES)
-    if total <= slice_rows:
-        return []
-    step = min(_SAMPLES_PER_SLICE, slice_rows)
-    return (
-        positions.sample(step / slice_rows, seed=0)
-        .selectExpr("position", "row_number() over (partition by position.key_hash order by position) as rank")
-        .where(f"rank % {step} = 0")
-        .selectExpr("position.key_hash", "to_json(position) as as_json")
-        .collect()
-    )
+    return Window.partitionBy(*groups).orderBy(*map(F.desc if ahead else F.asc, order))
