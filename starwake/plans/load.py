@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,14 +73,11 @@ def load(
 
         merge = Merge(feed if mark is None else feed.where(F.col("seq") > mark), entities, stored)
         set_aside = [] if late is None else [late]
-        draft = stored.edited(
-            [
-                *merge.edits(),
-                Edit(REJECTED_MESSAGES, stack([merge.rejected, *set_aside])),
-                Edit(TAKEN_MESSAGES, stack(rows.select("seq") for rows in (merge.messages, *set_aside))),
-                *fixed_dimensions(stored),
-            ]
-        )
+        bookkeeping = [
+            Edit(REJECTED_MESSAGES, stack([merge.rejected, *set_aside])),
+            Edit(TAKEN_MESSAGES, stack(rows.select("seq") for rows in (merge.messages, *set_aside))),
+        ]
+        draft = stored.edited(chain(fixed_dimensions(stored), bookkeeping, merge.edits()))
         committed = stored.warehouse.commit(refresh_reports(stored, draft, reports))
     log.info("committed version %d, up to seq %s", committed.version, committed.progress.last_seq)
     return committed

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -28,7 +28,7 @@ from starwake.schemas import (
 )
 from starwake.session import run_together
 from starwake.sources.feed import IS_CHANGE, IS_REJECTED, classify, on_topics, value_columns
-from starwake.sources.scratch import reusable, stage
+from starwake.sources.scratch import is_small, reusable, stage
 from starwake.sources.warehouse import Edit, Snapshot
 
 ORDERS_AND_CUSTOMERS = (CUSTOMERS, ORDERS)
@@ -85,40 +85,42 @@ class Merge:
     @cached_property
     def lines(self) -> DataFrame:
         """Every new or woken line change, with the `applied_seq` at which it applies, if it does."""
-        changes = self._line_changes
-        states, products = run_together(self.spark, lambda: self._order_states, lambda: self.products)
-        return stage(facts.resolve_lines(changes, states, products))
-
-    def edits(self) -> list[Edit]:
-        """The rows to write, for the dimensions and facts of the chosen entities and what they set aside."""
-        edits = []
-        if ORDER_ITEMS in self.entities:
-            edits += [self._line_edit(), self._waiting_edit()]
-        if ORDERS in self.entities:
-            edits += [
-                Edit(FACT_ORDERS, facts.order_facts(self.applied_orders), self.applied_orders.select("order_id")),
-                Edit(SKIPPED_ORDERS, self.orders.where("reason is not null")),
-            ]
-        if PRODUCTS in self.entities:
-            edits.append(_version_edit(PRODUCT, self.products))
-        if CUSTOMERS in self.entities:
-            edits.append(_version_edit(CUSTOMER, self.customers))
-        return edits
+        self._stage_parents()
+        return stage(facts.resolve_lines(self._line_changes, self._order_states, self.products))
 
     @property
     def waiting(self) -> DataFrame:
         """The line changes that still lack a parent at the end of the batch."""
         return facts.with_missing_parent(self.lines.where("applied_seq is null"), F.isnotnull("order_seq"))
 
-    def _stored_rows(self, table: Table, keys: DataFrame, condition: str = "true") -> DataFrame:
-        if not (self.stored and self.stored.has(table)):
-            return table.empty(self.spark)
-        return matching(self.stored.table(table).where(condition), keys)
+    def edits(self) -> Iterator[Edit]:
+        """The rows to write for the chosen entities, parents first and each as soon as it is known."""
+        self._stage_parents()
+        if CUSTOMERS in self.entities:
+            yield _version_edit(CUSTOMER, self.customers)
+        if PRODUCTS in self.entities:
+            yield _version_edit(PRODUCT, self.products)
+        if ORDERS in self.entities:
+            yield Edit(FACT_ORDERS, facts.order_facts(self.applied_orders), self.applied_orders.select("order_id"))
+            yield Edit(SKIPPED_ORDERS, self.orders.where("reason is not null"))
+        if ORDER_ITEMS in self.entities:
+            yield self._line_edit()
+            yield Edit(WAITING_LINES, self.waiting, self._woken.select("order_item_id", "seq"))
+
+    def _stage_parents(self) -> None:
+        """Orders and products don't depend on each other, so they are worked out side by side."""
+        if ORDERS in self.entities and PRODUCTS in self.entities:
+            run_together(self.spark, [lambda: self.orders, lambda: self.products])
+
+    def _stored_rows(self, table: Table, *keys: DataFrame, condition: str = "true") -> DataFrame:
+        """At least the stored rows with any of these `keys`. More do no harm, so a small table is taken whole."""
+        rows = (self.stored.table(table) if self.stored else table.empty(self.spark)).where(condition)
+        return rows if is_small(rows) else stage(stack(matching(rows, wanted) for wanted in keys))
 
     def _versions(self, dimension: Dimension, referring: list[DataFrame]) -> DataFrame:
         changes = self.changes(dimension.source)
         ids = stack(rows.select(dimension.natural_key) for rows in (changes, *referring))
-        current = versions.current_versions(self._stored_rows(dimension.table, ids, "is_current"), dimension)
+        current = versions.current_versions(self._stored_rows(dimension.table, ids, condition="is_current"), dimension)
         key_offset = self.stored.progress.key_offset if self.stored else 0
         return stage(versions.build_versions(changes, reusable(current), dimension, key_offset or 0))
 
@@ -126,9 +128,7 @@ class Merge:
     def _woken(self) -> DataFrame:
         """The waiting line changes whose missing parent has a change in this batch."""
         parents = self.messages.where(f"{IS_CHANGE} and entity in ('{PRODUCTS.name}', '{ORDERS.name}')")
-        return reusable(
-            self._stored_rows(WAITING_LINES, parents.selectExpr("entity_id as missing_id", "entity as missing_parent"))
-        )
+        return self._stored_rows(WAITING_LINES, parents.selectExpr("entity_id as missing_id", "entity as missing_parent"))
 
     @cached_property
     def _line_changes(self) -> DataFrame:
@@ -137,20 +137,16 @@ class Merge:
 
     @cached_property
     def _order_states(self) -> DataFrame:
-        stored = reusable(self._stored_rows(FACT_ORDERS, self._line_changes.select("order_id")))
+        stored = self._stored_rows(FACT_ORDERS, self._line_changes.select("order_id"))
         return facts.order_states(self.applied_orders, stored)
 
     def _line_edit(self) -> Edit:
         ready = self.lines.where("applied_seq is not null")
-        overwritten = self._stored_rows(FACT_ORDER_ITEMS, ready.select("order_item_id"))
-        cascaded = self._stored_rows(FACT_ORDER_ITEMS, self.applied_orders.select("order_id"))
-        touched = reusable(overwritten.unionByName(cascaded))
+        overwritten, cascaded = ready.select("order_item_id"), self.applied_orders.select("order_id")
+        touched = self._stored_rows(FACT_ORDER_ITEMS, overwritten, cascaded)
         rows = facts.line_facts(ready, touched, self._order_states)
         return Edit(FACT_ORDER_ITEMS, rows, touched.select("order_item_id"))
 
-    def _waiting_edit(self) -> Edit:
-        return Edit(WAITING_LINES, self.waiting, self._woken.select("missing_id", "missing_parent"))
-
 
 def _decode(feed: DataFrame, entities: Sequence[Table]) -> DataFrame:
     """Each message once, with its outcome and typed values. Only a rejected one keeps its raw text."""

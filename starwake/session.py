@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import contextvars
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -18,22 +18,25 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One load generates more classes than the default cache holds, and a stream needs them again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_MAX_ACTIONS_AT_ONCE = 16
+
 
 def build_session(name: str = "starwake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with adaptive execution on. Master, memory and partition counts are left to spark-submit."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that one's last tasks don't leave the cluster idle.
 
-    Waits for all of them, then returns their results in order or raises the first failure.
+    Each starts as soon as `actions` yields it. Waits for all, then returns their results in order or
+    raises the first failure.
     """
-    if len(actions) < 2:
-        return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE) as pool:
         futures = [
             pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
         ]

@@ -124,9 +124,7 @@ class Snapshot:
 
     def edited(self, edits: Iterable[Edit]) -> Snapshot:
         """Write the edits side by side, one per table, and return the state that they lead to, uncommitted."""
-        edits = list(edits)
-        written = run_together(self.spark, *(partial(self._write, edit) for edit in edits))
-        files = {**self.files, **{edit.table.name: files for edit, files in zip(edits, written)}}
+        files = {**self.files, **dict(run_together(self.spark, (partial(self._write, edit) for edit in edits)))}
         inherited = {name: rows for name, rows in self.inherited.items() if name not in files}
         return replace(self, files=files, inherited=inherited)
 
@@ -137,7 +135,7 @@ class Snapshot:
         paths = [self.warehouse.folder / name for name in sorted(names)]
         return self.spark.read.schema(table.stored_schema).parquet(*paths) if paths else table.empty(self.spark)
 
-    def _write(self, edit: Edit) -> dict[str, int]:
+    def _write(self, edit: Edit) -> tuple[str, dict[str, int]]:
         table, rows = edit.table, edit.table.conform(edit.rows)
         rewritten = self._files_to_rewrite(edit)
         if rewritten or table.name in self.inherited:
@@ -151,7 +149,7 @@ class Snapshot:
         subfolder = f"{table.name}/{uuid.uuid4().hex}"
         rows.write.parquet(self.warehouse.folder / subfolder)
         untouched = {name: size for name, size in self._files(table).items() if name not in rewritten}
-        return {**untouched, **self.warehouse.folder.sizes(subfolder)}
+        return table.name, {**untouched, **self.warehouse.folder.sizes(subfolder)}
 
     def _files_to_rewrite(self, edit: Edit) -> set[str]:
         """The files that hold a replaced row, and one task's worth of the smallest, so that those don't pile up."""

@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from starwake.operators.history import SLICE_ROWS
 from starwake.operators.joins import BROADCAST_KEYS
+from starwake.operators.slicing import SLICE_ROWS
 from starwake.sources.scratch import SMALL_INPUT_BYTES
 from starwake.sources.warehouse import Warehouse
 from tests.support.awkward import write_awkward_tables
