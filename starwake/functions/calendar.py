@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwake.functions.times import date_from_key, date_key, date_literal
+from starwake.functions.times import date_from_key, date_key, date_literal, key_of
 
 
 @dataclass(frozen=True)
@@ -19,7 +19,7 @@ class Calendar:
     last: date = date(2030, 12, 31)
 
     def __post_init__(self) -> None:
-        if not date(1000, 1, 1) <= self.first <= self.last:
+        if self.last < self.first:
             raise ValueError(f"not a usable calendar: {self.first} to {self.last}")
 
     def admits(self, day: Column) -> Column:
@@ -28,8 +28,7 @@ class Calendar:
 
     def day(self, key: Column) -> Column:
         """The calendar day that a date key names, else null."""
-        first, last = (int(day.strftime("%Y%m%d")) for day in (self.first, self.last))
-        return F.when(key.between(first, last), date_from_key(key))
+        return F.when(key.between(key_of(self.first), key_of(self.last)), date_from_key(key))
 
     def dimension(self, spark: SparkSession) -> DataFrame:
         """One row per day. Weeks are ISO weeks, and day_of_week counts from Sunday as 0."""

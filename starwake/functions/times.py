@@ -41,11 +41,15 @@ def date_key(day: Column) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def key_of(day: date) -> int:
+    """As `date_key`, for one given day."""
+    return day.year * 10_000 + day.month * 100 + day.day
+
+
 def date_from_key(key: Column) -> Column:
     """The date that a YYYYMMDD number names; null if it names none."""
-    digits = key.cast("string")
-    iso = F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2))
-    return F.when(key.between(10_000_101, 99_991_231), iso.try_cast("date"))
+    year, month, day = (key / 10_000).cast("int"), (key / 100).cast("int") % 100, key % 100
+    return F.try_make_timestamp_ntz(year, month, day, *[F.lit(0)] * 3).cast("date")
 
 
 def month_text(day: Column) -> Column:

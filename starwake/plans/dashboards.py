@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starwake.functions import money
 from starwake.functions.calendar import is_weekend
 from starwake.functions.status import has_status, is_open, status_code
-from starwake.functions.times import date_literal, month_text
+from starwake.functions.times import date_literal, key_of, month_text
 from starwake.operators.joins import stack
 from starwake.schemas import AMOUNT, DIM_CUSTOMER, DIM_PRODUCT, DIMENSIONS, FACT_ORDER_ITEMS, FACT_ORDERS, Dimension
 from starwake.sources.tables import Star
@@ -91,7 +91,7 @@ def overdue_orders(star: Star, report_date: date) -> DataFrame:
     today = date_literal(report_date)
     overdue = (
         star.table(FACT_ORDERS)
-        .where(has_status("open") & (F.col("delivery_date_sk") < int(f"{report_date:%Y%m%d}")))
+        .where(has_status("open") & (F.col("delivery_date_sk") < key_of(report_date)))
         .withColumn("delivery_date", star.calendar.day(F.col("delivery_date_sk")))
         .where("delivery_date is not null")
     )
@@ -118,15 +118,15 @@ def distinct_by_month(star: Star) -> DataFrame:
     The overall figures merge the monthly sketches. Versions are made distinct per month before their ids
     are looked up, so no line is joined.
     """
-    month = month_text(star.calendar.day(F.col("delivery_date_sk")))
-    lines = star.table(FACT_ORDER_ITEMS).withColumn("delivery_month", month).where("delivery_month is not null")
+    month = F.trunc(star.calendar.day(F.col("delivery_date_sk")), "month")
+    lines = star.table(FACT_ORDER_ITEMS).withColumn("month", month).where("month is not null")
 
     def sketched_ids(dimension: Dimension) -> DataFrame:
-        used = lines.select("delivery_month", dimension.surrogate_key).distinct()
-        by_month = used.join(star.table(dimension.table), dimension.surrogate_key).groupBy("delivery_month")
+        used = lines.select("month", dimension.surrogate_key).distinct()
+        by_month = used.join(star.table(dimension.table), dimension.surrogate_key).groupBy("month")
         return by_month.agg(F.hll_sketch_agg(dimension.natural_key, _SKETCH_BITS).alias(dimension.source.name))
 
-    orders = lines.groupBy("delivery_month").agg(
+    orders = lines.groupBy("month").agg(
         F.count("*").alias("lines"), F.hll_sketch_agg("order_id", _SKETCH_BITS).alias("orders")
     )
     estimates = (
@@ -135,7 +135,7 @@ def distinct_by_month(star: Star) -> DataFrame:
     )
     return (
         stack([orders, *map(sketched_ids, DIMENSIONS)])
-        .withColumn("delivery_month", F.expr("explode(array(delivery_month, 'all'))"))
+        .withColumn("delivery_month", F.explode(F.array(month_text(F.col("month")), F.lit("all"))))
         .groupBy("delivery_month")
         .agg(F.sum("lines").alias("line_count"), *estimates)
     )
