@@ -21,6 +21,7 @@ from starwake.plans import load, quality
 from starwake.plans.first_load import load_snapshot
 from starwake.plans.report_batch import all_reports
 from starwake.plans.reports import DEFAULT_LIMIT, REPORTS
+from starwake.schemas import FEED_HEALTH, WAREHOUSE_TABLES
 from starwake.session import build_session
 from starwake.sources import broker
 from starwake.sources.tables import FEED_FORMATS, Star, open_star, read_feed, read_sources
@@ -40,6 +41,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+TABLES = {table.name: table for table in (*WAREHOUSE_TABLES, FEED_HEALTH)}
+
 _FROM_TEXT = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 _ARGUMENTS = {
@@ -49,8 +52,13 @@ _ARGUMENTS = {
     "store": dict(help="the monitor's own folder"),
     "servers": dict(help="Kafka bootstrap servers, as host:port,host:port"),
     "name": dict(choices=list(REPORTS)),
+    "table": dict(choices=list(TABLES)),
+    "--version": dict(type=int, help="an earlier version of the warehouse"),
+    "--keep-versions": dict(type=int, default=10, help="how many of the latest versions must stay readable"),
     "--format": dict(choices=FEED_FORMATS, default="parquet", help="the format of the feed files"),
-    "--calendar": dict(nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="the days that facts may name"),
+    "--calendar": dict(
+        nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="the days that facts may name"
+    ),
     "--load-time": dict(type=datetime.fromisoformat, help="the UTC time for rows without one; now by default"),
     "--check": dict(action="store_true", help="then run the quality suites, and exit with 1 if any fails"),
     "--reports": dict(action="store_true", help="then give the four reports"),
@@ -129,11 +137,34 @@ def check(spark: SparkSession, args: Arguments) -> int:
 def status(spark: SparkSession, args: Arguments) -> int:
     """Show the warehouse's version, its place in the feed and the size of its tables."""
     latest = Warehouse(spark, args.warehouse).latest()
-    tables = {name: {"files": len(files), "bytes": sum(files.values())} for name, files in latest.files.items()}
+    tables = {
+        name: {"files": len(files), "bytes": sum(file.size for file in files.values())}
+        for name, files in latest.files.items()
+    }
     print(json.dumps({"version": latest.version, **asdict(latest.progress), "tables": tables}, indent=2))
     return PASSED
 
 
+def export(spark: SparkSession, args: Arguments) -> int:
+    """Give one of the warehouse's tables, as of its latest version or an earlier one."""
+    warehouse = Warehouse(spark, args.warehouse)
+    state = warehouse.at(args.version) if args.version else warehouse.latest()
+    return _give(state.table(TABLES[args.table]), args)
+
+
+def compact(spark: SparkSession, args: Arguments) -> int:
+    """Rewrite the warehouse's tables into fewer, sorted files."""
+    load.compact(Warehouse(spark, args.warehouse).latest())
+    return PASSED
+
+
+def retired(spark: SparkSession, args: Arguments) -> int:
+    """List the files that only old versions use. Nothing is removed."""
+    for path in Warehouse(spark, args.warehouse).retired_files(args.keep_versions):
+        print(path)
+    return PASSED
+
+
 _OUTPUT = ("--save", "--save-as")
 _AFTER_LOAD = ("--check", "--reports", *_OUTPUT)
 _COMMANDS = {
@@ -147,6 +178,9 @@ _COMMANDS = {
     report: ("name", "warehouse", "--status", "--limit", *_OUTPUT),
     check: ("warehouse", "--constraints"),
     status: ("warehouse",),
+    export: ("table", "warehouse", "--version", *_OUTPUT),
+    compact: ("warehouse",),
+    retired: ("warehouse", "--keep-versions"),
 }
 
 
@@ -180,7 +214,9 @@ def _parser() -> argparse.ArgumentParser:
         job_parser = add(jobs, name, job.__doc__, ("data_dir", *_OUTPUT), command=_run_job, job=job)
         for option, default in _options(job).items():
             from_text = _FROM_TEXT.get(typing.get_type_hints(job)[option], str)
-            job_parser.add_argument(f"--{option.replace('_', '-')}", type=from_text, default=default, help="(%(default)s)")
+            job_parser.add_argument(
+                f"--{option.replace('_', '-')}", type=from_text, default=default, help="(%(default)s)"
+            )
     return parser
 
 
@@ -190,7 +226,8 @@ def _options(job: Callable) -> dict[str, object]:
 
 
 def _run_job(spark: SparkSession, args: Arguments) -> int:
-    return _give(args.job(spark, args.data_dir, **{option: getattr(args, option) for option in _options(args.job)}), args)
+    options = {option: getattr(args, option) for option in _options(args.job)}
+    return _give(args.job(spark, args.data_dir, **options), args)
 
 
 def _calendar(args: Arguments) -> Calendar:

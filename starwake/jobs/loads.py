@@ -129,6 +129,11 @@ def deferred_line_changes(spark: SparkSession, data_dir: str, out: str | None =
     return load_audit.deferred_lines(merge)
 
 
+def awaited_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orders and products that lines still wait for after a backfill, to have them sent again."""
+    return load_audit.awaited_parents(Merge(read_feed(spark, data_dir)).waiting)
+
+
 def _warehouse(spark: SparkSession, out: str | None) -> Warehouse:
     return Warehouse(spark, out or new_folder(spark, "warehouse"))
 

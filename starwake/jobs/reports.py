@@ -20,7 +20,7 @@ from starwake.plans.reports import (
     over_all_versions,
     ranking,
 )
-from starwake.schemas import CUSTOMER, DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER_ITEMS, STAR_TABLES
+from starwake.schemas import CUSTOMER, DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER_ITEMS, PRODUCT, STAR_TABLES
 from starwake.sources.scratch import new_folder
 from starwake.sources.tables import open_star, read_requests, write_table
 
@@ -76,6 +76,11 @@ def customers_as_of(spark: SparkSession, data_dir: str, moment: datetime = AS_OF
     return versions_as_of(open_star(spark, data_dir).table(DIM_CUSTOMER), CUSTOMER, moment)
 
 
+def products_as_of(spark: SparkSession, data_dir: str, moment: datetime = AS_OF_MOMENT) -> DataFrame:
+    """Show the product dimension, and so the price list, as it stood at a past moment."""
+    return versions_as_of(open_star(spark, data_dir).table(DIM_PRODUCT), PRODUCT, moment)
+
+
 def capped_table_scan(
     spark: SparkSession, data_dir: str, table: str = FACT_ORDER_ITEMS.name, cap: int = PREVIEW_ROWS
 ) -> DataFrame:
@@ -99,6 +104,11 @@ def order_value_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.value_by_calendar(open_star(spark, data_dir))
 
 
+def delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every calendar day with its attributes and the open and closed orders due on it."""
+    return dashboards.delivery_calendar(open_star(spark, data_dir))
+
+
 def overdue_open_orders(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """List the open orders that are past their delivery date, with their customer, age and value."""
     return dashboards.overdue_orders(open_star(spark, data_dir), report_date)

@@ -44,4 +44,5 @@ def _small_star(downward: DataFrame) -> DataFrame:
 def _is_stars(downward: DataFrame) -> bool:
     """Whether every node that points down does so once and is not itself pointed to."""
     ends = downward.selectExpr("stack(2, node, true, neighbour, false) as (node, points_down)")
-    return ends.groupBy("node").agg(F.expr("any(points_down) and count(*) > 1 as unsettled")).where("unsettled").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("any(points_down) and count(*) > 1 as is_unsettled"))
+    return nodes.where("is_unsettled").isEmpty()

@@ -112,8 +112,11 @@ def line_facts(ready: DataFrame, stored: DataFrame, states: DataFrame) -> DataFr
         )
         .select("order_item_id", "order_id", "line.*")
     )
-    last = states.groupBy("order_id").agg(F.max("seq").alias("last_seq"), F.max_by("status_sk", "seq").alias("last_sk"))
-    return lookup(lines, last, "order_id").withColumn("status_sk", F.expr("if(last_seq > applied_seq, last_sk, status_sk)"))
+    final = states.groupBy("order_id").agg(
+        F.max("seq").alias("final_seq"), F.max_by("status_sk", "seq").alias("final_status_sk")
+    )
+    cascaded = F.expr("if(final_seq > applied_seq, final_status_sk, status_sk)")
+    return lookup(lines, final, "order_id").withColumn("status_sk", cascaded)
 
 
 def cascade_status(lines: DataFrame, orders: DataFrame) -> DataFrame:

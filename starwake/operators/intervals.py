@@ -39,7 +39,9 @@ def winning_timeline(intervals: DataFrame, key: str, rank: str) -> DataFrame:
         .agg(F.max("rank").alias("winner"))
     )
     # Of several end points at one moment, the last has seen all that open and close then.
-    moments = latest_by_key(points.where("since is not null").select(key, "since", "position"), [key, "since"], "position")
+    moments = latest_by_key(
+        points.where("since is not null").select(key, "since", "position"), [key, "since"], "position"
+    )
     asked = (
         lookup(moments, spans.groupBy(key).agg(F.max("top_level").alias("top_level")), key, "inner")
         .selectExpr("*", "explode(sequence(0, top_level)) as level")

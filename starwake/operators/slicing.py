@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwake.functions.search import count_up_to
+
 SLICE_ROWS = "spark.starwake.sliceRows"
 MAX_SLICES = 16_384
 
@@ -40,8 +42,6 @@ class Slicing:
         if not cuts:
             return None
 
-        listed = F.lit(f"[{','.join(cut for _, cut in cuts)}]")
-        ladder = F.sort_array(F.from_json(listed, f"array<{positions.schema[0].dataType.simpleString()}>"))
         first = {long_key: index + 1 for index, (long_key, _) in reversed(list(enumerate(cuts)))}
         last = {long_key: index + 2 for index, (long_key, _) in enumerate(cuts)}
         is_long = F.expr(f"{key_hash} in ({', '.join(f'{long_key}L' for long_key in last)})")
@@ -49,8 +49,8 @@ class Slicing:
         def per_key(numbers: Mapping[int, int]) -> Column:
             return F.from_json(F.lit(json.dumps(numbers)), "map<string, int>")[F.expr(key_hash).cast("string")]
 
-        number = F.when(is_long, _rungs_up_to(ladder, len(cuts), position) + 1).otherwise(0)
-        return cls(is_long, number, per_key(first), per_key(last))
+        passed = count_up_to(position, [cut for _, cut in cuts], positions.schema[0].dataType.simpleString())
+        return cls(is_long, F.when(is_long, passed + 1).otherwise(0), per_key(first), per_key(last))
 
 
 def _cuts(positions: DataFrame) -> list[tuple[int, str]]:
@@ -67,17 +67,3 @@ def _cuts(positions: DataFrame) -> list[tuple[int, str]]:
         .selectExpr("position.key_hash", "to_json(position)")
         .collect()
     )
-
-
-def _rungs_up_to(ladder: Column, length: int, position: Column) -> Column:
-    """How many entries of a sorted array are at or below `position`, by binary search."""
-    strides = F.lit([2**power for power in reversed(range(length.bit_length()))])
-
-    def search(sought: Column) -> Column:
-        def climb(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(ladder, passed + stride - 1) <= sought, passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), climb)
-
-    # Going through a one-element array computes the position once rather than at every stride.
-    return F.transform(F.array(position), search)[0]

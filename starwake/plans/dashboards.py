@@ -12,7 +12,17 @@ from starwake.functions.calendar import is_weekend
 from starwake.functions.status import has_status, is_open, status_code
 from starwake.functions.times import date_literal, key_of, month_text
 from starwake.operators.joins import stack
-from starwake.schemas import AMOUNT, DIM_CUSTOMER, DIM_PRODUCT, DIMENSIONS, FACT_ORDER_ITEMS, FACT_ORDERS, Dimension
+from starwake.schemas import (
+    AMOUNT,
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_ORDER_STATUS,
+    DIM_PRODUCT,
+    DIMENSIONS,
+    FACT_ORDER_ITEMS,
+    FACT_ORDERS,
+    Dimension,
+)
 from starwake.sources.tables import Star
 
 # Distinct-count sketches have 2 ** 15 buckets, for a standard error of 0.6%.
@@ -86,6 +96,18 @@ def value_by_calendar(star: Star) -> DataFrame:
     )
 
 
+def delivery_calendar(star: Star) -> DataFrame:
+    """Every day of the date dimension, quiet ones too, with the open and closed orders that are due on it."""
+    counts = {"open_count": "is_open", "closed_count": "not is_open"}
+    due = star.table(FACT_ORDERS).groupBy(F.col("delivery_date_sk").alias("date_sk"), "status_sk").count()
+    return (
+        star.table(DIM_DATE)
+        .join(due.join(star.table(DIM_ORDER_STATUS), "status_sk"), "date_sk", "left")
+        .groupBy(*DIM_DATE.columns)
+        .agg(*(F.expr(f"sum(if({wanted}, count, 0)) as {name}") for name, wanted in counts.items()))
+    )
+
+
 def overdue_orders(star: Star, report_date: date) -> DataFrame:
     """The open orders that were due before `report_date`, with their customer, age and value."""
     today = date_literal(report_date)

@@ -92,7 +92,9 @@ def field_profile(feed: DataFrame) -> DataFrame:
         .agg(F.count_distinct("seq").alias("messages"), F.min("seq").alias("first"), F.max("seq").alias("last"))
         .selectExpr("*", f"inline(filter(shape, {last_of_name}))")
         .groupBy("entity", "field_name", "json_type")
-        .agg(F.sum("messages").alias("message_count"), F.min("first").alias("first_seq"), F.max("last").alias("last_seq"))
+        .agg(
+            F.sum("messages").alias("message_count"), F.min("first").alias("first_seq"), F.max("last").alias("last_seq")
+        )
         .selectExpr("*", f"concat(entity, '.', field_name) in ({known}) as is_known")
     )
 

@@ -9,7 +9,15 @@ from starwake.functions.times import hour_start
 from starwake.operators.joins import latest_by_key, stack
 from starwake.operators.numbering import numbered
 from starwake.schemas import CHANGE_FEED, ENTITIES, Table
-from starwake.sources.feed import IS_REJECTED, IS_TOMBSTONE, changes, changes_with_copies, classify, on_topics, value_columns
+from starwake.sources.feed import (
+    IS_REJECTED,
+    IS_TOMBSTONE,
+    changes,
+    changes_with_copies,
+    classify,
+    on_topics,
+    value_columns,
+)
 
 # An entity's place when parents go before their children.
 PARENT_RANK = f"array_position(array({', '.join(repr(entity.name) for entity in ENTITIES)}), entity)"

@@ -48,7 +48,7 @@ def load_snapshot(
         for entity, source in sources.items()
     }
     customers, products = _first_versions(rows[CUSTOMERS], CUSTOMER), _first_versions(rows[PRODUCTS], PRODUCT)
-    blank = warehouse.blank(calendar)
+    blank = warehouse.latest().blank(calendar)
 
     with scratch_scope(warehouse.spark):
         tied = rows[ORDERS].join(customers.select("customer_id", "customer_sk"), "customer_id", "left")

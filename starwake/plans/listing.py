@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starwake.operators.joins import stack
-from starwake.schemas import CUSTOMER, DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER_ITEMS, FACT_ORDERS, PRODUCT, Dimension, Table
+from starwake.schemas import (
+    CUSTOMER,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    FACT_ORDER_ITEMS,
+    FACT_ORDERS,
+    PRODUCT,
+    Dimension,
+    Table,
+)
 from starwake.sources.tables import Star
 
 _ORDER_COLUMNS = (
@@ -51,7 +60,9 @@ def warehouse_listing(star: Star) -> DataFrame:
             listed(DIM_CUSTOMER, star.table(DIM_CUSTOMER), "customer_id", "valid_from", "valid_to"),
             listed_facts(FACT_ORDERS, CUSTOMER),
             listed_facts(FACT_ORDER_ITEMS, PRODUCT, "line_value as amount"),
-            listed(DIM_PRODUCT, star.table(DIM_PRODUCT), "product_id", "valid_from", "valid_to", "unity_price as amount"),
+            listed(
+                DIM_PRODUCT, star.table(DIM_PRODUCT), "product_id", "valid_from", "valid_to", "unity_price as amount"
+            ),
         ]
     )
 

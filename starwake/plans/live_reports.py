@@ -15,36 +15,36 @@ from starwake.operators.joins import stack
 from starwake.plans.reports import REPORTS, Report
 from starwake.schemas import Field, Table
 from starwake.sources.scratch import reusable
-from starwake.sources.warehouse import Edit, Snapshot
+from starwake.sources.warehouse import Snapshot
 
 
-def keeps(snapshot: Snapshot, report: Report) -> bool:
-    return snapshot.has(_tally_table(report))
+def kept_reports(snapshot: Snapshot) -> list[Report]:
+    return [report for report in REPORTS.values() if snapshot.has(_tally_table(report))]
 
 
 def live_report(snapshot: Snapshot, report: Report) -> DataFrame:
     """The written report, for open orders and the default limit, as of `snapshot`."""
-    if snapshot.version and not keeps(snapshot, report):
+    if snapshot.version and report not in kept_reports(snapshot):
         raise LookupError(f"this warehouse does not keep the {report.name} report")
     return snapshot.table(_report_table(report)).orderBy(*report.order)
 
 
 def refresh_reports(before: Snapshot, after: Snapshot, wanted: Sequence[Report] = ()) -> Snapshot:
     """`after` with the `wanted` reports, and all that `before` already kept, up to date."""
-    edits = []
+    contents = {}
     for report in REPORTS.values():
-        if report in wanted or keeps(before, report):
+        if report in wanted or report in kept_reports(before):
             tallies = reusable(_updated_tallies(report, before, after))
             rows = report.present(tallies, after) if report.is_limited else report.label(tallies, after)
-            edits += [Edit(_tally_table(report), tallies), Edit(_report_table(report), rows)]
-    return after.without(*(edit.table for edit in edits)).edited(edits)
+            contents |= {_tally_table(report): tallies, _report_table(report): rows}
+    return after.overwritten(contents)
 
 
 def _updated_tallies(report: Report, before: Snapshot, after: Snapshot) -> DataFrame:
     def tally(facts: DataFrame) -> DataFrame:
         return report.tally(facts.where(has_status(DEFAULT_STATUS)))
 
-    if not keeps(before, report):
+    if report not in kept_reports(before):
         return tally(after.table(report.fact))
     added = tally(after.rows_beyond(before, report.fact))
     withdrawn = tally(before.rows_beyond(after, report.fact)).selectExpr(
@@ -55,7 +55,9 @@ def _updated_tallies(report: Report, before: Snapshot, after: Snapshot) -> DataF
 
 
 def _tally_table(report: Report) -> Table:
-    return _table(f"tallies_{report.name}", report, [field for field in report.fact.fields if field.name in report.keys])
+    return _table(
+        f"tallies_{report.name}", report, [field for field in report.fact.fields if field.name in report.keys]
+    )
 
 
 def _report_table(report: Report) -> Table:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starwake.functions.calendar import DEFAULT_CALENDAR, Calendar
 from starwake.functions.status import status_dimension
 from starwake.operators.joins import matching, stack
-from starwake.plans.live_reports import keeps, refresh_reports
+from starwake.plans.live_reports import kept_reports, refresh_reports
 from starwake.plans.merge import Merge
 from starwake.plans.reports import Report
 from starwake.schemas import (
@@ -24,6 +24,7 @@ from starwake.schemas import (
     LOADED_TABLES,
     REJECTED_MESSAGES,
     TAKEN_MESSAGES,
+    WAREHOUSE_TABLES,
     Table,
 )
 from starwake.sources.feed import on_topics
@@ -40,13 +41,14 @@ def backfill(
     feed: DataFrame, warehouse: Warehouse, entities: Sequence[Table] = ENTITIES, calendar: Calendar = DEFAULT_CALENDAR
 ) -> Snapshot:
     """Rebuild the warehouse from the whole feed. Readers see the old state until the new one is complete."""
-    return load(feed, warehouse.blank(calendar), entities)
+    latest = warehouse.latest()
+    return load(feed, latest.blank(calendar), entities, kept_reports(latest))
 
 
 def take_over(feed: DataFrame, star: Star, warehouse: Warehouse, entities: Sequence[Table] = ENTITIES) -> Snapshot:
     """Fill `warehouse` with the tables of another `star`, the feed merged in. Their keys are kept."""
     inherited = {_TABLE_OF[entity].name: star.table(_TABLE_OF[entity]) for entity in entities}
-    return load(feed, replace(warehouse.blank(star.calendar), inherited=inherited), entities)
+    return load(feed, replace(warehouse.latest().blank(star.calendar), inherited=inherited), entities)
 
 
 def load(
@@ -58,13 +60,13 @@ def load(
     message that turns up behind a later one of an earlier load can't be applied in order any more, and
     is quarantined as `arrived_late`. The given `reports` are kept written from this load on.
     """
-    feed = on_topics(feed, entities)
+    feed, stored = on_topics(feed, entities), _bound_to(stored, entities)
     mark = stored.progress.last_seq
     with scratch_scope(stored.spark):
         first, last = feed.agg(F.min("seq"), F.max("seq")).first()
         late = _never_taken(feed, stored, first)
         is_ahead = last is not None and (mark is None or last > mark)
-        is_set_up = stored.has(TAKEN_MESSAGES) and all(keeps(stored, report) for report in reports)
+        is_set_up = stored.has(TAKEN_MESSAGES) and all(report in kept_reports(stored) for report in reports)
         if is_set_up and not is_ahead and late is None:
             log.info("nothing new after seq %s", mark)
             return stored
@@ -83,6 +85,12 @@ def load(
     return committed
 
 
+def compact(stored: Snapshot) -> Snapshot:
+    """Rewrite the tables in their sort order, undoing the small and overlapping files that merges leave."""
+    contents = {table: stored.table(table) for table in WAREHOUSE_TABLES if stored.has(table)}
+    return stored.warehouse.commit(stored.overwritten(contents)) if contents else stored
+
+
 def fixed_dimensions(stored: Snapshot) -> list[Edit]:
     """The calendar and the statuses, for a warehouse that doesn't have them yet."""
     if stored.has(DIM_DATE):
@@ -93,6 +101,16 @@ def fixed_dimensions(stored: Snapshot) -> list[Edit]:
     ]
 
 
+def _bound_to(stored: Snapshot, entities: Sequence[Table]) -> Snapshot:
+    """A warehouse has one position in the feed, so all its loads must take the same entities."""
+    names = sorted(entity.name for entity in entities)
+    if stored.progress.entities not in (None, names):
+        raise ValueError(
+            f"this warehouse is loaded with {', '.join(stored.progress.entities)}; backfill to change that"
+        )
+    return stored.advanced(entities=names)
+
+
 def _never_taken(feed: DataFrame, stored: Snapshot, first: int | None) -> DataFrame | None:
     """The messages at or before the last applied seq that no load has seen, or None if there are none."""
     mark = stored.progress.last_seq

@@ -36,6 +36,16 @@ def deferred_lines(merge: Merge) -> DataFrame:
     )
 
 
+def awaited_parents(waiting: DataFrame) -> DataFrame:
+    """The orders and products that waiting lines lack, with how much each holds up and since when."""
+    return waiting.groupBy("missing_parent", "missing_id").agg(
+        F.count("*").alias("change_count"),
+        F.count_distinct("order_item_id").alias("line_count"),
+        F.min("seq").alias("first_seq"),
+        F.min("change_time").alias("oldest_change_time"),
+    )
+
+
 def serial_keys(feed: DataFrame, star: Star) -> DataFrame:
     """Gapless keys, in order of arrival, for the versions that `feed` opens on top of `star`.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starwake.functions.calendar import DEFAULT_CALENDAR
 from starwake.operators import facts, versions
-from starwake.operators.joins import matching, stack
+from starwake.operators.joins import stack
 from starwake.schemas import (
     CUSTOMER,
     CUSTOMERS,
@@ -28,7 +28,7 @@ from starwake.schemas import (
 )
 from starwake.session import run_together
 from starwake.sources.feed import IS_CHANGE, IS_REJECTED, classify, on_topics, value_columns
-from starwake.sources.scratch import is_small, reusable, stage
+from starwake.sources.scratch import reusable, stage
 from starwake.sources.warehouse import Edit, Snapshot
 
 ORDERS_AND_CUSTOMERS = (CUSTOMERS, ORDERS)
@@ -114,8 +114,11 @@ class Merge:
 
     def _stored_rows(self, table: Table, *keys: DataFrame, condition: str = "true") -> DataFrame:
         """At least the stored rows with any of these `keys`. More do no harm, so a small table is taken whole."""
-        rows = (self.stored.table(table) if self.stored else table.empty(self.spark)).where(condition)
-        return rows if is_small(rows) else stage(stack(matching(rows, wanted) for wanted in keys))
+        if self.stored is None:
+            return table.empty(self.spark)
+        if self.stored.is_small(table):
+            return self.stored.table(table).where(condition)
+        return stage(stack(self.stored.rows_with(table, wanted) for wanted in keys).where(condition))
 
     def _versions(self, dimension: Dimension, referring: list[DataFrame]) -> DataFrame:
         changes = self.changes(dimension.source)
@@ -128,7 +131,9 @@ class Merge:
     def _woken(self) -> DataFrame:
         """The waiting line changes whose missing parent has a change in this batch."""
         parents = self.messages.where(f"{IS_CHANGE} and entity in ('{PRODUCTS.name}', '{ORDERS.name}')")
-        return self._stored_rows(WAITING_LINES, parents.selectExpr("entity_id as missing_id", "entity as missing_parent"))
+        return self._stored_rows(
+            WAITING_LINES, parents.selectExpr("entity_id as missing_id", "entity as missing_parent")
+        )
 
     @cached_property
     def _line_changes(self) -> DataFrame:
@@ -158,4 +163,5 @@ def _decode(feed: DataFrame, entities: Sequence[Table]) -> DataFrame:
 
 def _version_edit(dimension: Dimension, built: DataFrame) -> Edit:
     rows = versions.opened_or_closed(built)
-    return Edit(dimension.table, rows, rows.select(dimension.surrogate_key))
+    superseded = rows.selectExpr(dimension.natural_key, dimension.surrogate_key, "true as is_current")
+    return Edit(dimension.table, rows, superseded)

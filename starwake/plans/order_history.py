@@ -27,7 +27,9 @@ def status_transitions(feed: DataFrame) -> DataFrame:
         .where("last_seen.status is distinct from status")
         .previous("origin", "status", "at_ms")
         .rows.where("origin is not null")
-        .selectExpr("order_id", "origin.status as from_status", "status as to_status", "at_ms - origin.at_ms as wait_ms")
+        .selectExpr(
+            "order_id", "origin.status as from_status", "status as to_status", "at_ms - origin.at_ms as wait_ms"
+        )
         .groupBy("from_status", "to_status")
         .agg(
             F.count("*").alias("transition_count"),

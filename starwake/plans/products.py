@@ -24,15 +24,14 @@ def price_list(versions: DataFrame) -> DataFrame:
     """Each product's current version, with the time since which it has had its price, and the price before."""
     is_repriced = "previous.unity_price is distinct from unity_price"
     repricing = f"if({is_repriced}, struct(previous.unity_price as previous_price, valid_from as price_since), null)"
+    shown = ("product_id", "product_sk", *PRODUCT.tracked)
     priced = (
         History.of(versions, ["product_id"], ["product_sk"])
         .previous("previous", "unity_price")
         .nearest("earlier_repricing", repricing)
-        .rows.selectExpr(
-            "product_id", "product_sk", *PRODUCT.tracked, "is_current", f"coalesce({repricing}, earlier_repricing) as last"
-        )
+        .rows.selectExpr(*shown, "is_current", f"coalesce({repricing}, earlier_repricing) as last_repricing")
     )
-    return current_versions(priced, PRODUCT).select("product_id", "product_sk", *PRODUCT.tracked, "last.*")
+    return current_versions(priced, PRODUCT).select(*shown, "last_repricing.*")
 
 
 def monthly_prices(feed: DataFrame) -> DataFrame:
@@ -133,4 +132,6 @@ def identity_groups(versions: DataFrame) -> DataFrame:
         .join(roots.withColumnRenamed("node", "product_id"), "product_id", "left")
         .selectExpr("product_id", "coalesce(root, product_id) as group_id")
     )
-    return lookup(grouped, sizes, "group_id").selectExpr("product_id", "group_id", "1 + coalesce(others, 0) as group_size")
+    return lookup(grouped, sizes, "group_id").selectExpr(
+        "product_id", "group_id", "1 + coalesce(others, 0) as group_size"
+    )

@@ -78,5 +78,7 @@ def _positioned(report: Report, rows: DataFrame, limit: int) -> DataFrame:
     if report.dimension and not report.is_limited:
         return numbered(rows, report.order, groups=["status_filter"])
     # Bounded either way: by the calendar, or by the limit, which Spark applies before the shuffle.
-    ranked = rows.withColumn("position", F.row_number().over(Window.partitionBy("status_filter").orderBy(*report.order)))
+    ranked = rows.withColumn(
+        "position", F.row_number().over(Window.partitionBy("status_filter").orderBy(*report.order))
+    )
     return ranked.where(F.col("position") <= limit) if report.is_limited else ranked

@@ -210,7 +210,7 @@ DIM_CUSTOMER = Table(
         *_VALIDITY,
     ),
     derived=_VERSION_LINEAGE,
-    cluster_by=("is_current", "customer_sk"),
+    cluster_by=("is_current", "customer_id", "customer_sk"),
 )
 
 DIM_PRODUCT = Table(
@@ -225,7 +225,7 @@ DIM_PRODUCT = Table(
         *_VALIDITY,
     ),
     derived=_VERSION_LINEAGE,
-    cluster_by=("is_current", "product_sk"),
+    cluster_by=("is_current", "product_id", "product_sk"),
 )
 
 FACT_ORDERS = Table(
@@ -325,6 +325,8 @@ WAITING_LINES = Table(
     cluster_by=("missing_parent", "missing_id", "order_item_id"),
 )
 
+WAREHOUSE_TABLES = (*STAR_TABLES, TAKEN_MESSAGES, REJECTED_MESSAGES, SKIPPED_ORDERS, WAITING_LINES)
+
 # Hourly figures per topic, kept by the feed monitor.
 FEED_HEALTH = Table(
     "feed_health",

@@ -20,7 +20,9 @@ from starwake.schemas import ENTITIES, Table, topic_of
 _PARTITION = "concat(topic, '/', partition)"
 
 
-def broker_options(servers: str, entities: Sequence[Table] = ENTITIES, batch_records: int | None = None) -> dict[str, str]:
+def broker_options(
+    servers: str, entities: Sequence[Table] = ENTITIES, batch_records: int | None = None
+) -> dict[str, str]:
     """Subscribe to the entities' topics from their earliest offsets, and fail rather than skip lost records."""
     return {
         "kafka.bootstrap.servers": servers,

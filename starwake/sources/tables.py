@@ -58,7 +58,8 @@ def open_star(spark: SparkSession, path: str) -> Star:
 def read_feed(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """The change feed of a data folder, or the feed files that lie at `path` themselves."""
     folder, name = Folder(spark, path), f"{CHANGE_FEED.name}.{file_format}"
-    return spark.read.schema(CHANGE_FEED.schema).load(folder / name if folder.exists(name) else folder.path, file_format)
+    location = folder / name if folder.exists(name) else folder.path
+    return spark.read.schema(CHANGE_FEED.schema).load(location, file_format)
 
 
 def read_source(spark: SparkSession, data_dir: str, entity: Table) -> DataFrame:

@@ -3,23 +3,27 @@
     <table>/<write id>/part-*.parquet    data files, never altered once written
     _commits/<version>.json              the files that make up each table, and the load's progress
 
-Readers only follow commits, so the files of a load that failed halfway are never seen. A merge writes
-new files in place of those that hold a replaced row and keeps all others.
+Readers only follow commits, so the files of a load that failed halfway are never seen. A commit also
+notes the range of ids in each file. A merge reads only the files that can hold its ids, and writes new
+files only in place of those that do, so its cost follows the batch rather than the table.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starwake.functions.calendar import DEFAULT_CALENDAR, Calendar
+from starwake.functions.search import count_up_to
 from starwake.operators.joins import matching
 from starwake.schemas import Table
 from starwake.session import run_together
@@ -27,6 +31,7 @@ from starwake.sources.files import Folder
 from starwake.sources.scratch import is_small, small_input_bytes
 
 _COMMITS = "_commits"
+_FILE = "substring_index(_metadata.file_path, '/', -3) as file"
 
 
 @dataclass(frozen=True)
@@ -35,9 +40,18 @@ class Progress:
 
     last_seq: int | None = None
     key_offset: int | None = None
+    entities: Sequence[str] | None = None
     broker_offsets: Mapping[str, int] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class DataFile:
+    """A file's size in bytes and, unless it comes from a small write, its lowest and highest ids."""
+
+    size: int
+    ranges: Mapping[str, Sequence[int]]
+
+
 @dataclass(frozen=True)
 class Edit:
     """Add `rows` to a table, in place of the stored rows that match `replaces` on all its columns."""
@@ -66,35 +80,44 @@ class Warehouse:
 
     def at(self, version: int) -> Snapshot:
         commit = json.loads(self.folder.read_text(_commit_name(version)))
+        files = {
+            table: {name: DataFile(**file) for name, file in listed.items()}
+            for table, listed in commit["files"].items()
+        }
         calendar = Calendar(*map(date.fromisoformat, commit["calendar"]))
-        return Snapshot(self, version, commit["files"], Progress(**commit["progress"]), calendar)
-
-    def blank(self, calendar: Calendar = DEFAULT_CALENDAR) -> Snapshot:
-        """A state without tables. Committing it, once filled, replaces whatever the warehouse holds."""
-        return Snapshot(self, max(self.versions(), default=0), calendar=calendar)
+        return Snapshot(self, version, files, Progress(**commit["progress"]), calendar)
 
     def commit(self, draft: Snapshot) -> Snapshot:
         """Make `draft` what readers see. Raises FileExistsError if another writer got there first."""
-        commit = {
-            "files": draft.files,
-            "progress": asdict(draft.progress),
-            "calendar": [draft.calendar.first.isoformat(), draft.calendar.last.isoformat()],
-        }
-        self.folder.publish_text(_commit_name(draft.version + 1), json.dumps(commit, indent=1))
+        calendar = [draft.calendar.first.isoformat(), draft.calendar.last.isoformat()]
+        commit = json.dumps({"progress": draft.progress, "calendar": calendar, "files": draft.files}, default=asdict)
+        self.folder.publish_text(_commit_name(draft.version + 1), commit)
         return replace(draft, version=draft.version + 1)
 
+    def retired_files(self, keep: int) -> list[str]:
+        """The paths of the files that older versions used and the last `keep` versions don't."""
+        if keep < 1:
+            raise ValueError(f"at least one version must be kept, not {keep}")
+
+        def used_by(versions: Sequence[int]) -> set[str]:
+            return {name for version in versions for files in self.at(version).files.values() for name in files}
+
+        versions = self.versions()
+        retired = used_by(versions[:-keep]) - used_by(versions[-keep:])
+        return [self.folder / name for name in sorted(retired)]
+
 
 @dataclass(frozen=True)
 class Snapshot:
     """One unchanging state of all tables.
 
-    `files` gives each table's files with their sizes. `inherited` holds the rows of tables that are being
-    taken over from elsewhere; they are copied in by the table's first edit.
+    `inherited` holds the rows of tables that are being taken over from elsewhere. Such a table's first
+    edit copies them in.
     """
 
     warehouse: Warehouse
     version: int = 0
-    files: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
+    files: Mapping[str, Mapping[str, DataFile]] = field(default_factory=dict)
     progress: Progress = field(default_factory=Progress)
     calendar: Calendar = DEFAULT_CALENDAR
     inherited: Mapping[str, DataFrame] = field(default_factory=dict)
@@ -106,36 +129,52 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self.files or table.name in self.inherited
 
+    def is_small(self, table: Table) -> bool:
+        if table.name in self.inherited:
+            return is_small(self.inherited[table.name])
+        return sum(file.size for file in self._files(table).values()) <= small_input_bytes(self.spark)
+
     def table(self, table: Table) -> DataFrame:
         if table.name in self.inherited:
             return self.inherited[table.name]
         return self._read(table, self._files(table))
 
+    def rows_with(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that match one of the `keys` on all its columns. Its first column picks the files to read."""
+        if table.name in self.inherited:
+            return matching(self.inherited[table.name], keys)
+        return matching(self._read(table, _may_hold(self._files(table), keys)), keys)
+
     def rows_beyond(self, other: Snapshot, table: Table) -> DataFrame:
         """The rows of this state's files that `other` does not share."""
         return self._read(table, self._files(table).keys() - other._files(table).keys())
 
-    def without(self, *tables: Table) -> Snapshot:
-        dropped = {table.name for table in tables}
-        return replace(self, files={name: files for name, files in self.files.items() if name not in dropped})
+    def blank(self, calendar: Calendar = DEFAULT_CALENDAR) -> Snapshot:
+        """A state without tables or progress. Committing it, once filled, replaces this one entirely."""
+        return Snapshot(self.warehouse, self.version, calendar=calendar)
 
     def advanced(self, **progress) -> Snapshot:
         return replace(self, progress=replace(self.progress, **progress))
 
     def edited(self, edits: Iterable[Edit]) -> Snapshot:
         """Write the edits side by side, one per table, and return the state that they lead to, uncommitted."""
-        files = {**self.files, **dict(run_together(self.spark, (partial(self._write, edit) for edit in edits)))}
+        files = {**self.files, **dict(run_together(self.spark, (partial(self._apply, edit) for edit in edits)))}
         inherited = {name: rows for name, rows in self.inherited.items() if name not in files}
         return replace(self, files=files, inherited=inherited)
 
-    def _files(self, table: Table) -> Mapping[str, int]:
+    def overwritten(self, contents: Mapping[Table, DataFrame]) -> Snapshot:
+        """As `edited`, for tables that are given their whole new contents."""
+        emptied = replace(self, files={**self.files, **{table.name: {} for table in contents}})
+        return emptied.edited(Edit(table, rows) for table, rows in contents.items())
+
+    def _files(self, table: Table) -> Mapping[str, DataFile]:
         return self.files.get(table.name, {})
 
     def _read(self, table: Table, names: Iterable[str]) -> DataFrame:
         paths = [self.warehouse.folder / name for name in sorted(names)]
         return self.spark.read.schema(table.stored_schema).parquet(*paths) if paths else table.empty(self.spark)
 
-    def _write(self, edit: Edit) -> tuple[str, dict[str, int]]:
+    def _apply(self, edit: Edit) -> tuple[str, dict[str, DataFile]]:
         table, rows = edit.table, edit.table.conform(edit.rows)
         rewritten = self._files_to_rewrite(edit)
         if rewritten or table.name in self.inherited:
@@ -143,24 +182,57 @@ class Snapshot:
             if edit.replaces is not None:
                 kept = kept.join(edit.replaces, edit.replaces.columns, "left_anti")
             rows = rows.unionByName(kept)
-        if table.cluster_by:
-            rows = rows if is_small(rows) else rows.repartitionByRange(*table.cluster_by)
-            rows = rows.sortWithinPartitions(*table.cluster_by)
-        subfolder = f"{table.name}/{uuid.uuid4().hex}"
-        rows.write.parquet(self.warehouse.folder / subfolder)
-        untouched = {name: size for name, size in self._files(table).items() if name not in rewritten}
-        return table.name, {**untouched, **self.warehouse.folder.sizes(subfolder)}
+        untouched = {name: file for name, file in self._files(table).items() if name not in rewritten}
+        return table.name, {**untouched, **self._write(table, rows)}
 
     def _files_to_rewrite(self, edit: Edit) -> set[str]:
         """The files that hold a replaced row, and one task's worth of the smallest, so that those don't pile up."""
-        files = self._files(edit.table)
-        by_size, budget = sorted(files, key=files.get), small_input_bytes(self.spark)
-        smallest = {name for name, total in zip(by_size, accumulate(map(files.get, by_size))) if total <= budget}
-        others = files.keys() - smallest
-        if edit.replaces is None or not others:
+        files, budget = self._files(edit.table), small_input_bytes(self.spark)
+        by_size = sorted(files, key=lambda name: files[name].size)
+        totals = accumulate(files[name].size for name in by_size)
+        smallest = {name for name, total in zip(by_size, totals) if total <= budget}
+        others = {name: file for name, file in files.items() if name not in smallest}
+        candidates = () if edit.replaces is None else _may_hold(others, edit.replaces)
+        if not candidates:
             return smallest
-        located = self._read(edit.table, others).selectExpr("*", "substring_index(_metadata.file_path, '/', -3) as file")
-        return smallest | {row.file for row in matching(located, edit.replaces).select("file").distinct().collect()}
+        replaced = matching(self._read(edit.table, candidates).selectExpr("*", _FILE), edit.replaces)
+        return smallest | {row.file for row in replaced.select("file").distinct().collect()}
+
+    def _write(self, table: Table, rows: DataFrame) -> dict[str, DataFile]:
+        subfolder, is_clustered = f"{table.name}/{uuid.uuid4().hex}", table.cluster_by and not is_small(rows)
+        if is_clustered:
+            rows = rows.repartitionByRange(*table.cluster_by).sortWithinPartitions(*table.cluster_by)
+        rows.write.parquet(self.warehouse.folder / subfolder)
+        ranges = _id_ranges(self._read(table, [subfolder]), table) if is_clustered else {}
+        sizes = self.warehouse.folder.sizes(subfolder)
+        return {name: DataFile(size, ranges.get(name, {})) for name, size in sizes.items()}
+
+
+def _id_ranges(rows: DataFrame, table: Table) -> dict[str, dict[str, list[int]]]:
+    """For each file, the lowest and highest value of each id that the table is sorted by."""
+    ids = [field.name for field in table.fields if field.name in table.cluster_by and field.type == "bigint"]
+    if not ids:
+        return {}
+    files = rows.selectExpr(*ids, _FILE).groupBy("file").agg(*(F.array(F.min(name), F.max(name)) for name in ids))
+    return {
+        file: {name: ends for name, ends in zip(ids, ranges) if None not in ends} for file, *ranges in files.collect()
+    }
+
+
+def _may_hold(files: Mapping[str, DataFile], keys: DataFrame) -> set[str]:
+    """The files whose range of the first key column is unknown or has one of the keys in it.
+
+    The ends of all ranges cut the ids into stretches, and only the stretches that are hit are collected.
+    """
+    column = keys.columns[0]
+    ranges = {name: file.ranges[column] for name, file in files.items() if column in file.ranges}
+    if not ranges:
+        return set(files)
+    starts = sorted({start for low, high in ranges.values() for start in (low, high + 1) if start < 2**63})
+    stretch = count_up_to(F.col(column), [str(start) for start in starts], "bigint")
+    hit = sorted(starts[passed - 1] for (passed,) in keys.select(stretch).distinct().collect() if passed)
+    missed = {name for name, (low, high) in ranges.items() if bisect_left(hit, low) == bisect_left(hit, high + 1)}
+    return files.keys() - missed
 
 
 def _commit_name(version: int) -> str:

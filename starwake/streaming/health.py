@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starwake.functions.times import hour_start, millis_between
-from starwake.operators.joins import matching
 from starwake.schemas import FEED_HEALTH, TAKEN_MESSAGES
 from starwake.sources.feed import IS_CHANGE, IS_REJECTED, classify, on_topics
 from starwake.sources.scratch import reusable, scratch_scope, stage
@@ -40,13 +39,13 @@ def record_health(feed: DataFrame, stored: Snapshot) -> Snapshot:
         raise ValueError(f"{stored.warehouse.folder.path} is a loaded warehouse; the monitor needs a folder of its own")
     with scratch_scope(stored.spark):
         messages = stage(_measured(feed), spark=stored.spark)
-        counted = matching(stored.table(TAKEN_MESSAGES), messages.select("seq"))
+        counted = stored.rows_with(TAKEN_MESSAGES, messages.select("seq"))
         fresh = reusable(messages.join(counted, "seq", "left_anti"))
         added = stage(_hourly(fresh))
         if added.isEmpty():
             return stored
         hours = added.select(*_HOUR)
-        totals = _hourly(added.unionByName(matching(stored.table(FEED_HEALTH), hours)))
+        totals = _hourly(added.unionByName(stored.rows_with(FEED_HEALTH, hours)))
         return stored.warehouse.commit(stored.edited([Edit(FEED_HEALTH, totals, hours), Edit(TAKEN_MESSAGES, fresh)]))
 
 

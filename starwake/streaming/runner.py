@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starwake.schemas import CHANGE_FEED
+from starwake.sources.files import Folder
 from starwake.sources.warehouse import Snapshot, Warehouse
 
 
@@ -18,7 +19,9 @@ def stream_feed(
     reader = spark.readStream.schema(CHANGE_FEED.schema).option("recursiveFileLookup", True)
     if batch_files:
         reader = reader.option("maxFilesPerTrigger", batch_files)
-    return reader.load(path, file_format)
+    # In a data folder the feed may be a single file, which a stream only accepts as a pattern.
+    name = f"{CHANGE_FEED.name}.{file_format}"
+    return reader.load(f"{path}/{{{name}}}" if Folder(spark, path).exists(name) else path, file_format)
 
 
 def start(

@@ -21,7 +21,8 @@ _NAMES = ("Ann", "ann", " Ann ", "Åsa", "åsa", "", "O'Neil \"Jr\"", "\U0001f60
 _PRICES = ("2.25", "2.2500000001", "2.2500004999", "2.2500005", "0", "-3.5", "12345678901.0123456789")
 _DAYS = ("2025-03-09", "2025-03-10", "2025-03-15", "2020-01-01", "2030-12-31") * 4 + ("0001-01-01", "2031-01-01")
 _STATUSES = STATUS_CODES * 4 + ("pending", None)
-_DATE_KEYS = (20241228, 20241231, 20240229, 20250101, 20230630, 20301231) * 2 + (None, 0, -5, 20230229, 20191231, 2**31 - 1)
+_SOUND_DATE_KEYS = (20241228, 20241231, 20240229, 20250101, 20230630, 20301231)
+_DATE_KEYS = _SOUND_DATE_KEYS * 2 + (None, 0, -5, 20230229, 20191231, 2**31 - 1)
 _QUANTITIES = (1, 2, 7, 0, -4, None, 2**31 - 1, -(2**31))
 
 
@@ -37,12 +38,16 @@ def _parent(random: Random, entity: str) -> int | None:
 def _image(random: Random, entity: str, row_id: int, now: datetime) -> dict:
     pick = random.choice
     if entity == "customers":
-        image = {"customer_id": row_id, "customer_name": pick(_NAMES[:2] * 6 + _NAMES), "is_active": random.random() < 0.9}
+        image = {
+            "customer_id": row_id, "customer_name": pick(_NAMES[:2] * 6 + _NAMES), "is_active": random.random() < 0.9
+        }
         image["customer_address"] = pick((None, None, None, "", "1 Quay"))
     elif entity == "products":
         price = pick(_PRICES[:3] * 3 + _PRICES)
         image = {"product_id": row_id, "product_name": pick(("Rope",) * 9 + _NAMES[:2]), "barcode": f"00{row_id}"}
-        image |= {"unity_price": pick((scaled(price), price)), **pick(({"is_active": True}, {}) * 4 + ({"is_active": None},))}
+        image |= {
+            "unity_price": pick((scaled(price), price)), **pick(({"is_active": True}, {}) * 4 + ({"is_active": None},))
+        }
     elif entity == "orders":
         image = {"order_id": row_id, "customer_id": _parent(random, "customers"), "status": pick(_STATUSES)}
         image |= {name: pick((days(pick(_DAYS)),) * 9 + (None,)) for name in ("order_date", "delivery_date")}
@@ -58,7 +63,9 @@ def _damaged(random: Random, envelope: dict) -> str | None:
         return text
     image = envelope["after"] or envelope["before"]
     name = random.choice(list(image))
-    faults = ({"op": "t"}, {"after": {}}, {"after": {**image, name: [1]}}, {"after": {**image, name: None}}, {"source": 3})
+    faults = (
+        {"op": "t"}, {"after": {}}, {"after": {**image, name: [1]}}, {"after": {**image, name: None}}, {"source": 3}
+    )
     return random.choice((None, "", text[:-1], "[]", *(json.dumps(envelope | fault) for fault in faults)))
 
 
@@ -67,7 +74,9 @@ def random_feed(seed: int, length: int = 900) -> list[Message]:
     random, feed, seq, rows = Random(seed), [], -50, {}
     for step in range(length):
         seq += random.choice((1, 1, 2, 10**9))
-        now = START + timedelta(minutes=10 * step + random.choice((0,) * 20 + (-3000,)), milliseconds=random.randrange(1000))
+        now = START + timedelta(
+            minutes=10 * step + random.choice((0,) * 20 + (-3000,)), milliseconds=random.randrange(1000)
+        )
         if feed and random.random() < 0.05:
             feed.append(random.choice(feed)._replace(seq=seq, ingest_ts=now))
             continue
@@ -78,11 +87,15 @@ def random_feed(seed: int, length: int = 900) -> list[Message]:
             "op": op,
             "before": rows.get((entity, row_id), image) if op in "ud" else None,
             "after": None if op == "d" and random.random() < 0.9 else image,
-            "source": {"ts_ms": millis(now) - random.randint(-50, 5000), "lsn": random.choice((step,) * 15 + (None, "7"))},
+            "source": {
+                "ts_ms": millis(now) - random.randint(-50, 5000), "lsn": random.choice((step,) * 15 + (None, "7"))
+            },
         }
         rows[entity, row_id] = image
         topic = random.choice((schemas.TOPIC_PREFIX,) * 40 + ("archive.",)) + entity
-        message = Message(seq, topic, random.choice((f'{{"id":{row_id}}}',) * 20 + (None,)), _damaged(random, envelope), now)
+        message = Message(
+            seq, topic, random.choice((f'{{"id":{row_id}}}',) * 20 + (None,)), _damaged(random, envelope), now
+        )
         feed += [message] * random.choice((1,) * 20 + (0, 2, 9))
     return feed
 
@@ -106,7 +119,8 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
 
     def product(row_id: int) -> tuple:
         name = pick((f"Rope {row_id}", f" rope {row_id + 1}", f"Rope {row_id}", pick(_NAMES[3:]), " "))
-        return name, pick((f"00{row_id}", f"0{row_id + 1}", "")), Decimal(pick(_PRICES[:2] + _PRICES)), pick((True, False, None))
+        barcode = pick((f"00{row_id}", f"0{row_id + 1}", ""))
+        return name, barcode, Decimal(pick(_PRICES[:2] + _PRICES)), pick((True, False, None))
 
     def day() -> date | None:
         return pick((date(2024, 12, 28), date(2024, 12, 28), date(2024, 12, 31), date.fromisoformat(pick(_DAYS)), None))
@@ -114,43 +128,58 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
     def fact_keys() -> tuple:
         return _hot(random, 50), pick(_DATE_KEYS), pick((1, 2, 3, 4, 1, 4, 0, 5))
 
+    def line() -> tuple:
+        order_id, product_sk = _hot(random, 60) + 9, _hot(random, 125)
+        copies = pick((orders.get(order_id) or fact_keys(),) * 5 + (fact_keys(),))
+        return order_id, product_sk, *copies, pick(_QUANTITIES), pick((*map(Decimal, _PRICES), None)), moment()
+
     products = {key: _hot(random, 30) for key in ids(120)}
     customers = {row_id: customer() for row_id in ids(10)}
     orders = {row_id: fact_keys() for row_id in range(8, 70) if random.random() < 0.7}
-    filters = (None, "open", "CLOSED", "Pending", "proceßing", "reprocessing", "completed", "", " open", "open' or ''='")
+    filters = (
+        None, "open", "CLOSED", "Pending", "proceßing", "reprocessing", "completed", "", " open", "open' or ''='"
+    )
     tables = {
         "change_feed": (schemas.CHANGE_FEED, sorted(random_feed(seed), key=lambda _: random.random())),
         "src_customers": (
             schemas.CUSTOMERS,
-            [(key, name, active, address, pick((moment(), None))) for key, (name, address, active) in customers.items()],
+            [
+                (key, name, active, address, pick((moment(), None)))
+                for key, (name, address, active) in customers.items()
+            ],
         ),
         "src_products": (schemas.PRODUCTS, [(key, *product(key), pick((moment(), None))) for key in ids(30)]),
         "src_orders": (
             schemas.ORDERS,
-            [(key, day(), day(), _parent(random, "customers"), pick(_STATUSES), pick((moment(), None))) for key in ids(70)],
+            [
+                (key, day(), day(), _parent(random, "customers"), pick(_STATUSES), pick((moment(), None)))
+                for key in ids(70)
+            ],
         ),
         "src_order_items": (
             schemas.ORDER_ITEMS,
             [(key, _parent(random, "orders"), _parent(random, "products"), pick(_QUANTITIES)) for key in ids(300)],
         ),
-        "wh_dim_customer": (schemas.DIM_CUSTOMER, [(key, _hot(random, 14), *customer(), *validity()) for key in ids(45)]),
-        "wh_dim_product": (schemas.DIM_PRODUCT, [(key, id_, *product(id_), *validity()) for key, id_ in products.items()]),
+        "wh_dim_customer": (
+            schemas.DIM_CUSTOMER, [(key, _hot(random, 14), *customer(), *validity()) for key in ids(45)]
+        ),
+        "wh_dim_product": (
+            schemas.DIM_PRODUCT, [(key, id_, *product(id_), *validity()) for key, id_ in products.items()]
+        ),
         "wh_fact_orders": (
             schemas.FACT_ORDERS,
             [(key, buyer, pick(_DATE_KEYS), due, status, moment()) for key, (buyer, due, status) in orders.items()],
         ),
-        "wh_fact_order_items": (
-            schemas.FACT_ORDER_ITEMS,
-            [
-                (key + 30, order_id, _hot(random, 125), *pick((orders.get(order_id) or fact_keys(),) * 5 + (fact_keys(),)))
-                + (pick(_QUANTITIES), pick((*map(Decimal, _PRICES), None)), moment())
-                for key, order_id in ((key, _hot(random, 60) + 9) for key in ids(400))
-            ],
-        ),
+        "wh_fact_order_items": (schemas.FACT_ORDER_ITEMS, [(key + 30, *line()) for key in ids(400)]),
         "report_requests": (
             schemas.REPORT_REQUESTS,
             [
-                (key, pick(("orders", "top", "product", "customers", "Top")), pick(filters), pick((None, 1, 2, 100, 0, 101)))
+                (
+                    key,
+                    pick(("orders", "top", "product", "customers", "Top")),
+                    pick(filters),
+                    pick((None, 1, 2, 100, 0, 101)),
+                )
                 for key in range(120)
             ],
         ),
@@ -161,7 +190,9 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
 
 
 def write_empty_tables(folder: Path) -> str:
-    prefixes = {"": (schemas.CHANGE_FEED, schemas.REPORT_REQUESTS), "src_": schemas.ENTITIES, "wh_": schemas.LOADED_TABLES}
+    prefixes = {
+        "": (schemas.CHANGE_FEED, schemas.REPORT_REQUESTS), "src_": schemas.ENTITIES, "wh_": schemas.LOADED_TABLES
+    }
     for prefix, tables in prefixes.items():
         for table in tables:
             write_file(folder, table.schema, [], prefix + table.name)

@@ -58,16 +58,29 @@ class Feed(list[Message]):
         return self.raw(entity, json.dumps(envelope), json.dumps(dict(list(image.items())[:1])))
 
     def customer(self, customer_id: int, op: str = "u", **values) -> int:
-        return self.change("customers", op, {"customer_id": customer_id, "customer_name": "Ann", "is_active": True, **values})
+        return self.change(
+            "customers", op, {"customer_id": customer_id, "customer_name": "Ann", "is_active": True, **values}
+        )
 
     def product(self, product_id: int, price: str = "2.50", op: str = "u", **values) -> int:
         image = {"product_id": product_id, "product_name": "Rope", "barcode": "007", "unity_price": scaled(price)}
         return self.change("products", op, {**image, **values})
 
-    def order(self, order_id: int, customer_id: int | None = 1, status: str | None = "PENDING", op: str = "u", **values) -> int:
-        image = {"order_id": order_id, "customer_id": customer_id, "status": status, "delivery_date": days("2025-03-18")}
+    def order(
+        self, order_id: int, customer_id: int | None = 1, status: str | None = "PENDING", op: str = "u", **values
+    ) -> int:
+        image = {
+            "order_id": order_id, "customer_id": customer_id, "status": status, "delivery_date": days("2025-03-18")
+        }
         return self.change("orders", op, {**image, **values})
 
-    def line(self, line_id: int, order_id: int | None = 1, product_id: int | None = 1, quantity: int | None = 2, op: str = "u") -> int:
+    def line(
+        self,
+        line_id: int,
+        order_id: int | None = 1,
+        product_id: int | None = 1,
+        quantity: int | None = 2,
+        op: str = "u",
+    ) -> int:
         image = {"order_item_id": line_id, "order_id": order_id, "product_id": product_id, "quanity": quantity}
         return self.change("order_items", op, image)

@@ -99,7 +99,9 @@ def _date_key(day: date | None) -> int | None:
 
 
 def _rounded(values: dict) -> list:
-    return [_EXACT.quantize(value, Decimal("1E-6")) if isinstance(value, Decimal) else value for value in values.values()]
+    return [
+        _EXACT.quantize(value, Decimal("1E-6")) if isinstance(value, Decimal) else value for value in values.values()
+    ]
 
 
 class Model:
@@ -132,7 +134,9 @@ class Model:
 
     def _current(self, dimension: schemas.Dimension, change: Change) -> dict | None:
         key = dimension.natural_key
-        return next((row for row in self.versions[dimension] if row["is_current"] and row[key] == change.values[key]), None)
+        return next(
+            (row for row in self.versions[dimension] if row["is_current"] and row[key] == change.values[key]), None
+        )
 
     def _apply(self, change: Change) -> None:
         for dimension in schemas.DIMENSIONS:

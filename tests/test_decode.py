@@ -26,7 +26,8 @@ SOUND_IMAGES = {
 
 # JSON texts that are tried in every field: each type, and both sides of each limit.
 ODD_VALUES = (
-    *("null", "true", "0", "-0", "-1", "1.0", "1e2", '""', '"7"', '"true"', '"NaN"', "[]", "[1]", "{}", '{"a":1,"a":2}'),
+    *("null", "true", "0", "-0", "-1", "1.0", "1e2", '""', '"7"', '"true"', '"NaN"'),
+    *("[]", "[1]", "{}", '{"a":1,"a":2}'),
     *(str(limit + step) for limit in (2**31, -(2**31), 2**63, -(2**63), 2932897, -719162) for step in (-1, 0)),
     *(str(limit + step) for limit in (253402300800000, -62135596800000) for step in (-1, 0)),
     *(json.dumps(letter * length) for letter in "x\U0001f600" for length in (26, 27, 500, 501)),
@@ -38,7 +39,8 @@ PRICES = (
     *("1.25E+3", '"1e-11"', "1e-400", "1e400", "1234567890123456.7890123456e0", "99999999999999999.9999999999"),
     *("99999999999999999.99999999995", "1e17", '"n/a"', '"1,5"', '"0x10"', '"Infinity"'),
     *('{"scale":2}', '{"value":"BMI="}', '{"scale":"2","value":"BMI="}', '{"scale":2,"value":"B*I="}'),
-    *('{"scale":2,"value":""}', '{"scale":2,"value":1234}', '{"value":"BMI=","scale":-3}', '{"scale":400,"value":"BMI="}'),
+    *('{"scale":2,"value":""}', '{"scale":2,"value":1234}'),
+    *('{"value":"BMI=","scale":-3}', '{"scale":400,"value":"BMI="}'),
     *('{"scale":0,"value":"AAAAAAAAAAAAAAAB"}', '{"scale":0,"value":"////////////////"}'),
 )
 
@@ -74,12 +76,16 @@ def test_every_field_with_every_odd_value_or_absent(spark, side, ansi):
 def test_odd_envelopes(spark):
     sound, image, feed = envelope("orders"), json.dumps(SOUND_IMAGES["orders"]), Feed()
     texts = [None, "", " ", "null", "17", '"text"', "[]", f"[{sound}]", "{}", f" \n{sound}\t", sound + "x", sound * 2]
-    texts += [sound + "}", sound + ",", sound.replace('"', "'"), sound.replace("20000", "NaN"), sound.replace("20000", "01")]
+    texts += [
+        sound + "}", sound + ",", sound.replace('"', "'"), sound.replace("20000", "NaN"), sound.replace("20000", "01")
+    ]
     texts += [sound + ',"more":1', sound + ',"complete":true}', sound.replace("}}", ",}}"), sound.replace("PEN", "\n")]
     texts += [sound[:length] for length in range(1, len(sound))]
     texts += [sound.replace('"u"', op) for op in ('"U"', '"t"', '""', "null", "1", '["u"]', r'"u"')]
     for after in ("null", "{}", "[]", "3", '""', json.dumps(image), '{"note":null}', '{"order_id":"x"}', image):
-        texts += [f'{{"before":{before},"after":{after},"op":"d"}}' for before in ("null", "{}", "[1]", '{"a":1}', image)]
+        texts += [
+            f'{{"before":{before},"after":{after},"op":"d"}}' for before in ("null", "{}", "[1]", '{"a":1}', image)
+        ]
     for text in texts:
         feed.raw("orders", text)
     feed.raw("Orders", sound)
@@ -89,8 +95,12 @@ def test_odd_envelopes(spark):
 @pytest.mark.parametrize("side", ["after", "before"])
 def test_prices_are_exact_in_every_wire_form(spark, side):
     random, feed = Random(3), Feed()
-    numbers = [f"{random.getrandbits(bits) - 2 ** (bits - 1)}E-{random.randint(0, bits // 3)}" for bits in range(1, 260)]
-    numbers += [f"{sign * 2**bits + step}E-12" for bits in (7, 8, 63, 64, 71, 72) for sign in (1, -1) for step in (-1, 0)]
+    numbers = [
+        f"{random.getrandbits(bits) - 2 ** (bits - 1)}E-{random.randint(0, bits // 3)}" for bits in range(1, 260)
+    ]
+    numbers += [
+        f"{sign * 2**bits + step}E-12" for bits in (7, 8, 63, 64, 71, 72) for sign in (1, -1) for step in (-1, 0)
+    ]
     for text in (*PRICES, *numbers, *(json.dumps(scaled(number)) for number in numbers)):
         feed.raw("products", envelope("products", side, unity_price=text))
     assert_decodes_like_the_model(spark, feed)

@@ -40,7 +40,8 @@ def test_distinct_counts_are_within_five_percent(spark, any_dir):
     exact = duck(any_dir).sql(
         """select coalesce(month, 'all'), count(*), count(distinct order_id), count(distinct customer_id),
             count(distinct product_id)
-        from (select *, strftime(try_strptime(delivery_date_sk::text, '%Y%m%d'), '%Y-%m') as month from wh_fact_order_items)
+        from (select *, strftime(try_strptime(delivery_date_sk::text, '%Y%m%d'), '%Y-%m') as month
+            from wh_fact_order_items)
         left join wh_dim_customer using (customer_sk) left join wh_dim_product using (product_sk)
         where month between '2020-01' and '2030-12' group by rollup (month) order by 1"""
     )
@@ -56,7 +57,9 @@ def test_line_value_quantiles_are_near_their_ranks(spark, any_dir):
         from wh_fact_order_items where status_sk between 1 and 4 and quantity * unity_price is not null group by 1"""
     )
     values, estimated = dict(exact.fetchall()), rows_of(report_jobs.approx_line_value_quantiles(spark, any_dir))
-    assert {status: count for status, count, *_ in estimated} == {status: len(found) for status, found in values.items()}
+    assert {status: count for status, count, *_ in estimated} == {
+        status: len(found) for status, found in values.items()
+    }
     for status, _, *quantiles in estimated:
         assert_near_ranks(quantiles, (0.5, 0.9, 0.99), [float(value) for value in values[status]], 0.002)
 
@@ -80,16 +83,22 @@ def test_hot_keys_are_found_among_far_more_keys_than_the_sketch_holds(spark):
     ignored = frame(spark, "topic string, msg_key string", [(topic_of(ORDERS), None), ("heartbeat", "third")])
     found = hot_keys(keyed.union(ignored)).collect()
     assert {row.topic_rows for row in found} == {600_000}
-    assert {row.msg_key: row.approx_rows for row in found} == pytest.approx({"third": 200_000, "just_hot": 6_000}, abs=600)
+    assert {row.msg_key: row.approx_rows for row in found} == pytest.approx(
+        {"third": 200_000, "just_hot": 6_000}, abs=600
+    )
 
 
 def test_the_forecast_beats_the_flat_baseline_on_held_back_days(spark, data_root):
     result = order_jobs.daily_order_forecast(spark, str(data_root / "sf0.1")).collect()
-    placed = Counter(day for (day,) in duck(str(data_root / "sf0.1")).sql("select order_date from src_orders").fetchall())
+    placed = Counter(
+        day for (day,) in duck(str(data_root / "sf0.1")).sql("select order_date from src_orders").fetchall()
+    )
     held_back = [date(2024, 12, 4) + timedelta(day) for day in range(28)]
     assert_same_rows(((row.order_date, row.actual_count) for row in result), ((day, placed[day]) for day in held_back))
     assert {row.baseline_count for row in result} == {sum(placed[day - timedelta(28)] for day in held_back) / 28}
-    error, baseline = (sum(abs(row[name] - row.actual_count) for row in result) for name in ("forecast_count", "baseline_count"))
+    error, baseline = (
+        sum(abs(row[name] - row.actual_count) for row in result) for name in ("forecast_count", "baseline_count")
+    )
     assert error <= 0.6 * baseline
 
 
@@ -104,14 +113,18 @@ def test_the_forecast_repeats_a_steady_week_and_ignores_the_days_it_predicts(spa
 
 def test_the_lateness_model_ranks_held_back_orders_and_can_be_loaded_again(spark, data_root, tmp_path):
     folder, saved = str(data_root / "sf0.1"), str(tmp_path / "model")
-    scored = order_jobs.late_completion_model(spark, folder, saved).withColumn("label", F.col("was_late").cast("double"))
+    scored = order_jobs.late_completion_model(spark, folder, saved).withColumn(
+        "label", F.col("was_late").cast("double")
+    )
     count, share_late, expected_late = scored.agg(F.count("*"), F.avg("label"), F.avg("late_probability")).first()
     assert count > 1000
     assert expected_late == pytest.approx(share_late, abs=0.05)
     assert BinaryClassificationEvaluator(rawPredictionCol="late_probability").evaluate(scored) >= 0.6
 
     again = LatenessModel.load(spark, saved).score(order_outcomes(read_feed(spark, folder)))
-    assert set(rows_of(scored.select("order_id", "late_probability"))) < set(rows_of(again.select("order_id", "late_probability")))
+    assert set(rows_of(scored.select("order_id", "late_probability"))) < set(
+        rows_of(again.select("order_id", "late_probability"))
+    )
 
 
 def test_an_order_is_late_unless_completed_by_the_day_first_promised(spark):

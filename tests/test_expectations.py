@@ -8,12 +8,20 @@ from starwake.operators.expectations import Between, InSet, MaxLength, NotNull,
 from tests.support.frames import assert_same_rows, frame, rows_of
 
 SCHEMA = "id int, code string"
-SUITE = (NotNull("id"), Unique("id"), InSet("code", ("it's", "\\")), Between("id", 1, 3, strict_high=True), MaxLength("code", 2))
+SUITE = (
+    NotNull("id"),
+    Unique("id"),
+    InSet("code", ("it's", "\\")),
+    Between("id", 1, 3, strict_high=True),
+    MaxLength("code", 2),
+)
 COUNTS = ("expectation", "element_count", "checked_count", "unexpected_count", "longest", "success")
 
 
 def test_only_not_null_counts_nulls_and_unique_counts_every_copy(spark):
-    rows = frame(spark, SCHEMA, [(1, "it's"), (1, "\\"), (1, None), (3, "\U0001f600\U0001f600"), (None, "x"), (None, None)])
+    rows = frame(
+        spark, SCHEMA, [(1, "it's"), (1, "\\"), (1, None), (3, "\U0001f600\U0001f600"), (None, "x"), (None, None)]
+    )
     assert_same_rows(
         measure(rows, SUITE).select(*COUNTS),
         [

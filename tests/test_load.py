@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from decimal import Decimal
-from itertools import pairwise
+from itertools import chain, pairwise
 from random import Random
 
 import pyarrow.parquet as pq
@@ -13,7 +13,7 @@ import pytest
 from starwake.functions.calendar import Calendar
 from starwake.plans.first_load import load_snapshot
 from starwake.plans.listing import line_listing
-from starwake.plans.load import backfill, load, take_over
+from starwake.plans.load import backfill, compact, load, take_over
 from starwake.plans.quality import broken_foreign_keys
 from starwake.schemas import (
     CUSTOMERS,
@@ -111,7 +111,9 @@ def test_lines_wait_keep_their_first_order_and_follow_its_status(spark, warehous
     for batch in (feed[:cut], feed[cut:]):
         loaded = load(feed_frame(spark, batch), warehouse.latest())
     assert_same_rows(
-        line_listing(loaded).select("order_item_id", "order_id", "product_id", "delivery_date_sk", "status_sk", "line_value"),
+        line_listing(loaded).select(
+            "order_item_id", "order_id", "product_id", "delivery_date_sk", "status_sk", "line_value"
+        ),
         [(10, 1, 1, 20250318, 4, 6), (11, 1, 1, 20250318, 4, None), (12, 1, 1, 20250401, 4, 6)],
     )
     assert_same_rows(loaded.table(WAITING_LINES).select("order_item_id", "missing_parent"), [(13, "orders")])
@@ -182,6 +184,21 @@ def test_the_calendar_is_kept_with_the_warehouse(spark, warehouse):
     assert_same_rows(loaded.table(FACT_ORDERS).select("order_id", "delivery_date_sk"), [(1, 20400229)])
 
 
+def test_compacting_keeps_the_rows_and_retires_the_old_files(spark, at_scale, warehouse):
+    feed = random_feed(seed=9, length=150)
+    loaded = backfill(feed_frame(spark, feed), warehouse)
+    Model(feed).assert_matches(compact(loaded))
+    assert warehouse.latest().progress == loaded.progress
+    assert set(warehouse.retired_files(keep=1)) == {warehouse.folder / name for name in chain(*loaded.files.values())}
+    assert warehouse.retired_files(keep=2) == []
+
+
+def test_a_warehouse_keeps_to_the_entities_of_its_first_load(spark, warehouse):
+    loaded = backfill(feed_frame(spark, []), warehouse, [CUSTOMERS])
+    with pytest.raises(ValueError, match="backfill to change"):
+        load(feed_frame(spark, []), loaded)
+
+
 def test_children_are_not_loaded_without_their_parents(spark, warehouse):
     with pytest.raises(ValueError, match="customers"):
         backfill(feed_frame(spark, []), warehouse, [ORDERS])

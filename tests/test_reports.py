@@ -22,7 +22,9 @@ NOON = datetime(2024, 5, 1, 12)
 @pytest.mark.parametrize("report", REPORTS.values(), ids=REPORTS)
 def test_a_report_called_directly_agrees_with_the_batch_under_every_filter(spark, awkward_dir, report):
     star, filters = ExportedStar(spark, awkward_dir), [name.title() for name in STATUS_FILTERS]
-    requests = frame(spark, REPORT_REQUESTS.schema, [(index, report.name, name, 2) for index, name in enumerate(filters)])
+    requests = frame(
+        spark, REPORT_REQUESTS.schema, [(index, report.name, name, 2) for index, name in enumerate(filters)]
+    )
     answers = answer_requests(requests, star).orderBy("position").collect()
     shown = ("delivery_date", "status", "entity_id", "entity_name", "quantity", "row_count")
     for index, name in enumerate(filters):
@@ -38,7 +40,9 @@ def test_an_unknown_status_is_refused_with_the_allowed_ones(spark, awkward_dir,
 
 
 @pytest.mark.parametrize("limit", [0, 101, -1, 2.5, True])
-@pytest.mark.parametrize("job", [jobs.report_top_customers, jobs.report_top_delivery_dates, jobs.top_customers_all_versions])
+@pytest.mark.parametrize(
+    "job", [jobs.report_top_customers, jobs.report_top_delivery_dates, jobs.top_customers_all_versions]
+)
 def test_a_limit_out_of_range_is_refused(spark, awkward_dir, job, limit):
     with pytest.raises(ValueError, match="from 1 to 100"):
         job(spark, awkward_dir, limit=limit)

@@ -44,7 +44,9 @@ def as_records(feed, seconds) -> list[tuple]:
     offsets, records = Counter(), []
     for message, second in zip(feed, seconds):
         sent_at = START.replace(tzinfo=UTC) + timedelta(seconds=second)
-        records.append((message.msg_key.encode(), message.msg_value.encode(), message.topic, 0, offsets[message.topic], sent_at))
+        records.append(
+            (message.msg_key.encode(), message.msg_value.encode(), message.topic, 0, offsets[message.topic], sent_at)
+        )
         offsets[message.topic] += 1
     return records
 
@@ -52,11 +54,13 @@ def as_records(feed, seconds) -> list[tuple]:
 def test_a_running_stream_keeps_tables_and_reports_current(spark, tmp_path, warehouse):
     feed, inbox = random_feed(seed=5, length=450), tmp_path / "inbox"
     inbox.mkdir()
-    query = start_ingest(stream_feed(spark, str(inbox)), warehouse, reports=list(REPORTS.values()), interval_seconds=0.05)
+    query = start_ingest(
+        stream_feed(spark, str(inbox)), warehouse, reports=list(REPORTS.values()), interval_seconds=0.05
+    )
     try:
-        for start, end in ((0, 90), (90, 200), (200, len(feed))):
+        for version, (start, end) in enumerate(((0, 90), (90, 200), (200, len(feed))), 1):
             write_file(inbox, CHANGE_FEED.schema, feed[start:end] + feed[:start:7])
-            while warehouse.latest().progress.last_seq is None or warehouse.latest().progress.last_seq < feed[start + 20].seq:
+            while warehouse.latest().version < version:
                 query.processAllAvailable()
             state = warehouse.latest()
             Model(feed[:end]).assert_matches(state)
@@ -140,7 +144,9 @@ def test_broker_records_keep_their_partition_order_and_put_parents_first(spark,
     expected = [(101 + place, *feed[index][1:4]) for place, index in enumerate([2, 1, 3, 0, 4])]
     result = broker.as_feed(records, after_seq=100)
     assert_same_rows(result.drop("ingest_ts"), expected)
-    assert {time - START for (time,) in rows_of(result.select("ingest_ts"))} == {timedelta(seconds=5), timedelta(seconds=9)}
+    assert {
+        time - START for (time,) in rows_of(result.select("ingest_ts"))
+    } == {timedelta(seconds=5), timedelta(seconds=9)}
 
 
 def test_broker_ingest_resumes_at_the_offsets_saved_in_the_warehouse(spark, tmp_path, warehouse):

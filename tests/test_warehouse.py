@@ -10,7 +10,7 @@ import pytest
 from starwake.schemas import Field, Table, primary_key
 from starwake.sources.scratch import SHARED_FOLDER, is_small, scratch_scope, shared_folder, stage
 from starwake.sources.warehouse import Edit, Warehouse
-from tests.support.frames import assert_same_rows
+from tests.support.frames import assert_same_rows, frame
 
 STOCK = Table("stock", (primary_key("id"), Field("label", "string")), cluster_by=("id",))
 NOTES = Table("notes", STOCK.fields)
@@ -54,6 +54,14 @@ def test_a_merge_rewrites_only_the_file_that_it_touches(spark, at_scale, warehou
     assert_same_rows(after.table(STOCK).groupBy("label").count(), [("old", 19_999), ("new", 1)])
 
 
+@pytest.mark.parametrize(("keys", "files"), [([0, 19_999, 19_999], 2), ([-1, 20_000, None], 0), (range(20_000), 8)])
+def test_a_lookup_reads_only_the_files_that_can_hold_its_keys(spark, at_scale, warehouse, keys, files):
+    warehouse.commit(warehouse.latest().edited([Edit(STOCK, labelled(spark, 0, 20_000, "old"))]))
+    found = warehouse.latest().rows_with(STOCK, frame(spark, "id bigint", [(key,) for key in keys]))
+    assert len(found.inputFiles()) == files
+    assert_same_rows(found, ((key, "old") for key in set(keys) & set(range(20_000))))
+
+
 def test_small_files_do_not_pile_up(spark, warehouse):
     state = warehouse.latest()
     for start in range(20):
