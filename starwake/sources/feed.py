@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from starwake.functions import wire
 from starwake.schemas import ENTITIES, MONEY, PRODUCTS, UPDATED_AT, Field, Table, business_fields, topic_of
+from starwake.sources.scratch import spread
 
 # Create, update, delete and snapshot read.
 OPERATIONS = ("c", "u", "d", "r")
@@ -57,7 +58,7 @@ def classify(feed: DataFrame, columns: Sequence[str], entities: Sequence[Table]
     # An `after` without its key is either empty, so that `before` is the image, or makes the message malformed.
     from_after = f"{_by_entity(entities, lambda entity: f'envelope.after.{entity.key}')} is not null"
     typed = (
-        with_envelope(with_entity(feed, entities), f"op: string, after: {row}{source}")
+        with_envelope(with_entity(spread(feed, "seq"), entities), f"op: string, after: {row}{source}")
         .selectExpr(
             "*",
             "envelope.*",
