@@ -43,7 +43,7 @@ def feed_route_by_topic(spark: SparkSession, data_dir: str, out: str | None = No
     """Write the changes to one folder per entity and arrival day, and count what became of every message."""
     messages = stage(feed_upkeep.routed(read_feed(spark, data_dir)))
     sound = messages.where(IS_CHANGE).drop("outcome")
-    replace_partitions(sound, out or new_folder(spark, "routed_feed"), split_by=["entity", "ingest_date"])
+    replace_partitions(sound, out or new_folder(spark, "routed_feed"), "seq", split_by=["entity", "ingest_date"])
     return messages.groupBy("topic", "ingest_date", "outcome").agg(F.count("*").alias("message_count"))
 
 

@@ -51,13 +51,13 @@ def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     The range of the first key column is pushed into the scan. Keys that are counted and found few are
     broadcast, so that the stored table is not shuffled; more than that take a shuffle join.
     """
-    if is_small(stored):
-        return stored.join(keys, keys.columns, "left_semi")
-    first = keys.columns[0]
-    count, low, high = keys.agg(F.count(first), F.min(first), F.max(first)).first()
-    if count <= int(stored.sparkSession.conf.get(BROADCAST_KEYS, str(_DEFAULT_BROADCAST_KEYS))):
-        keys = F.broadcast(keys.where(F.col(first).isNotNull()))
-    return stored.where(F.col(first).between(low, high)).join(keys, keys.columns, "left_semi")
+    keys, first = reusable(keys.distinct()), F.col(keys.columns[0])
+    if not is_small(stored):
+        count, low, high = keys.agg(F.count("*"), F.min(first), F.max(first)).first()
+        stored = stored.where(first.between(low, high))
+        if count <= int(stored.sparkSession.conf.get(BROADCAST_KEYS, str(_DEFAULT_BROADCAST_KEYS))):
+            keys = F.broadcast(keys)
+    return stored.join(keys, keys.columns, "left_semi")
 
 
 def latest_by_key(rows: DataFrame, key: Sequence[str], rank: str) -> DataFrame:

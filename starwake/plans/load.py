@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starwake.functions.calendar import DEFAULT_CALENDAR, Calendar
 from starwake.functions.status import status_dimension
-from starwake.operators.joins import matching, stack
+from starwake.operators.joins import lookup, matching, stack
 from starwake.plans.live_reports import kept_reports, refresh_reports
 from starwake.plans.merge import Merge
 from starwake.plans.reports import Report
@@ -28,7 +28,7 @@ from starwake.schemas import (
     Table,
 )
 from starwake.sources.feed import on_topics
-from starwake.sources.scratch import scratch_scope, stage
+from starwake.sources.scratch import reusable, scratch_scope, stage
 from starwake.sources.tables import Star
 from starwake.sources.warehouse import Edit, Snapshot, Warehouse
 
@@ -116,12 +116,12 @@ def _never_taken(feed: DataFrame, stored: Snapshot, first: int | None) -> DataFr
     mark = stored.progress.last_seq
     if mark is None or first is None or first > mark:
         return None
-    taken = stored.table(TAKEN_MESSAGES).where(F.col("seq") >= first)
-    unseen = feed.where(F.col("seq") <= mark).select("seq").join(taken, "seq", "left_anti")
+    behind = reusable(feed.where(F.col("seq") <= mark).select("seq"))
+    unseen = lookup(behind, stored.rows_with(TAKEN_MESSAGES, behind), "seq", "left_anti")
     if unseen.isEmpty():
         return None
     log.warning("messages arrived behind seq %d and are quarantined", mark)
-    late = matching(feed, stage(unseen)).distinct().withColumn("reason", F.lit("arrived_late"))
+    late = matching(feed, unseen).distinct().withColumn("reason", F.lit("arrived_late"))
     return stage(late, spark=stored.spark)
 
 

@@ -101,7 +101,8 @@ class Merge:
         if PRODUCTS in self.entities:
             yield _version_edit(PRODUCT, self.products)
         if ORDERS in self.entities:
-            yield Edit(FACT_ORDERS, facts.order_facts(self.applied_orders), self.applied_orders.select("order_id"))
+            orders = facts.order_facts(self.applied_orders)
+            yield Edit(FACT_ORDERS, orders, orders.select("order_id"))
             yield Edit(SKIPPED_ORDERS, self.orders.where("reason is not null"))
         if ORDER_ITEMS in self.entities:
             yield self._line_edit()

@@ -136,18 +136,31 @@ def version_faults(star: Star) -> DataFrame:
 
 
 def line_drift(star: Star) -> DataFrame:
-    """The orders whose lines carry another customer, delivery date or status, or that only have lines."""
+    """The orders whose lines carry another customer, delivery date or status, or that only have lines.
+
+    Lines and orders are counted together by order and value, so even a huge order needs no join.
+    """
     copied = {"customer": "customer_sk", "delivery": "delivery_date_sk", "status": "status_sk"}
-    lines = star.table(FACT_ORDER_ITEMS).groupBy("order_id", *copied.values()).agg(F.count("*").alias("lines"))
-    orders = star.table(FACT_ORDERS).select("order_id", F.struct(*copied.values()).alias("parent"))
+    values = ", ".join(f"'{name}', cast({column} as bigint)" for name, column in copied.items())
+    carried = stack(
+        star.table(fact).selectExpr(
+            "order_id", f"{fact == FACT_ORDERS} as is_order", f"stack({len(copied)}, {values}) as (name, value)"
+        )
+        for fact in (FACT_ORDERS, FACT_ORDER_ITEMS)
+    )
     drifts = (
-        F.expr(f"sum(if(parent is null or {column} <=> parent.{column}, 0, lines)) as {name}_drift_count")
-        for name, column in copied.items()
+        F.expr(f"if(any(agrees), sum(if(name = '{name}' and not agrees, lines, 0)), 0) as {name}_drift_count")
+        for name in copied
     )
     return (
-        lines.join(orders, "order_id", "left")
+        carried.groupBy("order_id", "name", "value")
+        .agg(F.expr("count_if(not is_order) as lines"), F.expr("any(is_order) as agrees"))
         .groupBy("order_id")
-        .agg(F.expr("any(parent is null) as order_missing"), F.sum("lines").alias("line_count"), *drifts)
+        .agg(
+            F.expr("not any(agrees) as order_missing"),
+            F.expr(f"sum(lines) div {len(copied)} as line_count"),
+            *drifts,
+        )
         .where(" or ".join(["order_missing", *(f"{name}_drift_count > 0" for name in copied)]))
     )
 

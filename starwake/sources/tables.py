@@ -89,10 +89,14 @@ def append_new(rows: DataFrame, path: str, key: str, split_by: Sequence[str] = (
     return _read_back(rows, path)
 
 
-def replace_partitions(rows: DataFrame, path: str, split_by: Sequence[str]) -> None:
-    """Write `rows` in place of the partitions that they fall into, leaving all other partitions alone."""
-    writer = _balanced(rows, split_by).write.option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").partitionBy(*split_by).parquet(path)
+def replace_partitions(rows: DataFrame, path: str, key: str, split_by: Sequence[str]) -> None:
+    """Write `rows` in place of the partitions that they fall into, leaving all other partitions alone.
+
+    Ranges give every task an equal share and few folders to write to, however many or uneven those are.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartitionByRange(tasks, *split_by, key).write.partitionBy(*split_by)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def _read(spark: SparkSession, table: Table, path: str) -> DataFrame:
