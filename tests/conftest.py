@@ -7,21 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from starwake.operators.joins import BROADCAST_KEYS
-from starwake.operators.slicing import SLICE_ROWS
-from starwake.sources.scratch import SMALL_INPUT_BYTES
 from starwake.sources.warehouse import Warehouse
-from tests.support.awkward import write_awkward_tables
-from tests.support.frames import settings
-
-# Send even a few rows down the paths that are meant for huge inputs.
-AT_SCALE = {
-    SMALL_INPUT_BYTES: "0",
-    SLICE_ROWS: "7",
-    BROADCAST_KEYS: "40",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
-}
+from tests.support.awkward import write_awkward_tables, write_empty_tables
+from tests.support.frames import AT_SCALE, settings
 
 
 @pytest.fixture(scope="session")
@@ -69,6 +57,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=11)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

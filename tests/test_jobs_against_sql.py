@@ -2,30 +2,41 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from starwake.cli import JOBS
 from starwake.jobs.sql import statements
-from tests.support.frames import assert_same_rows, duck, rows_of
+from tests.support.frames import AT_SCALE, assert_same_rows, duck, rows_of, settings
 
 STATEMENTS = statements()
 SORTED = {name for name in STATEMENTS if name.startswith("report_")} - {"report_request_batch"}
 
 
-def compare(spark, name: str, data_dir: str) -> int:
-    result, expected = JOBS[name](spark, data_dir), duck(data_dir).execute(STATEMENTS[name])
-    assert result.columns == [column[0] for column in expected.description]
-    got, wanted = rows_of(result), expected.fetchall()
-    assert_same_rows(got, wanted)
-    assert name not in SORTED or got == wanted
-    return len(got)
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir", "empty_dir"])
+def runs(request, spark) -> tuple[str, dict[str, Future]]:
+    """A data folder and the selected jobs' results on it. The awkward tables get the plans for huge inputs.
 
+    The jobs run side by side, because each by itself would leave most cores idle.
+    """
+    folder = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_ordinary_tables(spark, data_dir, name):
-    assert compare(spark, name, data_dir) > 0
+    def run(name: str) -> tuple[list[str], list[tuple]]:
+        result = JOBS[name](spark, folder)
+        return result.columns, rows_of(result)
+
+    with settings(spark, AT_SCALE if request.param == "awkward_dir" else {}), ThreadPoolExecutor(5) as pool:
+        return folder, {name: pool.submit(run, name) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_with_the_plans_for_huge_inputs(spark, at_scale, awkward_dir, name):
-    assert compare(spark, name, awkward_dir) > 0
+def test_a_job_equals_its_statement(runs, empty_dir, name):
+    folder, results = runs
+    (columns, rows), expected = results[name].result(), duck(folder).execute(STATEMENTS[name])
+    assert columns == [column[0] for column in expected.description]
+    wanted = expected.fetchall()
+    assert wanted or folder == empty_dir
+    assert_same_rows(rows, wanted)
+    assert name not in SORTED or rows == wanted

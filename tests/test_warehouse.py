@@ -58,7 +58,7 @@ def test_a_merge_rewrites_only_the_file_that_it_touches(spark, at_scale, warehou
 def test_a_lookup_reads_only_the_files_that_can_hold_its_keys(spark, at_scale, warehouse, keys, files):
     warehouse.commit(warehouse.latest().edited([Edit(STOCK, labelled(spark, 0, 20_000, "old"))]))
     found = warehouse.latest().rows_with(STOCK, frame(spark, "id bigint", [(key,) for key in keys]))
-    assert len(found.inputFiles()) == files
+    assert sum(warehouse.folder.path in path for path in found.inputFiles()) == files
     assert_same_rows(found, ((key, "old") for key in set(keys) & set(range(20_000))))
 
 
