@@ -20,7 +20,7 @@ from starwake.jobs import checks, feed, loads, orders, reports
 from starwake.plans import load, quality
 from starwake.plans.first_load import load_snapshot
 from starwake.plans.report_batch import all_reports
-from starwake.plans.reports import DEFAULT_LIMIT, REPORTS
+from starwake.plans.reports import DEFAULT_LIMIT, REPORTS, Report
 from starwake.schemas import FEED_HEALTH, WAREHOUSE_TABLES
 from starwake.session import build_session
 from starwake.sources import broker
@@ -63,6 +63,7 @@ _ARGUMENTS = {
     "--check": dict(action="store_true", help="then run the quality suites, and exit with 1 if any fails"),
     "--reports": dict(action="store_true", help="then give the four reports"),
     "--keep": dict(nargs="+", choices=list(REPORTS), default=[], help="reports to keep written from now on"),
+    "--steps": dict(type=int, default=1, help="commit a long backlog in this many parts"),
     "--every": dict(type=float, metavar="SECONDS", help="keep running, rather than stop when the input is drained"),
     "--batch-files": dict(type=int, help="the most files per batch"),
     "--batch-records": dict(type=int, help="the most records per batch"),
@@ -84,7 +85,7 @@ def backfill(spark: SparkSession, args: Arguments) -> int:
 def update(spark: SparkSession, args: Arguments) -> int:
     """Merge the messages that the warehouse has not taken yet."""
     rows, stored = read_feed(spark, args.feed, args.format), Warehouse(spark, args.warehouse).latest()
-    return _after_load(load.load(rows, stored, reports=[REPORTS[name] for name in args.keep]), args)
+    return _after_load(load.load_in_steps(rows, stored, args.steps, reports=_kept(args)), args)
 
 
 def take_over(spark: SparkSession, args: Arguments) -> int:
@@ -102,17 +103,16 @@ def snapshot(spark: SparkSession, args: Arguments) -> int:
 
 def stream(spark: SparkSession, args: Arguments) -> int:
     """Keep the warehouse up to date from a folder that feed files arrive in."""
-    rows, kept = stream_feed(spark, args.feed, args.format, args.batch_files), [REPORTS[name] for name in args.keep]
-    start_ingest(rows, Warehouse(spark, args.warehouse), reports=kept, interval_seconds=args.every).awaitTermination()
+    rows, warehouse = stream_feed(spark, args.feed, args.format, args.batch_files), Warehouse(spark, args.warehouse)
+    start_ingest(rows, warehouse, reports=_kept(args), interval_seconds=args.every).awaitTermination()
     return PASSED
 
 
 def consume(spark: SparkSession, args: Arguments) -> int:
     """Keep the warehouse up to date from the Kafka topics."""
     options = {**broker.broker_options(args.servers, batch_records=args.batch_records), **dict(args.option)}
-    records, kept = broker.stream_broker(spark, options), [REPORTS[name] for name in args.keep]
-    query = start_broker_ingest(records, Warehouse(spark, args.warehouse), reports=kept, interval_seconds=args.every)
-    query.awaitTermination()
+    records, warehouse = broker.stream_broker(spark, options), Warehouse(spark, args.warehouse)
+    start_broker_ingest(records, warehouse, reports=_kept(args), interval_seconds=args.every).awaitTermination()
     return PASSED
 
 
@@ -169,7 +169,7 @@ _OUTPUT = ("--save", "--save-as")
 _AFTER_LOAD = ("--check", "--reports", *_OUTPUT)
 _COMMANDS = {
     backfill: ("feed", "warehouse", "--format", "--calendar", *_AFTER_LOAD),
-    update: ("feed", "warehouse", "--format", "--keep", *_AFTER_LOAD),
+    update: ("feed", "warehouse", "--format", "--steps", "--keep", *_AFTER_LOAD),
     take_over: ("feed", "data_dir", "warehouse", "--format", *_AFTER_LOAD),
     snapshot: ("data_dir", "warehouse", "--load-time", "--calendar", *_AFTER_LOAD),
     stream: ("feed", "warehouse", "--format", "--batch-files", "--every", "--keep"),
@@ -230,6 +230,10 @@ def _run_job(spark: SparkSession, args: Arguments) -> int:
     return _give(args.job(spark, args.data_dir, **options), args)
 
 
+def _kept(args: Arguments) -> list[Report]:
+    return [REPORTS[name] for name in args.keep]
+
+
 def _calendar(args: Arguments) -> Calendar:
     return Calendar(*args.calendar) if args.calendar else DEFAULT_CALENDAR
 

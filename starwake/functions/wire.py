@@ -15,8 +15,11 @@ _MILLIS = "between -62135596800000 and 253402300799999"
 
 _BASE64 = r"\A(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 _NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,4})?\z"
+_SIGN_PADDING = r"\A(?:0+(?=0)|F+(?=F))"
 _MAX_SCALE = 16_383
-_LIMB_DIGITS = 15
+
+# Long integers are held in 64-bit limbs of 17 decimal digits, each enough for 14 hexadecimal ones.
+_LIMB_DIGITS, _LIMB_HEX_DIGITS = 17, 14
 
 
 def let(result: str, **values: str) -> str:
@@ -57,7 +60,7 @@ def read_price(raw: str, exact_number: str) -> str:
     return let(
         f"""case
             when unscaled rlike r'{_BASE64}' and scale between -{_MAX_SCALE} and {_MAX_SCALE}
-                then try_cast(concat({_integer("unscaled")}, 'E', -scale) as {MONEY})
+                then try_cast(concat({_integer("unscaled", "scale + 20")}, 'E', -scale) as {MONEY})
             when schema_of_variant({raw}) = 'DOUBLE'
                 then case when {size} = 0 then 0 when {size} < 1e18 then {exact_number} end
             else try_cast(regexp_substr(cast({raw} as string), r'{_NUMBER}') as {MONEY}) end""",
@@ -70,26 +73,33 @@ def _exactly(variant: str, kind: str) -> str:
     return f"if(schema_of_variant({variant}) = '{kind.upper()}', cast({variant} as {kind}), null)"
 
 
-def _integer(base64: str) -> str:
-    """Decimal text of a big-endian two's-complement integer of any length."""
-    short = "conv(lpad(nullif(digits, ''), 16, if(digits >= '8', 'F', '0')), 16, -10)"
-    return let(f"if(length(digits) <= 16, {short}, {_long_integer('digits')})", digits=f"hex(unbase64({base64}))")
+def _integer(base64: str, max_digits: str) -> str:
+    """Decimal text of a big-endian two's-complement integer. One with far more than `max_digits` is null."""
+    within_64_bits = "conv(lpad(nullif(padded, ''), 16, if(padded >= '8', 'F', '0')), 16, -10)"
+    beyond = let(
+        f"if(length(digits) <= {max_digits}, {_long_integer('digits')}, null)",
+        digits=f"regexp_replace(padded, r'{_SIGN_PADDING}', '')",
+    )
+    return let(f"if(length(padded) <= 16, {within_64_bits}, {beyond})", padded=f"hex(unbase64({base64}))")
 
 
 def _long_integer(digits: str) -> str:
-    """Decimal text of a hexadecimal two's-complement integer beyond 64 bits, by long multiplication."""
-    negative, octets, base = f"{digits} >= '8'", f"cast(length({digits}) / 2 as int)", 10**_LIMB_DIGITS
-    octet = f"cast(conv(substr({digits}, 2 * place - 1, 2), 16, 10) as bigint)"
-    magnitude = f"if({negative}, 255 - {octet} + if(place = {octets}, 1, 0), {octet})"
-    lowest_first = f"""aggregate(
-        sequence(1, {octets}),
-        cast(array_repeat(0, cast({octets} / 6 as int) + 1) as array<bigint>),
-        (limbs, place) -> aggregate(
-            limbs,
-            named_struct('limbs', cast(array() as array<bigint>), 'carry', {magnitude}),
-            (done, limb) -> named_struct(
-                'limbs', concat(done.limbs, array((limb * 256 + done.carry) % {base})),
-                'carry', (limb * 256 + done.carry) div {base}),
-            done -> done.limbs))"""
-    padded = f"transform(reverse({lowest_first}), limb -> lpad(cast(limb as string), {_LIMB_DIGITS}, '0'))"
-    return f"concat(if({negative}, '-', ''), array_join({padded}, ''))"
+    """Decimal text of a hexadecimal two's-complement integer of any length, by long multiplication.
+
+    For each digit, every limb is multiplied by 16 and takes the overflow of the limb below. The last carries
+    are settled as the limbs are written out, together with the 1 that completes a negation.
+    """
+    is_negative, base = f"{digits} >= '8'", 10**_LIMB_DIGITS
+    magnitude = f"if({is_negative}, translate({digits}, '0123456789ABCDEF', 'FEDCBA9876543210'), {digits})"
+    limbs = f"""aggregate(
+        split({magnitude}, ''),
+        array_repeat(0L, cast(length({digits}) / {_LIMB_HEX_DIGITS} as int) + 1),
+        (limbs, digit) -> transform(limbs, (limb, place) ->
+            limb * 16 % {base} + if(place = 0, bigint(conv(digit, 16, 10)), limbs[place - 1] * 16 div {base})))"""
+    return f"""aggregate(
+        {limbs},
+        struct(if({is_negative}, 1L, 0L) as carry, '' as text),
+        (done, limb) -> struct(
+            (limb + done.carry) div {base} as carry,
+            lpad(string((limb + done.carry) % {base}), {_LIMB_DIGITS}, '0') || done.text as text),
+        done -> if({is_negative}, '-', '') || done.text)"""

@@ -85,6 +85,23 @@ def load(
     return committed
 
 
+def load_in_steps(
+    feed: DataFrame, stored: Snapshot, steps: int, entities: Sequence[Table] = ENTITIES, reports: Sequence[Report] = ()
+) -> Snapshot:
+    """As `load`, in about equal parts that are committed one by one, so a failure costs only the current part."""
+    if steps < 1:
+        raise ValueError(f"steps must be at least 1, not {steps}")
+    seq, mark = F.col("seq"), stored.progress.last_seq
+    backlog = feed if mark is None else feed.where(seq > mark)
+    shares = [step / steps for step in range(1, steps)]
+    cuts = shares and backlog.agg(F.percentile_approx(seq, shares)).first()[0]
+    rest = feed
+    for cut in sorted(set(cuts or ())):
+        stored = load(rest.where(seq <= cut), stored, entities, reports)
+        rest = feed.where(seq > cut)
+    return load(rest, stored, entities, reports)
+
+
 def compact(stored: Snapshot) -> Snapshot:
     """Rewrite the tables in their sort order, undoing the small and overlapping files that merges leave."""
     contents = {table: stored.table(table) for table in WAREHOUSE_TABLES if stored.has(table)}

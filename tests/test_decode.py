@@ -106,6 +106,15 @@ def test_prices_are_exact_in_every_wire_form(spark, side):
     assert_decodes_like_the_model(spark, feed)
 
 
+def test_a_price_of_many_kilobytes_does_not_stall_the_decoder(spark):
+    feed = Feed()
+    for unscaled, scale in (("QUJD" * 50_000, 2), ("AAAA" * 50_000 + "BMI=", 2), ("////" * 50_000, 0)):
+        feed.product(1, unity_price={"scale": scale, "value": unscaled})
+    feed.product(1, "-7." + "6" * 4000)
+    prices = changes(feed_frame(spark, feed), ["unity_price"], [PRODUCTS]).select("unity_price")
+    assert_same_rows(prices, [(Decimal("12.18"),), (Decimal(-1),), (Decimal("-7.6666666667"),)])
+
+
 def test_known_prices(spark):
     feed = Feed()
     for price in ({"scale": 2, "value": "BMI="}, {"scale": 0, "value": "gA=="}, "0.00000000005"):

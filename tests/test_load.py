@@ -13,7 +13,7 @@ import pytest
 from starwake.functions.calendar import Calendar
 from starwake.plans.first_load import load_snapshot
 from starwake.plans.listing import line_listing
-from starwake.plans.load import backfill, compact, load, take_over
+from starwake.plans.load import backfill, compact, load, load_in_steps, take_over
 from starwake.plans.quality import broken_foreign_keys
 from starwake.schemas import (
     CUSTOMERS,
@@ -54,6 +54,13 @@ def test_after_each_of_several_overlapping_loads_the_tables_equal_the_model(spar
         Model(feed[:end]).assert_matches(load(feed_frame(spark, batch), warehouse.latest()))
 
 
+def test_a_backlog_can_be_committed_in_steps(spark, warehouse):
+    feed = random_feed(seed=10, length=200)
+    loaded = load_in_steps(feed_frame(spark, feed), warehouse.latest(), steps=3)
+    assert warehouse.versions() == [1, 2, 3]
+    Model(feed).assert_matches(loaded)
+
+
 def test_versions_follow_arrival_and_ignore_noise(spark, warehouse):
     feed, early, late = Feed(), datetime(2024, 1, 1), datetime(2024, 6, 1)
     first = feed.product(1, "2.25", op="r", updated_at=millis(late))
