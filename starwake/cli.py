@@ -19,6 +19,7 @@ from starwake.functions.status import DEFAULT_STATUS
 from starwake.jobs import checks, feed, loads, orders, reports
 from starwake.plans import load, quality
 from starwake.plans.first_load import load_snapshot
+from starwake.plans.live_reports import live_report
 from starwake.plans.report_batch import all_reports
 from starwake.plans.reports import DEFAULT_LIMIT, REPORTS, Report
 from starwake.schemas import FEED_HEALTH, WAREHOUSE_TABLES
@@ -70,6 +71,7 @@ _ARGUMENTS = {
     "--option": dict(nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a Kafka source option"),
     "--status": dict(default=DEFAULT_STATUS, help="open, closed or a status code"),
     "--limit": dict(type=int, default=DEFAULT_LIMIT, help="the length of a top report"),
+    "--kept": dict(action="store_true", help="read the report as the last load wrote it"),
     "--constraints": dict(action="store_true", help="check the declared constraints instead of the suites"),
     "--save": dict(metavar="FOLDER", help="write the whole result to this new folder instead of printing it"),
     "--save-as": dict(choices=("parquet", "json", "csv"), default="parquet", help="the format for --save"),
@@ -125,6 +127,10 @@ def monitor(spark: SparkSession, args: Arguments) -> int:
 
 def report(spark: SparkSession, args: Arguments) -> int:
     """Give one of the four reports."""
+    if args.kept:
+        if (args.status.lower(), args.limit) != (DEFAULT_STATUS, DEFAULT_LIMIT):
+            raise ValueError("a kept report has the default status and limit")
+        return _give(live_report(Warehouse(spark, args.warehouse).latest(), REPORTS[args.name]), args)
     return _give(REPORTS[args.name].run(open_star(spark, args.warehouse), args.status, args.limit), args)
 
 
@@ -175,7 +181,7 @@ _COMMANDS = {
     stream: ("feed", "warehouse", "--format", "--batch-files", "--every", "--keep"),
     consume: ("servers", "warehouse", "--batch-records", "--option", "--every", "--keep"),
     monitor: ("feed", "store", "--format", "--batch-files", "--every"),
-    report: ("name", "warehouse", "--status", "--limit", *_OUTPUT),
+    report: ("name", "warehouse", "--status", "--limit", "--kept", *_OUTPUT),
     check: ("warehouse", "--constraints"),
     status: ("warehouse",),
     export: ("table", "warehouse", "--version", *_OUTPUT),

@@ -41,13 +41,17 @@ def late_completion_model(
     out: str | None = None,
     train_before: date = TRAIN_BEFORE,
     due_before: date = DUE_BEFORE,
+    saved_model: str | None = None,
 ) -> DataFrame:
-    """Train and save a model of late delivery on the orders due before a day, and score those placed since."""
+    """Score the orders placed since a day for lateness, with a `saved_model` or one trained on those due before."""
     placed, due = F.col("order_date"), F.col("delivery_date")
     outcomes = stage(order_outcomes(read_feed(spark, data_dir)).where(due < date_literal(due_before)))
     split = date_literal(train_before)
-    model = LatenessModel.train(outcomes.where(due < split))
-    model.save(out or new_folder(spark, "lateness_model"))
+    if saved_model:
+        model = LatenessModel.load(spark, saved_model)
+    else:
+        model = LatenessModel.train(outcomes.where(due < split))
+        model.save(out or new_folder(spark, "lateness_model"))
     scored = model.score(outcomes.where((due >= split) & (placed >= split)))
     return scored.select("order_id", "was_late", "late_probability")
 

@@ -14,7 +14,7 @@ from starwake.functions.search import count_up_to
 SLICE_ROWS = "spark.starwake.sliceRows"
 MAX_SLICES = 16_384
 
-_DEFAULT_SLICE_ROWS = 100_000
+_DEFAULT_SLICE_ROWS = 200_000
 _SAMPLES_PER_SLICE = 32
 
 

@@ -25,7 +25,7 @@ def kept_reports(snapshot: Snapshot) -> list[Report]:
 def live_report(snapshot: Snapshot, report: Report) -> DataFrame:
     """The written report, for open orders and the default limit, as of `snapshot`."""
     if snapshot.version and report not in kept_reports(snapshot):
-        raise LookupError(f"this warehouse does not keep the {report.name} report")
+        raise ValueError(f"this warehouse does not keep the {report.name} report")
     return snapshot.table(_report_table(report)).orderBy(*report.order)
 
 

@@ -28,7 +28,7 @@ from starwake.schemas import (
 )
 from starwake.session import run_together
 from starwake.sources.feed import IS_CHANGE, IS_REJECTED, classify, on_topics, value_columns
-from starwake.sources.scratch import reusable, stage
+from starwake.sources.scratch import reusable, stage, stage_apart
 from starwake.sources.warehouse import Edit, Snapshot
 
 ORDERS_AND_CUSTOMERS = (CUSTOMERS, ORDERS)
@@ -50,11 +50,12 @@ class Merge:
         self.entities = entities
         self.stored = stored
         self.spark = stored.spark if stored else feed.sparkSession
-        self.messages = stage(_decode(feed, entities), split_by=["entity"], spark=self.spark)
+        self._decoded = stage_apart(_decode(feed, entities), "entity", [entity.name for entity in entities], self.spark)
+        self.messages = stack(self._decoded.values())
 
     def changes(self, entity: Table) -> DataFrame:
         """One entity's changes. Those of the facts leave out deletes, because a loaded fact stays."""
-        wanted = self.messages.where(f"entity = '{entity.name}' and {IS_CHANGE}")
+        wanted = self._decoded[entity.name].where(IS_CHANGE)
         wanted = wanted.where("from_after") if entity in _PARENTS else wanted
         return wanted.select("seq", "op", *value_columns([entity]), "change_time", "ingest_ts")
 
@@ -131,10 +132,11 @@ class Merge:
     @cached_property
     def _woken(self) -> DataFrame:
         """The waiting line changes whose missing parent has a change in this batch."""
-        parents = self.messages.where(f"{IS_CHANGE} and entity in ('{PRODUCTS.name}', '{ORDERS.name}')")
-        return self._stored_rows(
-            WAITING_LINES, parents.selectExpr("entity_id as missing_id", "entity as missing_parent")
+        parents = stack(
+            self.changes(parent).selectExpr(f"{parent.key} as missing_id", f"'{parent.name}' as missing_parent")
+            for parent in _PARENTS[ORDER_ITEMS]
         )
+        return self._stored_rows(WAITING_LINES, parents)
 
     @cached_property
     def _line_changes(self) -> DataFrame:
@@ -156,7 +158,7 @@ class Merge:
 
 def _decode(feed: DataFrame, entities: Sequence[Table]) -> DataFrame:
     """Each message once, with its outcome and typed values. Only a rejected one keeps its raw text."""
-    decoded = ["seq", "ingest_ts", "entity", "entity_id", "op", "from_after", "change_time", *value_columns(entities)]
+    decoded = ["seq", "ingest_ts", "entity", "op", "from_after", "change_time", *value_columns(entities)]
     classified = classify(on_topics(feed, entities), [*decoded, "topic", "msg_key", "msg_value"], entities)
     raw = f"if({IS_REJECTED}, struct(topic, msg_key, msg_value), null) as message"
     return classified.selectExpr("outcome", *decoded, raw).distinct()

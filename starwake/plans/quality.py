@@ -28,7 +28,7 @@ from starwake.schemas import (
     Table,
 )
 from starwake.sources.feed import changes
-from starwake.sources.scratch import stage
+from starwake.sources.scratch import stage_apart
 from starwake.sources.tables import Star
 
 Suites = Mapping[Table, Sequence[Expectation]]
@@ -116,11 +116,10 @@ def declared_constraints(tables: Sequence[Table] = STAR_TABLES) -> Suites:
 def run_feed_suites(feed: DataFrame, suites: Suites = FEED_SUITES) -> DataFrame:
     """One row per check of each entity, measured on the new row images of its changes."""
     checked = dict.fromkeys(check.column for suite in suites.values() for check in suite)
-    images = stage(changes(feed, ["entity", "op", "from_after", *checked], list(suites)), split_by=["entity"])
+    decoded = changes(feed, ["entity", "op", "from_after", *checked], list(suites)).where("from_after")
+    images = stage_apart(decoded, "entity", [entity.name for entity in suites])
     return stack(
-        measure(images.where(f"entity = '{entity.name}' and from_after"), suite).selectExpr(
-            f"'{entity.name}' as entity", "*"
-        )
+        measure(images[entity.name], suite).selectExpr(f"'{entity.name}' as entity", "*")
         for entity, suite in suites.items()
     )
 

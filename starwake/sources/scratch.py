@@ -11,11 +11,12 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwake.sources.files import OwnFolder
+from starwake.sources.files import Folder, OwnFolder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 SMALL_INPUT_BYTES = "spark.starwake.smallInputBytes"
 
+_DEFAULT_SMALL_INPUT_BYTES = 32 * 2**20
 _BYTES_WORTH_A_TASK = 2**19
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
@@ -53,25 +54,44 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def stage(rows: DataFrame, split_by: Sequence[str] = (), spark: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write `rows` as Parquet and read them back, in `spark` if given.
 
     This cuts the lineage, and later readers get column pruning and a true size to plan joins with.
     """
     spark = spark or rows.sparkSession
-    scope = _scope.get()
-    path = scope / uuid.uuid4().hex if scope else new_folder(spark, "staged")
-    rows.write.partitionBy(*split_by).parquet(path)
+    path = _unused_path(spark)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_apart(
+    rows: DataFrame, column: str, values: Sequence[str], spark: SparkSession | None = None
+) -> dict[str, DataFrame]:
+    """As `stage`, in one pass, with the rows for each of these `values` of a column as a table of their own."""
+    spark = spark or rows.sparkSession
+    folder = Folder(spark, _unused_path(spark))
+    rows.write.partitionBy(column).parquet(folder.path)
+    reader = spark.read.schema(rows.schema).option("basePath", folder.path)
+
+    def part(name: str) -> DataFrame:
+        return reader.parquet(folder / name) if folder.exists(name) else reader.parquet(folder.path).limit(0)
+
+    return {value: part(f"{column}={value}") for value in values}
+
+
+def _unused_path(spark: SparkSession) -> str:
+    scope = _scope.get()
+    return scope / uuid.uuid4().hex if scope else new_folder(spark, "staged")
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """`rows` made cheap to read several times: staged, unless computing them again costs less."""
     return rows if is_small(rows) else stage(rows)
 
 
 def small_input_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(SMALL_INPUT_BYTES, str(16 * 2**20)))
+    return int(spark.conf.get(SMALL_INPUT_BYTES, str(_DEFAULT_SMALL_INPUT_BYTES)))
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -15,7 +15,7 @@ from starwake.jobs import orders as order_jobs
 from starwake.jobs import reports as report_jobs
 from starwake.plans.feed_audit import hot_keys
 from starwake.plans.forecast import forecast_orders
-from starwake.plans.lateness import LatenessModel, order_outcomes
+from starwake.plans.lateness import order_outcomes
 from starwake.schemas import CHANGE_FEED, ORDERS, topic_of
 from starwake.sources.feed import changes
 from starwake.sources.tables import read_feed
@@ -121,10 +121,7 @@ def test_the_lateness_model_ranks_held_back_orders_and_can_be_loaded_again(spark
     assert expected_late == pytest.approx(share_late, abs=0.05)
     assert BinaryClassificationEvaluator(rawPredictionCol="late_probability").evaluate(scored) >= 0.6
 
-    again = LatenessModel.load(spark, saved).score(order_outcomes(read_feed(spark, folder)))
-    assert set(rows_of(scored.select("order_id", "late_probability"))) < set(
-        rows_of(again.select("order_id", "late_probability"))
-    )
+    assert_same_rows(order_jobs.late_completion_model(spark, folder, saved_model=saved), rows_of(scored.drop("label")))
 
 
 def test_an_order_is_late_unless_completed_by_the_day_first_promised(spark):

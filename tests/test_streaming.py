@@ -96,7 +96,7 @@ def test_a_restart_after_a_crash_loses_and_doubles_nothing(spark, tmp_path, ware
 def test_a_report_can_be_taken_up_later_and_is_then_kept_by_every_load(spark, at_scale, warehouse):
     feed, report, entities = random_feed(seed=7, length=400), REPORTS["orders"], [CUSTOMERS, ORDERS]
     state = load(feed_frame(spark, feed[:200]), warehouse.latest(), entities)
-    with pytest.raises(LookupError):
+    with pytest.raises(ValueError, match="does not keep"):
         live_report(state, report)
     for end, wanted in ((200, [report]), (215, []), (400, [])):
         state = load(feed_frame(spark, feed[:end]), state, entities, wanted)
