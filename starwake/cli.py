@@ -22,10 +22,10 @@ from starwake.plans.first_load import load_snapshot
 from starwake.plans.live_reports import live_report
 from starwake.plans.report_batch import all_reports
 from starwake.plans.reports import DEFAULT_LIMIT, REPORTS, Report
-from starwake.schemas import FEED_HEALTH, WAREHOUSE_TABLES
+from starwake.schemas import ENTITIES, FEED_HEALTH, WAREHOUSE_TABLES, Table
 from starwake.session import build_session
 from starwake.sources import broker
-from starwake.sources.tables import FEED_FORMATS, Star, open_star, read_feed, read_sources
+from starwake.sources.tables import FEED_FORMATS, Star, open_star, read_feed, read_sources, register_views
 from starwake.sources.warehouse import Snapshot, Warehouse
 from starwake.streaming.health import start_monitor
 from starwake.streaming.ingest import start_broker_ingest, start_ingest
@@ -43,6 +43,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 TABLES = {table.name: table for table in (*WAREHOUSE_TABLES, FEED_HEALTH)}
+ENTITY_NAMES = tuple(entity.name for entity in ENTITIES)
 
 _FROM_TEXT = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
@@ -54,6 +55,9 @@ _ARGUMENTS = {
     "servers": dict(help="Kafka bootstrap servers, as host:port,host:port"),
     "name": dict(choices=list(REPORTS)),
     "table": dict(choices=list(TABLES)),
+    "query": dict(help="Spark SQL, with :name for each bound value"),
+    "--bind": dict(nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a value for the query"),
+    "--entities": dict(nargs="+", choices=list(ENTITY_NAMES), default=ENTITY_NAMES, help="the source tables to load"),
     "--version": dict(type=int, help="an earlier version of the warehouse"),
     "--keep-versions": dict(type=int, default=10, help="how many of the latest versions must stay readable"),
     "--format": dict(choices=FEED_FORMATS, default="parquet", help="the format of the feed files"),
@@ -81,13 +85,13 @@ _ARGUMENTS = {
 def backfill(spark: SparkSession, args: Arguments) -> int:
     """Rebuild the warehouse from the whole feed."""
     rows, warehouse = read_feed(spark, args.feed, args.format), Warehouse(spark, args.warehouse)
-    return _after_load(load.backfill(rows, warehouse, calendar=_calendar(args)), args)
+    return _after_load(load.backfill(rows, warehouse, _entities(args), _calendar(args)), args)
 
 
 def update(spark: SparkSession, args: Arguments) -> int:
     """Merge the messages that the warehouse has not taken yet."""
     rows, stored = read_feed(spark, args.feed, args.format), Warehouse(spark, args.warehouse).latest()
-    return _after_load(load.load_in_steps(rows, stored, args.steps, reports=_kept(args)), args)
+    return _after_load(load.load_in_steps(rows, stored, args.steps, _entities(args), _kept(args)), args)
 
 
 def take_over(spark: SparkSession, args: Arguments) -> int:
@@ -106,7 +110,7 @@ def snapshot(spark: SparkSession, args: Arguments) -> int:
 def stream(spark: SparkSession, args: Arguments) -> int:
     """Keep the warehouse up to date from a folder that feed files arrive in."""
     rows, warehouse = stream_feed(spark, args.feed, args.format, args.batch_files), Warehouse(spark, args.warehouse)
-    start_ingest(rows, warehouse, reports=_kept(args), interval_seconds=args.every).awaitTermination()
+    start_ingest(rows, warehouse, _entities(args), _kept(args), args.every).awaitTermination()
     return PASSED
 
 
@@ -114,7 +118,7 @@ def consume(spark: SparkSession, args: Arguments) -> int:
     """Keep the warehouse up to date from the Kafka topics."""
     options = {**broker.broker_options(args.servers, batch_records=args.batch_records), **dict(args.option)}
     records, warehouse = broker.stream_broker(spark, options), Warehouse(spark, args.warehouse)
-    start_broker_ingest(records, warehouse, reports=_kept(args), interval_seconds=args.every).awaitTermination()
+    start_broker_ingest(records, warehouse, _entities(args), _kept(args), args.every).awaitTermination()
     return PASSED
 
 
@@ -134,6 +138,12 @@ def report(spark: SparkSession, args: Arguments) -> int:
     return _give(REPORTS[args.name].run(open_star(spark, args.warehouse), args.status, args.limit), args)
 
 
+def sql(spark: SparkSession, args: Arguments) -> int:
+    """Run a SQL query on the six tables of the star schema."""
+    register_views(open_star(spark, args.warehouse))
+    return _give(spark.sql(args.query, dict(args.bind)), args)
+
+
 def check(spark: SparkSession, args: Arguments) -> int:
     """Run the quality suites, list each failed check, and exit with 1 if there is one."""
     suites = quality.declared_constraints() if args.constraints else quality.WAREHOUSE_SUITES
@@ -174,14 +184,15 @@ def retired(spark: SparkSession, args: Arguments) -> int:
 _OUTPUT = ("--save", "--save-as")
 _AFTER_LOAD = ("--check", "--reports", *_OUTPUT)
 _COMMANDS = {
-    backfill: ("feed", "warehouse", "--format", "--calendar", *_AFTER_LOAD),
-    update: ("feed", "warehouse", "--format", "--steps", "--keep", *_AFTER_LOAD),
+    backfill: ("feed", "warehouse", "--format", "--entities", "--calendar", *_AFTER_LOAD),
+    update: ("feed", "warehouse", "--format", "--entities", "--steps", "--keep", *_AFTER_LOAD),
     take_over: ("feed", "data_dir", "warehouse", "--format", *_AFTER_LOAD),
     snapshot: ("data_dir", "warehouse", "--load-time", "--calendar", *_AFTER_LOAD),
-    stream: ("feed", "warehouse", "--format", "--batch-files", "--every", "--keep"),
-    consume: ("servers", "warehouse", "--batch-records", "--option", "--every", "--keep"),
+    stream: ("feed", "warehouse", "--format", "--batch-files", "--every", "--entities", "--keep"),
+    consume: ("servers", "warehouse", "--batch-records", "--option", "--every", "--entities", "--keep"),
     monitor: ("feed", "store", "--format", "--batch-files", "--every"),
     report: ("name", "warehouse", "--status", "--limit", "--kept", *_OUTPUT),
+    sql: ("warehouse", "query", "--bind", *_OUTPUT),
     check: ("warehouse", "--constraints"),
     status: ("warehouse",),
     export: ("table", "warehouse", "--version", *_OUTPUT),
@@ -236,6 +247,10 @@ def _run_job(spark: SparkSession, args: Arguments) -> int:
     return _give(args.job(spark, args.data_dir, **options), args)
 
 
+def _entities(args: Arguments) -> list[Table]:
+    return [entity for entity in ENTITIES if entity.name in args.entities]
+
+
 def _kept(args: Arguments) -> list[Report]:
     return [REPORTS[name] for name in args.keep]
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwake.functions.calendar import DEFAULT_CALENDAR, Calendar
 from starwake.functions.status import status_dimension
-from starwake.schemas import CHANGE_FEED, DIM_DATE, DIM_ORDER_STATUS, ENTITIES, REPORT_REQUESTS, Table
+from starwake.schemas import CHANGE_FEED, DIM_DATE, DIM_ORDER_STATUS, ENTITIES, REPORT_REQUESTS, STAR_TABLES, Table
 from starwake.sources.files import Folder
 from starwake.sources.warehouse import Warehouse
 
@@ -55,6 +55,12 @@ def open_star(spark: SparkSession, path: str) -> Star:
     return latest if latest.version else ExportedStar(spark, path)
 
 
+def register_views(star: Star) -> None:
+    """Let SQL in this session query the six tables by name, all as of this one state."""
+    for table in STAR_TABLES:
+        star.table(table).createOrReplaceTempView(table.name)
+
+
 def read_feed(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """The change feed of a data folder, or the feed files that lie at `path` themselves."""
     folder, name = Folder(spark, path), f"{CHANGE_FEED.name}.{file_format}"
