@@ -22,8 +22,8 @@ from starwake.plans.first_load import load_snapshot
 from starwake.plans.live_reports import live_report
 from starwake.plans.report_batch import all_reports
 from starwake.plans.reports import DEFAULT_LIMIT, REPORTS, Report
+from starwake.runtime.session import build_session
 from starwake.schemas import ENTITIES, FEED_HEALTH, WAREHOUSE_TABLES, Table
-from starwake.session import build_session
 from starwake.sources import broker
 from starwake.sources.tables import FEED_FORMATS, Star, open_star, read_feed, read_sources, register_views
 from starwake.sources.warehouse import Snapshot, Warehouse
@@ -116,7 +116,7 @@ def stream(spark: SparkSession, args: Arguments) -> int:
 
 def consume(spark: SparkSession, args: Arguments) -> int:
     """Keep the warehouse up to date from the Kafka topics."""
-    options = {**broker.broker_options(args.servers, batch_records=args.batch_records), **dict(args.option)}
+    options = {**broker.broker_options(args.servers, _entities(args), args.batch_records), **dict(args.option)}
     records, warehouse = broker.stream_broker(spark, options), Warehouse(spark, args.warehouse)
     start_broker_ingest(records, warehouse, _entities(args), _kept(args), args.every).awaitTermination()
     return PASSED
@@ -134,7 +134,7 @@ def report(spark: SparkSession, args: Arguments) -> int:
     if args.kept:
         if (args.status.lower(), args.limit) != (DEFAULT_STATUS, DEFAULT_LIMIT):
             raise ValueError("a kept report has the default status and limit")
-        return _give(live_report(Warehouse(spark, args.warehouse).latest(), REPORTS[args.name]), args)
+        return _give(live_report(_existing(spark, args).latest(), REPORTS[args.name]), args)
     return _give(REPORTS[args.name].run(open_star(spark, args.warehouse), args.status, args.limit), args)
 
 
@@ -152,7 +152,7 @@ def check(spark: SparkSession, args: Arguments) -> int:
 
 def status(spark: SparkSession, args: Arguments) -> int:
     """Show the warehouse's version, its place in the feed and the size of its tables."""
-    latest = Warehouse(spark, args.warehouse).latest()
+    latest = _existing(spark, args).latest()
     tables = {
         name: {"files": len(files), "bytes": sum(file.size for file in files.values())}
         for name, files in latest.files.items()
@@ -163,20 +163,20 @@ def status(spark: SparkSession, args: Arguments) -> int:
 
 def export(spark: SparkSession, args: Arguments) -> int:
     """Give one of the warehouse's tables, as of its latest version or an earlier one."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _existing(spark, args)
     state = warehouse.at(args.version) if args.version else warehouse.latest()
     return _give(state.table(TABLES[args.table]), args)
 
 
 def compact(spark: SparkSession, args: Arguments) -> int:
     """Rewrite the warehouse's tables into fewer, sorted files."""
-    load.compact(Warehouse(spark, args.warehouse).latest())
+    load.compact(_existing(spark, args).latest())
     return PASSED
 
 
 def retired(spark: SparkSession, args: Arguments) -> int:
     """List the files that only old versions use. Nothing is removed."""
-    for path in Warehouse(spark, args.warehouse).retired_files(args.keep_versions):
+    for path in _existing(spark, args).retired_files(args.keep_versions):
         print(path)
     return PASSED
 
@@ -247,6 +247,13 @@ def _run_job(spark: SparkSession, args: Arguments) -> int:
     return _give(args.job(spark, args.data_dir, **options), args)
 
 
+def _existing(spark: SparkSession, args: Arguments) -> Warehouse:
+    warehouse = Warehouse(spark, args.warehouse)
+    if not warehouse.versions():
+        raise ValueError(f"there is no warehouse at {args.warehouse}")
+    return warehouse
+
+
 def _entities(args: Arguments) -> list[Table]:
     return [entity for entity in ENTITIES if entity.name in args.entities]
 

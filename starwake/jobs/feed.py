@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from starwake.functions.times import date_key
 from starwake.plans import feed_audit, feed_upkeep
 from starwake.plans.products import monthly_prices
+from starwake.runtime.scratch import new_folder, stage
 from starwake.schemas import CUSTOMER, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCT, PRODUCTS, REJECTED_MESSAGES
 from starwake.sources.feed import IS_CHANGE, changes
-from starwake.sources.scratch import new_folder, stage
 from starwake.sources.tables import append_new, read_feed, read_source, replace_partitions, write_table
 
 

@@ -14,6 +14,7 @@ from starwake.plans.load import backfill, take_over
 from starwake.plans.merge import ORDERS_AND_CUSTOMERS, Merge
 from starwake.plans.quality import run_suites, verdicts
 from starwake.plans.report_batch import all_reports
+from starwake.runtime.scratch import new_folder, reusable
 from starwake.schemas import (
     CUSTOMER,
     CUSTOMERS,
@@ -26,7 +27,6 @@ from starwake.schemas import (
     WAITING_LINES,
     Table,
 )
-from starwake.sources.scratch import new_folder, reusable
 from starwake.sources.tables import open_star, read_feed, read_sources, write_table
 from starwake.sources.warehouse import Snapshot, Warehouse
 

@@ -12,8 +12,8 @@ from starwake.plans import order_history
 from starwake.plans.forecast import forecast_orders
 from starwake.plans.lateness import LatenessModel, order_outcomes
 from starwake.plans.merge import ORDERS_AND_CUSTOMERS, Merge
+from starwake.runtime.scratch import new_folder, stage
 from starwake.schemas import ORDERS
-from starwake.sources.scratch import new_folder, stage
 from starwake.sources.tables import read_feed, read_source
 
 TRAIN_BEFORE, DUE_BEFORE = date(2025, 5, 1), date(2025, 7, 1)

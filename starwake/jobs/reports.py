@@ -20,8 +20,8 @@ from starwake.plans.reports import (
     over_all_versions,
     ranking,
 )
+from starwake.runtime.scratch import new_folder
 from starwake.schemas import CUSTOMER, DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER_ITEMS, PRODUCT, STAR_TABLES
-from starwake.sources.scratch import new_folder
 from starwake.sources.tables import open_star, read_requests, write_table
 
 AS_OF_MOMENT = datetime(2024, 10, 1)

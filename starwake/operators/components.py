@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.operators.joins import lookup
-from starwake.sources.scratch import reusable, stage
+from starwake.runtime.scratch import reusable, stage
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from starwake.functions.status import status_key
 from starwake.functions.times import date_key
 from starwake.operators.joins import asof_join, latest_by_key, lookup, stack
 from starwake.operators.versions import with_version
+from starwake.runtime.scratch import reusable
 from starwake.schemas import BEFORE_FEED, CUSTOMER, ORDERS, PRODUCT, PRODUCTS
-from starwake.sources.scratch import reusable
 
 LINE_CHANGE = ("seq", "order_item_id", "order_id", "product_id", "quantity", "change_time")
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starwake.operators.slicing import Slicing
-from starwake.sources.scratch import is_small
+from starwake.runtime.sizing import is_small
 
 _SLICE = "_slice"
 
@@ -33,12 +33,12 @@ class History:
     slicing: Slicing | None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], spread: str = "0") -> History:
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], tiebreak: str = "0") -> History:
         """The history of `rows`, which are read more than once unless they are small.
 
-        Keys must not be null. Rows that tie in `order` stay together, unless `spread` tells them apart.
+        Keys must not be null. Rows that tie in `order` stay together, unless `tiebreak` tells them apart.
         """
-        slicing = None if is_small(rows) else Slicing.of(rows, key, [*order, spread])
+        slicing = None if is_small(rows) else Slicing.of(rows, key, [*order, tiebreak])
         frame = rows.withColumn(_SLICE, slicing.number) if slicing else rows
         return cls(frame, tuple(key), tuple(order), slicing)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starwake.operators.joins import latest_by_key, lookup
 from starwake.operators.numbering import numbered
-from starwake.sources.scratch import stage
+from starwake.runtime.scratch import stage
 
 
 def winning_timeline(intervals: DataFrame, key: str, rank: str) -> DataFrame:

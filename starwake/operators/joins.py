@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.operators.history import History
-from starwake.sources.scratch import is_small, reusable
+from starwake.runtime.scratch import reusable
+from starwake.runtime.sizing import is_small
 
 BROADCAST_KEYS = "spark.starwake.broadcastKeys"
 
@@ -31,7 +32,7 @@ def asof_join(
     both = probes.selectExpr("*", f"{probe_at} as _at", f"{not ahead} as _sorts_last").unionByName(
         entries, allowMissingColumns=True
     )
-    history = History.of(both, [key], ["_at", "_sorts_last"], spread=f"xxhash64({', '.join(probes.columns)})")
+    history = History.of(both, [key], ["_at", "_sorts_last"], tiebreak=f"xxhash64({', '.join(probes.columns)})")
     found = history.nearest(name, "_entry", ahead).rows
     return found.where(f"_sorts_last = {not ahead}").select(*probes.columns, name)
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwake.sources.scratch import stage
+from starwake.runtime.scratch import stage
 
 
 def numbered(rows: DataFrame, order: Sequence[str | Column], groups: Sequence[str] = ()) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from starwake.functions.times import millis_between
 from starwake.operators.history import History
+from starwake.runtime.scratch import reusable
 from starwake.schemas import ENTITIES
 from starwake.sources.feed import changes, fenced, on_topics, value_columns, with_entity, with_envelope
-from starwake.sources.scratch import reusable
 
 _ROW = ("entity", "entity_id")
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'

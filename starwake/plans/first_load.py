@@ -12,6 +12,7 @@ from starwake.functions.calendar import DEFAULT_CALENDAR, Calendar
 from starwake.functions.times import time_literal
 from starwake.operators.facts import key_orders, with_missing_parent
 from starwake.plans.load import fixed_dimensions
+from starwake.runtime.scratch import reusable, scratch_scope
 from starwake.schemas import (
     BEFORE_FEED,
     CUSTOMER,
@@ -30,7 +31,6 @@ from starwake.schemas import (
     Table,
 )
 from starwake.sources.feed import value_columns
-from starwake.sources.scratch import reusable, scratch_scope
 from starwake.sources.warehouse import Edit, Snapshot, Warehouse
 
 

@@ -13,9 +13,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwake.runtime.scratch import stage
 from starwake.schemas import ORDER_ITEMS, ORDERS
 from starwake.sources.feed import changes
-from starwake.sources.scratch import stage
 
 # A customer's record counts for half once it has this many orders, so one late order can't brand it.
 _PRIOR_ORDERS = 10

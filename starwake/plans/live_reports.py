@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from starwake.functions.status import DEFAULT_STATUS, has_status
 from starwake.operators.joins import stack
 from starwake.plans.reports import REPORTS, Report
+from starwake.runtime.scratch import reusable
 from starwake.schemas import Field, Table
-from starwake.sources.scratch import reusable
 from starwake.sources.warehouse import Snapshot
 
 
@@ -55,9 +55,8 @@ def _updated_tallies(report: Report, before: Snapshot, after: Snapshot) -> DataF
 
 
 def _tally_table(report: Report) -> Table:
-    return _table(
-        f"tallies_{report.name}", report, [field for field in report.fact.fields if field.name in report.keys]
-    )
+    keys = [field for field in report.fact.fields if field.name in report.keys]
+    return _table(f"tallies_{report.name}", report, keys)
 
 
 def _report_table(report: Report) -> Table:

@@ -16,6 +16,7 @@ from starwake.operators.joins import lookup, matching, stack
 from starwake.plans.live_reports import kept_reports, refresh_reports
 from starwake.plans.merge import Merge
 from starwake.plans.reports import Report
+from starwake.runtime.scratch import reusable, scratch_scope, stage
 from starwake.schemas import (
     DIM_DATE,
     DIM_ORDER_STATUS,
@@ -28,7 +29,6 @@ from starwake.schemas import (
     Table,
 )
 from starwake.sources.feed import on_topics
-from starwake.sources.scratch import reusable, scratch_scope, stage
 from starwake.sources.tables import Star
 from starwake.sources.warehouse import Edit, Snapshot, Warehouse
 

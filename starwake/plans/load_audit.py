@@ -9,9 +9,9 @@ from starwake.operators import versions
 from starwake.operators.joins import lookup, stack
 from starwake.operators.numbering import numbered
 from starwake.plans.merge import Merge
+from starwake.runtime.scratch import reusable
 from starwake.schemas import DIMENSIONS, PRODUCT, SKIPPED_ORDERS, Dimension
 from starwake.sources.feed import changes, value_columns
-from starwake.sources.scratch import reusable
 from starwake.sources.tables import Star
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from starwake.functions.calendar import DEFAULT_CALENDAR
 from starwake.operators import facts, versions
 from starwake.operators.joins import stack
+from starwake.runtime.scratch import reusable, stage, stage_apart
+from starwake.runtime.session import run_together
 from starwake.schemas import (
     CUSTOMER,
     CUSTOMERS,
@@ -26,9 +28,7 @@ from starwake.schemas import (
     Dimension,
     Table,
 )
-from starwake.session import run_together
 from starwake.sources.feed import IS_CHANGE, IS_REJECTED, classify, on_topics, value_columns
-from starwake.sources.scratch import reusable, stage, stage_apart
 from starwake.sources.warehouse import Edit, Snapshot
 
 ORDERS_AND_CUSTOMERS = (CUSTOMERS, ORDERS)

@@ -9,9 +9,9 @@ from starwake.functions.status import STATUS_CODES, STATUSES
 from starwake.functions.times import epoch_millis
 from starwake.operators.history import History
 from starwake.operators.joins import latest_by_key
+from starwake.runtime.scratch import reusable
 from starwake.schemas import ORDERS
 from starwake.sources.feed import changes
-from starwake.sources.scratch import reusable
 
 
 def status_transitions(feed: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from starwake.operators.history import History
 from starwake.operators.intervals import winning_timeline
 from starwake.operators.joins import asof_join, lookup
 from starwake.operators.versions import current_versions
+from starwake.runtime.scratch import reusable
 from starwake.schemas import DIM_PRODUCT, FACT_ORDER_ITEMS, PRODUCT, PRODUCTS
 from starwake.sources.feed import changes
-from starwake.sources.scratch import reusable
 from starwake.sources.tables import Star
 
 

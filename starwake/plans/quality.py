@@ -11,6 +11,7 @@ from starwake.functions.status import STATUS_CODES, status_code
 from starwake.operators.expectations import Between, Expectation, InSet, MaxLength, NotNull, Unique, measure
 from starwake.operators.history import History
 from starwake.operators.joins import stack
+from starwake.runtime.scratch import stage_apart
 from starwake.schemas import (
     CUSTOMERS,
     DIM_CUSTOMER,
@@ -28,7 +29,6 @@ from starwake.schemas import (
     Table,
 )
 from starwake.sources.feed import changes
-from starwake.sources.scratch import stage_apart
 from starwake.sources.tables import Star
 
 Suites = Mapping[Table, Sequence[Expectation]]

@@ -12,6 +12,7 @@ from starwake.functions.status import is_open, status_code
 from starwake.functions.times import date_key
 from starwake.operators.joins import latest_by_key, stack
 from starwake.operators.versions import current_versions
+from starwake.runtime.scratch import stage
 from starwake.schemas import (
     CUSTOMER,
     CUSTOMERS,
@@ -26,7 +27,6 @@ from starwake.schemas import (
     Table,
 )
 from starwake.sources.feed import changes_with_copies
-from starwake.sources.scratch import stage
 from starwake.sources.tables import Star
 
 # The references that the source database doesn't enforce: each child table with its parents.

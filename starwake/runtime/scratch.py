@@ -11,13 +11,10 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwake.sources.files import Folder, OwnFolder
+from starwake.runtime.files import Folder, OwnFolder
+from starwake.runtime.sizing import is_small
 
 SHARED_FOLDER = "spark.checkpoint.dir"
-SMALL_INPUT_BYTES = "spark.starwake.smallInputBytes"
-
-_DEFAULT_SMALL_INPUT_BYTES = 32 * 2**20
-_BYTES_WORTH_A_TASK = 2**19
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -88,30 +85,3 @@ def _unused_path(spark: SparkSession) -> str:
 def reusable(rows: DataFrame) -> DataFrame:
     """`rows` made cheap to read several times: staged, unless computing them again costs less."""
     return rows if is_small(rows) else stage(rows)
-
-
-def small_input_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(SMALL_INPUT_BYTES, str(_DEFAULT_SMALL_INPUT_BYTES)))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind `rows` are, together, less than one task's worth. Runs no job.
-
-    A source of unknown size is not small. The answer picks between equivalent plans, never results.
-    """
-    return _input_bytes(rows) <= small_input_bytes(rows.sparkSession)
-
-
-def spread(rows: DataFrame, by: str) -> DataFrame:
-    """`rows` shared among the cores, ahead of costly work per row. Large inputs have enough splits as they are."""
-    if rows.isStreaming:
-        return rows
-    spark, size = rows.sparkSession, _input_bytes(rows)
-    tasks = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, by) if tasks > 1 and size <= small_input_bytes(spark) else rows
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    # A set, so that a table which the plan reads several times counts once.
-    return sum({int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size())})

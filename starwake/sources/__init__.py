@@ -1 +1 @@
-"""Where data comes from and goes to: the change feed, table exports, scratch space and committed tables."""
+"""Where data comes from and goes to: the change feed, the broker, table files and the warehouse."""

@@ -15,8 +15,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from starwake.functions import wire
+from starwake.runtime.sizing import spread
 from starwake.schemas import ENTITIES, MONEY, PRODUCTS, UPDATED_AT, Field, Table, business_fields, topic_of
-from starwake.sources.scratch import spread
 
 # Create, update, delete and snapshot read.
 OPERATIONS = ("c", "u", "d", "r")

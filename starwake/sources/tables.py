@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwake.functions.calendar import DEFAULT_CALENDAR, Calendar
 from starwake.functions.status import status_dimension
+from starwake.runtime.files import Folder
 from starwake.schemas import CHANGE_FEED, DIM_DATE, DIM_ORDER_STATUS, ENTITIES, REPORT_REQUESTS, STAR_TABLES, Table
-from starwake.sources.files import Folder
 from starwake.sources.warehouse import Warehouse
 
 FEED_FORMATS = ("parquet", "json", "orc")
+# A bad message is quarantined, but a torn line of a feed file has no seq to be quarantined under.
+FEED_OPTIONS = {"mode": "FAILFAST"}
 
 
 class Star(Protocol):
@@ -64,8 +66,13 @@ def register_views(star: Star) -> None:
 def read_feed(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """The change feed of a data folder, or the feed files that lie at `path` themselves."""
     folder, name = Folder(spark, path), f"{CHANGE_FEED.name}.{file_format}"
-    location = folder / name if folder.exists(name) else folder.path
-    return spark.read.schema(CHANGE_FEED.schema).load(location, file_format)
+    reader = spark.read.schema(CHANGE_FEED.schema).options(**FEED_OPTIONS)
+    if folder.exists(name):
+        return reader.load(folder / name, file_format)
+    # Other tables would read as a feed without messages, and a backfill would then empty the warehouse.
+    if file_format != "json" and not set(CHANGE_FEED.columns) <= set(spark.read.load(path, file_format).columns):
+        raise ValueError(f"{path} holds no change feed")
+    return reader.load(path, file_format)
 
 
 def read_source(spark: SparkSession, data_dir: str, entity: Table) -> DataFrame:

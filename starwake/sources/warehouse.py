@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from starwake.functions.calendar import DEFAULT_CALENDAR, Calendar
 from starwake.functions.search import count_up_to
 from starwake.operators.joins import matching
+from starwake.runtime.files import Folder
+from starwake.runtime.session import run_together
+from starwake.runtime.sizing import is_small, small_input_bytes
 from starwake.schemas import Table
-from starwake.session import run_together
-from starwake.sources.files import Folder
-from starwake.sources.scratch import is_small, small_input_bytes
 
 _COMMITS = "_commits"
 _FILE = "substring_index(_metadata.file_path, '/', -3) as file"

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starwake.functions.times import hour_start, millis_between
+from starwake.runtime.scratch import reusable, scratch_scope, stage
 from starwake.schemas import FEED_HEALTH, TAKEN_MESSAGES
 from starwake.sources.feed import IS_CHANGE, IS_REJECTED, classify, on_topics
-from starwake.sources.scratch import reusable, scratch_scope, stage
 from starwake.sources.warehouse import Edit, Snapshot, Warehouse
 from starwake.streaming.runner import start
 

@@ -14,10 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starwake.plans.load import load
 from starwake.plans.reports import Report
+from starwake.runtime.scratch import scratch_scope, stage
 from starwake.schemas import ENTITIES, Table
 from starwake.sources import broker
 from starwake.sources.feed import on_topics
-from starwake.sources.scratch import scratch_scope, stage
 from starwake.sources.warehouse import Snapshot, Warehouse
 from starwake.streaming.runner import start
 

@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starwake.runtime.files import Folder
 from starwake.schemas import CHANGE_FEED
-from starwake.sources.files import Folder
+from starwake.sources.tables import FEED_OPTIONS
 from starwake.sources.warehouse import Snapshot, Warehouse
 
 
@@ -16,7 +17,7 @@ def stream_feed(
     spark: SparkSession, path: str, file_format: str = "parquet", batch_files: int | None = None
 ) -> DataFrame:
     """The feed files under `path`, oldest first, and those that arrive later. Files must appear whole."""
-    reader = spark.readStream.schema(CHANGE_FEED.schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(CHANGE_FEED.schema).options(recursiveFileLookup=True, **FEED_OPTIONS)
     if batch_files:
         reader = reader.option("maxFilesPerTrigger", batch_files)
     # In a data folder the feed may be a single file, which a stream only accepts as a pattern.

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwake.operators.joins import BROADCAST_KEYS
 from starwake.operators.slicing import SLICE_ROWS
+from starwake.runtime.sizing import SMALL_INPUT_BYTES
 from starwake.schemas import MONEY, TIME
-from starwake.sources.scratch import SMALL_INPUT_BYTES
 
 # Send even a few rows down the paths that are meant for huge inputs.
 AT_SCALE = {

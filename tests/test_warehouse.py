@@ -7,8 +7,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from starwake.runtime.scratch import SHARED_FOLDER, scratch_scope, shared_folder, stage
+from starwake.runtime.sizing import is_small
 from starwake.schemas import Field, Table, primary_key
-from starwake.sources.scratch import SHARED_FOLDER, is_small, scratch_scope, shared_folder, stage
 from starwake.sources.warehouse import Edit, Warehouse
 from tests.support.frames import assert_same_rows, frame
 
