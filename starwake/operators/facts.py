@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starwake.functions.calendar import Calendar
 from starwake.functions.status import status_key
 from starwake.functions.times import date_key
-from starwake.operators.joins import asof_join, latest_by_key, lookup, stack
+from starwake.operators.joins import asof_join, latest_by_key, stack
 from starwake.operators.versions import with_version
 from starwake.runtime.scratch import reusable
 from starwake.schemas import BEFORE_FEED, CUSTOMER, ORDERS, PRODUCT, PRODUCTS
@@ -59,17 +59,24 @@ def order_states(applied: DataFrame, stored: DataFrame) -> DataFrame:
     return applied.select("order_id", "seq", *_LENT).union(stored.selectExpr("order_id", f"{BEFORE_FEED}", *_LENT))
 
 
-def resolve_lines(changes: DataFrame, states: DataFrame, products: DataFrame) -> DataFrame:
-    """Line changes with `applied_seq` and the product version current then.
+def order_outlines(states: DataFrame) -> DataFrame:
+    """Each order's `order_seq`, from which it is loaded, and the seq and status of its final state."""
+    return states.groupBy("order_id").agg(
+        F.min("seq").alias("order_seq"),
+        F.max("seq").alias("final_seq"),
+        F.max_by("status_sk", "seq").alias("final_status_sk"),
+    )
+
+
+def resolve_lines(changes: DataFrame, outlines: DataFrame, products: DataFrame) -> DataFrame:
+    """Line changes with their order's outline, their `applied_seq` and the product version current then.
 
     `applied_seq` is the first moment, from the change's own seq on, at which its order is loaded and its
     product has a current version. It is null for a change that is still waiting.
     """
-    loaded = states.groupBy("order_id").agg(F.min("seq").alias("order_seq"))
-    placed = reusable(lookup(changes, loaded, "order_id"))
+    placed = reusable(changes.join(outlines, "order_id", "left"))
     return with_version(placed, products, PRODUCT, "greatest(seq, order_seq)", "unity_price").selectExpr(
-        *LINE_CHANGE,
-        "order_seq",
+        *placed.columns,
         "version.product_sk",
         "version.unity_price",
         "if(order_seq is null or version is null, null, greatest(seq, order_seq, version.since)) as applied_seq",
@@ -86,37 +93,34 @@ def with_missing_parent(waiting: DataFrame, has_order: Column) -> DataFrame:
     )
 
 
-def line_facts(ready: DataFrame, stored: DataFrame, states: DataFrame) -> DataFrame:
+def line_facts(ready: DataFrame, stored: DataFrame, states: DataFrame, outlines: DataFrame) -> DataFrame:
     """The fact rows of the lines that are `ready` to apply and of the `stored` ones.
 
     The change with the highest seq stands, so one that was overtaken while it waited is discarded. A line
     keeps the order that it was first loaded under, and that order's later changes set its status.
     """
-    own = ("product_sk", "quantity", "unity_price")
+    own, owner = ("product_sk", "quantity", "unity_price"), ("order_id", "final_seq", "final_status_sk")
     applied = asof_join(ready, states, "order_id", "applied_seq", "seq", "parent").selectExpr(
         "order_item_id",
-        "order_id",
+        *owner,
         *own,
         *(f"parent.{column}" for column in _LENT),
         "change_time as updated_at",
         "seq as source_seq",
         "applied_seq",
     )
+    earlier = stored.join(outlines, "order_id", "left").selectExpr("*", f"{BEFORE_FEED} as applied_seq")
     values = ", ".join((*own, *_LENT, "updated_at", "source_seq", "applied_seq"))
-    lines = (
-        stack([applied, stored.selectExpr("*", f"{BEFORE_FEED} as applied_seq")])
+    return (
+        stack([applied, earlier])
         .groupBy("order_item_id")
         .agg(
-            F.expr("min_by(order_id, struct(applied_seq, source_seq)) as order_id"),
+            F.expr(f"min_by(struct({', '.join(owner)}), struct(applied_seq, source_seq)) as owner"),
             F.expr(f"max_by(struct({values}), coalesce(source_seq, {BEFORE_FEED})) as line"),
         )
-        .select("order_item_id", "order_id", "line.*")
-    )
-    final = states.groupBy("order_id").agg(
-        F.max("seq").alias("final_seq"), F.max_by("status_sk", "seq").alias("final_status_sk")
+        .select("order_item_id", "owner.*", "line.*")
+        .withColumn("status_sk", F.expr("if(final_seq > applied_seq, final_status_sk, status_sk)"))
     )
-    cascaded = F.expr("if(final_seq > applied_seq, final_status_sk, status_sk)")
-    return lookup(lines, final, "order_id").withColumn("status_sk", cascaded)
 
 
 def cascade_status(lines: DataFrame, orders: DataFrame) -> DataFrame:

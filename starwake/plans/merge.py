@@ -21,6 +21,7 @@ from starwake.schemas import (
     FACT_ORDERS,
     ORDER_ITEMS,
     ORDERS,
+    PARENTS,
     PRODUCT,
     PRODUCTS,
     SKIPPED_ORDERS,
@@ -33,8 +34,6 @@ from starwake.sources.warehouse import Edit, Snapshot
 
 ORDERS_AND_CUSTOMERS = (CUSTOMERS, ORDERS)
 
-_PARENTS = {ORDERS: (CUSTOMERS,), ORDER_ITEMS: (PRODUCTS, ORDERS)}
-
 
 class Merge:
     """The messages of `feed` merged into the `stored` state, or into an empty warehouse.
@@ -44,7 +43,7 @@ class Merge:
     """
 
     def __init__(self, feed: DataFrame, entities: Sequence[Table] = ENTITIES, stored: Snapshot | None = None):
-        lacking = {parent.name for entity in entities for parent in _PARENTS.get(entity, ()) if parent not in entities}
+        lacking = {parent.name for entity in entities for parent in PARENTS.get(entity, ()) if parent not in entities}
         if lacking:
             raise ValueError(f"these entities can't be loaded without {', '.join(sorted(lacking))}")
         self.entities = entities
@@ -56,7 +55,7 @@ class Merge:
     def changes(self, entity: Table) -> DataFrame:
         """One entity's changes. Those of the facts leave out deletes, because a loaded fact stays."""
         wanted = self._decoded[entity.name].where(IS_CHANGE)
-        wanted = wanted.where("from_after") if entity in _PARENTS else wanted
+        wanted = wanted.where("from_after") if entity in PARENTS else wanted
         return wanted.select("seq", "op", *value_columns([entity]), "change_time", "ingest_ts")
 
     @property
@@ -87,7 +86,7 @@ class Merge:
     def lines(self) -> DataFrame:
         """Every new or woken line change, with the `applied_seq` at which it applies, if it does."""
         self._stage_parents()
-        return stage(facts.resolve_lines(self._line_changes, self._order_states, self.products))
+        return stage(facts.resolve_lines(self._line_changes, self._order_outlines, self.products))
 
     @property
     def waiting(self) -> DataFrame:
@@ -134,7 +133,7 @@ class Merge:
         """The waiting line changes whose missing parent has a change in this batch."""
         parents = stack(
             self.changes(parent).selectExpr(f"{parent.key} as missing_id", f"'{parent.name}' as missing_parent")
-            for parent in _PARENTS[ORDER_ITEMS]
+            for parent in PARENTS[ORDER_ITEMS]
         )
         return self._stored_rows(WAITING_LINES, parents)
 
@@ -148,11 +147,16 @@ class Merge:
         stored = self._stored_rows(FACT_ORDERS, self._line_changes.select("order_id"))
         return facts.order_states(self.applied_orders, stored)
 
+    @cached_property
+    def _order_outlines(self) -> DataFrame:
+        """Staged when large, which also lets adaptive execution split the lines of a huge order."""
+        return reusable(facts.order_outlines(self._order_states))
+
     def _line_edit(self) -> Edit:
         ready = self.lines.where("applied_seq is not null")
         overwritten, cascaded = ready.select("order_item_id"), self.applied_orders.select("order_id")
         touched = self._stored_rows(FACT_ORDER_ITEMS, overwritten, cascaded)
-        rows = facts.line_facts(ready, touched, self._order_states)
+        rows = facts.line_facts(ready, touched, self._order_states, self._order_outlines)
         return Edit(FACT_ORDER_ITEMS, rows, touched.select("order_item_id"))
 
 

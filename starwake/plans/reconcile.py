@@ -15,23 +15,19 @@ from starwake.operators.versions import current_versions
 from starwake.runtime.scratch import stage
 from starwake.schemas import (
     CUSTOMER,
-    CUSTOMERS,
     DIMENSIONS,
     FACT_ORDER_ITEMS,
     FACT_ORDERS,
     ORDER_ITEMS,
     ORDERS,
+    PARENTS,
     PRODUCT,
-    PRODUCTS,
     Dimension,
     Table,
 )
 from starwake.sources.feed import changes_with_copies
 from starwake.sources.tables import Star
 
-# The references that the source database doesn't enforce: each child table with its parents.
-SOURCE_REFERENCES = {ORDERS: (CUSTOMERS,), ORDER_ITEMS: (ORDERS, PRODUCTS)}
-
 
 def order_differences(orders: DataFrame, star: Star) -> DataFrame:
     """The orders that only one side has, or whose customer, status or dates differ."""
@@ -89,16 +85,16 @@ def source_orphans(sources: Mapping[Table, DataFrame]) -> DataFrame:
         rows = sources[child]
         for parent in parents:
             rows = rows.join(sources[parent].selectExpr(parent.key, f"true as has_{parent.key}"), parent.key, "left")
-        references = ", ".join(f"'{parent.key}', {parent.key}, has_{parent.key}" for parent in parents)
+        links = ", ".join(f"'{parent.key}', {parent.key}, has_{parent.key}" for parent in parents)
         return rows.selectExpr(
             f"'{child.name}' as table_name",
             f"{child.key} as row_id",
-            f"stack({len(parents)}, {references}) as (column_name, parent_id, found)",
+            f"stack({len(parents)}, {links}) as (column_name, parent_id, found)",
         )
 
-    references = stack(orphans(child, parents) for child, parents in SOURCE_REFERENCES.items())
+    links = stack(orphans(child, parents) for child, parents in PARENTS.items())
     problem = "if(parent_id is null, 'null_key', 'not_found') as problem"
-    return references.where("found is null").selectExpr("* except (found)", problem)
+    return links.where("found is null").selectExpr("* except (found)", problem)
 
 
 def deleted_but_loaded(feed: DataFrame, star: Star) -> DataFrame:

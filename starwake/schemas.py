@@ -155,6 +155,9 @@ ORDER_ITEMS = Table(
 ENTITIES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
 TOPIC_PREFIX = "finance_db.operations."
 
+# The tables that each one points to. The source database doesn't enforce these links.
+PARENTS = {ORDERS: (CUSTOMERS,), ORDER_ITEMS: (ORDERS, PRODUCTS)}
+
 
 def topic_of(entity: Table) -> str:
     return TOPIC_PREFIX + entity.name

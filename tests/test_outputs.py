@@ -12,7 +12,7 @@ from starwake.jobs import loads, reports
 from starwake.jobs import feed as feed_jobs
 from starwake.operators.facts import cascade_status
 from starwake.schemas import CHANGE_FEED, FACT_ORDER_ITEMS, FACT_ORDERS
-from starwake.sources.tables import ExportedStar
+from starwake.sources.tables import FEED_FORMATS, ExportedStar, read_feed
 from tests.support.frames import assert_same_rows, rows_of, write_file
 from tests.support.messages import Feed
 
@@ -21,6 +21,13 @@ def subfolders(folder: Path, pattern: str = "*=*") -> set[str]:
     return {str(path.relative_to(folder)) for path in folder.glob(pattern)}
 
 
+@pytest.mark.parametrize("file_format", FEED_FORMATS)
+def test_a_feed_reads_back_unaltered_in_every_format(spark, awkward_dir, tmp_path, file_format):
+    feed = read_feed(spark, awkward_dir)
+    feed.write.save(str(tmp_path / "feed"), file_format)
+    assert_same_rows(read_feed(spark, str(tmp_path / "feed"), file_format), rows_of(feed))
+
+
 def test_routing_again_replaces_the_days_it_writes_and_no_others(spark, tmp_path):
     feed, out = Feed(), tmp_path / "out"
     feed.customer(1)
