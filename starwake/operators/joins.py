@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.operators.history import History
-from starwake.runtime.scratch import reusable
+from starwake.runtime.scratch import stage
 from starwake.runtime.sizing import is_small
 
 BROADCAST_KEYS = "spark.starwake.broadcastKeys"
@@ -38,12 +38,17 @@ def asof_join(
 
 
 def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
-    """Join `rows`, whose key may be hot, to a computed `summary` with one row per key.
+    """Join `rows`, whose key may be hot, to a computed `summary` with one row per key."""
+    return rows.join(splittable(summary, rows), on, how)
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which an
-    aggregate does not. So a large summary is staged first.
+
+def splittable(summary: DataFrame, partner: DataFrame) -> DataFrame:
+    """`summary` in a form that lets adaptive execution split a hot key when it is joined to `partner`.
+
+    That only happens if both sides come straight from a shuffle, which an aggregate does not. So unless
+    both are small, the summary is staged first.
     """
-    return rows.join(reusable(summary), on, how)
+    return summary if is_small(summary) and is_small(partner) else stage(summary)
 
 
 def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
@@ -52,7 +57,7 @@ def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     The range of the first key column is pushed into the scan. Keys that are counted and found few are
     broadcast, so that the stored table is not shuffled; more than that take a shuffle join.
     """
-    keys, first = reusable(keys.distinct()), F.col(keys.columns[0])
+    keys, first = splittable(keys.distinct(), stored), F.col(keys.columns[0])
     if not is_small(stored):
         count, low, high = keys.agg(F.count("*"), F.min(first), F.max(first)).first()
         stored = stored.where(first.between(low, high))

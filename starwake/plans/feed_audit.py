@@ -20,6 +20,8 @@ _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _QUANTILE_ACCURACY = 2_000
 # A frequent-items sketch of this size is off by at most 3.5 parts in this many rows.
 _TRACKED_KEYS = 10_000
+# The share of which that error is a quarter: the margin on either side of the cut-off for hot keys.
+_LEAST_SHARE = 4 * 3.5 / _TRACKED_KEYS
 
 
 def resent_changes(feed: DataFrame) -> DataFrame:
@@ -121,8 +123,8 @@ def hot_keys(feed: DataFrame, share: float = 0.01) -> DataFrame:
 
     Each task keeps one fixed-size frequent-items sketch per topic, and only the sketches are shuffled.
     """
-    if not 14 / _TRACKED_KEYS < share <= 1:
-        raise ValueError(f"share must be above {14 / _TRACKED_KEYS} and at most 1, not {share}")
+    if not _LEAST_SHARE < share <= 1:
+        raise ValueError(f"share must be above {_LEAST_SHARE} and at most 1, not {share}")
     return (
         on_topics(feed)
         .where("msg_key is not null")

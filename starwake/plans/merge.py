@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starwake.functions.calendar import DEFAULT_CALENDAR
 from starwake.operators import facts, versions
-from starwake.operators.joins import stack
+from starwake.operators.joins import splittable, stack
 from starwake.runtime.scratch import reusable, stage, stage_apart
 from starwake.runtime.session import run_together
 from starwake.schemas import (
@@ -149,8 +149,7 @@ class Merge:
 
     @cached_property
     def _order_outlines(self) -> DataFrame:
-        """Staged when large, which also lets adaptive execution split the lines of a huge order."""
-        return reusable(facts.order_outlines(self._order_states))
+        return splittable(facts.order_outlines(self._order_states), self._line_changes)
 
     def _line_edit(self) -> Edit:
         ready = self.lines.where("applied_seq is not null")

@@ -142,7 +142,7 @@ def _by_entity(entities: Sequence[Table], expression: Callable[[Table], str]) ->
 
 
 def _values(entities: Sequence[Table], image: str, is_after: str, prefix: str = "") -> list[str]:
-    """The typed columns of a parsed row image."""
+    """The typed columns of a parsed row image. A field that only another entity has is ignored."""
 
     def value(field: Field) -> str:
         raw = f"{image}.{field.name}"
@@ -155,7 +155,12 @@ def _values(entities: Sequence[Table], image: str, is_after: str, prefix: str =
             return f"coalesce({raw}, if(entity = '{PRODUCTS.name}' and {is_absent}, true, null))"
         return wire.read_value(field, raw)
 
-    return [f"{value(field)} as {prefix}{field.name}" for field in _fields(entities)]
+    def own_value(field: Field) -> str:
+        owners = [repr(entity.name) for entity in entities if field.name in entity.columns]
+        is_own = "true" if len(owners) == len(entities) else f"entity in ({', '.join(owners)})"
+        return f"if({is_own}, {value(field)}, null)"
+
+    return [f"{own_value(field)} as {prefix}{field.name}" for field in _fields(entities)]
 
 
 def _outcome(entities: Sequence[Table]) -> str:

@@ -63,9 +63,8 @@ def _damaged(random: Random, envelope: dict) -> str | None:
         return text
     image = envelope["after"] or envelope["before"]
     name = random.choice(list(image))
-    faults = (
-        {"op": "t"}, {"after": {}}, {"after": {**image, name: [1]}}, {"after": {**image, name: None}}, {"source": 3}
-    )
+    afters = ({}, {**image, name: [1]}, {**image, name: None}, {"status": "COMPLETED", "product_id": 5, **image})
+    faults = ({"op": "t"}, {"source": 3}, *({"after": after} for after in afters))
     return random.choice((None, "", text[:-1], "[]", *(json.dumps(envelope | fault) for fault in faults)))
 
 

@@ -59,7 +59,7 @@ def assert_decodes_like_the_model(spark, feed) -> None:
         assert row.outcome == outcome, message
         if change:
             assert (row.op, row.from_after, row.change_time) == (change.op, change.from_after, change.time), message
-            assert {name: row[name] for name in change.values} == change.values, message
+            assert all(row[name] == change.values.get(name) for name in value_columns()), message
 
 
 @pytest.mark.parametrize(("side", "ansi"), [("after", "true"), ("before", "true"), ("after", "false")])
