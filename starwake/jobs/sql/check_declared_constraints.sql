@@ -1,10 +1,12 @@
 -- uses: fixed_dimensions
 WITH declared (table_name, not_null, is_unique, max_lengths) AS (VALUES
     ('dim_date',
-        ['date_sk', 'full_date', 'year', 'quarter', 'month', 'month_name', 'week', 'day_of_month', 'day_of_week', 'day_name',
+        ['date_sk', 'full_date', 'year', 'quarter', 'month', 'month_name', 'week', 'day_of_month', 'day_of_week',
+            'day_name',
             'is_weekend'],
         ['date_sk', 'full_date'], MAP {'month_name': 12, 'day_name': 12}),
-    ('dim_order_status', ['status_sk', 'status_code', 'is_open'], ['status_sk', 'status_code'], MAP {'status_code': 20}),
+    ('dim_order_status', ['status_sk', 'status_code', 'is_open'], ['status_sk', 'status_code'],
+        MAP {'status_code': 20}),
     ('dim_customer', ['customer_sk', 'customer_id', 'customer_name', 'is_active', 'valid_from', 'is_current'],
         ['customer_sk'], MAP {'customer_name': 500, 'customer_address': 500}),
     ('dim_product', ['product_sk', 'product_id', 'product_name', 'barcode', 'unity_price', 'valid_from', 'is_current'],
@@ -16,7 +18,8 @@ WITH declared (table_name, not_null, is_unique, max_lengths) AS (VALUES
 constraints (table_name, column_name, constraint_kind, max_length) AS (
     SELECT table_name, unnest(not_null), 'not_null', NULL FROM declared
     UNION ALL SELECT table_name, unnest(is_unique), 'unique', NULL FROM declared
-    UNION ALL SELECT table_name, unnest(map_keys(max_lengths)), 'max_length', unnest(map_values(max_lengths)) FROM declared
+    UNION ALL SELECT table_name, unnest(map_keys(max_lengths)), 'max_length', unnest(map_values(max_lengths))
+    FROM declared
 ),
 all_rows (table_name, content) AS (
     SELECT 'dim_date', to_json(t) FROM calendar t

@@ -19,10 +19,12 @@ cells AS (
             WHEN 'in_set' THEN status NOT IN (SELECT status_code FROM statuses)
             ELSE unity_price <= 0 OR quantity < 0 END AS offends
     FROM checks
-    LEFT JOIN messages m ON m.entity = checks.entity AND outcome = 'change' AND from_after AND (expectation <> 'unique' OR op = 'c')
+    LEFT JOIN messages m ON m.entity = checks.entity AND outcome = 'change' AND from_after
+        AND (expectation <> 'unique' OR op = 'c')
 ),
 counted AS (
-    SELECT entity, column_name, expectation, count(seq) AS element_count, count(seq) FILTER (offends) AS unexpected_count,
+    SELECT entity, column_name, expectation, count(seq) AS element_count,
+        count(seq) FILTER (offends) AS unexpected_count,
         CASE WHEN expectation = 'not_null' THEN count(seq) ELSE count(cell) END AS checked
     FROM cells GROUP BY entity, column_name, expectation
 )

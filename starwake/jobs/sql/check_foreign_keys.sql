@@ -4,7 +4,8 @@ WITH used AS (
         SELECT 'fact_orders' AS table_name, order_id AS row_id, customer_sk, order_date_sk, delivery_date_sk, status_sk
         FROM wh_fact_orders
         UNION ALL BY NAME
-        SELECT 'fact_order_items' AS table_name, order_item_id AS row_id, product_sk, customer_sk, delivery_date_sk, status_sk
+        SELECT 'fact_order_items' AS table_name, order_item_id AS row_id, product_sk, customer_sk, delivery_date_sk,
+            status_sk
         FROM wh_fact_order_items
     ) ON COLUMNS('_sk$') INTO NAME column_name VALUE bad_key
 ),

@@ -1,7 +1,8 @@
 WITH versions AS (
     SELECT *, lead(valid_from) OVER (PARTITION BY dimension, natural_id ORDER BY surrogate_key) AS next_from
     FROM (
-        SELECT 'customer' AS dimension, customer_id AS natural_id, customer_sk AS surrogate_key, valid_from, valid_to, is_current
+        SELECT 'customer' AS dimension, customer_id AS natural_id, customer_sk AS surrogate_key, valid_from, valid_to,
+            is_current
         FROM wh_dim_customer
         UNION ALL
         SELECT 'product', product_id, product_sk, valid_from, valid_to, is_current FROM wh_dim_product

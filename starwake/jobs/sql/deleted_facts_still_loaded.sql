@@ -3,7 +3,8 @@ WITH deletes AS (
     SELECT entity, entity_id, seq, commit_time FROM changes
     QUALIFY seq = max(seq) OVER (PARTITION BY entity, entity_id) AND op = 'd'
 )
-SELECT 'fact_orders' AS table_name, order_id AS row_id, 'own_delete' AS cause, seq AS deleted_seq, commit_time AS deleted_at,
+SELECT 'fact_orders' AS table_name, order_id AS row_id, 'own_delete' AS cause, seq AS deleted_seq,
+    commit_time AS deleted_at,
     status_sk IN (1, 2, 3) AS is_open
 FROM wh_fact_orders JOIN deletes ON entity = 'orders' AND entity_id = order_id
 UNION ALL

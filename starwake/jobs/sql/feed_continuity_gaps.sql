@@ -1,6 +1,7 @@
 -- uses: changes
 WITH contents AS (
-    SELECT seq, side, to_json((customer_id, product_id, order_id, order_item_id, customer_name, customer_address, product_name,
+    SELECT seq, side, to_json((customer_id, product_id, order_id, order_item_id, customer_name, customer_address,
+        product_name,
         barcode, status, unity_price::VARCHAR, is_active, quantity, order_date, delivery_date)) AS content
     FROM typed_images WHERE fault IS NULL
 ),

@@ -4,7 +4,8 @@ WITH sent AS (
         CASE WHEN field.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' WHEN field.type = 'VARCHAR' THEN 'string'
             ELSE lower(field.type) END AS json_type
     FROM (
-        SELECT entity, seq, CASE WHEN json_type(envelope, '$.after') = 'OBJECT' THEN msg_value::JSON -> 'after' END AS after_image
+        SELECT entity, seq, CASE WHEN json_type(envelope, '$.after') = 'OBJECT' THEN msg_value::JSON -> 'after'
+            END AS after_image
         FROM envelopes WHERE entity IS NOT NULL
     ), json_each(after_image) AS field
     QUALIFY field.id = max(field.id) OVER (PARTITION BY seq, field.key)

@@ -1,5 +1,6 @@
 WITH booked AS (
-    SELECT product_id, count(*) AS line_count, sum(quantity)::BIGINT AS open_quantity, sum(quantity * l.unity_price) AS booked_value
+    SELECT product_id, count(*) AS line_count, sum(quantity)::BIGINT AS open_quantity,
+        sum(quantity * l.unity_price) AS booked_value
     FROM wh_fact_order_items l JOIN wh_dim_product USING (product_sk)
     WHERE status_sk IN (1, 2, 3) AND quantity IS NOT NULL AND l.unity_price IS NOT NULL
     GROUP BY product_id

@@ -17,7 +17,8 @@ WITH compared (dimension, natural_id, in_source, in_warehouse, names) AS (
     ) w USING (product_id)
 )
 SELECT dimension, natural_id,
-    CASE WHEN NOT in_warehouse THEN 'only_source' WHEN NOT in_source THEN 'only_warehouse' ELSE 'differs' END AS finding,
+    CASE WHEN NOT in_warehouse THEN 'only_source' WHEN NOT in_source THEN 'only_warehouse' ELSE 'differs'
+        END AS finding,
     CASE WHEN in_source AND in_warehouse THEN names END AS differing_columns
 FROM compared
 WHERE names <> ''

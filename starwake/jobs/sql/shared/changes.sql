@@ -1,9 +1,11 @@
 envelopes AS (
     SELECT *,
-        nullif(regexp_extract(topic, '^finance_db\.operations\.(customers|products|orders|order_items)$', 1), '') AS entity,
+        nullif(regexp_extract(topic, '^finance_db\.operations\.(customers|products|orders|order_items)$', 1),
+            '') AS entity,
         -- Bare prices are quoted first, or the parser would read them as doubles.
         CASE WHEN json_valid(msg_value)
-            THEN regexp_replace(msg_value, '("unity_price"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '\1"\2"', 'g')::JSON END AS envelope
+            THEN regexp_replace(msg_value, '("unity_price"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '\1"\2"', 'g')::JSON
+                END AS envelope
     FROM (SELECT DISTINCT * FROM change_feed)
 ),
 images AS (
@@ -53,21 +55,26 @@ fields AS (
 ),
 scaled_prices AS (
     SELECT seq, side, name, scale,
-        list_reduce(octets, lambda total, octet: total * 256 + octet, CASE WHEN octets[1] < 128 THEN 0 ELSE -1 END::HUGEINT) AS unscaled,
+        list_reduce(octets, lambda total, octet: total * 256 + octet,
+            CASE WHEN octets[1] < 128 THEN 0 ELSE -1 END::HUGEINT) AS unscaled,
         ('1' || repeat('0', abs(scale - 10)))::HUGEINT AS shift
     FROM (
         SELECT *, (raw ->> 'scale')::INTEGER AS scale,
-            [('0x' || pair)::INTEGER::HUGEINT FOR pair IN regexp_extract_all(hex(try(from_base64(raw ->> 'value'))), '..')] AS octets
+            [('0x' || pair)::INTEGER::HUGEINT FOR pair IN regexp_extract_all(hex(try(from_base64(raw ->> 'value'))),
+                '..')] AS octets
         FROM fields
-        WHERE kind = 'money' AND json_type(raw, 'scale') IN ('BIGINT', 'UBIGINT') AND json_type(raw, 'value') = 'VARCHAR'
+        WHERE kind = 'money' AND json_type(raw, 'scale') IN ('BIGINT', 'UBIGINT')
+            AND json_type(raw, 'value') = 'VARCHAR'
     )
     WHERE len(octets) > 0
 ),
 typed_fields AS (
     SELECT fields.*,
-        CASE WHEN scale <= 10 THEN unscaled * shift ELSE sign(unscaled) * ((abs(unscaled) + shift // 2) // shift) END AS units,
+        CASE WHEN scale <= 10 THEN unscaled * shift ELSE sign(unscaled) * ((abs(unscaled) + shift // 2) // shift)
+            END AS units,
         CASE WHEN kind = 'money' THEN coalesce(
-            try_cast(units::DECIMAL(38, 0) * 0.0000000001 AS DECIMAL(27, 10)), try_cast(text AS DECIMAL(27, 10))) END AS price,
+            try_cast(units::DECIMAL(38, 0) * 0.0000000001 AS DECIMAL(27, 10)), try_cast(text AS DECIMAL(27, 10)))
+                END AS price,
         CASE kind
             WHEN 'bigint' THEN number IS NOT NULL
             WHEN 'int' THEN number BETWEEN -2147483648 AND 2147483647
@@ -112,7 +119,8 @@ messages AS (
         coalesce(updated_at, ingest_ts) AS change_time,
         CASE WHEN json_type(envelope, '$.source.ts_ms') IN ('BIGINT', 'UBIGINT')
             THEN try_cast(envelope ->> '$.source.ts_ms' AS BIGINT) END AS commit_ms,
-        CASE WHEN commit_ms BETWEEN -62135596800000 AND 253402300799999 THEN epoch_ms(commit_ms) ELSE ingest_ts END AS commit_time,
+        CASE WHEN commit_ms BETWEEN -62135596800000 AND 253402300799999 THEN epoch_ms(commit_ms) ELSE ingest_ts
+            END AS commit_time,
         CASE WHEN json_type(envelope, '$.source.lsn') IN ('BIGINT', 'UBIGINT')
             THEN try_cast(envelope ->> '$.source.lsn' AS BIGINT) END AS lsn
     FROM images LEFT JOIN typed_images ON typed_images.seq = images.seq AND side = 'image'

@@ -127,6 +127,21 @@ def test_a_random_feed(spark):
     assert_decodes_like_the_model(spark, random_feed(seed=1, length=3000))
 
 
+def test_messages_with_one_character_dropped_added_or_replaced(spark):
+    random = Random(2)
+    # Half of an escaped surrogate pair is text that Spark can't hold, so messages with a pair are left out.
+    sound = [message for message in random_feed(seed=2) if message.msg_value and "\\ud83d" not in message.msg_value]
+
+    def damaged(text: str) -> str:
+        at = random.randrange(len(text))
+        return text[:at] + random.choice(["", *'{}[]",:\\-.e07 \nx']) + text[at + random.randrange(2) :]
+
+    picked = enumerate(random.choices(sound, k=8000))
+    assert_decodes_like_the_model(
+        spark, [one._replace(seq=seq, msg_value=damaged(one.msg_value)) for seq, one in picked]
+    )
+
+
 def test_copies_count_once_but_resends_do_not(spark):
     feed = Feed()
     first, again = feed.customer(1), feed.customer(1)
