@@ -10,15 +10,32 @@ from pyspark.sql import functions as F
 from starwake.functions.money import comparable
 from starwake.functions.times import time_literal
 from starwake.operators.history import History
-from starwake.operators.joins import asof_join, latest_by_key, stack
+from starwake.operators.joins import asof_join, latest_by_key, lookup, stack
 from starwake.schemas import AFTER_FEED, BEFORE_FEED, Dimension
 
+# The version that a load carries on from.
+IS_OPEN = "is_current and closed_seq is null"
+
 
 def current_versions(versions: DataFrame, dimension: Dimension) -> DataFrame:
     """Each id's version that is flagged current; of several, the one with the highest surrogate key."""
     return latest_by_key(versions.where("is_current"), [dimension.natural_key], dimension.surrogate_key)
 
 
+def with_one_open_version(versions: DataFrame, dimension: Dimension) -> DataFrame:
+    """Versions from elsewhere, marked so that `IS_OPEN` holds for at most one per id.
+
+    Where several are flagged current, the older ones keep their flag but count as closed before the feed.
+    Otherwise one of them would come back into use once the newest is deleted.
+    """
+    key, surrogate_key = dimension.natural_key, dimension.surrogate_key
+    by_id = versions.where("is_current").groupBy(key)
+    flagged = by_id.agg(F.max(surrogate_key).alias("newest"), F.count("*").alias("flags"))
+    closed_seq = F.expr(f"if(is_current and {surrogate_key} < newest, {BEFORE_FEED}, closed_seq)")
+    marked = lookup(versions, flagged.where("flags > 1"), key).withColumn("closed_seq", closed_seq)
+    return marked.select(*versions.columns)
+
+
 def versions_as_of(versions: DataFrame, dimension: Dimension, moment: datetime) -> DataFrame:
     """Each id's version that was valid at `moment`, and how many were; of several, the newest."""
     then = time_literal(moment)

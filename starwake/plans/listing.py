@@ -83,13 +83,13 @@ def merged_version_listing(star: Star, dimension: Dimension) -> DataFrame:
 
 
 def order_listing(star: Star, earlier: Star | None = None) -> DataFrame:
-    """Every order. Against an `earlier` state, `action` says whether it was inserted, updated or kept."""
+    """Every order. Given the `earlier` star that was taken over, `action` is inserted, updated or kept."""
     orders, extra = _with_action(star, earlier, FACT_ORDERS)
     return _with_version_names(orders, star, CUSTOMER).select(*_ORDER_COLUMNS, *extra)
 
 
 def line_listing(star: Star, earlier: Star | None = None) -> DataFrame:
-    """Every line. Against an `earlier` state, `action` says whether it was inserted, updated or kept."""
+    """Every line. Given the `earlier` star that was taken over, `action` is inserted, updated or kept."""
     lines, extra = _with_action(star, earlier, FACT_ORDER_ITEMS)
     return _with_version_names(lines, star, PRODUCT, CUSTOMER).select(*_LINE_COLUMNS, *extra)
 
@@ -110,7 +110,7 @@ def _with_version_names(facts: DataFrame, star: Star, *dimensions: Dimension) ->
 def _with_action(star: Star, earlier: Star | None, fact: Table) -> tuple[DataFrame, list[str]]:
     if earlier is None:
         return star.table(fact), []
-    known = earlier.table(fact).selectExpr(fact.key, "true as was_stored", "source_seq as earlier_seq")
+    known = earlier.table(fact).selectExpr(fact.key, "true as was_stored")
     action = """case when was_stored is null then 'inserted'
-        when source_seq is distinct from earlier_seq then 'updated' else 'kept' end as action"""
+        when source_seq is not null then 'updated' else 'kept' end as action"""
     return star.table(fact).join(known, fact.key, "left").selectExpr("*", action), ["action"]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starwake.functions.calendar import DEFAULT_CALENDAR, Calendar
 from starwake.functions.status import status_dimension
 from starwake.operators.joins import lookup, matching, stack
+from starwake.operators.versions import with_one_open_version
 from starwake.plans.live_reports import kept_reports, refresh_reports
 from starwake.plans.merge import Merge
 from starwake.plans.reports import Report
@@ -47,8 +48,9 @@ def backfill(
 
 def take_over(feed: DataFrame, star: Star, warehouse: Warehouse, entities: Sequence[Table] = ENTITIES) -> Snapshot:
     """Fill `warehouse` with the tables of another `star`, the feed merged in. Their keys are kept."""
-    inherited = {_TABLE_OF[entity].name: star.table(_TABLE_OF[entity]) for entity in entities}
-    return load(feed, replace(warehouse.latest().blank(star.calendar), inherited=inherited), entities)
+    with scratch_scope(warehouse.spark):
+        inherited = {_TABLE_OF[entity].name: _inherited(star, _TABLE_OF[entity]) for entity in entities}
+        return load(feed, replace(warehouse.latest().blank(star.calendar), inherited=inherited), entities)
 
 
 def load(
@@ -118,6 +120,13 @@ def fixed_dimensions(stored: Snapshot) -> list[Edit]:
     ]
 
 
+def _inherited(star: Star, table: Table) -> DataFrame:
+    """Another warehouse's rows, all counting as older than any message of this one's feed."""
+    rows = table.conform(star.table(table).drop("opened_seq", "source_seq"))
+    dimension = next((dimension for dimension in DIMENSIONS if dimension.table == table), None)
+    return with_one_open_version(rows, dimension) if dimension else rows
+
+
 def _bound_to(stored: Snapshot, entities: Sequence[Table]) -> Snapshot:
     """A warehouse has one position in the feed, so all its loads must take the same entities."""
     names = sorted(entity.name for entity in entities)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starwake.functions.calendar import DEFAULT_CALENDAR
 from starwake.operators import facts, versions
 from starwake.operators.joins import splittable, stack
-from starwake.runtime.scratch import reusable, stage, stage_apart
+from starwake.runtime.scratch import stage, stage_apart
 from starwake.runtime.session import run_together
 from starwake.schemas import (
     CUSTOMER,
@@ -124,9 +124,9 @@ class Merge:
     def _versions(self, dimension: Dimension, referring: list[DataFrame]) -> DataFrame:
         changes = self.changes(dimension.source)
         ids = stack(rows.select(dimension.natural_key) for rows in (changes, *referring))
-        current = versions.current_versions(self._stored_rows(dimension.table, ids, condition="is_current"), dimension)
+        current = self._stored_rows(dimension.table, ids, condition=versions.IS_OPEN)
         key_offset = self.stored.progress.key_offset if self.stored else 0
-        return stage(versions.build_versions(changes, reusable(current), dimension, key_offset or 0))
+        return stage(versions.build_versions(changes, current, dimension, key_offset or 0))
 
     @cached_property
     def _woken(self) -> DataFrame:

@@ -11,8 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from starwake.functions.calendar import Calendar
+from starwake.jobs.sql import statements
 from starwake.plans.first_load import load_snapshot
-from starwake.plans.listing import line_listing
+from starwake.plans.listing import line_listing, warehouse_listing
 from starwake.plans.load import backfill, compact, load, load_in_steps, take_over
 from starwake.plans.quality import broken_foreign_keys
 from starwake.schemas import (
@@ -33,7 +34,7 @@ from starwake.schemas import (
 )
 from starwake.sources.tables import ExportedStar, read_feed
 from tests.support.awkward import random_feed
-from tests.support.frames import assert_same_rows, frame, rows_of
+from tests.support.frames import assert_same_rows, duck, frame, rows_of, write_file
 from tests.support.messages import Feed, Message, days, feed_frame, millis
 from tests.support.model import Model
 
@@ -156,6 +157,26 @@ def test_taking_over_keeps_stored_keys_and_avoids_dangling_ones(spark, awkward_d
         assert min(new) > max(stored + rows_of(exported.table(FACT_ORDER_ITEMS).select(key)))
 
 
+def test_a_second_version_flagged_current_is_never_used_by_a_later_load(spark, tmp_path, warehouse):
+    then, feed = datetime(2024, 1, 1), Feed()
+    versions = [(customer_sk, 1, "Ann", None, True, then, None, True) for customer_sk in (1, 2)]
+    write_file(tmp_path, DIM_CUSTOMER.schema, versions, "wh_dim_customer")
+    feed.customer(1, op="d")
+    returned = feed.customer(1)
+    first = take_over(feed_frame(spark, feed[:1]), ExportedStar(spark, str(tmp_path)), warehouse, [CUSTOMERS])
+    second = load(feed_frame(spark, feed[1:]), first, [CUSTOMERS])
+    flags = second.table(DIM_CUSTOMER).select("customer_sk", "is_current")
+    assert_same_rows(flags, [(1, True), (2, False), (returned, True)])
+
+
+def test_loads_after_a_take_over_end_where_one_merge_does(spark, any_scale, awkward_dir, warehouse):
+    feed = read_feed(spark, awkward_dir)
+    (early,) = feed.approxQuantile("seq", [0.05], 0)
+    first = take_over(feed.where(feed.seq <= early), ExportedStar(spark, awkward_dir), warehouse)
+    expected = duck(awkward_dir).execute(statements()["ingest_into_stored_warehouse"]).fetchall()
+    assert_same_rows(warehouse_listing(load_in_steps(feed, first, steps=2)), expected)
+
+
 def test_the_feed_carries_on_from_a_snapshot(spark, warehouse):
     rows = {
         CUSTOMERS: [(20, "Ann", True)],
