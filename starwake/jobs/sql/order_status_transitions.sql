@@ -1,11 +1,12 @@
 -- uses: changes, fixed_dimensions
 WITH arrivals AS (
+    SELECT *, epoch_ms(date_trunc('millisecond', commit_time)) AS at_ms
     FROM changes WHERE entity = 'orders' AND from_after AND status IN (SELECT status_code FROM statuses)
     QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY order_id ORDER BY seq)
 ),
 moves AS (
     SELECT order_id, lag(status) OVER in_turn AS from_status, status AS to_status,
-        epoch_ms(commit_time) - epoch_ms(lag(commit_time) OVER in_turn) AS wait_ms
+        at_ms - lag(at_ms) OVER in_turn AS wait_ms
     FROM arrivals WINDOW in_turn AS (PARTITION BY order_id ORDER BY seq)
 )
 SELECT from_status, to_status, count(*) AS transition_count, count(DISTINCT order_id) AS order_count,
