@@ -63,7 +63,8 @@ def _damaged(random: Random, envelope: dict) -> str | None:
         return text
     image = envelope["after"] or envelope["before"]
     name = random.choice(list(image))
-    afters = ({}, {**image, name: [1]}, {**image, name: None}, {"status": "COMPLETED", "product_id": 5, **image})
+    keyless, foreign = dict(list(image.items())[1:]), {"status": "COMPLETED", "product_id": 5, **image}
+    afters = ({}, {**image, name: [1]}, {**image, name: None}, keyless, foreign)
     faults = ({"op": "t"}, {"source": 3}, *({"after": after} for after in afters))
     return random.choice((None, "", text[:-1], "[]", *(json.dumps(envelope | fault) for fault in faults)))
 
