@@ -15,6 +15,8 @@ _MILLIS = "between -62135596800000 and 253402300799999"
 
 _BASE64 = r"\A(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 _NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,4})?\z"
+_ZERO_BASE64 = r"\AA++=*\z"
+_ZERO = r"\A[+-]?(0++\.?0*+|\.0++)([eE][+-]?\d++)?\z"
 _SIGN_PADDING = r"\A(?:0+(?=0)|F+(?=F))"
 _MAX_SCALE = 16_383
 
@@ -56,13 +58,16 @@ def read_price(raw: str, exact_number: str) -> str:
     straight to a decimal, evaluated.
     """
     size = f"abs(cast({raw} as double))"
-    # Shifting the point in the text is exact, where a decimal division would lose places.
+    # Shifting the point in the text is exact, where a decimal division would lose places. The cast counts the
+    # digits that an exponent adds even to a zero, so zeros are recognised first.
     return let(
         f"""case
+            when unscaled rlike r'{_ZERO_BASE64}' and unscaled rlike r'{_BASE64}' and scale is not null then 0
             when unscaled rlike r'{_BASE64}' and scale between -{_MAX_SCALE} and {_MAX_SCALE}
                 then try_cast(concat({_integer("unscaled", "scale + 20")}, 'E', -scale) as {MONEY})
             when schema_of_variant({raw}) = 'DOUBLE'
                 then case when {size} = 0 then 0 when {size} < 1e18 then {exact_number} end
+            when cast({raw} as string) rlike r'{_ZERO}' then 0
             else try_cast(regexp_substr(cast({raw} as string), r'{_NUMBER}') as {MONEY}) end""",
         unscaled=_exactly(f"try_variant_get({raw}, '$.value')", "string"),
         scale=_exactly(f"try_variant_get({raw}, '$.scale')", "bigint"),

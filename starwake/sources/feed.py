@@ -10,6 +10,7 @@ run for deletes and for the few messages in which some column is left without a
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -25,12 +26,18 @@ IS_CHANGE = "outcome = 'change'"
 IS_REJECTED = "outcome in ('bad_json', 'missing_field', 'bad_value')"
 IS_TOMBSTONE = "coalesce(msg_value, '') = ''"
 
+# A field name that is drawn anew in every run, so that no message can contain it.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'trouble')"""
 
 
+def is_on_topics(entities: Sequence[Table] = ENTITIES) -> str:
+    return f"topic in ({', '.join(repr(topic_of(entity)) for entity in entities)})"
+
+
 def on_topics(feed: DataFrame, entities: Sequence[Table] = ENTITIES) -> DataFrame:
-    return feed.where(f"topic in ({', '.join(repr(topic_of(entity)) for entity in entities)})")
+    return feed.where(is_on_topics(entities))
 
 
 def with_entity(feed: DataFrame, entities: Sequence[Table] = ENTITIES) -> DataFrame:
@@ -106,9 +113,10 @@ def with_envelope(feed: DataFrame, fields: str) -> DataFrame:
     which accepts any type, tells the two apart.
     """
     is_sound = f"parsed.trouble is null or {_parse('op: string')}.trouble is null"
-    is_one_value = "parsed.complete and size(parsed.values) = 1 and get(parsed.values, 0) is not null"
+    value = f"get(parsed.{_SEAL}, 0)"
+    is_one_value = f"get(parsed.{_SEAL}, 1).{_SEAL} and {value} is not null"
     return feed.selectExpr("*", f"{_parse(fields)} as parsed").selectExpr(
-        "* except (parsed)", "get(parsed.values, 0) as envelope", f"if({is_one_value}, {is_sound}, false) as is_object"
+        "* except (parsed)", f"{value} as envelope", f"if({is_one_value}, {is_sound}, false) as is_object"
     )
 
 
@@ -118,13 +126,16 @@ def fenced(rows: DataFrame) -> DataFrame:
 
 
 def _parse(fields: str) -> str:
-    """Spark stops reading after the first JSON value. In a frame, whatever trails it can't go unnoticed."""
-    framed = """concat('{"values":[', msg_value, '],"complete":true}')"""
-    return f"from_json({framed}, 'values array<struct<{fields}>>, complete boolean, trouble string', {_STRICT_JSON})"
+    """Spark stops reading after the first JSON value, so the text is parsed as a list's first, with a seal behind it.
+
+    The seal comes out as the list's second value only if the text is exactly one value.
+    """
+    framed = f"""concat('{{"{_SEAL}":[', msg_value, ',{{"{_SEAL}":true}}]}}')"""
+    return f"from_json({framed}, '{_SEAL} array<struct<{fields}, {_SEAL}: boolean>>, trouble string', {_STRICT_JSON})"
 
 
 def _part(name: str, data_type: str) -> str:
-    return f"get({_parse(f'{name}: {data_type}')}.values, 0).{name}"
+    return f"get({_parse(f'{name}: {data_type}')}.{_SEAL}, 0).{name}"
 
 
 def _sent(side: str) -> str:

@@ -41,6 +41,7 @@ PRICES = (
     *('{"scale":2}', '{"value":"BMI="}', '{"scale":"2","value":"BMI="}', '{"scale":2,"value":"B*I="}'),
     *('{"scale":2,"value":""}', '{"scale":2,"value":1234}'),
     *('{"value":"BMI=","scale":-3}', '{"scale":400,"value":"BMI="}'),
+    *('"0e50"', "0e50", '"-0.00E+99999"', '{"scale":-40,"value":"AA=="}', '{"scale":2,"value":"AA="}'),
     *('{"scale":0,"value":"AAAAAAAAAAAAAAAB"}', '{"scale":0,"value":"////////////////"}'),
 )
 
@@ -80,6 +81,8 @@ def test_odd_envelopes(spark):
         sound + "}", sound + ",", sound.replace('"', "'"), sound.replace("20000", "NaN"), sound.replace("20000", "01")
     ]
     texts += [sound + ',"more":1', sound + ',"complete":true}', sound.replace("}}", ",}}"), sound.replace("PEN", "\n")]
+    texts += [sound + end for end in ('],"x":[1', '],"complete":true} junk', "]}", ",{}", f'],"values":[{sound}')]
+    texts += [sound[:-1] + ',"x":[1', sound + ',{"x":[1']
     texts += [sound[:length] for length in range(1, len(sound))]
     texts += [sound.replace('"u"', op) for op in ('"U"', '"t"', '""', "null", "1", '["u"]', r'"u"')]
     for after in ("null", "{}", "[]", "3", '""', json.dumps(image), '{"note":null}', '{"order_id":"x"}', image):
