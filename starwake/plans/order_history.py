@@ -79,7 +79,8 @@ def daily_status_counts(applied: DataFrame) -> DataFrame:
     moves = (
         History.of(reusable(latest_by_key(dated, ["order_id", "day"], "seq")), ["order_id"], ["day"])
         .greatest("standing", "struct(seq, status_sk)")
-        .rows.where("standing is null or seq > standing.seq")
+        # A change that is overtaken by an earlier day's moves nothing, but its day still belongs to the range.
+        .rows.withColumn("status_sk", F.expr("if(seq < standing.seq, standing.status_sk, status_sk)"))
         .groupBy("day")
         .agg(
             *(
