@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starwake.operators.slicing import Slicing
+from starwake.runtime.scratch import stage
 from starwake.runtime.sizing import is_small
 
 _SLICE = "_slice"
@@ -109,7 +110,8 @@ class History:
             .withColumns({"_carried": pass_on(F.col("_summary")).over(slices), "_reach": reach})
             .select(*self.key, "_carried", F.expr(f"explode(sequence({_SLICE} + {step}, _reach)) as {_SLICE}"))
         )
-        joined = frame.join(carried, self._groups, "left")
+        # Staged, so that the plan doesn't double with every step. It has a row per slice, which MAX_SLICES bounds.
+        joined = frame.join(F.broadcast(stage(carried)), self._groups, "left")
         return replace(self, frame=joined.withColumn(name, combine(name, "_carried")).drop("_carried"))
 
 
