@@ -10,30 +10,33 @@ import sys
 import typing
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from starwake.functions.calendar import DEFAULT_CALENDAR, Calendar
 from starwake.functions.status import DEFAULT_STATUS
 from starwake.jobs import checks, feed, loads, orders, reports
-from starwake.plans import load, quality
+from starwake.plans import load, quality, recovery
 from starwake.plans.first_load import load_snapshot
 from starwake.plans.live_reports import live_report
+from starwake.plans.repair import repair as repair_from
 from starwake.plans.report_batch import all_reports
 from starwake.plans.reports import DEFAULT_LIMIT, REPORTS, Report
 from starwake.runtime.session import build_session
 from starwake.schemas import ENTITIES, FEED_HEALTH, WAREHOUSE_TABLES, Table
 from starwake.sources import broker
-from starwake.sources.tables import FEED_FORMATS, Star, open_star, read_feed, read_sources, register_views
+from starwake.sources.tables import FEED_FORMATS, Star, open_star, read_feed, read_records, read_sources, register_views
 from starwake.sources.warehouse import Snapshot, Warehouse
+from starwake.streaming import ingest
 from starwake.streaming.health import start_monitor
-from starwake.streaming.ingest import start_broker_ingest, start_ingest
-from starwake.streaming.runner import stream_feed
+from starwake.streaming.runner import MarkedDeliveries, stream_feed, stream_records
 
 Arguments = argparse.Namespace
 
-PASSED, CHECK_FAILED, REFUSED = 0, 1, 2
+PASSED, CHECK_FAILED, REFUSED, INCOMPLETE = range(4)
+MAX_PRINTED_ROWS = 100_000
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -52,7 +55,10 @@ _ARGUMENTS = {
     "warehouse": dict(help="the warehouse folder"),
     "data_dir": dict(help="a folder of input tables"),
     "store": dict(help="the monitor's own folder"),
-    "servers": dict(help="Kafka bootstrap servers, as host:port,host:port"),
+    "broker": dict(help="Kafka bootstrap servers, as host:port,host:port"),
+    "--from-files": dict(action="store_true", help="the broker argument is a folder of fetched records instead"),
+    "--after": dict(type=datetime.fromisoformat, help="the UTC time up to which the warehouse is complete"),
+    "--stored": dict(metavar="FOLDER", help="the warehouse or export to correct; by default the data folder's"),
     "name": dict(choices=list(REPORTS)),
     "table": dict(choices=list(TABLES)),
     "query": dict(help="Spark SQL, with :name for each bound value"),
@@ -70,12 +76,12 @@ _ARGUMENTS = {
     "--keep": dict(nargs="+", choices=list(REPORTS), default=[], help="reports to keep written from now on"),
     "--steps": dict(type=int, default=1, help="commit a long backlog in this many parts"),
     "--every": dict(type=float, metavar="SECONDS", help="keep running, rather than stop when the input is drained"),
-    "--batch-files": dict(type=int, help="the most files per batch"),
-    "--batch-records": dict(type=int, help="the most records per batch"),
+    "--step-messages": dict(type=int, help="commit a long backlog in steps of about this many messages"),
+    "--marker": dict(metavar="FILE", help="deliveries are folders, each read only once it holds this file"),
     "--option": dict(nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a Kafka source option"),
     "--status": dict(default=DEFAULT_STATUS, help="open, closed or a status code"),
     "--limit": dict(type=int, default=DEFAULT_LIMIT, help="the length of a top report"),
-    "--kept": dict(action="store_true", help="read the report as the last load wrote it"),
+    "--kept": dict(action="store_true", help="answer from the figures that the loads keep, without the facts"),
     "--constraints": dict(action="store_true", help="check the declared constraints instead of the suites"),
     "--save": dict(metavar="FOLDER", help="write the whole result to this new folder instead of printing it"),
     "--save-as": dict(choices=("parquet", "json", "csv"), default="parquet", help="the format for --save"),
@@ -102,29 +108,55 @@ def take_over(spark: SparkSession, args: Arguments) -> int:
 
 def snapshot(spark: SparkSession, args: Arguments) -> int:
     """Fill the warehouse from a snapshot of the source tables."""
-    load_time = args.load_time or datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     sources, warehouse = read_sources(spark, args.data_dir), Warehouse(spark, args.warehouse)
-    return _after_load(load_snapshot(sources, warehouse, load_time, _calendar(args)), args)
+    return _after_load(load_snapshot(sources, warehouse, _load_time(args), _calendar(args)), args)
+
+
+def recover(spark: SparkSession, args: Arguments) -> int:
+    """Apply the messages that arrived late as if they had come on time."""
+    rows, stored = read_feed(spark, args.feed, args.format), _existing(spark, args).latest()
+    return _after_load(recovery.recover(rows, stored), args)
+
+
+def repair(spark: SparkSession, args: Arguments) -> int:
+    """Fill the warehouse with stored tables, corrected from a snapshot of the source tables."""
+    sources, star = read_sources(spark, args.data_dir), open_star(spark, args.stored or args.data_dir)
+    return _after_load(repair_from(sources, star, Warehouse(spark, args.warehouse), _load_time(args)), args)
 
 
 def stream(spark: SparkSession, args: Arguments) -> int:
     """Keep the warehouse up to date from a folder that feed files arrive in."""
-    rows, warehouse = stream_feed(spark, args.feed, args.format, args.batch_files), Warehouse(spark, args.warehouse)
-    start_ingest(rows, warehouse, _entities(args), _kept(args), args.every).awaitTermination()
+    rows, warehouse = stream_feed(spark, args.feed, args.format), Warehouse(spark, args.warehouse)
+    marked = MarkedDeliveries(args.marker, args.format) if args.marker else None
+    query = ingest.start_ingest(rows, warehouse, _entities(args), _kept(args), args.every, args.step_messages, marked)
+    try:
+        query.awaitTermination()
+    finally:
+        recovery.require_none_late(warehouse.latest())
+    return PASSED
+
+
+def hand_over(spark: SparkSession, args: Arguments) -> int:
+    """Store the offsets from which a warehouse that was loaded from files goes on with the broker."""
+    records = read_records(spark, args.broker, args.format) if args.from_files else _kafka(spark.read, args)
+    after_ms = args.after and (args.after - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
+    ingest.hand_over(records, _existing(spark, args).latest(), after_ms)
     return PASSED
 
 
 def consume(spark: SparkSession, args: Arguments) -> int:
-    """Keep the warehouse up to date from the Kafka topics."""
-    options = {**broker.broker_options(args.servers, _entities(args), args.batch_records), **dict(args.option)}
-    records, warehouse = broker.stream_broker(spark, options), Warehouse(spark, args.warehouse)
-    start_broker_ingest(records, warehouse, _entities(args), _kept(args), args.every).awaitTermination()
+    """Keep the warehouse up to date from the broker's topics."""
+    records = stream_records(spark, args.broker, args.format) if args.from_files else _kafka(spark.readStream, args)
+    warehouse, source_name = Warehouse(spark, args.warehouse), "broker" if args.from_files else "kafka"
+    ingest.start_broker_ingest(
+        records, warehouse, _entities(args), _kept(args), args.every, args.step_messages, source_name
+    ).awaitTermination()
     return PASSED
 
 
 def monitor(spark: SparkSession, args: Arguments) -> int:
     """Keep hourly figures on the volume, rejects and delay of a folder that feed files arrive in."""
-    rows = stream_feed(spark, args.feed, args.format, args.batch_files)
+    rows = stream_feed(spark, args.feed, args.format)
     start_monitor(rows, Warehouse(spark, args.store), args.every).awaitTermination()
     return PASSED
 
@@ -132,9 +164,7 @@ def monitor(spark: SparkSession, args: Arguments) -> int:
 def report(spark: SparkSession, args: Arguments) -> int:
     """Give one of the four reports."""
     if args.kept:
-        if (args.status.lower(), args.limit) != (DEFAULT_STATUS, DEFAULT_LIMIT):
-            raise ValueError("a kept report has the default status and limit")
-        return _give(live_report(_existing(spark, args).latest(), REPORTS[args.name]), args)
+        return _give(live_report(_existing(spark, args).latest(), REPORTS[args.name], args.status, args.limit), args)
     return _give(REPORTS[args.name].run(open_star(spark, args.warehouse), args.status, args.limit), args)
 
 
@@ -183,14 +213,19 @@ def retired(spark: SparkSession, args: Arguments) -> int:
 
 _OUTPUT = ("--save", "--save-as")
 _AFTER_LOAD = ("--check", "--reports", *_OUTPUT)
+_STREAMING = ("--every", "--step-messages", "--entities", "--keep")
+_FROM_BROKER = ("broker", "warehouse", "--option", "--from-files", "--format")
 _COMMANDS = {
     backfill: ("feed", "warehouse", "--format", "--entities", "--calendar", *_AFTER_LOAD),
     update: ("feed", "warehouse", "--format", "--entities", "--steps", "--keep", *_AFTER_LOAD),
     take_over: ("feed", "data_dir", "warehouse", "--format", *_AFTER_LOAD),
     snapshot: ("data_dir", "warehouse", "--load-time", "--calendar", *_AFTER_LOAD),
-    stream: ("feed", "warehouse", "--format", "--batch-files", "--every", "--entities", "--keep"),
-    consume: ("servers", "warehouse", "--batch-records", "--option", "--every", "--entities", "--keep"),
-    monitor: ("feed", "store", "--format", "--batch-files", "--every"),
+    recover: ("feed", "warehouse", "--format", *_AFTER_LOAD),
+    repair: ("data_dir", "warehouse", "--stored", "--load-time", *_AFTER_LOAD),
+    stream: ("feed", "warehouse", "--format", "--marker", *_STREAMING),
+    hand_over: (*_FROM_BROKER, "--after", "--entities"),
+    consume: (*_FROM_BROKER, *_STREAMING),
+    monitor: ("feed", "store", "--format", "--every"),
     report: ("name", "warehouse", "--status", "--limit", "--kept", *_OUTPUT),
     sql: ("warehouse", "query", "--bind", *_OUTPUT),
     check: ("warehouse", "--constraints"),
@@ -210,6 +245,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except ValueError as refusal:
         print(f"starwake: {refusal}", file=sys.stderr)
         return REFUSED
+    except recovery.LateMessages as lateness:
+        print(f"starwake: {lateness}", file=sys.stderr)
+        return INCOMPLETE
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -266,7 +304,17 @@ def _calendar(args: Arguments) -> Calendar:
     return Calendar(*args.calendar) if args.calendar else DEFAULT_CALENDAR
 
 
+def _load_time(args: Arguments) -> datetime:
+    return args.load_time or datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+
+
+def _kafka(reader: DataFrameReader | DataStreamReader, args: Arguments) -> DataFrame:
+    options = broker.kafka_options(args.broker, _entities(args), dict(args.option))
+    return broker.from_kafka(reader.format("kafka").options(**options).load())
+
+
 def _after_load(loaded: Snapshot, args: Arguments) -> int:
+    recovery.require_none_late(loaded)
     if args.reports:
         _give(all_reports(loaded).orderBy("report_name", "position"), args)
     return _check(loaded, quality.WAREHOUSE_SUITES) if args.check else PASSED
@@ -284,10 +332,13 @@ def _check(star: Star, suites: quality.Suites) -> int:
 
 
 def _give(result: DataFrame, args: Arguments) -> int:
-    """Save a result, or print it as one JSON object per line, fetching a partition at a time."""
+    """Save a result, or print it as one JSON object per line. One that is too long to print is refused, not cut."""
     if args.save:
         result.write.option("header", True).save(args.save, args.save_as)
-    else:
-        for (line,) in result.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").toLocalIterator():
-            print(line)
+        return PASSED
+    lines = result.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").take(MAX_PRINTED_ROWS + 1)
+    if len(lines) > MAX_PRINTED_ROWS:
+        raise ValueError(f"the result has more than {MAX_PRINTED_ROWS:,} rows; write it with --save")
+    for (line,) in lines:
+        print(line)
     return PASSED

@@ -9,8 +9,8 @@ from starwake.functions.times import date_key
 from starwake.plans import feed_audit, feed_upkeep
 from starwake.plans.products import monthly_prices
 from starwake.runtime.scratch import new_folder, stage
-from starwake.schemas import CUSTOMER, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCT, PRODUCTS, REJECTED_MESSAGES
-from starwake.sources.feed import IS_CHANGE, changes
+from starwake.schemas import CHANGE_FEED, CUSTOMER, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCT, PRODUCTS, REJECTED_MESSAGES
+from starwake.sources.feed import changes
 from starwake.sources.tables import append_new, read_feed, read_source, replace_partitions, write_table
 
 
@@ -41,10 +41,10 @@ def decode_order_item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_route_by_topic(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the changes to one folder per entity and arrival day, and count what became of every message."""
-    messages = stage(feed_upkeep.routed(read_feed(spark, data_dir)))
-    sound = messages.where(IS_CHANGE).drop("outcome")
-    replace_partitions(sound, out or new_folder(spark, "routed_feed"), "seq", split_by=["entity", "ingest_date"])
-    return messages.groupBy("topic", "ingest_date", "outcome").agg(F.count("*").alias("message_count"))
+    feed = read_feed(spark, data_dir)
+    aside = stage(feed_upkeep.set_aside(feed))
+    replace_partitions(feed_upkeep.routed(feed, aside), out or new_folder(spark, "routed_feed"), feed_upkeep.ROUTE)
+    return feed_upkeep.outcome_counts(feed, aside)
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -56,9 +56,9 @@ def feed_quarantine(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def feed_compaction(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the feed shrunk to the last message of each key, and show how many messages each stands for."""
-    feed = read_feed(spark, data_dir)
-    kept = write_table(feed_upkeep.compacted(feed), out or new_folder(spark, "compacted_feed"), split_by=["topic"])
-    return kept.join(feed_upkeep.messages_per_key(feed), ["topic", "msg_key"])
+    kept = stage(feed_upkeep.compacted(read_feed(spark, data_dir)))
+    kept.select(CHANGE_FEED.columns).write.partitionBy("topic").parquet(out or new_folder(spark, "compacted_feed"))
+    return kept
 
 
 def feed_parent_first_order(spark: SparkSession, data_dir: str) -> DataFrame:

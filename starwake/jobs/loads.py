@@ -13,6 +13,7 @@ from starwake.plans.first_load import load_snapshot
 from starwake.plans.load import backfill, take_over
 from starwake.plans.merge import ORDERS_AND_CUSTOMERS, Merge
 from starwake.plans.quality import run_suites, verdicts
+from starwake.plans.repair import repair
 from starwake.plans.report_batch import all_reports
 from starwake.runtime.scratch import new_folder, reusable
 from starwake.schemas import (
@@ -27,8 +28,10 @@ from starwake.schemas import (
     WAITING_LINES,
     Table,
 )
-from starwake.sources.tables import open_star, read_feed, read_sources, write_table
+from starwake.sources.tables import open_star, read_feed, read_records, read_sources, write_table
 from starwake.sources.warehouse import Snapshot, Warehouse
+from starwake.streaming.ingest import hand_over, start_broker_ingest
+from starwake.streaming.runner import stream_records
 
 SNAPSHOT_TIME = datetime(2025, 1, 1)
 
@@ -51,6 +54,25 @@ def ingest_source_snapshot(
     return listing.warehouse_listing(loaded).drop("valid_to")
 
 
+def ingest_from_broker(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the broker's records into a warehouse, from the earliest or from its saved offsets, and list it."""
+    return _consume(spark, data_dir, _warehouse(spark, out))
+
+
+def backfill_handover_to_broker(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Rebuild the warehouse from the archived feed, go on with the broker's later records, and list the result."""
+    handed_over = hand_over(read_records(spark, data_dir), _backfill(spark, data_dir, out))
+    return _consume(spark, data_dir, handed_over.warehouse)
+
+
+def repair_warehouse_from_source(
+    spark: SparkSession, data_dir: str, out: str | None = None, load_time: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Correct a copy of the exported warehouse wherever it differs from the source tables, and list the result."""
+    repaired = repair(read_sources(spark, data_dir), open_star(spark, data_dir), _warehouse(spark, out), load_time)
+    return listing.warehouse_listing(repaired)
+
+
 def feed_to_reports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rebuild the warehouse from the feed, and run the four reports on that one state."""
     return all_reports(_backfill(spark, data_dir, out))
@@ -117,21 +139,21 @@ def serial_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_order_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write and list the order changes that a backfill skips, and whether a later one made up for each."""
-    skipped = load_audit.skipped_orders(Merge(read_feed(spark, data_dir), ORDERS_AND_CUSTOMERS))
+    skipped = load_audit.skipped_orders(Merge.of(read_feed(spark, data_dir), ORDERS_AND_CUSTOMERS))
     written = write_table(skipped, out or new_folder(spark, SKIPPED_ORDERS.name), split_by=["reason"])
     return written.select("seq", "order_id", "customer_id", "status", "reason", "recovered")
 
 
 def deferred_line_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """List the line changes that come before a parent, and write those that are still waiting at the end."""
-    merge = Merge(read_feed(spark, data_dir))
+    merge = Merge.of(read_feed(spark, data_dir))
     write_table(WAITING_LINES.conform(merge.waiting), out or new_folder(spark, WAITING_LINES.name))
     return load_audit.deferred_lines(merge)
 
 
 def awaited_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders and products that lines still wait for after a backfill, to have them sent again."""
-    return load_audit.awaited_parents(Merge(read_feed(spark, data_dir)).waiting)
+    return load_audit.awaited_parents(Merge.of(read_feed(spark, data_dir)).waiting)
 
 
 def _warehouse(spark: SparkSession, out: str | None) -> Warehouse:
@@ -142,5 +164,10 @@ def _backfill(spark: SparkSession, data_dir: str, out: str | None, entities: Seq
     return backfill(read_feed(spark, data_dir), _warehouse(spark, out), entities)
 
 
+def _consume(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
+    start_broker_ingest(stream_records(spark, data_dir), warehouse).awaitTermination()
+    return listing.warehouse_listing(warehouse.latest())
+
+
 def _take_over(spark: SparkSession, data_dir: str, out: str | None, entities: Sequence[Table] = ENTITIES) -> Snapshot:
     return take_over(read_feed(spark, data_dir), open_star(spark, data_dir), _warehouse(spark, out), entities)

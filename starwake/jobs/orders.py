@@ -32,7 +32,7 @@ def order_completion_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct how many orders stood in each status at the end of every day."""
-    return order_history.daily_status_counts(Merge(read_feed(spark, data_dir), ORDERS_AND_CUSTOMERS).applied_orders)
+    return order_history.daily_status_counts(Merge.of(read_feed(spark, data_dir), ORDERS_AND_CUSTOMERS).applied_orders)
 
 
 def late_completion_model(

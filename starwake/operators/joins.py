@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwake.operators.history import History
@@ -51,18 +52,33 @@ def splittable(summary: DataFrame, partner: DataFrame) -> DataFrame:
     return summary if is_small(summary) and is_small(partner) else stage(summary)
 
 
-def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
+class Extent(NamedTuple):
+    """How many keys there are, repeats included, and the range of their first column."""
+
+    rows: int
+    low: Any
+    high: Any
+
+    @staticmethod
+    def of(keys: DataFrame) -> Column:
+        """The aggregate that measures it."""
+        return F.struct(F.count("*"), F.min(keys.columns[0]), F.max(keys.columns[0]))
+
+
+def matching(stored: DataFrame, keys: DataFrame, extent: Extent | None = None) -> DataFrame:
     """The rows of a large `stored` table that have one of a batch's `keys`, matched on all its columns.
 
-    The range of the first key column is pushed into the scan. Keys that are counted and found few are
-    broadcast, so that the stored table is not shuffled; more than that take a shuffle join.
+    The keys are measured, unless their `extent` is known. The range of their first column is pushed into the scan.
+    Keys that are found few are broadcast, so that the stored table is not shuffled; more take a shuffle join.
     """
-    keys, first = splittable(keys.distinct(), stored), F.col(keys.columns[0])
-    if not is_small(stored):
-        count, low, high = keys.agg(F.count("*"), F.min(first), F.max(first)).first()
-        stored = stored.where(first.between(low, high))
-        if count <= int(stored.sparkSession.conf.get(BROADCAST_KEYS, str(_DEFAULT_BROADCAST_KEYS))):
-            keys = F.broadcast(keys)
+    if extent is None and not is_small(stored):
+        extent = Extent(*keys.agg(Extent.of(keys)).first()[0])
+    if extent:
+        stored = stored.where(F.col(keys.columns[0]).between(extent.low, extent.high))
+    if extent and extent.rows <= int(stored.sparkSession.conf.get(BROADCAST_KEYS, str(_DEFAULT_BROADCAST_KEYS))):
+        keys = F.broadcast(keys)
+    elif not is_small(keys):
+        keys = splittable(keys.distinct(), stored)
     return stored.join(keys, keys.columns, "left_semi")
 
 

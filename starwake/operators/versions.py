@@ -55,7 +55,8 @@ def build_versions(changes: DataFrame, current: DataFrame, dimension: Dimension,
     tracked values. Change times fill valid_from and valid_to but never decide the order.
 
     A new version's surrogate key is its opening seq plus `key_offset`: unique, rising with arrival, the
-    same on every retry, and free of any shared counter. `since` is the seq from which it is current.
+    same on every retry, and free of any shared counter. `since` is the seq from which it is current, and
+    `file` is that of a current version, if it comes with one.
     """
     key, surrogate_key, tracked = dimension.natural_key, dimension.surrogate_key, dimension.tracked
     events = stack(
@@ -68,17 +69,9 @@ def build_versions(changes: DataFrame, current: DataFrame, dimension: Dimension,
                 "seq as opened_seq",
                 "seq as since",
                 "op != 'd' as is_live",
+                "string(null) as file",
             ),
-            current.selectExpr(
-                key,
-                *tracked,
-                surrogate_key,
-                "valid_from",
-                "valid_to",
-                "opened_seq",
-                f"{BEFORE_FEED} as since",
-                "true as is_live",
-            ),
+            current.selectExpr("*", f"{BEFORE_FEED} as since", "true as is_live"),
         ]
     )
     state = f"if(is_live, struct({', '.join(f'{comparable(column)} as {column}' for column in tracked)}), null)"
@@ -98,6 +91,7 @@ def build_versions(changes: DataFrame, current: DataFrame, dimension: Dimension,
             "opened_seq",
             "closing.since as closed_seq",
             "since",
+            "file",
         )
     )
 
@@ -107,6 +101,11 @@ def opened(versions: DataFrame) -> DataFrame:
     return versions.where(f"since > {BEFORE_FEED}")
 
 
+def superseded(versions: DataFrame) -> DataFrame:
+    """The rows of `build_versions` that were stored as current and no longer are."""
+    return versions.where(f"since = {BEFORE_FEED} and not is_current")
+
+
 def opened_or_closed(versions: DataFrame) -> DataFrame:
     """The rows of `build_versions` that have to be written."""
     return versions.where(f"since > {BEFORE_FEED} or not is_current")

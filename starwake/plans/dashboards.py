@@ -11,7 +11,7 @@ from starwake.functions import money
 from starwake.functions.calendar import is_weekend
 from starwake.functions.status import has_status, is_open, status_code
 from starwake.functions.times import date_literal, key_of, month_text
-from starwake.operators.joins import stack
+from starwake.operators.joins import matching, stack
 from starwake.schemas import (
     AMOUNT,
     DIM_CUSTOMER,
@@ -117,7 +117,7 @@ def overdue_orders(star: Star, report_date: date) -> DataFrame:
         .withColumn("delivery_date", star.calendar.day(F.col("delivery_date_sk")))
         .where("delivery_date is not null")
     )
-    lines = star.table(FACT_ORDER_ITEMS).groupBy("order_id")
+    lines = matching(star.table(FACT_ORDER_ITEMS), overdue.select("order_id")).groupBy("order_id")
     return (
         overdue.join(lines.agg(F.count("*").alias("lines"), F.sum("line_value").alias("value")), "order_id", "left")
         .join(star.table(DIM_CUSTOMER), "customer_sk", "left")

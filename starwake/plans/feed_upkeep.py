@@ -10,6 +10,7 @@ from starwake.operators.joins import latest_by_key, stack
 from starwake.operators.numbering import numbered
 from starwake.schemas import CHANGE_FEED, ENTITIES, Table
 from starwake.sources.feed import (
+    IS_CHANGE,
     IS_REJECTED,
     IS_TOMBSTONE,
     changes,
@@ -17,16 +18,46 @@ from starwake.sources.feed import (
     classify,
     on_topics,
     value_columns,
+    with_entity,
 )
 
+# The folders that changes are routed to.
+ROUTE = ("entity", "ingest_date")
 # An entity's place when parents go before their children.
 PARENT_RANK = f"array_position(array({', '.join(repr(entity.name) for entity in ENTITIES)}), entity)"
 
 
-def routed(feed: DataFrame) -> DataFrame:
-    """Every message once, with its `outcome`, its `entity` and its `ingest_date`."""
-    messages = classify(feed.distinct(), [*CHANGE_FEED.columns, "entity"])
-    return messages.withColumn("ingest_date", F.col("ingest_ts").cast("date"))
+def set_aside(feed: DataFrame) -> DataFrame:
+    """The messages that are no changes, without their text: their `outcome`, and the route that they would take."""
+    return _dated(classify(feed, ["seq", "topic", "entity", "ingest_ts"]).where(f"not {IS_CHANGE}"))
+
+
+def routed(feed: DataFrame, aside: DataFrame) -> DataFrame:
+    """Every change once, in ranges of `ROUTE`, so that each task has an equal share and few folders to write to.
+
+    That one shuffle also brings a message's copies together, and with its row in `aside` if it has one.
+    """
+    place, tasks = [*ROUTE, "seq"], int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    carried = [name for name in (*CHANGE_FEED.columns, "outcome") if name not in place]
+    return (
+        on_topics(stack([_dated(with_entity(feed)), aside]))
+        .repartitionByRange(tasks, *place)
+        .groupBy(*place)
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in carried))
+        .where("outcome is null")
+        .drop("outcome")
+    )
+
+
+def outcome_counts(feed: DataFrame, aside: DataFrame) -> DataFrame:
+    """The number of messages per topic, day and outcome. No message text is read."""
+    return (
+        stack([_dated(feed.select("seq", "topic", "ingest_ts")), aside])
+        .groupBy("topic", "ingest_date", "seq")
+        .agg(F.coalesce(F.max("outcome"), F.lit("change")).alias("outcome"))
+        .groupBy("topic", "ingest_date", "outcome")
+        .agg(F.count("*").alias("message_count"))
+    )
 
 
 def rejected(feed: DataFrame) -> DataFrame:
@@ -36,13 +67,19 @@ def rejected(feed: DataFrame) -> DataFrame:
 
 
 def compacted(feed: DataFrame) -> DataFrame:
-    """The last message of each key, unless that is a tombstone."""
-    last = latest_by_key(_keyed(feed), ["topic", "msg_key"], "seq")
-    return last.where(f"not ({IS_TOMBSTONE})").select(*CHANGE_FEED.columns)
-
+    """The last message of each key, unless that is a tombstone, and the key's `message_count`.
 
-def messages_per_key(feed: DataFrame) -> DataFrame:
-    return _keyed(feed).groupBy("topic", "msg_key").agg(F.count_distinct("seq").alias("message_count"))
+    Counting needs each seq once, which only narrow rows are shuffled for. They join the messages in one aggregation.
+    """
+    key, keyed = ["topic", "msg_key"], on_topics(feed).where("msg_key is not null")
+    tallies = keyed.select(*key, "seq").distinct().selectExpr(*key, "true as is_tally")
+    return (
+        stack([keyed, tallies])
+        .groupBy(*key)
+        .agg(F.expr("max_by(struct(seq, msg_value, ingest_ts), seq) as last"), F.count("is_tally").alias("messages"))
+        .selectExpr(*key, "last.*", "messages as message_count")
+        .where(f"not ({IS_TOMBSTONE})")
+    )
 
 
 def parents_first(feed: DataFrame) -> DataFrame:
@@ -65,5 +102,5 @@ def replicated(rows: DataFrame, feed: DataFrame, entity: Table) -> DataFrame:
     return newest.where("op is distinct from 'd'").selectExpr(*columns, "seq as last_seq")
 
 
-def _keyed(feed: DataFrame) -> DataFrame:
-    return on_topics(feed).where("msg_key is not null")
+def _dated(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("ingest_date", F.col("ingest_ts").cast("date"))

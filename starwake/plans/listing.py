@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starwake.operators.joins import stack
+from starwake.runtime.scratch import reusable
 from starwake.schemas import (
     CUSTOMER,
     DIM_CUSTOMER,
@@ -67,6 +69,13 @@ def warehouse_listing(star: Star) -> DataFrame:
     )
 
 
+def effects(before: Star, after: Star) -> DataFrame:
+    """The listed rows of two states, each with its `effect`: kept if both have it, else added or removed."""
+    old, new = (reusable(warehouse_listing(star)) for star in (before, after))
+    rows = {"kept": old.intersectAll(new), "added": new.exceptAll(old), "removed": old.exceptAll(new)}
+    return stack(found.withColumn("effect", F.lit(effect)) for effect, found in rows.items())
+
+
 def version_listing(star: Star, dimension: Dimension) -> DataFrame:
     """Every version, with the seq of the change that opened it."""
     return star.table(dimension.table).select(

@@ -1,68 +1,77 @@
 """Reports that are kept written, and brought up to date in the same commit as the facts.
 
-A report's tallies are stored beside it. A load adds the tallies of the fact files that it wrote and
-subtracts those of the files that they replace, so the fact tables are never counted over again.
+What is kept is a report's figures per key and status, with their labels, so any filter and limit is answered
+without the fact tables. A load adds the tallies of the fact files that it wrote and subtracts those of the files
+that they replace. Only the keys whose sums differ, or whose version was closed, are looked up and rewritten.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starwake.functions.status import DEFAULT_STATUS, has_status
 from starwake.operators.joins import stack
-from starwake.plans.reports import REPORTS, Report
-from starwake.runtime.scratch import reusable
+from starwake.plans.reports import DEFAULT_LIMIT, REPORTS, Report
+from starwake.runtime.scratch import stage
+from starwake.runtime.session import run_together
 from starwake.schemas import Field, Table
-from starwake.sources.warehouse import Snapshot
+from starwake.sources.warehouse import Edit, Snapshot
 
 
 def kept_reports(snapshot: Snapshot) -> list[Report]:
-    return [report for report in REPORTS.values() if snapshot.has(_tally_table(report))]
+    return [report for report in REPORTS.values() if snapshot.has(kept_table(report))]
 
 
-def live_report(snapshot: Snapshot, report: Report) -> DataFrame:
-    """The written report, for open orders and the default limit, as of `snapshot`."""
+def kept_figures(report: Report, snapshot: Snapshot) -> DataFrame:
+    """What `Report.figures` gives, read as the last load wrote it."""
     if snapshot.version and report not in kept_reports(snapshot):
         raise ValueError(f"this warehouse does not keep the {report.name} report")
-    return snapshot.table(_report_table(report)).orderBy(*report.order)
+    return snapshot.table(kept_table(report))
+
+
+def live_report(
+    snapshot: Snapshot, report: Report, status: str = DEFAULT_STATUS, limit: int = DEFAULT_LIMIT
+) -> DataFrame:
+    """What `Report.run` gives, from the kept figures."""
+    figures = kept_figures(report, snapshot).where(has_status(status))
+    return report.arranged(report.add_up(figures, report.labels), limit)
 
 
 def refresh_reports(before: Snapshot, after: Snapshot, wanted: Sequence[Report] = ()) -> Snapshot:
     """`after` with the `wanted` reports, and all that `before` already kept, up to date."""
-    contents = {}
-    for report in REPORTS.values():
-        if report in wanted or report in kept_reports(before):
-            tallies = reusable(_updated_tallies(report, before, after))
-            rows = report.present(tallies, after) if report.is_limited else report.label(tallies, after)
-            contents |= {_tally_table(report): tallies, _report_table(report): rows}
-    return after.overwritten(contents)
-
-
-def _updated_tallies(report: Report, before: Snapshot, after: Snapshot) -> DataFrame:
-    def tally(facts: DataFrame) -> DataFrame:
-        return report.tally(facts.where(has_status(DEFAULT_STATUS)))
-
-    if report not in kept_reports(before):
-        return tally(after.table(report.fact))
-    added = tally(after.rows_beyond(before, report.fact))
-    withdrawn = tally(before.rows_beyond(after, report.fact)).selectExpr(
-        *report.keys, *(f"-{name} as {name}" for name in report.measures)
+    kept = kept_reports(before)
+    begun = [report for report in REPORTS.values() if report in wanted and report not in kept]
+    updates = run_together(after.spark, (partial(_edit, report, before, after) for report in kept))
+    return after.edited([*updates, *(Edit(kept_table(report), report.figures(after)) for report in begun)])
+
+
+def kept_table(report: Report) -> Table:
+    fields = {field.name: field for field in report.fact.fields}
+    labels = (Field(name, "bigint" if name.endswith("_id") else "string") for name in report.labels)
+    measures = (Field(name, "bigint") for name in report.measures)
+    keys = report.status_keys
+    return Table(f"kept_{report.name}", (*map(fields.get, keys), *labels, *measures), cluster_by=keys)
+
+
+def _edit(report: Report, before: Snapshot, after: Snapshot) -> Edit:
+    table, keys, dimension = kept_table(report), report.status_keys, report.dimension
+    counts = " or ".join(f"{name} != 0" for name in report.measures)
+    shares = stack(
+        new.rows_beyond(old, report.fact).selectExpr(
+            *keys, *(f"{sign}L * {share} as {name}" for name, share in report.measures.items())
+        )
+        for sign, new, old in ((1, after, before), (-1, before, after))
     )
-    totals = report.add_up(stack([before.table(_tally_table(report)), added, withdrawn]), report.keys)
-    return totals.where(" or ".join(f"{name} != 0" for name in report.measures))
-
-
-def _tally_table(report: Report) -> Table:
-    keys = [field for field in report.fact.fields if field.name in report.keys]
-    return _table(f"tallies_{report.name}", report, keys)
-
-
-def _report_table(report: Report) -> Table:
-    labels = [Field(name, "bigint" if name.endswith("_id") else "string") for name in report.labels]
-    return _table(f"report_{report.name}", report, labels)
-
-
-def _table(name: str, report: Report, keys: Iterable[Field]) -> Table:
-    return Table(name, (*keys, *(Field(measure, "bigint") for measure in report.measures)))
+    differences = stage(report.add_up(shares, keys).where(counts))
+
+    affected = differences.select(table.key)
+    if dimension:
+        # A version that is closed never becomes current again, so its figures can go for good.
+        affected = affected.union(after.rows_beyond(before, dimension.table).where("not is_current").select(table.key))
+    stored = stage(before.located(table, affected))
+    totals = report.add_up(stack([stored, differences]), keys).where(counts)
+    current = after.located(dimension.table, affected, flag="is_current") if dimension else None
+    return Edit(table, report.named(totals, after, current), stored.select(*keys), stored)

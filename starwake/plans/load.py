@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from itertools import chain
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starwake.functions.calendar import DEFAULT_CALENDAR, Calendar
 from starwake.functions.status import status_dimension
+from starwake.functions.times import epoch_millis
 from starwake.operators.joins import lookup, matching, stack
 from starwake.operators.versions import with_one_open_version
 from starwake.plans.live_reports import kept_reports, refresh_reports
@@ -29,12 +30,15 @@ from starwake.schemas import (
     WAREHOUSE_TABLES,
     Table,
 )
-from starwake.sources.feed import on_topics
+from starwake.sources.broker import Positions
+from starwake.sources.feed import is_on_topics, on_topics
 from starwake.sources.tables import Star
 from starwake.sources.warehouse import Edit, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
+ARRIVED_LATE = "arrived_late"
+
 _TABLE_OF: Mapping[Table, Table] = dict(zip(ENTITIES, LOADED_TABLES))
 
 
@@ -49,33 +53,50 @@ def backfill(
 def take_over(feed: DataFrame, star: Star, warehouse: Warehouse, entities: Sequence[Table] = ENTITIES) -> Snapshot:
     """Fill `warehouse` with the tables of another `star`, the feed merged in. Their keys are kept."""
     with scratch_scope(warehouse.spark):
-        inherited = {_TABLE_OF[entity].name: _inherited(star, _TABLE_OF[entity]) for entity in entities}
-        return load(feed, replace(warehouse.latest().blank(star.calendar), inherited=inherited), entities)
+        return load(feed, copy_of(star, warehouse, entities), entities)
+
+
+def copy_of(star: Star, warehouse: Warehouse, entities: Sequence[Table] = ENTITIES) -> Snapshot:
+    """A new generation of `warehouse` that starts from the tables of `star`. Its first edits copy them in."""
+    inherited = {_TABLE_OF[entity].name: _inherited(star, _TABLE_OF[entity]) for entity in entities}
+    return replace(warehouse.latest().blank(star.calendar), inherited=inherited).advanced(is_taken_over=True)
 
 
 def load(
-    feed: DataFrame, stored: Snapshot, entities: Sequence[Table] = ENTITIES, reports: Sequence[Report] = ()
+    feed: DataFrame,
+    stored: Snapshot,
+    entities: Sequence[Table] = ENTITIES,
+    reports: Sequence[Report] = (),
+    broker_positions: Positions | None = None,
 ) -> Snapshot:
     """Merge the messages that `stored` has not yet taken, and commit all tables at once.
 
-    Loads must get the feed in seq order, but may overlap at will: a seq that was taken has no effect. A
-    message that turns up behind a later one of an earlier load can't be applied in order any more, and
-    is quarantined as `arrived_late`. The given `reports` are kept written from this load on.
+    Loads should get the feed in seq order, but may overlap at will: a seq that was taken has no effect. A
+    message that turns up behind a later one of an earlier load is quarantined as `arrived_late` and noted in
+    the progress, until `recover` applies it. The given `reports` are kept written from this load on.
     """
-    feed, stored = on_topics(feed, entities), _bound_to(stored, entities)
-    mark = stored.progress.last_seq
+    if broker_positions is None and stored.progress.broker_positions is not None:
+        raise ValueError("this warehouse follows the broker, whose records have other seqs than feed files")
+    stored, mark = _bound_to(stored, entities).advanced(broker_positions=broker_positions), stored.progress.last_seq
     with scratch_scope(stored.spark):
-        first, last = feed.agg(F.min("seq"), F.max("seq")).first()
+        own_seq = F.when(F.expr(is_on_topics(entities)), F.col("seq"))
+        first, last, arrival = feed.agg(F.min(own_seq), F.max(own_seq), epoch_millis(F.max("ingest_ts"))).first()
+        feed = on_topics(feed, entities)
         late = _never_taken(feed, stored, first)
         is_ahead = last is not None and (mark is None or last > mark)
         is_set_up = stored.has(TAKEN_MESSAGES) and all(report in kept_reports(stored) for report in reports)
         if is_set_up and not is_ahead and late is None:
             log.info("nothing new after seq %s", mark)
             return stored
+        stored = stored.advanced(last_arrival_ms=_of_known(max, arrival, stored.progress.last_arrival_ms))
         if is_ahead:
-            stored = stored.advanced(last_seq=last, key_offset=_key_offset(stored, first))
+            stored = stored.advanced(last_seq=last, key_offset=key_offset_for(stored, first))
+        if late is not None:
+            count, earliest = late.agg(F.count("*"), F.min("seq")).first()
+            log.warning("%d messages arrived behind seq %d and are quarantined until they are recovered", count, mark)
+            stored = stored.advanced(earliest_late=_of_known(min, earliest, stored.progress.earliest_late))
 
-        merge = Merge(feed if mark is None else feed.where(F.col("seq") > mark), entities, stored)
+        merge = Merge.of(feed if mark is None else feed.where(F.col("seq") > mark), entities, stored)
         set_aside = [] if late is None else [late]
         bookkeeping = [
             Edit(REJECTED_MESSAGES, stack([merge.rejected, *set_aside])),
@@ -120,6 +141,20 @@ def fixed_dimensions(stored: Snapshot) -> list[Edit]:
     ]
 
 
+def key_offset_for(stored: Snapshot, first_seq: int) -> int:
+    """What to add to a seq to get past every surrogate key in use or pointed to. Fixed by the first load."""
+    if stored.progress.key_offset is not None:
+        return stored.progress.key_offset
+    keys = [
+        stored.table(table).selectExpr(f"{dimension.surrogate_key} as key")
+        for table in LOADED_TABLES
+        for dimension in DIMENSIONS
+        if stored.has(table) and dimension.surrogate_key in table.columns
+    ]
+    highest = stack(keys).agg(F.max("key")).first()[0] if keys else None
+    return 0 if highest is None else max(0, highest + 1 - first_seq)
+
+
 def _inherited(star: Star, table: Table) -> DataFrame:
     """Another warehouse's rows, all counting as older than any message of this one's feed."""
     rows = table.conform(star.table(table).drop("opened_seq", "source_seq"))
@@ -143,23 +178,12 @@ def _never_taken(feed: DataFrame, stored: Snapshot, first: int | None) -> DataFr
     if mark is None or first is None or first > mark:
         return None
     behind = reusable(feed.where(F.col("seq") <= mark).select("seq"))
-    unseen = lookup(behind, stored.rows_with(TAKEN_MESSAGES, behind), "seq", "left_anti")
+    unseen = reusable(lookup(behind, stored.rows_with(TAKEN_MESSAGES, behind), "seq", "left_anti"))
     if unseen.isEmpty():
         return None
-    log.warning("messages arrived behind seq %d and are quarantined", mark)
-    late = matching(feed, unseen).distinct().withColumn("reason", F.lit("arrived_late"))
+    late = matching(feed, unseen).distinct().withColumn("reason", F.lit(ARRIVED_LATE))
     return stage(late, spark=stored.spark)
 
 
-def _key_offset(stored: Snapshot, first_seq: int) -> int:
-    """What to add to a seq to get past every surrogate key in use or pointed to. Fixed by the first load."""
-    if stored.progress.key_offset is not None:
-        return stored.progress.key_offset
-    keys = [
-        stored.table(table).selectExpr(f"{dimension.surrogate_key} as key")
-        for table in LOADED_TABLES
-        for dimension in DIMENSIONS
-        if stored.has(table) and dimension.surrogate_key in table.columns
-    ]
-    highest = stack(keys).agg(F.max("key")).first()[0] if keys else None
-    return 0 if highest is None else max(0, highest + 1 - first_seq)
+def _of_known(choose: Callable, *values: int | None) -> int | None:
+    return choose((value for value in values if value is not None), default=None)

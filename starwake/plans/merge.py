@@ -14,6 +14,7 @@ from starwake.operators.joins import splittable, stack
 from starwake.runtime.scratch import stage, stage_apart
 from starwake.runtime.session import run_together
 from starwake.schemas import (
+    BEFORE_FEED,
     CUSTOMER,
     CUSTOMERS,
     ENTITIES,
@@ -36,20 +37,25 @@ ORDERS_AND_CUSTOMERS = (CUSTOMERS, ORDERS)
 
 
 class Merge:
-    """The messages of `feed` merged into the `stored` state, or into an empty warehouse.
+    """`decoded` messages merged into the `stored` state, or into an empty warehouse.
 
-    The feed is decoded once. Each later step runs when it is first asked for and is staged, and reads
-    only those stored rows that the batch touches.
+    Each step runs when it is first asked for and is staged, and reads only those stored rows that the batch
+    touches. The files in which they were found are the ones that the edits replace.
     """
 
-    def __init__(self, feed: DataFrame, entities: Sequence[Table] = ENTITIES, stored: Snapshot | None = None):
+    @classmethod
+    def of(cls, feed: DataFrame, entities: Sequence[Table] = ENTITIES, stored: Snapshot | None = None) -> Merge:
+        """The merge of raw feed rows, which are decoded once."""
+        return cls(_decode(feed, entities), entities, stored)
+
+    def __init__(self, decoded: DataFrame, entities: Sequence[Table], stored: Snapshot | None):
         lacking = {parent.name for entity in entities for parent in PARENTS.get(entity, ()) if parent not in entities}
         if lacking:
             raise ValueError(f"these entities can't be loaded without {', '.join(sorted(lacking))}")
         self.entities = entities
         self.stored = stored
-        self.spark = stored.spark if stored else feed.sparkSession
-        self._decoded = stage_apart(_decode(feed, entities), "entity", [entity.name for entity in entities], self.spark)
+        self.spark = stored.spark if stored else decoded.sparkSession
+        self._decoded = stage_apart(decoded, "entity", [entity.name for entity in entities], self.spark)
         self.messages = stack(self._decoded.values())
 
     def changes(self, entity: Table) -> DataFrame:
@@ -101,30 +107,27 @@ class Merge:
         if PRODUCTS in self.entities:
             yield _version_edit(PRODUCT, self.products)
         if ORDERS in self.entities:
-            orders = facts.order_facts(self.applied_orders)
-            yield Edit(FACT_ORDERS, orders, orders.select("order_id"))
+            yield self._order_edit()
             yield Edit(SKIPPED_ORDERS, self.orders.where("reason is not null"))
         if ORDER_ITEMS in self.entities:
+            yield Edit(WAITING_LINES, self.waiting, self._woken.select("order_item_id", "seq"), self._woken)
             yield self._line_edit()
-            yield Edit(WAITING_LINES, self.waiting, self._woken.select("order_item_id", "seq"))
 
     def _stage_parents(self) -> None:
         """Orders and products don't depend on each other, so they are worked out side by side."""
         if ORDERS in self.entities and PRODUCTS in self.entities:
             run_together(self.spark, [lambda: self.orders, lambda: self.products])
 
-    def _stored_rows(self, table: Table, *keys: DataFrame, condition: str = "true") -> DataFrame:
-        """At least the stored rows with any of these `keys`. More do no harm, so a small table is taken whole."""
-        if self.stored is None:
+    def _stored_rows(self, table: Table, *keys: DataFrame, flag: str | None = None) -> DataFrame:
+        """The stored rows with any of these `keys`, and the `file` that each is in."""
+        if self.stored is None or not self.stored.may_have_rows(table):
             return table.empty(self.spark)
-        if self.stored.is_small(table):
-            return self.stored.table(table).where(condition)
-        return stage(stack(self.stored.rows_with(table, wanted) for wanted in keys).where(condition))
+        return stage(stack(self.stored.located(table, wanted, flag) for wanted in keys))
 
     def _versions(self, dimension: Dimension, referring: list[DataFrame]) -> DataFrame:
         changes = self.changes(dimension.source)
         ids = stack(rows.select(dimension.natural_key) for rows in (changes, *referring))
-        current = self._stored_rows(dimension.table, ids, condition=versions.IS_OPEN)
+        current = self._stored_rows(dimension.table, ids, flag="is_current").where(versions.IS_OPEN)
         key_offset = self.stored.progress.key_offset if self.stored else 0
         return stage(versions.build_versions(changes, current, dimension, key_offset or 0))
 
@@ -142,21 +145,32 @@ class Merge:
         fresh = self.changes(ORDER_ITEMS).withColumnRenamed("quanity", "quantity")
         return fresh.select(*facts.LINE_CHANGE).union(self._woken.select(*facts.LINE_CHANGE))
 
+    @cached_property
+    def _stored_orders(self) -> DataFrame:
+        """The stored orders that the batch changes or has lines for."""
+        naming = [self.changes(ORDERS), *([self._line_changes] if ORDER_ITEMS in self.entities else [])]
+        return self._stored_rows(FACT_ORDERS, stack(rows.select("order_id") for rows in naming))
+
     @cached_property
     def _order_states(self) -> DataFrame:
-        stored = self._stored_rows(FACT_ORDERS, self._line_changes.select("order_id"))
-        return facts.order_states(self.applied_orders, stored)
+        return facts.order_states(self.applied_orders, self._stored_orders)
 
     @cached_property
     def _order_outlines(self) -> DataFrame:
-        return splittable(facts.order_outlines(self._order_states), self._line_changes)
+        outlines = facts.order_outlines(self._order_states)
+        return splittable(outlines, self._line_changes) if ORDER_ITEMS in self.entities else outlines
+
+    def _order_edit(self) -> Edit:
+        overwritten = self._order_outlines.where(F.col("final_seq") > BEFORE_FEED).select("order_id")
+        found = self._stored_orders.join(overwritten, "order_id", "left_semi")
+        return Edit(FACT_ORDERS, facts.order_facts(self.applied_orders), overwritten, found)
 
     def _line_edit(self) -> Edit:
         ready = self.lines.where("applied_seq is not null")
         overwritten, cascaded = ready.select("order_item_id"), self.applied_orders.select("order_id")
         touched = self._stored_rows(FACT_ORDER_ITEMS, overwritten, cascaded)
         rows = facts.line_facts(ready, touched, self._order_states, self._order_outlines)
-        return Edit(FACT_ORDER_ITEMS, rows, touched.select("order_item_id"))
+        return Edit(FACT_ORDER_ITEMS, rows, touched.select("order_item_id"), touched)
 
 
 def _decode(feed: DataFrame, entities: Sequence[Table]) -> DataFrame:
@@ -168,6 +182,5 @@ def _decode(feed: DataFrame, entities: Sequence[Table]) -> DataFrame:
 
 
 def _version_edit(dimension: Dimension, built: DataFrame) -> Edit:
-    rows = versions.opened_or_closed(built)
-    superseded = rows.selectExpr(dimension.natural_key, dimension.surrogate_key, "true as is_current")
-    return Edit(dimension.table, rows, superseded)
+    closed = versions.superseded(built)
+    return Edit(dimension.table, versions.opened_or_closed(built), closed.select(dimension.surrogate_key), closed)

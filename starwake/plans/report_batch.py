@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,14 +28,18 @@ _SHARED_NAMES = {
 
 def all_reports(star: Star, status: str = DEFAULT_STATUS, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The rows of all four reports, each with its report's name and its position there."""
-    return _answers(star, [status], check_limit(limit)).select("report_name", "position", *_ANSWER)
+    answers = _answers(lambda report: report.figures(star, [status]), [status], check_limit(limit))
+    return answers.select("report_name", "position", *_ANSWER)
 
 
-def answer_requests(requests: DataFrame, star: Star) -> DataFrame:
+def answer_requests(
+    requests: DataFrame, star: Star, figures: Callable[[Report, Star], DataFrame] = Report.figures
+) -> DataFrame:
     """Each request's report rows, or one row that says why it is refused.
 
     There are only six status filters, so every report is worked out once for all of them and the
-    requests are joined to the results. The facts are read as often for one request as for a million.
+    requests are joined to the results. The facts are read as often for one request as for a million, and
+    not at all if the `figures` are kept ones.
     """
     is_limited = F.col("report_name").isin([report.name for report in REPORTS.values() if report.is_limited])
     checked = requests.select(
@@ -50,28 +54,26 @@ def answer_requests(requests: DataFrame, star: Star) -> DataFrame:
         .when(~F.col("status_filter").isin(*STATUS_FILTERS), "bad_status")
         .otherwise("ok"),
     )
-    answers = _answers(star, list(STATUS_FILTERS), MAX_LIMIT)
+    answers = _answers(lambda report: figures(report, star), list(STATUS_FILTERS), MAX_LIMIT)
     answered = lookup(checked.where("outcome = 'ok'"), answers, ["report_name", "status_filter"], "inner")
     refused = checked.where("outcome != 'ok'").withColumn("position", F.lit(0))
     rows = stack([answered.where("row_limit is null or position <= row_limit"), refused])
     return rows.select("request_id", "outcome", "position", *_ANSWER)
 
 
-def _answers(star: Star, filters: Sequence[str], limit: int) -> DataFrame:
+def _answers(figures_of: Callable[[Report], DataFrame], filters: Sequence[str], limit: int) -> DataFrame:
     return stack(
-        _positioned(report, _under_filters(report, star, filters), limit)
+        _positioned(report, _under_filters(report, figures_of(report), filters), limit)
         .withColumnsRenamed(_SHARED_NAMES)
         .withColumn("report_name", F.lit(report.name))
         for report in REPORTS.values()
     )
 
 
-def _under_filters(report: Report, star: Star, filters: Sequence[str]) -> DataFrame:
-    """The report's rows under each of these status filters, from one pass over its facts."""
+def _under_filters(report: Report, figures: DataFrame, filters: Sequence[str]) -> DataFrame:
+    """The report's rows under each of these status filters."""
     fitting = F.array_compact(F.array(*(F.when(has_status(name), name) for name in filters)))
-    facts = star.table(report.fact).where(has_status(*filters))
-    tallies = report.tally(facts, ["status_sk"]).withColumn("status_filter", F.explode(fitting))
-    return report.label(report.add_up(tallies, ["status_filter", *report.keys]), star, ["status_filter"])
+    return report.add_up(figures.withColumn("status_filter", F.explode(fitting)), ["status_filter", *report.labels])
 
 
 def _positioned(report: Report, rows: DataFrame, limit: int) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwake.functions.status import DEFAULT_STATUS, has_status, status_code
+from starwake.functions.status import DEFAULT_STATUS, STATUS_FILTERS, has_status, status_code
 from starwake.schemas import CUSTOMER, FACT_ORDER_ITEMS, FACT_ORDERS, PRODUCT, Dimension, Table
 from starwake.sources.tables import Star
 
@@ -47,7 +47,9 @@ class Report:
 
     def run(self, star: Star, status: str = DEFAULT_STATUS, limit: int = DEFAULT_LIMIT) -> DataFrame:
         """The sorted report over the facts with this `status`. Only the two top reports use `limit`."""
-        return self.present(self.tally(star.table(self.fact).where(has_status(status))), star, limit)
+        rows = self.named(self.tally(star.table(self.fact).where(has_status(status))), star)
+        # A day has one key, but an id may have several versions that are flagged current.
+        return self.arranged(self.add_up(rows, self.labels) if self.dimension else rows, limit)
 
     def tally(self, facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         sums = (F.expr(f"sum({share}) as {name}") for name, share in self.measures.items())
@@ -56,21 +58,32 @@ class Report:
     def add_up(self, tallies: DataFrame, by: Sequence[str]) -> DataFrame:
         return tallies.groupBy(*by).agg(*(F.sum(name).alias(name) for name in self.measures))
 
-    def label(self, tallies: DataFrame, star: Star, by: Sequence[str] = ()) -> DataFrame:
-        """Tallies by their labels. Those on a superseded version, or on no calendar day, drop out."""
+    def named(self, tallies: DataFrame, star: Star, current: DataFrame | None = None) -> DataFrame:
+        """Tallies with their labels. Those on a superseded version, or on no calendar day, drop out.
+
+        If the `current` versions that they can point to are at hand, the dimension is not read.
+        """
         if self.dimension:
-            current = star.table(self.dimension.table).where("is_current")
-            return self.add_up(tallies.join(current, self.dimension.surrogate_key), [*by, *self.labels])
+            key = self.dimension.surrogate_key
+            current = star.table(self.dimension.table).where("is_current") if current is None else current
+            return tallies.join(current.select(key, *self.labels), key)
         labels = {
             "delivery_date": star.calendar.day(F.col("delivery_date_sk")).cast("string"),
             "status": status_code(F.col("status_sk")),
         }
-        dated = tallies.select(*by, *(labels[name].alias(name) for name in self.labels), *self.measures)
-        return dated.where("delivery_date is not null")
+        return tallies.withColumns({name: labels[name] for name in self.labels}).where("delivery_date is not null")
+
+    def figures(self, star: Star, statuses: Sequence[str] = tuple(STATUS_FILTERS)) -> DataFrame:
+        """The named tallies per key and status, which add up to the report under any of these status filters."""
+        return self.named(self.tally(star.table(self.fact).where(has_status(*statuses)), self.status_keys), star)
 
-    def present(self, tallies: DataFrame, star: Star, limit: int = DEFAULT_LIMIT) -> DataFrame:
-        rows = self.label(tallies, star).orderBy(*self.order)
-        return rows.limit(check_limit(limit)) if self.is_limited else rows
+    def arranged(self, rows: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+        in_order = rows.select(*self.labels, *self.measures).orderBy(*self.order)
+        return in_order.limit(check_limit(limit)) if self.is_limited else in_order
+
+    @property
+    def status_keys(self) -> tuple[str, ...]:
+        return tuple(dict.fromkeys((*self.keys, "status_sk")))
 
     @property
     def order(self) -> list[Column]:

@@ -22,17 +22,6 @@ class Folder:
     def exists(self, name: str = ".") -> bool:
         return self._system.exists(self._at(name))
 
-    def sizes(self, subfolder: str) -> dict[str, int]:
-        """Size in bytes of each Parquet file in a subfolder, by its path from this folder."""
-        found = self._system.listStatus(self._at(subfolder))
-        sizes = {status.getPath().getName(): status.getLen() for status in found}
-        return {f"{subfolder}/{name}": size for name, size in sorted(sizes.items()) if name.endswith(".parquet")}
-
-    def names(self, subfolder: str) -> list[str]:
-        if not self.exists(subfolder):
-            return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._at(subfolder)))
-
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:
@@ -60,7 +49,8 @@ class OwnFolder(Folder):
     """A new, uniquely named folder under `parent`: the only kind that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
         self._system.delete(self._hadoop_path(self.path), True)

@@ -19,19 +19,20 @@ def is_small(rows: DataFrame) -> bool:
 
     A source of unknown size is not small. The answer picks between equivalent plans, never results.
     """
-    return _input_bytes(rows) <= small_input_bytes(rows.sparkSession)
+    return input_bytes(rows) <= small_input_bytes(rows.sparkSession)
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:
     """`rows` shared among the cores, ahead of costly work per row. Large inputs have enough splits as they are."""
     if rows.isStreaming:
         return rows
-    spark, size = rows.sparkSession, _input_bytes(rows)
+    spark, size = rows.sparkSession, input_bytes(rows)
     tasks = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
     return rows.repartition(tasks, by) if tasks > 1 and size <= small_input_bytes(spark) else rows
 
 
-def _input_bytes(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all sources that `rows` are computed from. Runs no job."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     # A set, so that a table which the plan reads several times counts once.
     return sum({int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size())})

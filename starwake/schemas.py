@@ -34,13 +34,15 @@ class Table:
     """A table's columns, key first.
 
     `derived` columns are added by the load and are absent from exports of other warehouses.
-    `cluster_by` is the sort order of its files, chosen so that one load touches few of them.
+    `cluster_by` is the sort order of its files, chosen so that one load touches few of them. Rows that
+    differ in the flag `split_by` never share a file.
     """
 
     name: str
     fields: tuple[Field, ...]
     derived: tuple[Field, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    split_by: str | None = None
 
     @property
     def key(self) -> str:
@@ -90,6 +92,19 @@ CHANGE_FEED = Table(
     ),
 )
 
+# Rows with equal topic, msg_partition and msg_offset are copies of one record.
+BROKER_RECORDS = Table(
+    "broker_records",
+    (
+        Field("msg_offset", "bigint", required=True),
+        Field("topic", "string", required=True),
+        Field("msg_partition", "bigint", required=True),
+        Field("msg_key", "string"),
+        Field("msg_value", "string"),
+        Field("record_ts", TIME, required=True),
+    ),
+)
+
 REPORT_REQUESTS = Table(
     "report_requests",
     (
@@ -214,6 +229,7 @@ DIM_CUSTOMER = Table(
     ),
     derived=_VERSION_LINEAGE,
     cluster_by=("is_current", "customer_id", "customer_sk"),
+    split_by="is_current",
 )
 
 DIM_PRODUCT = Table(
@@ -229,6 +245,7 @@ DIM_PRODUCT = Table(
     ),
     derived=_VERSION_LINEAGE,
     cluster_by=("is_current", "product_id", "product_sk"),
+    split_by="is_current",
 )
 
 FACT_ORDERS = Table(

@@ -1,7 +1,8 @@
-"""Read the feed straight from its Kafka topics.
+"""Records of the feed's broker topics, from Kafka or from files, and one order over them.
 
-This needs Spark's Kafka connector on the class path. Records come with a position per partition but none
-across topics, so each batch is put into one order here and numbered on from the warehouse's last seq.
+Records come with a position per partition but none across topics. All that have been fetched are put into one
+order here and numbered on from the warehouse's last seq; only then may they be cut into steps. Reading from
+Kafka needs Spark's Kafka connector on the class path.
 """
 
 from __future__ import annotations
@@ -9,61 +10,89 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwake.functions.times import utc_time
+from starwake.functions.times import epoch_millis, utc_time
 from starwake.operators.history import History
 from starwake.operators.numbering import numbered
 from starwake.schemas import ENTITIES, Table, topic_of
 
-_PARTITION = "concat(topic, '/', partition)"
+# For each "topic/partition": the last `offset` that is done with, and the `clock_ms` that it was ordered by.
+Positions = Mapping[str, Mapping[str, int | None]]
 
+_PARTITION = "concat(topic, '/', msg_partition)"
 
-def broker_options(
-    servers: str, entities: Sequence[Table] = ENTITIES, batch_records: int | None = None
+
+def kafka_options(
+    servers: str, entities: Sequence[Table] = ENTITIES, overrides: Mapping[str, str] | None = None
 ) -> dict[str, str]:
     """Subscribe to the entities' topics from their earliest offsets, and fail rather than skip lost records."""
+    if "maxoffsetspertrigger" in map(str.lower, overrides or ()):
+        raise ValueError("maxOffsetsPerTrigger would cut the topics at different times; limit the step instead")
     return {
         "kafka.bootstrap.servers": servers,
         "subscribe": ",".join(map(topic_of, entities)),
         "startingOffsets": "earliest",
         "failOnDataLoss": "true",
-        **({"maxOffsetsPerTrigger": str(batch_records)} if batch_records else {}),
+        **(overrides or {}),
     }
 
 
-def stream_broker(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
-    return spark.readStream.format("kafka").options(**options).load()
+def from_kafka(fetched: DataFrame) -> DataFrame:
+    """The rows of Spark's Kafka source as broker records."""
+    return fetched.select(
+        F.col("offset").alias("msg_offset"),
+        "topic",
+        F.col("partition").cast("bigint").alias("msg_partition"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("msg_value"),
+        utc_time(F.col("timestamp")).alias("record_ts"),
+    )
+
+
+def beyond(records: DataFrame, saved: Positions) -> DataFrame:
+    """The records that come after the `saved` position of their partition, each once."""
+    last = _position(saved)["offset"]
+    return records.where(last.isNull() | (F.col("msg_offset") > last)).distinct()
 
 
-def beyond_offsets(records: DataFrame, saved: Mapping[str, int]) -> DataFrame:
-    """The records that come after the `saved` last offset of their partition."""
-    last = F.from_json(F.lit(json.dumps(saved)), "map<string, bigint>")[F.expr(_PARTITION)]
-    return records.where(F.col("offset") > F.coalesce(last, F.lit(-1)))
+def positions_at(records: DataFrame, moment_ms: int | None) -> Positions:
+    """The positions from which each partition goes on with its first record stamped after that moment."""
+    is_later = F.lit(True) if moment_ms is None else epoch_millis(F.col("record_ts")) > moment_ms
+    done = F.coalesce(F.min(F.when(is_later, F.col("msg_offset"))) - 1, F.max("msg_offset"))
+    return _per_partition(records, done, F.lit(None))
 
 
-def last_offsets(records: DataFrame) -> dict[str, int]:
-    """The highest offset of each partition: one entry per broker partition, however many records."""
-    return dict(records.groupBy(F.expr(_PARTITION)).agg(F.max("offset")).collect())
+def positions_after(feed: DataFrame) -> Positions:
+    """The positions that these rows of `as_feed` lead to."""
+    return _per_partition(feed, F.max("msg_offset"), F.max("clock_ms"))
 
 
-def as_feed(records: DataFrame, after_seq: int) -> DataFrame:
-    """Broker records as feed rows, numbered on from `after_seq`.
+def as_feed(records: DataFrame, after_seq: int, saved: Positions | None = None) -> DataFrame:
+    """Distinct records with the columns of feed rows added, numbered on from `after_seq`.
 
-    Partitions are interleaved by record time, parents first on a tie. A record's time is first raised to
-    the latest before it in its partition, so a clock that steps back can't reorder one key's changes.
+    Partitions are interleaved by their clocks, parents first on a tie. A partition's clock is the latest time
+    stamp up to the record, so a stamp that steps back can't reorder one key's changes.
     """
+    stamped = records.withColumn("stamp_ms", epoch_millis(F.col("record_ts")))
     timed = (
-        History.of(records, ["topic", "partition"], ["offset"])
-        .greatest("latest_before", "timestamp")
-        .rows.withColumn("ingest_ts", utc_time(F.greatest("timestamp", "latest_before")))
+        History.of(stamped, ["topic", "msg_partition"], ["msg_offset"])
+        .greatest("clock_ms", "stamp_ms")
+        .rows.withColumn("clock_ms", F.greatest("stamp_ms", "clock_ms", _position(saved or {})["clock_ms"]))
     )
     parent_rank = F.array_position(F.lit([topic_of(entity) for entity in ENTITIES]), F.col("topic"))
-    return numbered(timed, ["ingest_ts", parent_rank, "partition", "offset"]).selectExpr(
-        f"{after_seq} + position as seq",
-        "topic",
-        "cast(key as string) as msg_key",
-        "cast(value as string) as msg_value",
-        "ingest_ts",
+    return numbered(timed, ["clock_ms", parent_rank, "msg_partition", "msg_offset"]).selectExpr(
+        f"{after_seq} + position as seq", "record_ts as ingest_ts", "* except (position, record_ts, stamp_ms)"
     )
+
+
+def _position(saved: Positions) -> Column:
+    positions = F.from_json(F.lit(json.dumps(saved)), "map<string, struct<offset: bigint, clock_ms: bigint>>")
+    return positions[F.expr(_PARTITION)]
+
+
+def _per_partition(records: DataFrame, offset: Column, clock_ms: Column) -> Positions:
+    """One entry per broker partition, however many records there are."""
+    rows = records.groupBy(F.expr(_PARTITION)).agg(offset, clock_ms).collect()
+    return {partition: {"offset": last, "clock_ms": clock} for partition, last, clock in rows}

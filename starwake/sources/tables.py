@@ -1,6 +1,7 @@
 """Read the input tables of a data folder, always against their declared schemas.
 
     change_feed.parquet        the change feed
+    broker_records.parquet     records fetched from the broker
     src_<table>.parquet        a snapshot of a source table
     wh_<table>.parquet         an export of a warehouse table
     report_requests.parquet    calls to the reports
@@ -19,7 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from starwake.functions.calendar import DEFAULT_CALENDAR, Calendar
 from starwake.functions.status import status_dimension
 from starwake.runtime.files import Folder
-from starwake.schemas import CHANGE_FEED, DIM_DATE, DIM_ORDER_STATUS, ENTITIES, REPORT_REQUESTS, STAR_TABLES, Table
+from starwake.schemas import (
+    BROKER_RECORDS,
+    CHANGE_FEED,
+    DIM_DATE,
+    DIM_ORDER_STATUS,
+    ENTITIES,
+    REPORT_REQUESTS,
+    STAR_TABLES,
+    Table,
+)
 from starwake.sources.warehouse import Warehouse
 
 FEED_FORMATS = ("parquet", "json", "orc")
@@ -65,14 +75,12 @@ def register_views(star: Star) -> None:
 
 def read_feed(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """The change feed of a data folder, or the feed files that lie at `path` themselves."""
-    folder, name = Folder(spark, path), f"{CHANGE_FEED.name}.{file_format}"
-    reader = spark.read.schema(CHANGE_FEED.schema).options(**FEED_OPTIONS)
-    if folder.exists(name):
-        return reader.load(folder / name, file_format)
-    # Other tables would read as a feed without messages, and a backfill would then empty the warehouse.
-    if file_format != "json" and not set(CHANGE_FEED.columns) <= set(spark.read.load(path, file_format).columns):
-        raise ValueError(f"{path} holds no change feed")
-    return reader.load(path, file_format)
+    return _read_messages(spark, CHANGE_FEED, path, file_format)
+
+
+def read_records(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """As `read_feed`, for records fetched from the broker."""
+    return _read_messages(spark, BROKER_RECORDS, path, file_format)
 
 
 def read_source(spark: SparkSession, data_dir: str, entity: Table) -> DataFrame:
@@ -102,20 +110,26 @@ def append_new(rows: DataFrame, path: str, key: str, split_by: Sequence[str] = (
     return _read_back(rows, path)
 
 
-def replace_partitions(rows: DataFrame, path: str, key: str, split_by: Sequence[str]) -> None:
-    """Write `rows` in place of the partitions that they fall into, leaving all other partitions alone.
-
-    Ranges give every task an equal share and few folders to write to, however many or uneven those are.
-    """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    writer = rows.repartitionByRange(tasks, *split_by, key).write.partitionBy(*split_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+def replace_partitions(rows: DataFrame, path: str, split_by: Sequence[str]) -> None:
+    """Write `rows` in place of the partitions that they fall into, leaving all other partitions alone."""
+    rows.write.partitionBy(*split_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def _read(spark: SparkSession, table: Table, path: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def _read_messages(spark: SparkSession, table: Table, path: str, file_format: str) -> DataFrame:
+    folder, name = Folder(spark, path), f"{table.name}.{file_format}"
+    reader = spark.read.schema(table.schema).options(**FEED_OPTIONS)
+    if folder.exists(name):
+        return reader.load(folder / name, file_format)
+    # Other tables would read as a feed without messages, and a backfill would then empty the warehouse.
+    if file_format != "json" and not set(table.columns) <= set(spark.read.load(path, file_format).columns):
+        raise ValueError(f"{path} holds no {table.name}")
+    return reader.load(path, file_format)
+
+
 def _read_back(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

@@ -1,11 +1,12 @@
 """A folder of Parquet tables that change together or not at all.
 
-    <table>/<write id>/part-*.parquet    data files, never altered once written
-    _commits/<version>.json              the files that make up each table, and the load's progress
+    <table>/<write>/**.parquet     data files, sorted, and never altered once written
+    <table>/<write>/_files.json    their sizes and the ranges of their sort columns
+    _commits/<version>.json        each table's writes, the files since replaced, and the load's progress
 
-Readers only follow commits, so the files of a load that failed halfway are never seen. A commit also
-notes the range of ids in each file. A merge reads only the files that can hold its ids, and writes new
-files only in place of those that do, so its cost follows the batch rather than the table.
+Readers only follow commits, so the files of a load that failed halfway are never seen. A merge reads only the
+files that can hold its ids, and writes new files only in place of those that do, so its cost follows the batch
+rather than the table.
 """
 
 from __future__ import annotations
@@ -13,61 +14,85 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from functools import partial
-from itertools import accumulate
+from functools import lru_cache, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwake.functions.calendar import DEFAULT_CALENDAR, Calendar
-from starwake.functions.search import count_up_to
 from starwake.operators.joins import matching
-from starwake.runtime.files import Folder
+from starwake.runtime.files import Folder, OwnFolder
 from starwake.runtime.session import run_together
-from starwake.runtime.sizing import is_small, small_input_bytes
+from starwake.runtime.sizing import input_bytes, small_input_bytes
 from starwake.schemas import Table
+from starwake.sources.ranges import DataFile, describe_files, file_name, survey
 
-_COMMITS = "_commits"
-_FILE = "substring_index(_metadata.file_path, '/', -3) as file"
+SINGLE_FILE_BYTES = "spark.starwake.singleFileBytes"
+
+_DEFAULT_SINGLE_FILE_BYTES = 32 * 2**20
+# Once a table has this many writes below this size, the next one takes their rows along.
+_MAX_SMALL_WRITES, _SMALL_WRITE_BYTES = 8, 4 * 2**20
+_CACHED_LISTS = 16_384
+_FILE_LIST = "_files.json"
 
 
 @dataclass(frozen=True)
 class Progress:
-    """How far the feed has been applied. It is committed with the tables, so the two never disagree."""
+    """How far the feed has been applied. It is committed with the tables, so the two never disagree.
+
+    Every rebuild starts a new `generation`. `earliest_late` is the lowest seq that came too late to be applied
+    and awaits recovery. `broker_positions` is None until the warehouse follows the broker.
+    """
 
+    generation: str = "first"
+    is_taken_over: bool = False
+    entities: Sequence[str] | None = None
     last_seq: int | None = None
+    last_arrival_ms: int | None = None
     key_offset: int | None = None
-    entities: Sequence[str] | None = None
-    broker_offsets: Mapping[str, int] = field(default_factory=dict)
-
-
-@dataclass(frozen=True)
-class DataFile:
-    """A file's size in bytes and, unless it comes from a small write, its lowest and highest ids."""
-
-    size: int
-    ranges: Mapping[str, Sequence[int]]
+    earliest_late: int | None = None
+    broker_positions: Mapping[str, Mapping[str, int | None]] | None = None
 
 
 @dataclass(frozen=True)
 class Edit:
-    """Add `rows` to a table, in place of the stored rows that match `replaces` on all its columns."""
+    """Add `rows` to a table, in place of the stored rows that match `replaces` on all its columns.
+
+    If those stored rows have been looked up with `Snapshot.located`, passing them as `found` saves a second search.
+    """
 
     table: Table
     rows: DataFrame
     replaces: DataFrame | None = None
+    found: DataFrame | None = None
+
+
+class _Written(NamedTuple):
+    table: Table
+    folder: OwnFolder
+    replaced: set[str]
 
 
 class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.files_of = lru_cache(_CACHED_LISTS)(self._read_file_list)
+
+    def versions(self) -> range:
+        """They are numbered from 1 without gaps, so the last is found by bisection rather than by listing all."""
 
-    def versions(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in self.folder.names(_COMMITS) if name.endswith(".json")]
+        def is_free(version: int) -> bool:
+            return not self.folder.exists(_commit_name(version))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return range(1, bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free))
 
     def latest(self) -> Snapshot:
         """The newest committed state; version 0, with no tables, if there is none."""
@@ -75,24 +100,25 @@ class Warehouse:
         return self.at(versions[-1]) if versions else Snapshot(self)
 
     def caught_up(self, known: Snapshot) -> Snapshot:
-        """As `latest`, but without listing all commits if `known` still is the newest."""
+        """As `latest`, but with a single look at the folder if `known` still is the newest."""
         return self.latest() if self.folder.exists(_commit_name(known.version + 1)) else known
 
     def at(self, version: int) -> Snapshot:
-        commit = json.loads(self.folder.read_text(_commit_name(version)))
-        files = {
-            table: {name: DataFile(**file) for name, file in listed.items()}
-            for table, listed in commit["files"].items()
-        }
+        commit = self._read_commit(version)
         calendar = Calendar(*map(date.fromisoformat, commit["calendar"]))
-        return Snapshot(self, version, files, Progress(**commit["progress"]), calendar)
+        return Snapshot(self, version, version, commit["writes"], Progress(**commit["progress"]), calendar)
+
+    def ancestors(self, version: int) -> Iterator[Snapshot]:
+        """The state that this version was built on, the one that that was built on, and so on to the last rebuild."""
+        while version := self._read_commit(version)["basis"]:
+            yield self.at(version)
 
     def commit(self, draft: Snapshot) -> Snapshot:
         """Make `draft` what readers see. Raises FileExistsError if another writer got there first."""
-        calendar = [draft.calendar.first.isoformat(), draft.calendar.last.isoformat()]
-        commit = json.dumps({"progress": draft.progress, "calendar": calendar, "files": draft.files}, default=asdict)
-        self.folder.publish_text(_commit_name(draft.version + 1), commit)
-        return replace(draft, version=draft.version + 1)
+        calendar, version = [draft.calendar.first.isoformat(), draft.calendar.last.isoformat()], draft.version + 1
+        commit = {"basis": draft.basis, "progress": draft.progress, "calendar": calendar, "writes": draft.writes}
+        self.folder.publish_text(_commit_name(version), json.dumps(commit, default=asdict))
+        return replace(draft, version=version, basis=version)
 
     def retired_files(self, keep: int) -> list[str]:
         """The paths of the files that older versions used and the last `keep` versions don't."""
@@ -106,18 +132,27 @@ class Warehouse:
         retired = used_by(versions[:-keep]) - used_by(versions[-keep:])
         return [self.folder / name for name in sorted(retired)]
 
+    def _read_commit(self, version: int) -> dict:
+        return json.loads(self.folder.read_text(_commit_name(version)))
+
+    def _read_file_list(self, write: str) -> dict[str, DataFile]:
+        listed = json.loads(self.folder.read_text(f"{write}/{_FILE_LIST}"))
+        return {name: DataFile(**file) for name, file in listed.items()}
+
 
 @dataclass(frozen=True)
 class Snapshot:
     """One unchanging state of all tables.
 
-    `inherited` holds the rows of tables that are being taken over from elsewhere. Such a table's first
-    edit copies them in.
+    Its rows carry on from those of the version `basis`, or from nothing if that is 0. `writes` has, for each table
+    and each of its writes, the files of that write that no longer count. `inherited` holds the rows of tables
+    that are being taken over from elsewhere; such a table's first edit copies them in.
     """
 
     warehouse: Warehouse
     version: int = 0
-    files: Mapping[str, Mapping[str, DataFile]] = field(default_factory=dict)
+    basis: int = 0
+    writes: Mapping[str, Mapping[str, Sequence[str]]] = field(default_factory=dict)
     progress: Progress = field(default_factory=Progress)
     calendar: Calendar = DEFAULT_CALENDAR
     inherited: Mapping[str, DataFrame] = field(default_factory=dict)
@@ -126,114 +161,130 @@ class Snapshot:
     def spark(self) -> SparkSession:
         return self.warehouse.spark
 
+    @property
+    def files(self) -> dict[str, dict[str, DataFile]]:
+        """The files of every table, by its name."""
+        return {name: self._files(name) for name in self.writes}
+
     def has(self, table: Table) -> bool:
-        return table.name in self.files or table.name in self.inherited
+        return table.name in self.writes or table.name in self.inherited
 
-    def is_small(self, table: Table) -> bool:
-        if table.name in self.inherited:
-            return is_small(self.inherited[table.name])
-        return sum(file.size for file in self._files(table).values()) <= small_input_bytes(self.spark)
+    def may_have_rows(self, table: Table) -> bool:
+        return bool(self.writes.get(table.name)) or table.name in self.inherited
 
     def table(self, table: Table) -> DataFrame:
         if table.name in self.inherited:
             return self.inherited[table.name]
-        return self._read(table, self._files(table))
+        return self._read(table, self._files(table.name))
 
     def rows_with(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The rows that match one of the `keys` on all its columns. Its first column picks the files to read."""
-        if table.name in self.inherited:
-            return matching(self.inherited[table.name], keys)
-        return matching(self._read(table, _may_hold(self._files(table), keys)), keys)
+        """The rows that match one of the `keys` on all its columns. Files that can't hold any are not opened."""
+        return self.located(table, keys).drop("file")
+
+    def located(self, table: Table, keys: DataFrame, flag: str | None = None) -> DataFrame:
+        """As `rows_with`, with each row's `file`, and only among the rows in which the sort column `flag` is true."""
+        files = {name: file for name, file in self._files(table.name).items() if not flag or file.ranges[flag][1]}
+        names, extent = files, None
+        if sum(file.size for file in files.values()) > small_input_bytes(self.spark):
+            names, extent = survey(files, keys)
+        if names:
+            rows = self._read(table, names).select("*", file_name(table))
+        else:
+            rows = self.inherited.get(table.name, table.empty(self.spark)).selectExpr("*", "string(null) as file")
+        return matching(rows.where(flag or "true"), keys, extent)
 
     def rows_beyond(self, other: Snapshot, table: Table) -> DataFrame:
         """The rows of this state's files that `other` does not share."""
-        return self._read(table, self._files(table).keys() - other._files(table).keys())
+        return self._read(table, self._files(table.name).keys() - other._files(table.name).keys())
 
     def blank(self, calendar: Calendar = DEFAULT_CALENDAR) -> Snapshot:
-        """A state without tables or progress. Committing it, once filled, replaces this one entirely."""
-        return Snapshot(self.warehouse, self.version, calendar=calendar)
+        """A new generation without tables or progress. Committing it, once filled, replaces this state entirely."""
+        return Snapshot(self.warehouse, self.version, progress=Progress(uuid.uuid4().hex), calendar=calendar)
 
     def advanced(self, **progress) -> Snapshot:
         return replace(self, progress=replace(self.progress, **progress))
 
     def edited(self, edits: Iterable[Edit]) -> Snapshot:
         """Write the edits side by side, one per table, and return the state that they lead to, uncommitted."""
-        files = {**self.files, **dict(run_together(self.spark, (partial(self._apply, edit) for edit in edits)))}
-        inherited = {name: rows for name, rows in self.inherited.items() if name not in files}
-        return replace(self, files=files, inherited=inherited)
+        done = run_together(self.spark, (partial(self._apply, edit) for edit in edits))
+        described = done and describe_files({table: self._read_folder(table, folder) for table, folder, _ in done})
+        writes = {**self.writes, **{written.table.name: self._writes_after(written, described) for written in done}}
+        inherited = {name: rows for name, rows in self.inherited.items() if name not in writes}
+        return replace(self, writes=writes, inherited=inherited)
 
     def overwritten(self, contents: Mapping[Table, DataFrame]) -> Snapshot:
         """As `edited`, for tables that are given their whole new contents."""
-        emptied = replace(self, files={**self.files, **{table.name: {} for table in contents}})
+        emptied = replace(self, writes={**self.writes, **{table.name: {} for table in contents}})
         return emptied.edited(Edit(table, rows) for table, rows in contents.items())
 
-    def _files(self, table: Table) -> Mapping[str, DataFile]:
-        return self.files.get(table.name, {})
+    def _files_by_write(self, table_name: str) -> dict[str, dict[str, DataFile]]:
+        def live(write: str, removed: set[str]) -> dict[str, DataFile]:
+            return {name: file for name, file in self.warehouse.files_of(write).items() if name not in removed}
+
+        return {write: live(write, set(removed)) for write, removed in self.writes.get(table_name, {}).items()}
+
+    def _files(self, table_name: str) -> dict[str, DataFile]:
+        return {name: file for files in self._files_by_write(table_name).values() for name, file in files.items()}
 
     def _read(self, table: Table, names: Iterable[str]) -> DataFrame:
         paths = [self.warehouse.folder / name for name in sorted(names)]
         return self.spark.read.schema(table.stored_schema).parquet(*paths) if paths else table.empty(self.spark)
 
-    def _apply(self, edit: Edit) -> tuple[str, dict[str, DataFile]]:
+    def _read_folder(self, table: Table, folder: Folder) -> DataFrame:
+        return self.spark.read.schema(table.stored_schema).parquet(folder.path, recursiveFileLookup=True)
+
+    def _apply(self, edit: Edit) -> _Written:
         table, rows = edit.table, edit.table.conform(edit.rows)
-        rewritten = self._files_to_rewrite(edit)
+        rewritten = self._files_with_replaced_rows(edit)
+        piled_up = self._piled_up_files(table)
+        if piled_up and (rewritten or not rows.isEmpty()):
+            rewritten |= piled_up
         if rewritten or table.name in self.inherited:
             kept = self._read(table, rewritten) if rewritten else self.inherited[table.name]
             if edit.replaces is not None:
                 kept = kept.join(edit.replaces, edit.replaces.columns, "left_anti")
             rows = rows.unionByName(kept)
-        untouched = {name: file for name, file in self._files(table).items() if name not in rewritten}
-        return table.name, {**untouched, **self._write(table, rows)}
-
-    def _files_to_rewrite(self, edit: Edit) -> set[str]:
-        """The files that hold a replaced row, and one task's worth of the smallest, so that those don't pile up."""
-        files, budget = self._files(edit.table), small_input_bytes(self.spark)
-        by_size = sorted(files, key=lambda name: files[name].size)
-        totals = accumulate(files[name].size for name in by_size)
-        smallest = {name for name, total in zip(by_size, totals) if total <= budget}
-        others = {name: file for name, file in files.items() if name not in smallest}
-        candidates = () if edit.replaces is None else _may_hold(others, edit.replaces)
-        if not candidates:
-            return smallest
-        replaced = matching(self._read(edit.table, candidates).selectExpr("*", _FILE), edit.replaces)
-        return smallest | {row.file for row in replaced.select("file").distinct().collect()}
-
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, DataFile]:
-        subfolder, is_clustered = f"{table.name}/{uuid.uuid4().hex}", table.cluster_by and not is_small(rows)
-        if is_clustered:
-            rows = rows.repartitionByRange(*table.cluster_by).sortWithinPartitions(*table.cluster_by)
-        rows.write.parquet(self.warehouse.folder / subfolder)
-        ranges = _id_ranges(self._read(table, [subfolder]), table) if is_clustered else {}
-        sizes = self.warehouse.folder.sizes(subfolder)
-        return {name: DataFile(size, ranges.get(name, {})) for name, size in sizes.items()}
-
-
-def _id_ranges(rows: DataFrame, table: Table) -> dict[str, dict[str, list[int]]]:
-    """For each file, the lowest and highest value of each id that the table is sorted by."""
-    ids = [field.name for field in table.fields if field.name in table.cluster_by and field.type == "bigint"]
-    if not ids:
-        return {}
-    files = rows.selectExpr(*ids, _FILE).groupBy("file").agg(*(F.array(F.min(name), F.max(name)) for name in ids))
-    return {
-        file: {name: ends for name, ends in zip(ids, ranges) if None not in ends} for file, *ranges in files.collect()
-    }
-
-
-def _may_hold(files: Mapping[str, DataFile], keys: DataFrame) -> set[str]:
-    """The files whose range of the first key column is unknown or has one of the keys in it.
-
-    The ends of all ranges cut the ids into stretches, and only the stretches that are hit are collected.
-    """
-    column = keys.columns[0]
-    ranges = {name: file.ranges[column] for name, file in files.items() if column in file.ranges}
-    if not ranges:
-        return set(files)
-    starts = sorted({start for low, high in ranges.values() for start in (low, high + 1) if start < 2**63})
-    stretch = count_up_to(F.col(column), [str(start) for start in starts], "bigint")
-    hit = sorted(starts[passed - 1] for (passed,) in keys.select(stretch).distinct().collect() if passed)
-    missed = {name for name, (low, high) in ranges.items() if bisect_left(hit, low) == bisect_left(hit, high + 1)}
-    return files.keys() - missed
+        return _Written(table, self._write(table, rows), rewritten)
+
+    def _files_with_replaced_rows(self, edit: Edit) -> set[str]:
+        if edit.replaces is None or not self.writes.get(edit.table.name):
+            return set()
+        found = self.located(edit.table, edit.replaces) if edit.found is None else edit.found
+        return {row.file for row in found.select("file").distinct().collect()}
+
+    def _piled_up_files(self, table: Table) -> set[str]:
+        writes = self._files_by_write(table.name).values()
+        small = [files for files in writes if sum(file.size for file in files.values()) < _SMALL_WRITE_BYTES]
+        return set().union(*small) if len(small) >= _MAX_SMALL_WRITES else set()
+
+    def _write(self, table: Table, rows: DataFrame) -> OwnFolder:
+        """Sorted files of adjoining ranges. Rows that fit in one need no sample to draw the ranges, and no shuffle."""
+        folder = OwnFolder(self.spark, self.warehouse.folder / table.name, "write")
+        if input_bytes(rows) <= int(self.spark.conf.get(SINGLE_FILE_BYTES, str(_DEFAULT_SINGLE_FILE_BYTES))):
+            rows = rows.coalesce(1)
+        elif table.cluster_by:
+            rows = rows.repartitionByRange(*table.cluster_by)
+        split = {f"only_{table.split_by}": F.col(table.split_by)} if table.split_by else {}
+        in_order = rows.withColumns(split).sortWithinPartitions(*split, *table.cluster_by or [table.key])
+        in_order.write.partitionBy(*split).parquet(folder.path)
+        return folder
+
+    def _writes_after(self, written: _Written, described: Mapping[str, DataFile]) -> dict[str, list[str]]:
+        """The table's writes that still have a file in use. A new write without rows leaves nothing behind."""
+        table, folder, replaced = written
+        writes = {
+            write: sorted({*self.writes[table.name][write], *files.keys() & replaced})
+            for write, files in self._files_by_write(table.name).items()
+            if files.keys() - replaced
+        }
+        write = f"{table.name}/{folder.name}"
+        files = {name: asdict(file) for name, file in described.items() if name.startswith(write)}
+        if not files:
+            folder.remove()
+            return writes
+        folder.publish_text(_FILE_LIST, json.dumps(files))
+        return {**writes, write: []}
 
 
 def _commit_name(version: int) -> str:
-    return f"{_COMMITS}/{version:012d}.json"
+    return f"_commits/{version:012d}.json"

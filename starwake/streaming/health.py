@@ -30,7 +30,7 @@ _COUNTS = {
 
 def start_monitor(feed: DataFrame, store: Warehouse, interval_seconds: float | None = None) -> StreamingQuery:
     """Keep the `feed_health` table of `store`, a folder of its own, up to date."""
-    return start(feed, store, record_health, interval_seconds)
+    return start(feed, "health", store, record_health, interval_seconds)
 
 
 def record_health(feed: DataFrame, stored: Snapshot) -> Snapshot:

@@ -1,7 +1,8 @@
 """Keep a warehouse, and any reports written in it, up to date while the feed streams in.
 
 Each micro-batch is an ordinary load. The position reached is part of that load's commit, so a batch that
-comes again after a crash changes nothing, and after every batch the tables equal a backfill so far.
+comes again after a crash changes nothing, and after every batch the tables equal a backfill so far. A long
+backlog is committed in steps of about `step_messages`, which are cut by seq and so never change the result.
 """
 
 from __future__ import annotations
@@ -10,16 +11,18 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starwake.plans.load import load
+from starwake.plans.load import load, load_in_steps
+from starwake.plans.recovery import require_none_late
 from starwake.plans.reports import Report
-from starwake.runtime.scratch import scratch_scope, stage
-from starwake.schemas import ENTITIES, Table
+from starwake.runtime.scratch import reusable, scratch_scope, stage
+from starwake.schemas import CHANGE_FEED, DIM_DATE, ENTITIES, LOADED_TABLES, Table
 from starwake.sources import broker
 from starwake.sources.feed import on_topics
 from starwake.sources.warehouse import Snapshot, Warehouse
-from starwake.streaming.runner import start
+from starwake.streaming.runner import MarkedDeliveries, start
 
 
 def start_ingest(
@@ -28,9 +31,22 @@ def start_ingest(
     entities: Sequence[Table] = ENTITIES,
     reports: Sequence[Report] = (),
     interval_seconds: float | None = None,
+    step_messages: int | None = None,
+    deliveries: MarkedDeliveries | None = None,
 ) -> StreamingQuery:
-    """Load a stream of feed rows, which must come in seq order from batch to batch; repeats may come at any time."""
-    return start(feed, warehouse, partial(load, entities=entities, reports=reports), interval_seconds)
+    """Load a stream of feed rows. Deliveries should follow seq order, while repeats may come at any time.
+
+    If a message comes after later ones were loaded, its batch is committed with the message set aside, and the
+    stream then fails with `LateMessages`. It can be started again after `recover`.
+    """
+    _check_step(step_messages)
+
+    def apply(batch: DataFrame, stored: Snapshot) -> Snapshot:
+        messages = deliveries.whole(batch) if deliveries else batch
+        steps = max(1, -(-messages.count() // step_messages)) if step_messages else 1
+        return require_none_late(load_in_steps(messages, stored, steps, entities, reports))
+
+    return start(deliveries.folders(feed) if deliveries else feed, "feed", warehouse, apply, interval_seconds)
 
 
 def start_broker_ingest(
@@ -39,20 +55,59 @@ def start_broker_ingest(
     entities: Sequence[Table] = ENTITIES,
     reports: Sequence[Report] = (),
     interval_seconds: float | None = None,
+    step_messages: int | None = None,
+    source_name: str = "broker",
 ) -> StreamingQuery:
-    """Load a stream of broker records."""
-    return start(records, warehouse, partial(load_records, entities=entities, reports=reports), interval_seconds)
+    """Load a stream of broker records. Each source that a warehouse is fed from needs a `source_name` of its own."""
+    _check_step(step_messages)
+    _saved_positions(warehouse.latest())
+    apply = partial(load_records, entities=entities, reports=reports, step_messages=step_messages)
+    return start(records, source_name, warehouse, apply, interval_seconds)
+
+
+def hand_over(records: DataFrame, stored: Snapshot, after_ms: int | None = None) -> Snapshot:
+    """Store the offsets from which a warehouse that was loaded from files goes on with the broker's `records`.
+
+    Each partition starts at its first record stamped after `after_ms`, which by default is when the last loaded
+    message arrived. A warehouse that has offsets already keeps them.
+    """
+    if stored.progress.broker_positions is not None:
+        return stored
+    after_ms = stored.progress.last_arrival_ms if after_ms is None else after_ms
+    if after_ms is None and any(map(stored.may_have_rows, LOADED_TABLES)):
+        raise ValueError("this warehouse was not loaded from the feed; say up to which time it is complete")
+    positions = broker.positions_at(on_topics(records), after_ms)
+    return stored.warehouse.commit(require_none_late(stored).advanced(broker_positions=positions))
 
 
 def load_records(
-    records: DataFrame, stored: Snapshot, entities: Sequence[Table] = ENTITIES, reports: Sequence[Report] = ()
+    records: DataFrame,
+    stored: Snapshot,
+    entities: Sequence[Table] = ENTITIES,
+    reports: Sequence[Report] = (),
+    step_messages: int | None = None,
 ) -> Snapshot:
-    """Load the broker records beyond the warehouse's saved offsets, and save the new offsets in the same commit."""
-    saved = stored.progress.broker_offsets
+    """Load the broker records beyond the warehouse's saved offsets. Each commit saves the offsets that it reaches."""
+    positions, last_seq = _saved_positions(stored), stored.progress.last_seq or 0
     with scratch_scope(stored.spark):
-        fetched = stage(broker.beyond_offsets(on_topics(records, entities), saved), spark=stored.spark)
-        reached = broker.last_offsets(fetched)
-        if not reached:
+        fetched = stage(broker.beyond(on_topics(records, entities), positions), spark=stored.spark)
+        count = fetched.count()
+        if not count:
             return stored
-        feed = broker.as_feed(fetched, after_seq=stored.progress.last_seq or 0)
-        return load(feed, stored.advanced(broker_offsets={**saved, **reached}), entities, reports)
+        feed, step = reusable(broker.as_feed(fetched, last_seq, positions)), step_messages or count
+        for done in range(last_seq, last_seq + count, step):
+            part = feed.where(F.col("seq").between(done + 1, done + step))
+            positions = {**positions, **broker.positions_after(part)}
+            stored = load(part.select(CHANGE_FEED.columns), stored, entities, reports, positions)
+    return stored
+
+
+def _saved_positions(stored: Snapshot) -> broker.Positions:
+    if stored.progress.broker_positions is None and stored.has(DIM_DATE):
+        raise ValueError("this warehouse was loaded from files and has no starting offsets; hand it over first")
+    return stored.progress.broker_positions or {}
+
+
+def _check_step(step_messages: int | None) -> None:
+    if step_messages is not None and step_messages < 1:
+        raise ValueError(f"a step must have at least one message, not {step_messages}")

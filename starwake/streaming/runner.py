@@ -1,32 +1,64 @@
-"""Read a folder of feed files as a stream, and run a function on each micro-batch."""
+"""Read a folder of arriving files as a stream, and run a function on each micro-batch."""
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starwake.runtime.files import Folder
-from starwake.schemas import CHANGE_FEED
+from starwake.schemas import BROKER_RECORDS, CHANGE_FEED, Table
 from starwake.sources.tables import FEED_OPTIONS
 from starwake.sources.warehouse import Snapshot, Warehouse
 
+_MARKER_POLL_SECONDS = 0.2
+
+
+def stream_feed(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """The feed files under `path`, and those that arrive later. Files must appear whole.
+
+    A batch always has all files that are there, because a file's age says nothing about the seqs in it.
+    """
+    return _stream(spark, CHANGE_FEED, path, file_format)
+
+
+def stream_records(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """As `stream_feed`, for files of broker records."""
+    return _stream(spark, BROKER_RECORDS, path, file_format)
 
-def stream_feed(
-    spark: SparkSession, path: str, file_format: str = "parquet", batch_files: int | None = None
-) -> DataFrame:
-    """The feed files under `path`, oldest first, and those that arrive later. Files must appear whole."""
-    reader = spark.readStream.schema(CHANGE_FEED.schema).options(recursiveFileLookup=True, **FEED_OPTIONS)
-    if batch_files:
-        reader = reader.option("maxFilesPerTrigger", batch_files)
-    # In a data folder the feed may be a single file, which a stream only accepts as a pattern.
-    name = f"{CHANGE_FEED.name}.{file_format}"
-    return reader.load(f"{path}/{{{name}}}" if Folder(spark, path).exists(name) else path, file_format)
+
+@dataclass(frozen=True)
+class MarkedDeliveries:
+    """A feed that arrives in folders of several files, each complete once it holds the file `marker`."""
+
+    marker: str = "_SUCCESS"
+    file_format: str = "parquet"
+    patience_seconds: float = 600
+
+    def folders(self, feed: DataFrame) -> DataFrame:
+        """The folder of each row of `stream_feed`."""
+        return feed.selectExpr("regexp_replace(_metadata.file_path, '/[^/]*$', '') as folder")
+
+    def whole(self, folders: DataFrame) -> DataFrame:
+        """Wait until these folders are complete, and read all their files, also those that the batch didn't list."""
+        spark, deadline = folders.sparkSession, time.monotonic() + self.patience_seconds
+        paths = [unquote(row.folder) for row in folders.distinct().collect()]
+        for path in paths:
+            while not Folder(spark, path).exists(self.marker):
+                if time.monotonic() > deadline:
+                    raise TimeoutError(f"{path} still has no {self.marker}")
+                time.sleep(_MARKER_POLL_SECONDS)
+        reader = spark.read.schema(CHANGE_FEED.schema).options(**FEED_OPTIONS)
+        return reader.load(paths, self.file_format).select(CHANGE_FEED.columns) if paths else CHANGE_FEED.empty(spark)
 
 
 def start(
     stream: DataFrame,
+    name: str,
     warehouse: Warehouse,
     apply: Callable[[DataFrame, Snapshot], Snapshot],
     interval_seconds: float | None = None,
@@ -34,15 +66,28 @@ def start(
     """Call `apply` with each batch and the state that the batch before it committed.
 
     The query looks for new input every `interval_seconds`, or else stops once the present input is drained.
-    Spark records a batch as done only after `apply` returns, so after a crash `apply` may get it again.
+    Spark records a batch as done only after `apply` returns, so after a crash `apply` may get it again. That
+    record belongs to one generation of the warehouse: after a rebuild, all input is offered anew.
     """
     state = warehouse.latest()
+    generation = state.progress.generation
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         nonlocal state
-        state = apply(batch, warehouse.caught_up(state))
+        state = warehouse.caught_up(state)
+        if state.progress.generation != generation:
+            raise RuntimeError("the warehouse has been rebuilt; start the stream again")
+        state = apply(batch, state)
 
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", warehouse.folder / "_stream")
+    checkpoint = warehouse.folder / f"_stream/{generation}/{name}"
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     if interval_seconds is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{round(interval_seconds * 1000)} milliseconds").start()
+
+
+def _stream(spark: SparkSession, table: Table, path: str, file_format: str) -> DataFrame:
+    reader = spark.readStream.schema(table.schema).options(recursiveFileLookup=True, **FEED_OPTIONS)
+    # In a data folder the table may be a single file, which a stream only accepts as a pattern.
+    name = f"{table.name}.{file_format}"
+    return reader.load(f"{path}/{{{name}}}" if Folder(spark, path).exists(name) else path, file_format)

@@ -100,6 +100,15 @@ def random_feed(seed: int, length: int = 900) -> list[Message]:
     return feed
 
 
+def random_records(seed: int, length: int) -> list[tuple]:
+    """A feed dealt over broker partitions at random, with stamps that tie and step back, and records fetched twice."""
+    random, records = Random(seed), []
+    for offset, (_, topic, key, value, arrival) in enumerate(random_feed(seed, length)):
+        partition, stamp = random.randrange(1 + len(topic) % 3), arrival.replace(minute=0, microsecond=0)
+        records += [(3 * offset, topic, partition, key, value, stamp)] * (1 + (offset % 9 == 0))
+    return records
+
+
 def write_awkward_tables(folder: Path, seed: int) -> str:
     """Write a whole data folder and return its path."""
     random = Random(seed)
@@ -141,6 +150,7 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
     )
     tables = {
         "change_feed": (schemas.CHANGE_FEED, sorted(random_feed(seed), key=lambda _: random.random())),
+        "broker_records": (schemas.BROKER_RECORDS, random_records(seed, 1200)[700:]),
         "src_customers": (
             schemas.CUSTOMERS,
             [
@@ -191,7 +201,9 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
 
 def write_empty_tables(folder: Path) -> str:
     prefixes = {
-        "": (schemas.CHANGE_FEED, schemas.REPORT_REQUESTS), "src_": schemas.ENTITIES, "wh_": schemas.LOADED_TABLES
+        "": (schemas.CHANGE_FEED, schemas.BROKER_RECORDS, schemas.REPORT_REQUESTS),
+        "src_": schemas.ENTITIES,
+        "wh_": schemas.LOADED_TABLES,
     }
     for prefix, tables in prefixes.items():
         for table in tables:

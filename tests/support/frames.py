@@ -17,10 +17,12 @@ from starwake.operators.joins import BROADCAST_KEYS
 from starwake.operators.slicing import SLICE_ROWS
 from starwake.runtime.sizing import SMALL_INPUT_BYTES
 from starwake.schemas import MONEY, TIME
+from starwake.sources.warehouse import SINGLE_FILE_BYTES
 
 # Send even a few rows down the paths that are meant for huge inputs.
 AT_SCALE = {
     SMALL_INPUT_BYTES: "0",
+    SINGLE_FILE_BYTES: "0",
     SLICE_ROWS: "7",
     BROADCAST_KEYS: "40",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

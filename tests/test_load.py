@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import chain, pairwise
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -27,7 +28,6 @@ from starwake.schemas import (
     ORDER_ITEMS,
     ORDERS,
     PRODUCTS,
-    REJECTED_MESSAGES,
     SKIPPED_ORDERS,
     STAR_TABLES,
     WAITING_LINES,
@@ -58,7 +58,7 @@ def test_after_each_of_several_overlapping_loads_the_tables_equal_the_model(spar
 def test_a_backlog_can_be_committed_in_steps(spark, warehouse):
     feed = random_feed(seed=10, length=200)
     loaded = load_in_steps(feed_frame(spark, feed), warehouse.latest(), steps=3)
-    assert warehouse.versions() == [1, 2, 3]
+    assert list(warehouse.versions()) == [1, 2, 3]
     Model(feed).assert_matches(loaded)
 
 
@@ -136,13 +136,33 @@ def test_a_second_backfill_replaces_and_a_repeated_load_does_nothing(spark, ware
     Model(feed).assert_matches(rebuilt)
 
 
-def test_a_message_that_misses_its_turn_is_quarantined_once(spark, warehouse):
+def test_a_merge_opens_no_file_of_closed_versions(spark, any_scale, warehouse):
     feed = Feed()
-    seqs = [feed.customer(customer_id) for customer_id in (1, 2, 3)]
-    for batch in (feed[::2], feed, feed):
-        loaded = load(feed_frame(spark, batch), warehouse.latest(), [CUSTOMERS])
-    assert_same_rows(loaded.table(REJECTED_MESSAGES).select("seq", "reason"), [(seqs[1], "arrived_late")])
-    assert_same_rows(loaded.table(DIM_CUSTOMER).select("customer_id"), [(1,), (3,)])
+    for price in range(40):
+        feed.product(1 + price % 2, str(price))
+    before = backfill(feed_frame(spark, feed[:-1]), warehouse, [PRODUCTS])
+    closed = {name for name, file in before.files[DIM_PRODUCT.name].items() if file.ranges["is_current"][0] == 0}
+    for name in closed:
+        # Deliberately corrupted, so that reading it would fail.
+        Path(warehouse.folder / name).write_bytes(b"not Parquet")
+    after = load(feed_frame(spark, feed), before, [PRODUCTS])
+    assert closed and closed < after.files[DIM_PRODUCT.name].keys()
+    current = after.located(DIM_PRODUCT, frame(spark, "product_id bigint", [(1,), (2,)]), flag="is_current")
+    assert_same_rows(current.select("product_id", "unity_price"), [(1, 38), (2, 39)])
+
+
+def test_a_merge_leaves_alone_the_tables_that_it_does_not_touch(spark, warehouse):
+    feed = Feed()
+    feed.customer(1)
+    feed.product(1)
+    feed.order(1)
+    feed.line(1)
+    feed.line(2, product_id=9)
+    feed.line(3)
+    before = backfill(feed_frame(spark, feed[:-1]), warehouse)
+    after = load(feed_frame(spark, feed[-1:]), before)
+    changed = {name for name, files in after.files.items() if files != before.files[name]}
+    assert changed == {"fact_order_items", "taken_messages"}
 
 
 def test_taking_over_keeps_stored_keys_and_avoids_dangling_ones(spark, awkward_dir, warehouse):

@@ -4,27 +4,40 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import UTC, timedelta
+from itertools import chain
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starwake.plans.live_reports import live_report
-from starwake.plans.load import load
+from starwake.functions.status import STATUS_FILTERS
+from starwake.plans.live_reports import kept_figures, live_report
+from starwake.plans.load import backfill, load, load_in_steps
 from starwake.plans.reports import REPORTS, TOP_CUSTOMERS
-from starwake.schemas import CHANGE_FEED, CUSTOMERS, FACT_ORDER_ITEMS, FEED_HEALTH, ORDERS, TOPIC_PREFIX
+from starwake.schemas import (
+    BROKER_RECORDS,
+    CHANGE_FEED,
+    CUSTOMERS,
+    DIM_CUSTOMER,
+    FACT_ORDER_ITEMS,
+    FEED_HEALTH,
+    ORDERS,
+    TOPIC_PREFIX,
+    WAREHOUSE_TABLES,
+)
 from starwake.sources import broker
 from starwake.sources.feed import changes
-from starwake.sources.warehouse import Warehouse
+from starwake.sources.warehouse import SINGLE_FILE_BYTES, Warehouse
 from starwake.streaming.health import record_health, start_monitor
-from starwake.streaming.ingest import load_records, start_broker_ingest, start_ingest
-from starwake.streaming.runner import stream_feed
-from tests.support.awkward import random_feed
-from tests.support.frames import assert_same_rows, frame, rows_of, write_file
+from starwake.streaming.ingest import hand_over, load_records, start_broker_ingest, start_ingest
+from starwake.streaming.runner import MarkedDeliveries, stream_feed, stream_records
+from tests.support.awkward import random_feed, random_records
+from tests.support.frames import assert_same_rows, frame, rows_of, settings, write_file
 from tests.support.messages import START, Feed, feed_frame
 from tests.support.model import Model, decode
 
-RECORD = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+KAFKA_ROW = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+RECORD = BROKER_RECORDS.schema
 
 
 class CrashingWarehouse(Warehouse):
@@ -43,10 +56,8 @@ class CrashingWarehouse(Warehouse):
 def as_records(feed, seconds) -> list[tuple]:
     offsets, records = Counter(), []
     for message, second in zip(feed, seconds):
-        sent_at = START.replace(tzinfo=UTC) + timedelta(seconds=second)
-        records.append(
-            (message.msg_key.encode(), message.msg_value.encode(), message.topic, 0, offsets[message.topic], sent_at)
-        )
+        sent_at = START + timedelta(seconds=second)
+        records.append((offsets[message.topic], message.topic, 0, message.msg_key, message.msg_value, sent_at))
         offsets[message.topic] += 1
     return records
 
@@ -88,7 +99,7 @@ def test_a_restart_after_a_crash_loses_and_doubles_nothing(spark, tmp_path, ware
 
     drain(warehouse)
     assert drain(warehouse) == 0
-    assert warehouse.versions() == [1, 2]
+    assert list(warehouse.versions()) == [1, 2]
     Model(feed).assert_matches(warehouse.latest())
     assert rows_of(live_report(warehouse.latest(), TOP_CUSTOMERS)) == rows_of(TOP_CUSTOMERS.run(warehouse.latest()))
 
@@ -125,7 +136,7 @@ def test_the_monitor_counts_each_message_once_in_any_order(spark, any_scale, tmp
         return len(messages), outcomes["change"], deletes, outcomes["tombstone"], rejected, max(lags, default=None)
 
     assert_same_rows(warehouse.latest().table(FEED_HEALTH), ((*hour, *figures(found)) for hour, found in hours.items()))
-    assert warehouse.versions() == [1, 2]
+    assert list(warehouse.versions()) == [1, 2]
 
 
 def test_the_monitor_refuses_a_loaded_warehouse(spark, warehouse):
@@ -140,13 +151,13 @@ def test_broker_records_keep_their_partition_order_and_put_parents_first(spark,
     feed.customer(1)
     feed.order(1, status="COMPLETED")
     feed.product(1)
-    records = frame(spark, RECORD, as_records(feed, seconds=[5, 5, 5, 2, 9]))
-    expected = [(101 + place, *feed[index][1:4]) for place, index in enumerate([2, 1, 3, 0, 4])]
-    result = broker.as_feed(records, after_seq=100)
-    assert_same_rows(result.drop("ingest_ts"), expected)
-    assert {
-        time - START for (time,) in rows_of(result.select("ingest_ts"))
-    } == {timedelta(seconds=5), timedelta(seconds=9)}
+    seconds = [5, 5, 5, 2, 9]
+    records = frame(spark, RECORD, as_records(feed, seconds))
+    expected = [
+        (101 + place, *feed[index][1:4], START + timedelta(seconds=seconds[index]))
+        for place, index in enumerate([2, 1, 3, 0, 4])
+    ]
+    assert_same_rows(broker.as_feed(records, after_seq=100).select(CHANGE_FEED.columns), expected)
 
 
 def test_broker_ingest_resumes_at_the_offsets_saved_in_the_warehouse(spark, tmp_path, warehouse):
@@ -159,20 +170,127 @@ def test_broker_ingest_resumes_at_the_offsets_saved_in_the_warehouse(spark, tmp_
     records = as_records(feed, seconds=range(5))
     for delivery in (records[:4], records[:3] + records[4:]):
         write_file(inbox, RECORD, delivery)
-        start_broker_ingest(spark.readStream.schema(RECORD).parquet(str(inbox)), warehouse).awaitTermination()
+        start_broker_ingest(stream_records(spark, str(inbox)), warehouse).awaitTermination()
     state = warehouse.latest()
     assert_same_rows(state.table(FACT_ORDER_ITEMS).select("order_item_id", "status_sk"), [(1, 4)])
-    assert (state.progress.last_seq, state.progress.broker_offsets[f"{TOPIC_PREFIX}orders/0"]) == (5, 1)
+    assert (state.progress.last_seq, state.progress.broker_positions[f"{TOPIC_PREFIX}orders/0"]["offset"]) == (5, 1)
     assert load_records(frame(spark, RECORD, records), state) == state
 
 
 def test_the_broker_is_read_from_the_earliest_offsets_of_the_four_topics():
     # The address is made up for the test.
-    options = broker.broker_options("broker.invalid:9092", batch_records=500)
+    options = broker.kafka_options("broker.invalid:9092")
     assert [topic.removeprefix(TOPIC_PREFIX) for topic in options["subscribe"].split(",")] == [
         "customers",
         "products",
         "orders",
         "order_items",
     ]
-    assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("earliest", "500")
+    assert options["startingOffsets"] == "earliest"
+    with pytest.raises(ValueError, match="different times"):
+        broker.kafka_options("broker.invalid:9092", overrides={"maxOffsetsPerTrigger": "500"})
+
+
+def test_kafka_rows_become_broker_records(spark):
+    records = broker.from_kafka(frame(spark, KAFKA_ROW, [(b"k", None, "t", 2, 7, START.replace(tzinfo=UTC))]))
+    assert records.dtypes == frame(spark, RECORD, []).dtypes
+    assert_same_rows(records, [(7, "t", 2, "k", None, START)])
+
+
+@pytest.mark.parametrize(("step_messages", "commits"), [(None, 1), (100, 3)])
+def test_interleaved_files_give_the_uncut_result_at_any_step_size(spark, tmp_path, warehouse, step_messages, commits):
+    feed = random_feed(seed=12)[:280]
+    for part in reversed(range(4)):
+        write_file(tmp_path / "inbox", CHANGE_FEED.schema, feed[part::4])
+    start_ingest(stream_feed(spark, str(tmp_path / "inbox")), warehouse, step_messages=step_messages).awaitTermination()
+    assert len(warehouse.versions()) == commits
+    Model(feed).assert_matches(warehouse.latest())
+
+
+def test_uneven_broker_backlogs_give_the_uncut_result_in_steps_and_after_a_crash(spark, tmp_path, warehouse):
+    records = frame(spark, RECORD, random_records(seed=13, length=200))
+    uncut = load_records(records, Warehouse(spark, str(tmp_path / "uncut")).latest())
+    with pytest.raises(RuntimeError, match="power cut"):
+        load_records(records, CrashingWarehouse(warehouse, after_commit=True).latest(), step_messages=70)
+    stepped = load_records(records, warehouse.latest(), step_messages=120)
+    assert stepped.version >= 3 and stepped.progress == uncut.progress
+    for table in WAREHOUSE_TABLES:
+        assert_same_rows(stepped.table(table), rows_of(uncut.table(table)))
+
+
+def test_after_a_rebuild_the_stream_offers_its_files_again(spark, tmp_path, warehouse):
+    feed, inbox = Feed(), tmp_path / "inbox"
+    for customer_id in range(1, 5):
+        feed.customer(customer_id)
+
+    def deliver(messages) -> None:
+        write_file(inbox, CHANGE_FEED.schema, messages)
+        start_ingest(stream_feed(spark, str(inbox)), warehouse, [CUSTOMERS]).awaitTermination()
+
+    deliver(feed[:3])
+    backfill(feed_frame(spark, feed[:1]), warehouse, [CUSTOMERS])
+    deliver(feed[3:])
+    assert_same_rows(warehouse.latest().table(DIM_CUSTOMER).select("customer_id"), [(1,), (2,), (3,), (4,)])
+
+
+def test_a_delivery_that_is_listed_halfway_is_read_whole_once_it_is_marked(spark, tmp_path, warehouse):
+    feed, delivery = Feed(), tmp_path / "in box" / "first"
+    feed.customer(1)
+    feed.customer(2)
+
+    def drain() -> None:
+        rows, marked = stream_feed(spark, str(delivery.parent)), MarkedDeliveries(patience_seconds=0)
+        start_ingest(rows, warehouse, [CUSTOMERS], deliveries=marked).awaitTermination()
+
+    write_file(delivery, CHANGE_FEED.schema, feed[1:])
+    with pytest.raises(StreamingQueryException, match="still has no _SUCCESS"):
+        drain()
+    write_file(delivery, CHANGE_FEED.schema, feed[:1])
+    (delivery / "_SUCCESS").touch()
+    drain()
+    assert len(warehouse.versions()) == 1
+    Model(feed).assert_matches(warehouse.latest())
+
+
+def test_a_backfilled_warehouse_follows_the_broker_only_after_a_hand_over(spark, warehouse):
+    feed = Feed()
+    for name in ("first", "archived", "new", "new but stamped early"):
+        feed.customer(1, customer_name=name)
+    records = frame(spark, RECORD, as_records(feed, seconds=[0, 60, 61, 5]))
+    backfilled = backfill(feed_frame(spark, feed[:2]), warehouse, [CUSTOMERS])
+    with pytest.raises(ValueError, match="no starting offsets"):
+        load_records(records, backfilled, [CUSTOMERS])
+
+    hand_over(records, backfilled)
+    consumed = load_records(records, warehouse.latest(), [CUSTOMERS])
+    assert_same_rows(
+        consumed.table(DIM_CUSTOMER).select("customer_sk", "customer_name"),
+        [(10, "first"), (20, "archived"), (21, "new"), (22, "new but stamped early")],
+    )
+    assert load_records(records, hand_over(records, consumed), [CUSTOMERS]) == consumed
+    with pytest.raises(ValueError, match="follows the broker"):
+        load(feed_frame(spark, feed), consumed, [CUSTOMERS])
+
+
+def test_kept_reports_answer_every_filter_and_limit_without_the_facts(spark, warehouse):
+    state = load_in_steps(feed_frame(spark, random_feed(14, 500)), warehouse.latest(), 3, reports=[*REPORTS.values()])
+    for report in REPORTS.values():
+        for limit, status in enumerate(STATUS_FILTERS, 1):
+            kept = live_report(state, report, status, limit)
+            assert rows_of(kept) == rows_of(report.run(state, status, limit))
+            assert all("/kept_" in path for path in kept.inputFiles())
+
+
+def test_one_message_rewrites_one_file_of_one_kept_report(spark, warehouse):
+    feed = Feed()
+    for key in range(1_500):
+        feed.customer(key)
+        feed.order(key, customer_id=key)
+    feed.customer(700, customer_name="renamed")
+    with settings(spark, {SINGLE_FILE_BYTES: "0", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        before = load(feed_frame(spark, feed[:-1]), warehouse.latest(), [CUSTOMERS, ORDERS], [*REPORTS.values()])
+    after = load(feed_frame(spark, feed[-1:]), before, [CUSTOMERS, ORDERS])
+    old, new = ({name for name in chain(*state.files.values()) if "kept_" in name} for state in (before, after))
+    assert len(before.files["kept_customers"]) == 8
+    assert [name.split("/")[0] for name in old ^ new] == ["kept_customers"] * 2
+    assert kept_figures(TOP_CUSTOMERS, after).count() == 1_499

@@ -71,6 +71,33 @@ def test_small_files_do_not_pile_up(spark, warehouse):
     assert state.table(STOCK).count() == 20
 
 
+def test_even_the_smallest_write_is_sorted_and_has_its_ranges(spark, warehouse):
+    state = warehouse.latest().edited([Edit(STOCK, frame(spark, STOCK.schema, [(7, "a"), (-2, "b"), (3, "c")]))])
+    assert [file.ranges for file in state.files["stock"].values()] == [{"id": [-2, 7]}]
+    assert [row.id for row in state.table(STOCK).collect()] == [-2, 3, 7]
+
+
+def test_an_edit_that_changes_nothing_writes_nothing(spark, any_scale, warehouse):
+    before = warehouse.latest().edited([Edit(STOCK, labelled(spark, 0, 100, "old").where("id != 50"))])
+    on_disk = set(Path(warehouse.folder.path).rglob("*"))
+    assert before.edited([Edit(STOCK, labelled(spark, 0, 0, "new"), spark.range(50, 51))]) == before
+    assert set(Path(warehouse.folder.path).rglob("*")) == on_disk
+
+
+def test_a_commit_names_only_the_files_that_were_replaced(spark, at_scale, warehouse):
+    changed = labelled(spark, 5, 6, "new")
+    first = warehouse.commit(warehouse.latest().edited([Edit(STOCK, labelled(spark, 0, 20_000, "old"))]))
+    warehouse.commit(first.edited([Edit(STOCK, changed, changed.select("id"))]))
+    commits = sorted(Path(warehouse.folder.path).glob("_commits/*.json"))
+    assert [commit.read_text().count(".parquet") for commit in commits] == [0, 1]
+
+
+def test_the_latest_version_is_found_without_a_listing(warehouse):
+    for count in range(10):
+        assert list(warehouse.versions()) == list(range(1, count + 1))
+        warehouse.commit(warehouse.latest())
+
+
 def test_a_scope_removes_its_own_scratch_files_and_no_others(spark):
     shared = Path(spark.conf.get(SHARED_FOLDER))
     outside = stage(spark.range(3))
