@@ -9,9 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.cli import JOBS
+from starwake.operators.history import History
 from starwake.operators.joins import lookup, matching
+from starwake.plans import feed_upkeep
+from starwake.plans.dashboards import wide_lines
+from starwake.plans.listing import warehouse_listing
+from starwake.plans.quality import broken_foreign_keys
+from starwake.runtime.scratch import stage
+from starwake.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER_ITEMS, FACT_ORDERS
+from starwake.sources.tables import ExportedStar, read_feed
 from tests.support.frames import settings
 
+LOW_SKEW_LIMITS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+}
+
 
 @pytest.fixture
 def explain(capsys):
@@ -48,11 +61,7 @@ def test_decoding_stays_in_the_jvm_and_no_filter_parses_again(spark, data_dir, e
 
 def test_a_lookup_lets_adaptive_execution_split_a_hot_key(spark, at_scale, explain):
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, id, -1) as key", "xxhash64(id) as value")
-    lowered = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-    }
-    with settings(spark, lowered):
+    with settings(spark, LOW_SKEW_LIMITS):
         joined = lookup(rows, rows.groupBy("key").agg(F.min("value").alias("lowest")), "key")
         assert len(joined.collect()) == 90_000
     assert "skew=true" in explain(joined)
@@ -61,3 +70,48 @@ def test_a_lookup_lets_adaptive_execution_split_a_hot_key(spark, at_scale, expla
 @pytest.mark.parametrize(("keys", "is_broadcast"), [(40, True), (41, False)])
 def test_keys_are_only_broadcast_up_to_the_limit(spark, at_scale, explain, keys, is_broadcast):
     assert ("Broadcast" in explain(matching(spark.range(1000), spark.range(keys)))) == is_broadcast
+
+
+def steps(plan: str, name: str) -> list[str]:
+    return re.findall(rf"^\(\d+\) {name}.*(?:\n.+)*", plan, re.MULTILINE)
+
+
+def test_routing_parses_before_any_shuffle_and_moves_each_text_once(spark, at_scale, awkward_dir, explain):
+    feed = read_feed(spark, awkward_dir)
+    aside = feed_upkeep.set_aside(feed)
+    assert not steps(explain(aside), "Exchange")
+    routed = explain(feed_upkeep.routed(feed, stage(aside)))
+    assert len(steps(routed, "Exchange")) == 1 and "from_json" not in routed
+    assert "msg_value" not in explain(feed_upkeep.outcome_counts(feed, stage(aside)))
+
+
+def test_compaction_reads_and_moves_each_text_once_and_joins_nothing(spark, at_scale, awkward_dir, explain):
+    plan = explain(feed_upkeep.compacted(read_feed(spark, awkward_dir)))
+    assert ["msg_value" in scan for scan in steps(plan, "Scan")] == [True, False]
+    assert len(steps(plan, "Exchange")) == 2 and "Join" not in plan
+
+
+def test_only_the_lines_of_overdue_orders_are_summed(spark, at_scale, awkward_dir, explain):
+    plan = explain(JOBS["overdue_open_orders"](spark, awkward_dir))
+    assert plan.index("Join type: LeftSemi") < plan.index("partial_sum")
+
+
+def test_looking_along_a_sliced_history_again_adds_no_scan_and_no_shuffle(spark, at_scale, explain):
+    history = History.of(spark.range(300).selectExpr("id % 2 as key", "id"), ["key"], ["id"])
+    plan = explain(history.previous("earlier", "id").where("id % 3 = 0").following("later", "id").rows)
+    assert history.slicing and len(steps(plan, "Range")) == len(steps(plan, "Exchange")) == 1
+
+
+@pytest.mark.parametrize(("plan", "joins"), [(wide_lines, 3), (broken_foreign_keys, 3), (warehouse_listing, 2)])
+def test_every_join_on_a_hot_key_is_split(spark, at_scale, tmp_path, explain, plan, joins):
+    def hot(column: str) -> str:
+        return f"if(pmod(hash(id, '{column}'), 4) = 0, id, 1) as {column}"
+
+    links = {FACT_ORDERS: ["customer_sk"], FACT_ORDER_ITEMS: ["order_id", "customer_sk", "product_sk"]}
+    for table in (DIM_CUSTOMER, DIM_PRODUCT, *links):
+        rows = spark.range(40_000).selectExpr(f"id as {table.key}", *map(hot, links.get(table, ())))
+        rows.write.parquet(str(tmp_path / f"wh_{table.name}.parquet"))
+    with settings(spark, LOW_SKEW_LIMITS):
+        result = plan(ExportedStar(spark, str(tmp_path)))
+        result.collect()
+    assert len(steps(explain(result), r"\w+Join\(skew=true\)")) == joins
