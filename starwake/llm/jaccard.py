@@ -3,8 +3,9 @@
 Comparing whole size bands would be quadratic, so each band is first divided without losing a link:
 
 1. Every text gets keys in its band, such that linked texts share one (`Similarity.meeting_keys`).
-2. The texts with one key follow the lowest id among them. All followers of one text in one band are a
-   *circle*, so a family of near copies meets a few times rather than once per key. Equal sets send one member.
+2. The texts with one key follow the lowest id among them. All followers of one text in one band are a *circle*,
+   which joins the circle of the text that its leader follows most. So a family of near copies meets once or
+   twice rather than once per key. Equal sets send one member.
 3. A circle is cut into blocks of bounded size, and a *tile* is one block or a pair of them. In a tile, bit counts
    bound each overlap before sorted arrays are intersected (`Similarity.connect`). A tile returns a spanning
    forest of its links, never pairs.
@@ -61,7 +62,8 @@ def near_duplicate_groups(
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
     with scratch_scope(docs.sparkSession):
         profiles, repeats = _take_stock(docs, similarity)
-        members = _circle_members(_followers(docs, similarity, repeats, tiling.frequent_keys), profiles, tiling)
+        followers = stage(_followers(docs, similarity, repeats, tiling.frequent_keys))
+        members = _circle_members(_circles(followers), profiles, tiling)
         roots = _roots(docs, members, similarity).withColumnRenamed("node", "original")
         groups = lookup(profiles, roots, "original").selectExpr("doc_id", "size", "coalesce(root, original) as node")
         return write_table(_one_row_per_id(stage(groups)), new_folder(docs.sparkSession, "near-duplicates"))
@@ -97,13 +99,14 @@ def _take_stock(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     )
     stock = stage(map_texts(docs, ["doc_id"], schema, describe))
     sets = stock.select(F.inline("sets"))
-    originals = sets.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("original"))
-    profiles = lookup(sets, originals, "digest").selectExpr("doc_id", "size", "coalesce(original, doc_id) as original")
+    originals = stage(sets.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("original")))
+    original = F.coalesce("original", "doc_id").alias("original")
+    profiles = sets.join(originals, "digest", "left").select("doc_id", "size", original)
     return stage(profiles), stock.select(F.inline("repeats"))
 
 
 def _followers(docs: DataFrame, similarity: Similarity, repeats: DataFrame, frequent_keys: int) -> DataFrame:
-    """(band, leader, doc_id) for every key that a text shares with its leader, and for the leaders themselves.
+    """(band, leader, doc_id, keys): how many keys each text has in which another one leads.
 
     A key that is not among the frequent ones has no more uses than the last of those, plus one per slice.
     """
@@ -132,21 +135,30 @@ def _followers(docs: DataFrame, similarity: Similarity, repeats: DataFrame, freq
     return (
         keyed.withColumn("leader", leader)
         .where("leader != doc_id")
-        .selectExpr(f"key & {2**BAND_BITS - 1} as band", "leader", "explode(array(leader, doc_id)) as doc_id")
-        .distinct()
+        .groupBy(F.expr(f"key & {2**BAND_BITS - 1} as band"), "leader", "doc_id")
+        .agg(F.count("*").alias("keys"))
     )
 
 
-def _circle_members(followers: DataFrame, profiles: DataFrame, tiling: Tiling) -> DataFrame:
+def _circles(followers: DataFrame) -> DataFrame:
+    """(band, leader, doc_id), leaders included. A circle moves one step only, so chains don't run together."""
+    homes = followers.groupBy("band", "doc_id").agg(F.expr("min_by(leader, struct(-keys, leader)) as home"))
+    return lookup(followers, homes.withColumnRenamed("doc_id", "leader"), _CIRCLE).selectExpr(
+        "band", "coalesce(home, leader) as leader", "explode(array(leader, doc_id)) as doc_id"
+    )
+
+
+def _circle_members(circles: DataFrame, profiles: DataFrame, tiling: Tiling) -> DataFrame:
     """The originals in each circle of several, with the share of a block that each fills and the `blocks` needed."""
     load = F.greatest(F.max("size") / tiling.block_shingles, F.lit(1 / tiling.block_docs))
     members = stage(
-        followers.join(profiles, "doc_id")
+        circles.distinct()
+        .join(profiles, "doc_id")
         .groupBy(*_CIRCLE, F.col("original").alias("doc_id"))
         .agg(F.least(load, F.lit(1.0)).alias("load"))
     )
-    circles = members.groupBy(*_CIRCLE).agg(F.count("*").alias("members"), F.ceil(F.sum("load")).alias("blocks"))
-    return stage(lookup(members, circles.where("members > 1").drop("members"), _CIRCLE, "inner"))
+    totals = members.groupBy(*_CIRCLE).agg(F.count("*").alias("members"), F.ceil(F.sum("load")).alias("blocks"))
+    return stage(lookup(members, totals.where("members > 1").drop("members"), _CIRCLE, "inner"))
 
 
 def _roots(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
