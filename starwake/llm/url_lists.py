@@ -4,10 +4,11 @@ A list is a log of dated events (list_name, pattern, action, effective_at, expir
 a pattern on the list, and `remove` takes it off. A pattern is a host, which covers its subdomains, and may go on
 with whole path segments, as in `example.org/forum`.
 
-The events become validity intervals. A capture is expanded into the patterns that could cover it, and those that
-were ever listed are looked up in time: captures and intervals are sorted into one sequence per entry, where each
-capture takes the interval that began last before it. That costs their sum and never their product, and the
-sequence of a hot host is cut into slices.
+The events become validity intervals, and a capture is expanded into the patterns that could cover it. The as-of
+join between them is a join on equal keys. Each interval is filed in the one or two cells that it touches on a
+time grid as coarse as it is long, and a capture looks into its own cell of each grid that its pattern uses. An
+entry's intervals don't overlap, so a cell holds only a few of them: the work follows captures plus intervals,
+never their product. No step needs the captures of one host together, so a hot host is shared among tasks.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwake.functions.times import epoch_millis
 from starwake.operators.history import History
-from starwake.operators.joins import lookup
 from starwake.runtime.scratch import stage
 
 # From the weakest to the strongest: of one entry's events at the same moment, the strongest holds.
@@ -25,6 +26,8 @@ VERDICT_COLUMNS = ("verdict", "list_name", "pattern", "valid_from", "valid_to")
 
 _ENTRY = ["pattern", "list_name"]
 _VISIT = ["address", "fetched_at"]
+# Each grid's cells are eight times as long as those of the one before. An open interval is filed as ending here.
+_GRID_STEP_BITS, _NEVER_MS = 3, 2**58
 # An optional scheme and user, the host (1), an optional port, and the path (2).
 _URL = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?+(?:[^/?#]*@)?(\[[0-9a-f:.]+\]|[^\s/?#:@]+)(?::\d*)?(/[^?#]*|)(?:[?#]|$)"
 
@@ -102,17 +105,25 @@ def address(url: Column) -> Column:
 
 def _active_entries(visits: DataFrame, intervals: DataFrame) -> DataFrame:
     """The as-of join: each visit with every interval that covers its address and holds its time."""
-    entries = intervals.select(_ENTRY).distinct()
-    probes = stage(lookup(_with_covering_patterns(visits, intervals), entries, "pattern", "inner"))
-    sequence = probes.selectExpr("*", "fetched_at as moment", "true as is_visit").unionByName(
-        intervals.selectExpr(*_ENTRY, "valid_from as moment", "false as is_visit", "struct(*) as interval"),
-        allowMissingColumns=True,
-    )
+    time_type = dict(visits.dtypes)["fetched_at"]
+
+    def millis(name: str) -> Column:
+        time = F.col(name).cast(time_type)
+        return F.unix_millis(time) if time_type == "timestamp" else epoch_millis(time)
+
+    def cell(time: Column) -> Column:
+        return F.call_function("shiftright", time, F.col("grid"))
+
+    start, end = millis("valid_from"), F.coalesce(millis("valid_to"), F.lit(_NEVER_MS))
+    grid = F.ceil(F.length(F.bin(end - start)) / _GRID_STEP_BITS).cast("int") * _GRID_STEP_BITS
+    filed = intervals.withColumn("grid", grid).withColumn("cell", F.explode(F.sequence(cell(start), cell(end))))
+    grids, time = stage(filed.select("pattern", "grid").distinct()), F.col("fetched_at")
     return (
-        History.of(sequence, _ENTRY, ["moment", "is_visit"], tiebreak="xxhash64(address)")
-        .nearest("latest", "`interval`")
-        .rows.where("is_visit and latest is not null and (latest.valid_to is null or fetched_at < latest.valid_to)")
-        .select(*_VISIT, "latest.*")
+        _with_covering_patterns(visits, intervals)
+        .join(grids, "pattern")
+        .withColumn("cell", cell(millis("fetched_at")))
+        .join(filed, ["pattern", "grid", "cell"])
+        .where((F.col("valid_from") <= time) & (F.isnull("valid_to") | (time < F.col("valid_to"))))
     )
 
 

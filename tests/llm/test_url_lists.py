@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from starwake.llm.url_lists import ACTIONS, VERDICT_COLUMNS, address, judge_captures, validity_intervals
@@ -22,7 +23,8 @@ def day(number: int | None) -> datetime | None:
 def replayed(events: list[tuple], host: str, path: str, moment: datetime) -> tuple:
     """Replay the lists up to one moment, and try every entry on one address."""
     state, covering = {}, []
-    for name, pattern, action, start, end in sorted(events, key=lambda e: (e[3], ACTIONS.index(e[2]), e[4] or day(999))):
+    in_order = sorted(events, key=lambda event: (event[3], ACTIONS.index(event[2]), event[4] or datetime.max))
+    for name, pattern, action, start, end in in_order:
         if start <= moment:
             state[name, pattern] = action if end is None or moment < end else "remove"
     for (name, pattern), action in state.items():
@@ -72,6 +74,21 @@ def test_events_become_intervals(spark):
     assert_same_rows(validity_intervals(table(spark, EVENTS, events)), [("a.test", "spam", *span) for span in spans])
 
 
+@pytest.mark.parametrize("time_type", ["timestamp", "timestamp_ntz"])
+def test_intervals_from_a_microsecond_to_decades_hold_their_start_but_not_their_end(spark, time_type):
+    first = datetime(1969, 12, 31, tzinfo=UTC if time_type == "timestamp" else None)
+    moments, tick = [first + timedelta(microseconds=3**step) for step in range(34)], timedelta(microseconds=1)
+    actions = [("block", "allow")[step % 2] for step in range(34)]
+    events = [("spam", "a.test", action, moment, None) for action, moment in zip(actions, moments)]
+    captures = [("a.test", moment) for moment in (*moments, *(moment - tick for moment in moments))]
+    judged = judge_captures(
+        table(spark, CAPTURES.replace("timestamp_ntz", time_type), captures),
+        table(spark, EVENTS.replace("timestamp_ntz", time_type), events),
+    )
+    expected = ["unlisted", *(f"{action}ed" for action in actions for _ in range(2))][:-1]
+    assert [row.verdict for row in judged.orderBy("fetched_at").collect()] == expected
+
+
 def test_addresses(spark):
     cases = {
         " HTTPS://Me:pw@WWW.A.test.:8080//x//Y/?q=/z#f": "www.a.test/x/y",
