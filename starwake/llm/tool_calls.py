@@ -23,10 +23,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starwake.llm.json_values import canonical, parse, require_supported, violations
+from starwake.operators.joins import stack
 from starwake.runtime.scratch import stage
 
 _CALL = ["conv_id", "call_id"]
 _MESSAGE = ["conv_id", "turn", "message_key"]
+_IS_RESULT = "content.role <=> 'tool' and coalesce(size(content.tool_calls), 0) <= 0"
 _RECORD = "n_calls int, n_linked int, problems array<string>, json string"
 _ROWS_AT_ONCE = 512
 
@@ -50,32 +52,36 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
     """
     for schema in schemas.values():
         require_supported(schema)
-    content = F.struct("role", "text", "tool_calls", "tool_call_id")
-    messages = stage(
-        messages.withColumn("tool_calls", F.array_compact("tool_calls"))
-        .select("conv_id", "turn", F.xxhash64(F.to_json(content)).alias("message_key"), content.alias("content"))
-        .select(*_MESSAGE, "content.*")
-        .distinct()
+    content = F.struct("role", "text", F.array_compact("tool_calls").alias("tool_calls"), "tool_call_id")
+    messages = messages.select("conv_id", "turn", F.xxhash64(F.to_json(content)), content).toDF(*_MESSAGE, "content")
+    results, others = messages.where(_IS_RESULT), messages.where(f"not ({_IS_RESULT})")
+    links = stage(
+        messages.dropna(subset=_MESSAGE).selectExpr(
+            *_MESSAGE,
+            "content.tool_calls.id as ids",
+            "flatten(array_compact(content.tool_calls.depends_on)) as needs",
+            f"if({_IS_RESULT}, content.tool_call_id, null) as call_id",
+        )
     )
-    placed = messages.dropna(subset=_MESSAGE)
-    calls = placed.select(*_MESSAGE, F.posexplode("tool_calls").alias("position", "call"))
     owners = stage(
-        calls.where("call.id is not null")
-        .groupBy("conv_id", F.col("call.id").alias("call_id"))
+        links.select(*_MESSAGE, F.posexplode("ids").alias("position", "call_id"))
+        .where("call_id is not null")
+        .groupBy(*_CALL)
         .agg(F.min(F.struct("turn", "message_key", "position")).alias("owner"))
     ).hint("shuffle_hash")
     answers = stage(
-        placed.where("role = 'tool' and coalesce(size(tool_calls), 0) <= 0")
-        .select(*_MESSAGE, F.col("tool_call_id").alias("call_id"))
-        .join(owners, _CALL)
+        links.join(owners, _CALL)
         .where("turn > owner.turn")
         .groupBy("conv_id", "owner")
         .agg(F.min(F.struct("turn", "message_key")).alias("result"))
         .select("conv_id", "result.*", "owner")
+    ).hint("shuffle_hash")
+    gathered = (
+        stack([others, _delivered(results.join(answers, _MESSAGE, "left")), _facts(links, owners)])
+        .groupBy(*_MESSAGE)
+        .agg(F.first("content", ignorenulls=True).alias("content"), F.collect_set("fact").alias("facts"))
     )
-    facts = _facts(calls, owners, placed.join(answers.hint("shuffle_hash"), _MESSAGE))
-    remaining = messages.join(answers, _MESSAGE, "left_anti").join(facts, _MESSAGE, "left")
-    return _serialised(remaining, schemas)
+    return _serialised(gathered.select("conv_id", "turn", "content.*", "facts"), schemas)
 
 
 def transcripts(linked: DataFrame, turns_per_part: int = 256) -> DataFrame:
@@ -96,20 +102,25 @@ def transcripts(linked: DataFrame, turns_per_part: int = 256) -> DataFrame:
     )
 
 
-def _facts(calls: DataFrame, owners: DataFrame, results: DataFrame) -> DataFrame:
-    """What each message learns from the rest of its conversation: at most a fact per call and per dependency."""
-    owning = ["conv_id", "owner.turn", "owner.message_key", "owner.position"]
-    earlier = (
-        calls.select(*_MESSAGE, "position", F.explode("call.depends_on").alias("call_id"))
-        .join(owners, _CALL)
-        .where("owner.turn < turn")
-    )
-    return (
-        earlier.selectExpr(*_MESSAGE, "position", "'earlier_call' as kind", "call_id as value")
-        .union(owners.selectExpr(*owning, "'own_id'", "call_id"))
-        .union(results.selectExpr(*owning, "'result'", "text"))
-        .groupBy(*_MESSAGE)
-        .agg(F.collect_list(F.struct("kind", "position", "value")).alias("facts"))
+def _fact(kind: str, position: str, value: str) -> str:
+    return f"named_struct('kind', '{kind}', 'position', {position}, 'value', {value})"
+
+
+def _facts(links: DataFrame, owners: DataFrame) -> DataFrame:
+    """What each message learns from the rest of its conversation: the ids that it owns, and its needs that are met."""
+    owned = owners.select(*_CALL, "owner.*").selectExpr(*_MESSAGE, _fact("own_id", "position", "call_id"))
+    met = links.select(*_MESSAGE, F.explode("needs").alias("call_id")).join(owners, _CALL).where("owner.turn < turn")
+    return owned.union(met.selectExpr(*_MESSAGE, _fact("earlier_call", "0", "call_id"))).toDF(*_MESSAGE, "fact")
+
+
+def _delivered(results: DataFrame) -> DataFrame:
+    """Each result as a fact for the message that owns its call, or else as a message of its own."""
+    return results.selectExpr(
+        "conv_id",
+        "coalesce(owner.turn, turn) as turn",
+        "coalesce(owner.message_key, message_key) as message_key",
+        "if(owner is null, content, null) as content",
+        f"if(owner is null, null, {_fact('result', 'owner.position', 'content.text')}) as fact",
     )
 
 
