@@ -72,13 +72,9 @@ def train_toxicity(
     # Labels are drawn before they meet their texts, so that the corpus is not shuffled.
     classes = (labels.where(F.col("toxic") == label) for label in (0, 1))
     drawn = stack(members.orderBy(F.xxhash64("doc_id")).limit(docs_per_class) for members in classes)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    labelled = docs.select("doc_id", "text").where("text != ''").join(F.broadcast(drawn), "doc_id")
     with scratch_scope(spark):
-        sample = (
-            labelled.where("text != ''")
-            .selectExpr("text", "toxic as label", f"pmod(hash(text), {_FOLDS}) as fold")
-            .repartition(spark.sparkContext.defaultParallelism, "text")
-        )
+        sample = labelled.selectExpr("text", "toxic as label", f"pmod(hash(text), {_FOLDS}) as fold")
         sample = stage(sample.distinct())
         sampled = _class_sizes(sample, "label")
         if not sampled.all():
