@@ -11,6 +11,7 @@ import typing
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -78,6 +79,7 @@ _ARGUMENTS = {
     "--every": dict(type=float, metavar="SECONDS", help="keep running, rather than stop when the input is drained"),
     "--step-messages": dict(type=int, help="commit a long backlog in steps of about this many messages"),
     "--marker": dict(metavar="FILE", help="deliveries are folders, each read only once it holds this file"),
+    "--recover": dict(action="store_true", help="recover late messages from the folder, rather than stop"),
     "--option": dict(nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a Kafka source option"),
     "--status": dict(default=DEFAULT_STATUS, help="open, closed or a status code"),
     "--limit": dict(type=int, default=DEFAULT_LIMIT, help="the length of a top report"),
@@ -128,7 +130,10 @@ def stream(spark: SparkSession, args: Arguments) -> int:
     """Keep the warehouse up to date from a folder that feed files arrive in."""
     rows, warehouse = stream_feed(spark, args.feed, args.format), Warehouse(spark, args.warehouse)
     marked = MarkedDeliveries(args.marker, args.format) if args.marker else None
-    query = ingest.start_ingest(rows, warehouse, _entities(args), _kept(args), args.every, args.step_messages, marked)
+    archive = partial(read_feed, spark, args.feed, args.format) if args.recover else None
+    query = ingest.start_ingest(
+        rows, warehouse, _entities(args), _kept(args), args.every, args.step_messages, marked, archive
+    )
     try:
         query.awaitTermination()
     finally:
@@ -222,7 +227,7 @@ _COMMANDS = {
     snapshot: ("data_dir", "warehouse", "--load-time", "--calendar", *_AFTER_LOAD),
     recover: ("feed", "warehouse", "--format", *_AFTER_LOAD),
     repair: ("data_dir", "warehouse", "--stored", "--load-time", *_AFTER_LOAD),
-    stream: ("feed", "warehouse", "--format", "--marker", *_STREAMING),
+    stream: ("feed", "warehouse", "--format", "--marker", "--recover", *_STREAMING),
     hand_over: (*_FROM_BROKER, "--after", "--entities"),
     consume: (*_FROM_BROKER, *_STREAMING),
     monitor: ("feed", "store", "--format", "--every"),

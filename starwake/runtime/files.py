@@ -22,6 +22,9 @@ class Folder:
     def exists(self, name: str = ".") -> bool:
         return self._system.exists(self._at(name))
 
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._system.globStatus(self._at(pattern)))
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:

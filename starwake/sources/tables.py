@@ -121,13 +121,14 @@ def _read(spark: SparkSession, table: Table, path: str) -> DataFrame:
 
 def _read_messages(spark: SparkSession, table: Table, path: str, file_format: str) -> DataFrame:
     folder, name = Folder(spark, path), f"{table.name}.{file_format}"
-    reader = spark.read.schema(table.schema).options(**FEED_OPTIONS)
     if folder.exists(name):
-        return reader.load(folder / name, file_format)
+        return spark.read.load(folder / name, file_format, table.schema, **FEED_OPTIONS)
+    # Subfolders are deliveries, unless they are named after the values of a column.
+    options = {**FEED_OPTIONS, "recursiveFileLookup": not folder.has_match(f"{{{','.join(table.columns)}}}=*")}
     # Other tables would read as a feed without messages, and a backfill would then empty the warehouse.
-    if file_format != "json" and not set(table.columns) <= set(spark.read.load(path, file_format).columns):
+    if file_format != "json" and not set(table.columns) <= set(spark.read.load(path, file_format, **options).columns):
         raise ValueError(f"{path} holds no {table.name}")
-    return reader.load(path, file_format)
+    return spark.read.load(path, file_format, table.schema, **options)
 
 
 def _read_back(rows: DataFrame, path: str) -> DataFrame:

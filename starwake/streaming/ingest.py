@@ -7,7 +7,7 @@ backlog is committed in steps of about `step_messages`, which are cut by seq and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starwake.plans.load import load, load_in_steps
-from starwake.plans.recovery import require_none_late
+from starwake.plans.recovery import recover, require_none_late
 from starwake.plans.reports import Report
 from starwake.runtime.scratch import reusable, scratch_scope, stage
 from starwake.schemas import CHANGE_FEED, DIM_DATE, ENTITIES, LOADED_TABLES, Table
@@ -33,18 +33,23 @@ def start_ingest(
     interval_seconds: float | None = None,
     step_messages: int | None = None,
     deliveries: MarkedDeliveries | None = None,
+    read_archive: Callable[[], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Load a stream of feed rows. Deliveries should follow seq order, while repeats may come at any time.
 
-    If a message comes after later ones were loaded, its batch is committed with the message set aside, and the
-    stream then fails with `LateMessages`. It can be started again after `recover`.
+    If a message comes after later ones were loaded, its batch is committed with the message set aside. Given a way
+    to `read_archive`, the stream then recovers it and goes on. Otherwise it fails with `LateMessages`, and can be
+    started again after `recover`.
     """
     _check_step(step_messages)
 
     def apply(batch: DataFrame, stored: Snapshot) -> Snapshot:
         messages = deliveries.whole(batch) if deliveries else batch
         steps = max(1, -(-messages.count() // step_messages)) if step_messages else 1
-        return require_none_late(load_in_steps(messages, stored, steps, entities, reports))
+        loaded = load_in_steps(messages, stored, steps, entities, reports)
+        if read_archive and loaded.progress.earliest_late is not None:
+            return recover(read_archive(), loaded)
+        return require_none_late(loaded)
 
     return start(deliveries.folders(feed) if deliveries else feed, "feed", warehouse, apply, interval_seconds)
 
