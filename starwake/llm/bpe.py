@@ -151,7 +151,7 @@ class PairIndex:
     def merge_all(self) -> None:
         while self._active_ranks:
             rank = heapq.heappop(self._active_ranks)
-            self._merge(np.concatenate(self._positions.pop(rank)), *self._vocabulary.merges[rank].tolist())
+            self._merge(np.sort(np.concatenate(self._positions.pop(rank))), *self._vocabulary.merges[rank].tolist())
 
     def _merge(self, at: np.ndarray, left: int, right: int, merged: int) -> None:
         symbols, after, before = self._symbols, self._after, self._before
@@ -160,7 +160,6 @@ class PairIndex:
             return
         if left == right:
             # Occurrences overlap in a run of one symbol; every second one merges, from the left.
-            at.sort()
             at = at[places_in_runs(at != np.roll(after[at], 1)) % 2 == 0]
         absorbed = after[at]
         symbols[at], symbols[absorbed] = merged, _NONE
@@ -168,16 +167,19 @@ class PairIndex:
         followed = at[after[at] != _NONE]
         before[after[followed]] = followed
         preceding = before[at]
-        self._file(np.union1d(followed, preceding[preceding != _NONE]))
+        # The pair between two neighbouring merges is among the followed ones already.
+        preceding[1:][preceding[1:] == at[:-1]] = _NONE
+        self._file(np.concatenate([followed, preceding[preceding != _NONE]]))
 
     def _file(self, at: np.ndarray) -> None:
         """Add the pairs that start at these positions to the lists of their ranks."""
         pairs = _pair_keys(self._symbols[at], self._symbols[self._after[at]])
-        is_mergeable, places = find(self._vocabulary.pairs, pairs)
-        order = np.argsort(places)
-        at, ranks = at[is_mergeable][order], self._vocabulary.ranks[places[order]]
-        starts = np.flatnonzero(changes(ranks)).tolist()
-        for rank, start, stop in zip(ranks[starts].tolist(), starts, [*starts[1:], len(at)]):
+        order = np.argsort(pairs)
+        at, pairs = at[order], pairs[order]
+        edges = np.append(np.flatnonzero(changes(pairs)), len(at))
+        is_mergeable, places = find(self._vocabulary.pairs, pairs[edges[:-1]])
+        lists = self._vocabulary.ranks[places], edges[:-1][is_mergeable], edges[1:][is_mergeable]
+        for rank, start, stop in zip(*(column.tolist() for column in lists)):
             if rank not in self._positions:
                 heapq.heappush(self._active_ranks, rank)
             self._positions.setdefault(rank, []).append(at[start:stop])
