@@ -60,10 +60,10 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Runs of whole rows whose sizes add up to `limit` at most. A row that is larger is a run by itself."""
+    """Runs of whole rows, each ending with the row that brings its size up to `limit`."""
     offsets, start = offsets_of(sizes), 0
     while start < len(sizes):
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
+        stop = min(len(sizes), int(np.searchsorted(offsets, offsets[start] + limit)))
         yield slice(start, stop)
         start = stop
 

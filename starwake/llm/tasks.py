@@ -18,6 +18,8 @@ from starwake.llm.arrays import slices
 
 SLICE_BYTES = 4 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Compute = Callable[..., Sequence[Any]]
 
 
@@ -62,8 +64,15 @@ def map_texts(rows: DataFrame, columns: Sequence[str | Column], schema: str, com
 
 
 def _ship(rows: DataFrame, function: Callable) -> Broadcast:
-    """Send a function to each executor once, with the model that it holds. Every model has a size bound."""
-    return rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(function))
+    """Send a function to each executor once, with the model that it holds. Every model has a size bound.
+
+    An executor holds several copies of each Arrow batch outside its heap, so unless the session has chosen a batch
+    size, it gets one of two slices.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+    return spark.sparkContext.broadcast(cloudpickle.dumps(function))
 
 
 def _batch(columns: Sequence[Any], layout: pa.Schema) -> pa.RecordBatch:
