@@ -1,10 +1,8 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import struct
 import sys
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -23,8 +21,8 @@ FRAGMENTS = [*"' \n\tstmdSa1.é\xa0 \x1c\x85\0", "re", "ve", "ll", "  ", "<|en
 
 
 @pytest.fixture(scope="module")
-def library() -> Tokenizer:
-    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], bpe.DEFAULT_FILE)))
+def library(tokenizer_dir) -> Tokenizer:
+    return Tokenizer.from_file(str(tokenizer_dir / bpe.DEFAULT_FILE))
 
 
 def ids_of(library: Tokenizer, text: str | None) -> list[int]:
@@ -73,9 +71,9 @@ def test_an_empty_table(spark, vocabulary):
     assert rows_of(bpe.round_trip(documents(spark, []), vocabulary)) == []
 
 
-def test_other_kinds_of_tokenizer_are_refused():
+def test_other_kinds_of_tokenizer_are_refused(tokenizer_dir):
     with pytest.raises(ValueError, match="byte-level"):
-        bpe.Vocabulary.load(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+        bpe.Vocabulary.load(str(tokenizer_dir / "word_bpe_49k.json"))
 
 
 def test_the_digests_of_the_corpus_are_those_of_the_library(spark, data_dir, library):

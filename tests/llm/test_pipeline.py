@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 import corpus_pipeline
@@ -10,6 +11,8 @@ from starwake.runtime.scratch import stage
 from tests.llm.corpus import DOCS, documents, edited, table, with_columns_named
 from tests.support.frames import rows_of
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 
 def results(spark: SparkSession, docs: DataFrame, folder: str) -> list[DataFrame]:
     return [docs := stage(apply(spark, docs, folder)) for _, apply in corpus_pipeline.STAGES]
