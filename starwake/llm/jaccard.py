@@ -42,12 +42,14 @@ class Tiling:
     """Bounds on memory. They decide how the work is cut, and never the result.
 
     A block holds about `block_docs` sets or `block_shingles` shingles at most. The `frequent_keys` most repeated
-    keys are broadcast, so that texts avoid them where they can and no task gathers all texts of one.
+    keys are broadcast, so that texts avoid them where they can and no task gathers all texts of one. Up to
+    `broadcast_ids` duplicates are dropped without shuffling the documents.
     """
 
     block_docs: int = 2_000
     block_shingles: int = 1_000_000
     frequent_keys: int = 500_000
+    broadcast_ids: int = 2_000_000
 
 
 def near_duplicate_groups(
@@ -73,7 +75,9 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), tiling: Tiling = Tiling()
 ) -> DataFrame:
     """The rows of the lowest doc_id of each group, and those without a doc_id, unchanged."""
-    copies = near_duplicate_groups(docs, similarity, tiling).where("doc_id != component_id")
+    copies = near_duplicate_groups(docs, similarity, tiling).where("doc_id != component_id").select("doc_id")
+    if copies.count() <= tiling.broadcast_ids:
+        copies = F.broadcast(copies)
     return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
