@@ -7,8 +7,8 @@ Comparing whole size bands would be quadratic, so each band is first divided wit
    which joins the circle of the text that its leader follows most. So a family of near copies meets once or
    twice rather than once per key. Equal sets send one member.
 3. A circle is cut into blocks of bounded size, and a *tile* is one block or a pair of them. In a tile, bit counts
-   bound each overlap before sorted arrays are intersected (`Similarity.connect`). A tile returns a spanning
-   forest of its links, never pairs.
+   bound each overlap before sorted arrays are intersected (`Similarity.connect`). For groups, a tile
+   returns only a spanning forest of its links.
 4. Single blocks go first. Pairs of blocks follow, except those within the component that by then holds most of a
    circle, so the work on a huge family of near copies follows its size and not the square.
 
@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starwake.llm.arrays import find, mix, offsets_of
@@ -35,6 +35,7 @@ from starwake.runtime.scratch import new_folder, scratch_scope, stage
 from starwake.sources.tables import write_table
 
 _CIRCLE = ["band", "leader"]
+_PAIR = ["doc_id", "other_id", "n_shared", "n_together"]
 
 
 @dataclass(frozen=True)
@@ -61,12 +62,9 @@ def near_duplicate_groups(
     the same doc_id are one document, which has the links of all its texts and the size of the largest. Rows
     without a doc_id take no part.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
     with scratch_scope(docs.sparkSession):
-        profiles, repeats = _take_stock(docs, similarity)
-        followers = stage(_followers(docs, similarity, repeats, tiling.frequent_keys))
-        members = _circle_members(_circles(followers), profiles, tiling)
-        roots = _roots(docs, members, similarity).withColumnRenamed("node", "original")
+        profiles, members, sets = _prepare(docs, similarity, tiling)
+        roots = _roots(members, sets, similarity).withColumnRenamed("node", "original")
         groups = lookup(profiles, roots, "original").selectExpr("doc_id", "size", "coalesce(root, original) as node")
         return write_table(_one_row_per_id(stage(groups)), new_folder(docs.sparkSession, "near-duplicates"))
 
@@ -81,6 +79,45 @@ def drop_near_duplicates(
     return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), tiling: Tiling = Tiling()
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between two different sets, and for every document the lowest id with the same set.
+
+    The links are (doc_id, other_id, n_shared, n_together), between those lowest ids, and the documents are
+    (doc_id, n_shingles, original). Links grow with the square of a family of near copies, which groups don't.
+    """
+    spark = docs.sparkSession
+    with scratch_scope(spark):
+        profiles, members, sets = _prepare(docs, similarity, tiling)
+        placed = members.withColumns({"label": F.col("doc_id"), "block": _block(F.col("blocks"), F.lit(0))})
+        placed = placed.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+        def list_pairs(tile: pa.Table) -> pa.Table:
+            pairs = np.fromiter(similarity.pairs(*_by_size(tile)), (np.int64, len(_PAIR)))
+            return pa.table(list(pairs.T), _PAIR)
+
+        pairs = _tiles(placed, sets).applyInArrow(list_pairs, ", ".join(f"{name} long" for name in _PAIR))
+        membership = profiles.withColumnRenamed("size", "n_shingles")
+        return tuple(write_table(rows.distinct(), new_folder(spark, "similar-pairs")) for rows in (pairs, membership))
+
+
+def _prepare(docs: DataFrame, similarity: Similarity, tiling: Tiling) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every document's profile, the members of every circle, and the (doc_id, shingles) of those members."""
+
+    def as_lists(texts: pa.Array) -> list[pa.Array]:
+        sets = similarity.sets(texts)
+        return [pa.LargeListArray.from_arrays(sets.offsets, sets.shingles.view(np.int64))]
+
+    docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
+    profiles, repeats = _take_stock(docs, similarity)
+    followers = stage(_followers(docs, similarity, repeats, tiling.frequent_keys))
+    members = _circle_members(_circles(followers), profiles, tiling)
+    wanted = matching(docs, members.select("doc_id"))
+    shingles = computed(wanted, "shingles array<bigint>", as_lists)
+    return profiles, members, stage(wanted.withColumns(shingles).drop("text"))
+
+
 def _take_stock(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """(doc_id, size, original) with the lowest id of an equal set, and the keys that repeat within a slice."""
 
@@ -147,7 +184,7 @@ def _followers(docs: DataFrame, similarity: Similarity, repeats: DataFrame, freq
 def _circles(followers: DataFrame) -> DataFrame:
     """(band, leader, doc_id), leaders included. A circle moves one step only, so chains don't run together."""
     homes = followers.groupBy("band", "doc_id").agg(F.expr("min_by(leader, struct(-keys, leader)) as home"))
-    return lookup(followers, homes.withColumnRenamed("doc_id", "leader"), _CIRCLE).selectExpr(
+    return followers.join(stage(homes.withColumnRenamed("doc_id", "leader")), _CIRCLE, "left").selectExpr(
         "band", "coalesce(home, leader) as leader", "explode(array(leader, doc_id)) as doc_id"
     )
 
@@ -165,15 +202,8 @@ def _circle_members(circles: DataFrame, profiles: DataFrame, tiling: Tiling) ->
     return stage(lookup(members, totals.where("members > 1").drop("members"), _CIRCLE, "inner"))
 
 
-def _roots(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+def _roots(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """(node, root) for the originals that are linked to a lower one."""
-
-    def as_lists(texts: pa.Array) -> list[pa.Array]:
-        sets = similarity.sets(texts)
-        return [pa.LargeListArray.from_arrays(sets.offsets, sets.shingles.view(np.int64))]
-
-    wanted = matching(docs, members.select("doc_id"))
-    sets = stage(wanted.withColumns(computed(wanted, "shingles array<bigint>", as_lists)).drop("text"))
     roots = components(_links(_single_blocks(members), sets, similarity))
     crowded = members.where("blocks > 1")
     if crowded.isEmpty():
@@ -221,23 +251,27 @@ def _block_pairs(members: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
-def _links(placed: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    tiled = placed.join(sets, "doc_id").withColumns(
-        {"low": F.least("block", "other_block"), "high": F.greatest("block", "other_block")}
-    )
-    return tiled.groupBy(*_CIRCLE, "low", "high").applyInArrow(
-        lambda tile: _connect_tile(tile, similarity), "node long, neighbour long"
-    )
+def _tiles(placed: DataFrame, sets: DataFrame) -> GroupedData:
+    ends = {"low": F.least("block", "other_block"), "high": F.greatest("block", "other_block")}
+    return placed.join(sets, "doc_id").withColumns(ends).groupBy(*_CIRCLE, "low", "high")
 
 
-def _connect_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+def _by_size(tile: pa.Table) -> tuple[Sets, np.ndarray, np.ndarray | None]:
+    """A tile's sets in order of size, their labels, and their blocks if it has two."""
     sizes = pc.list_value_length(tile["shingles"]).to_numpy()
     order = np.argsort(sizes)[np.count_nonzero(sizes == 0) :]
     shingles = tile["shingles"].combine_chunks().take(order).values.to_numpy().view(np.uint64)
-    labels = tile["label"].to_numpy()[order]
     blocks = None if tile["low"][0] == tile["high"][0] else tile["block"].to_numpy()[order]
-    lowest = similarity.connect(Sets(shingles, offsets_of(sizes[order])), labels, blocks)
-    return pa.table({"node": labels[lowest != labels], "neighbour": lowest[lowest != labels]})
+    return Sets(shingles, offsets_of(sizes[order])), tile["label"].to_numpy()[order], blocks
+
+
+def _links(placed: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    def connect(tile: pa.Table) -> pa.Table:
+        in_order, labels, blocks = _by_size(tile)
+        lowest = similarity.connect(in_order, labels, blocks)
+        return pa.table({"node": labels[lowest != labels], "neighbour": lowest[lowest != labels]})
+
+    return _tiles(placed, sets).applyInArrow(connect, "node long, neighbour long")
 
 
 def _one_row_per_id(groups: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ A shingle is held as a 64-bit hash, and a set as a sorted array of them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -112,11 +113,34 @@ class Similarity:
     def connect(self, sets: Sets, labels: np.ndarray, blocks: np.ndarray | None = None) -> np.ndarray:
         """For sets in order of size, the lowest label that each reaches by links, only between `blocks` if given.
 
-        Each set is held against the smaller ones that are large enough and not yet connected to it. Bitmaps
-        differ in no more bits than their sets do in shingles, which bounds the overlap from above. Only a pair
-        whose bound is high enough has its sorted arrays intersected.
+        Sets that are connected already are not compared, so a family of near copies costs an intersection each.
         """
-        sizes, bitmaps, labels = sets.sizes, parity_bitmaps(sets), labels.copy()
+        labels = labels.copy()
+        for row, others in self._candidates(sets, labels, blocks):
+            while len(others):
+                other, others = others[0], others[1:]
+                if self._linking_overlap(sets.of(row), sets.of(other)):
+                    lower, higher = sorted(labels[[row, other]])
+                    labels[labels == higher] = lower
+                    others = others[labels[others] != lower]
+        return labels
+
+    def pairs(self, sets: Sets, labels: np.ndarray, blocks: np.ndarray | None = None) -> Iterator[tuple[int, ...]]:
+        """As `connect`, but every link: its lower and higher label, and the sizes of intersection and union."""
+        sizes = sets.sizes
+        for row, others in self._candidates(sets, labels, blocks):
+            for other in others:
+                if overlap := self._linking_overlap(sets.of(row), sets.of(other)):
+                    yield *sorted(labels[[row, other]]), overlap, sizes[row] + sizes[other] - overlap
+
+    def _candidates(
+        self, sets: Sets, labels: np.ndarray, blocks: np.ndarray | None
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each set with the earlier ones, of another label by then, that neither size nor bitmap rules out.
+
+        Bitmaps differ in no more bits than their sets do in shingles, which bounds the overlap from above.
+        """
+        sizes, bitmaps = sets.sizes, parity_bitmaps(sets)
         smallest_partners = np.searchsorted(100 * sizes, self.percent * sizes)
         for row in range(1, len(sizes)):
             others = np.arange(smallest_partners[row], row)
@@ -125,15 +149,12 @@ class Similarity:
                 others = others[blocks[others] != blocks[row]]
             together = sizes[others] + sizes[row]
             differing = np.bitwise_count(bitmaps[others] ^ bitmaps[row]).sum(axis=1, dtype=np.int64)
-            others = others[self._suffices((together - differing) // 2, together)]
-            while len(others):
-                other, others = others[0], others[1:]
-                overlap = np.count_nonzero(find(sets.of(row), sets.of(other))[0])
-                if self._suffices(overlap, sizes[row] + sizes[other]):
-                    lower, higher = sorted(labels[[row, other]])
-                    labels[labels == higher] = lower
-                    others = others[labels[others] != lower]
-        return labels
+            yield row, others[self._suffices((together - differing) // 2, together)]
+
+    def _linking_overlap(self, one: np.ndarray, other: np.ndarray) -> int:
+        """The exact intersection of two sorted arrays, or 0 if it is too small for a link."""
+        overlap = np.count_nonzero(find(one, other)[0])
+        return overlap if self._suffices(overlap, len(one) + len(other)) else 0
 
     def _max_differences(self, sizes: np.ndarray) -> np.ndarray:
         """In how many shingles a set of this size can differ from one that it links with."""

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starwake.llm.jaccard import Tiling, drop_near_duplicates, near_duplicate_groups
+from starwake.llm.jaccard import Tiling, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from starwake.llm.queries import similar_document_groups
 from starwake.llm.shingles import Similarity, parity_bitmaps
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, edited, prose, table, with_columns_named
@@ -79,6 +79,16 @@ def test_groups_are_those_of_comparing_all_pairs(spark, any_scale, similarity, t
     assert_same_rows(groups, all_pairs_groups(dict(enumerate(texts)), similarity))
 
 
+@pytest.mark.parametrize("tiling", [Tiling(), Tiling(block_docs=9, frequent_keys=0)])
+def test_pairs_are_all_links_between_different_sets(spark, tiling):
+    texts = families(1)
+    sets = [shingles(text, 5) for text in texts]
+    pairs, membership = similar_pairs(documents(spark, texts), Similarity(), tiling)
+    assert_same_rows(membership, [(doc_id, len(own), sets.index(own)) for doc_id, own in enumerate(sets)])
+    expected = links({sets.index(own): own for own in sets}, 80)
+    assert_same_rows(pairs, [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in expected])
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     texts = [" ".join(f"{name}{n}" for n in range(size)) for name, size in zip("aabb", (20, 17, 20, 16))]
     groups = near_duplicate_groups(documents(spark, texts), Similarity(1, 85))
@@ -104,7 +114,8 @@ def test_one_document_of_each_group_stays(spark):
 
 
 def test_an_empty_table(spark):
-    assert near_duplicate_groups(documents(spark, [])).isEmpty()
+    nothing = documents(spark, [])
+    assert all(result.isEmpty() for result in (near_duplicate_groups(nothing), *similar_pairs(nothing)))
 
 
 def test_the_groups_of_the_corpus(spark, data_dir):
