@@ -12,6 +12,7 @@ Terms are counted inside their row and reduced to one minimum per sample before
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 SAMPLES = 64
 
 # The lowest draw is exponential with the total weight as its rate, so it exceeds this over that weight with a
-# probability of exp(-25), which is less than that of two samples' hashes colliding.
-_HOPELESS = 25.0
+# probability of exp(-23), which is less than that of two samples' hashes colliding.
+_HOPELESS = 23.0
 
 
 def damped(count: Column) -> Column:
@@ -89,31 +90,33 @@ def _signatures(weighted: DataFrame, keys: Sequence[str], samples: int) -> DataF
     """From the keys, `term`, `weight` and `floor`, which is at most the document's total weight."""
     if samples < 1:
         raise ValueError(f"a signature needs at least one sample, not {samples}")
-    lowest = ", ".join(f"min({_draw(sample)})" for sample in range(samples))
-    return (
+    bound, draw = _bound_and_draw()
+    draws = (
         weighted.withColumn("reach", F.try_divide(F.lit(_HOPELESS), "floor"))
-        .groupBy(*_stand_ins(keys))
-        .agg(F.expr(f"transform(array({lowest}), draw -> hash(draw))"))
-        .toDF(*keys, "signature")
+        .withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
+        .where(F.isnull("weight") | (bound < F.col("reach")))
+        .withColumn("draw", draw)
     )
+    lowest = ", ".join(f"min(draw) filter (where sample = {sample})" for sample in range(samples))
+    signature = F.expr(f"transform(array({lowest}), lowest -> hash(lowest))")
+    return draws.groupBy(*_stand_ins(keys)).agg(signature).toDF(*keys, "signature")
 
 
-def _draw(sample: int) -> str:
-    """SQL for a term's draw, or null where a lower bound on it is out of `reach`.
+def _bound_and_draw() -> tuple[Column, Column]:
+    """A lower bound on a term's draw for one sample, and the draw itself.
 
     From uniform u and v come r = -ln(uv) and b = ln u / ln(uv), which are independent, and from two more
-    c = -ln q. The draw is then c v (uv)^t. Neither the bound nor the two commonest steps take a logarithm.
+    c = -ln q, which is at least 2 (1 - q) / (1 + q). The draw is then c v (uv)^t. The bound takes no logarithm,
+    and rules out all but some dozens of a document's terms.
     """
 
-    def uniforms(stream: int) -> list[str]:
-        bits = f"xxhash64({2 * sample + stream}, term)"
-        halves = f"shiftrightunsigned({bits}, 32)", f"({bits} & {2**32 - 1})"
-        return [f"(({half} + 0.5D) * {2.0**-32}D)" for half in halves]
-
-    (u, v), q = uniforms(0), " * ".join(uniforms(1))
-    uv = f"({u} * {v})"
-    bound = f"(1 - {q}) * if(weight * {v} < 1, {v}, {uv} / weight)"
-    power = f"""case
-        when {u} <= weight and weight * {v} * {uv} < 1 then if(weight * {v} < 1, 1, {uv})
-        else pow({uv}, floor(ln({u} / weight) / ln({uv}))) end"""
-    return f"if({bound} < reach, -ln({q}) * {v} * {power}, null)"
+    def uniforms(stream: int) -> list[Column]:
+        bits = F.xxhash64(2 * F.col("sample") + stream, "term")
+        return [(half + 0.5) * 2.0**-32 for half in (F.shiftrightunsigned(bits, 32), bits.bitwiseAND(2**32 - 1))]
+
+    (u, v), q, weight = uniforms(0), mul(*uniforms(1)), F.col("weight")
+    uv, is_first_step = u * v, weight * v < 1
+    step = F.floor(F.log(u / weight) / F.log(uv))
+    low_power = F.when((u <= weight) & (weight * v * uv < 1), F.when(is_first_step, 1.0).otherwise(uv))
+    bound = 2 * (1 - q) / (1 + q) * F.when(is_first_step, v).otherwise(uv / weight)
+    return bound, -F.log(q) * v * low_power.otherwise(F.pow(uv, step))

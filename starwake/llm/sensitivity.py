@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +9,8 @@ from starwake.functions.search import count_up_to
 from starwake.llm.fingerprints import as_text, likeness, text_signatures
 
 _RANGES_PER_TASK = 8
-_MAX_RANGES = 2**17
+_MAX_RANGES = 2**16
+_SAMPLES_PER_RANGE = 8
 
 
 def edit_sensitivity(docs: DataFrame) -> DataFrame:
@@ -64,11 +63,7 @@ def edit_sensitivity(docs: DataFrame) -> DataFrame:
 def _in_overlapping_ranges(docs: DataFrame) -> DataFrame:
     """Deal rows into even ranges of ids. Each range is also lent the last row of the one before it, in a ring."""
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = min(tasks * _RANGES_PER_TASK, _MAX_RANGES)
-    shares = F.from_json(F.lit(json.dumps([step / count for step in range(1, count)])), "array<double>")
-    inner, highest = docs.agg(F.percentile_approx("doc_id", shares, 4 * count), F.max("doc_id")).first()
-    ends = sorted({*inner, highest}) if inner else [0]
-
+    ends = _range_ends(docs, min(tasks * _RANGES_PER_TASK, _MAX_RANGES))
     own_range = F.col("passed") - F.col("is_end").cast("int")
     placed = (
         docs.withColumn("passed", count_up_to(F.col("doc_id"), list(map(str, ends)), "bigint"))
@@ -76,4 +71,12 @@ def _in_overlapping_ranges(docs: DataFrame) -> DataFrame:
         .withColumn("is_own", F.expr("explode(if(is_end, array(true, false), array(true)))"))
         .withColumn("id_range", F.when(F.col("is_own"), own_range).otherwise(F.col("passed") % len(ends)))
     )
-    return placed.select("id_range", "is_own", "doc_id", "text").repartition(tasks, "id_range")
+    return placed.select("id_range", "is_own", "doc_id", "text").repartitionById(tasks, "id_range")
+
+
+def _range_ends(docs: DataFrame, ranges: int) -> list[int]:
+    """The last ids of about that many ranges. Any ids would do; a sample only makes the ranges even."""
+    rows, highest = docs.agg(F.count("*"), F.zeroifnull(F.max("doc_id"))).first()
+    stride = 1 + rows // (ranges * _SAMPLES_PER_RANGE)
+    sample = docs.select("doc_id").where(F.xxhash64("doc_id") % stride == 0).distinct().collect()
+    return sorted({*sorted(row.doc_id for row in sample)[::_SAMPLES_PER_RANGE], highest})
