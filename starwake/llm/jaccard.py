@@ -18,6 +18,7 @@ Texts are read three times and sets are made again, which costs less than storin
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -111,7 +112,7 @@ def _prepare(docs: DataFrame, similarity: Similarity, tiling: Tiling) -> tuple[D
 
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
     profiles, repeats = _take_stock(docs, similarity)
-    followers = stage(_followers(docs, similarity, repeats, tiling.frequent_keys))
+    followers = stage(_followers(docs, similarity, _most_repeated(repeats, tiling.frequent_keys)))
     members = _circle_members(_circles(followers), profiles, tiling)
     wanted = matching(docs, members.select("doc_id"))
     shingles = computed(wanted, "shingles array<bigint>", as_lists)
@@ -146,20 +147,18 @@ def _take_stock(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     return stage(profiles), stock.select(F.inline("repeats"))
 
 
-def _followers(docs: DataFrame, similarity: Similarity, repeats: DataFrame, frequent_keys: int) -> DataFrame:
-    """(band, leader, doc_id, keys): how many keys each text has in which another one leads.
+def _most_repeated(repeats: DataFrame, limit: int) -> pa.Table:
+    """(key, leader) for at most `limit` keys. Any other has at most a `limit`-th of all uses, plus one per slice."""
+    totals = stage(repeats.groupBy("key").agg(F.sum("uses").alias("uses"), F.min("owner").alias("leader")))
+    # One row per number of uses, of which there are about as many as the square root of their sum at most.
+    histogram = sorted(totals.groupBy("uses").count().collect(), reverse=True)
+    taken = accumulate(keys for _, keys in histogram)
+    too_few = next((uses for (uses, _), keys in zip(histogram, taken) if keys > limit), 0)
+    return totals.where(F.col("uses") > too_few).select("key", "leader").toArrow().sort_by("key")
 
-    A key that is not among the frequent ones has no more uses than the last of those, plus one per slice.
-    """
-    frequent = (
-        repeats.groupBy("key")
-        .agg(F.sum("uses").alias("uses"), F.min("owner").alias("leader"))
-        .orderBy(F.desc("uses"), "key")
-        .limit(frequent_keys)
-        .select("key", "leader")
-        .toArrow()
-        .sort_by("key")
-    )
+
+def _followers(docs: DataFrame, similarity: Similarity, frequent: pa.Table) -> DataFrame:
+    """(band, leader, doc_id, keys): how many keys each text has in which another one leads."""
     known_keys, known_leaders = frequent["key"].to_numpy(), frequent["leader"].to_numpy()
 
     def choose_keys(texts: pa.Array, ids: pa.Array) -> list[np.ndarray | pa.Array]:

@@ -37,6 +37,7 @@ from starwake.llm.arrays import (
     words_of,
 )
 from starwake.llm.tasks import computed, map_texts
+from starwake.llm.training import some_of
 from starwake.operators.joins import stack
 from starwake.runtime.scratch import scratch_scope, stage
 
@@ -70,8 +71,7 @@ def train_toxicity(
     labels = labels.select("doc_id", F.col("toxic").cast("int")).dropna().distinct()
     rows = _class_sizes(labels, "toxic")
     # Labels are drawn before they meet their texts, so that the corpus is not shuffled.
-    classes = (labels.where(F.col("toxic") == label) for label in (0, 1))
-    drawn = stack(members.orderBy(F.xxhash64("doc_id")).limit(docs_per_class) for members in classes)
+    drawn = stack(some_of(labels.where(F.col("toxic") == label), int(rows[label]), docs_per_class) for label in (0, 1))
     labelled = docs.select("doc_id", "text").where("text != ''").join(F.broadcast(drawn), "doc_id")
     with scratch_scope(spark):
         sample = labelled.selectExpr("text", "toxic as label", f"pmod(hash(text), {_FOLDS}) as fold")

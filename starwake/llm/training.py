@@ -31,9 +31,22 @@ def examples(rows: DataFrame, label: str, per_class: int) -> DataFrame:
         raise ValueError(f"{label} has more than {MAX_CLASSES} different values")
     drawn = (
         labelled.join(F.broadcast(sizes), "label")
-        .withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)))
-        .where(F.col("draw") / _DRAWS * F.col("texts") < 1.25 * per_class)
+        .withColumn("draw", _draw("text"))
+        .where(F.col("draw") * F.col("texts") < _with_margin(per_class))
         .distinct()
     )
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "text"))
     return drawn.withColumn("place", place).where(F.col("place") <= per_class).select("label", "text")
+
+
+def some_of(rows: DataFrame, count: int, limit: int) -> DataFrame:
+    """At most `limit` of these `count` rows, drawn by a hash of doc_id. They too are thinned where they are read."""
+    return rows.where(_draw("doc_id") * count < _with_margin(limit)).orderBy(_draw("doc_id"), "doc_id").limit(limit)
+
+
+def _draw(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(_DRAWS)) / _DRAWS
+
+
+def _with_margin(wanted: int) -> float:
+    return 1.25 * wanted + 20
