@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 
 from starwake.llm.arrays import binaries, bytes_of, changes, find, offsets_of, places_in_runs, row_sums, slices
 from starwake.llm.pretokens import character_kinds, split
-from starwake.llm.tasks import computed
+from starwake.llm.tasks import BATCH_BYTES, computed
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 # A partition with more text than this is indexed in several parts, which bounds a task's memory.
-INDEX_BYTES = 8 * 2**20
+INDEX_BYTES = BATCH_BYTES
 
-_SPLIT_BYTES = 2**19
+_SPLIT_BYTES = _FILED_AT_ONCE = 2**17
 _DECODE_TOKENS = 2**20
 _NONE = -1
 
@@ -146,7 +146,8 @@ class PairIndex:
         self._after[offsets[1:] - 1] = self._before[offsets[:-1]] = _NONE
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active_ranks: list[int] = []
-        self._file(np.flatnonzero(self._after != _NONE))
+        for start in range(0, len(symbols), _FILED_AT_ONCE):
+            self._file(start + np.flatnonzero(self._after[start : start + _FILED_AT_ONCE] != _NONE))
 
     def merge_all(self) -> None:
         while self._active_ranks:

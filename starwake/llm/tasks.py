@@ -16,9 +16,10 @@ from pyspark.sql.types import StructType
 
 from starwake.llm.arrays import slices
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
+BATCH_BYTES = 2 * SLICE_BYTES
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Compute = Callable[..., Sequence[Any]]
 
@@ -39,11 +40,10 @@ def computed(
     layout = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = pickle.loads(shipped.value)
         for values in batches:
             sizes = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
             for part in slices(sizes.to_numpy(), slice_size):
-                yield _batch(function(values[part]), layout).to_struct_array()
+                yield _batch(shipped.value(values[part]), layout).to_struct_array()
 
     result = F.arrow_udf(run, fields)(whole_text() if source is None else source)
     return {name: result[name] for name in fields.names}
@@ -55,27 +55,38 @@ def map_texts(rows: DataFrame, columns: Sequence[str | Column], schema: str, com
     layout = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        function = pickle.loads(shipped.value)
         for batch in batches:
             for part in slices(pc.binary_length(batch.column(0)).to_numpy(), SLICE_BYTES):
-                yield _batch(function(*batch[part].columns), layout)
+                yield _batch(shipped.value(*batch[part].columns), layout)
 
     return rows.select(whole_text().alias("text"), *columns).mapInArrow(run, fields)
 
 
+class _ByValue:
+    """Unpickles as the function that it wraps, which plain pickling would only name."""
+
+    def __init__(self, function: Callable):
+        self._pickled = cloudpickle.dumps(function)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def _ship(rows: DataFrame, function: Callable) -> Broadcast:
     """Send a function to each executor once, with the model that it holds. Every model has a size bound.
 
     An executor holds several copies of each Arrow batch outside its heap, so unless the session has chosen a batch
-    size, it gets one of two slices.
+    size, it gets a small one.
     """
     spark = rows.sparkSession
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
-    return spark.sparkContext.broadcast(cloudpickle.dumps(function))
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    return spark.sparkContext.broadcast(_ByValue(function))
 
 
 def _batch(columns: Sequence[Any], layout: pa.Schema) -> pa.RecordBatch:
+    """A slice's results. Arrow's working memory is given back, or it would stay beside numpy's for good."""
+    pa.default_memory_pool().release_unused()
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
         for column, field in zip(columns, layout, strict=True)
