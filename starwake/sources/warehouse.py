@@ -183,7 +183,9 @@ class Snapshot:
 
     def located(self, table: Table, keys: DataFrame, flag: str | None = None) -> DataFrame:
         """As `rows_with`, with each row's `file`, and only among the rows in which the sort column `flag` is true."""
-        files = {name: file for name, file in self._files(table.name).items() if not flag or file.ranges[flag][1]}
+        files = self._files(table.name)
+        if flag:
+            files = {name: file for name, file in files.items() if 1 in file.ranges.get(flag, ())}
         names, extent = files, None
         if sum(file.size for file in files.values()) > small_input_bytes(self.spark):
             names, extent = survey(files, keys)

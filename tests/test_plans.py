@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.cli import JOBS
+from starwake.operators.facts import cascade_status
 from starwake.operators.history import History
 from starwake.operators.joins import lookup, matching
 from starwake.plans import feed_upkeep
 from starwake.plans.dashboards import wide_lines
 from starwake.plans.listing import warehouse_listing
 from starwake.plans.quality import broken_foreign_keys
+from starwake.plans.reconcile import line_differences, source_orphans
 from starwake.runtime.scratch import stage
-from starwake.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDER_ITEMS, FACT_ORDERS
-from starwake.sources.tables import ExportedStar, read_feed
+from starwake.schemas import ENTITIES, FACT_ORDER_ITEMS, FACT_ORDERS, LOADED_TABLES, ORDER_ITEMS, PARENTS
+from starwake.sources.tables import ExportedStar, read_feed, read_sources
 from tests.support.frames import settings
 
 LOW_SKEW_LIMITS = {
@@ -102,16 +104,36 @@ def test_looking_along_a_sliced_history_again_adds_no_scan_and_no_shuffle(spark,
     assert history.slicing and len(steps(plan, "Range")) == len(steps(plan, "Exchange")) == 1
 
 
-@pytest.mark.parametrize(("plan", "joins"), [(wide_lines, 3), (broken_foreign_keys, 3), (warehouse_listing, 2)])
-def test_every_join_on_a_hot_key_is_split(spark, at_scale, tmp_path, explain, plan, joins):
-    def hot(column: str) -> str:
-        return f"if(pmod(hash(id, '{column}'), 4) = 0, id, 1) as {column}"
+@pytest.fixture(scope="module")
+def hot_dir(spark, tmp_path_factory) -> str:
+    """Keys alone, with three quarters of every table's rows pointing to the same parent."""
+    folder = tmp_path_factory.mktemp("hot")
+    links = {
+        FACT_ORDERS: ["customer_sk"],
+        FACT_ORDER_ITEMS: ["order_id", "customer_sk", "product_sk"],
+        **{child: [parent.key for parent in parents] for child, parents in PARENTS.items()},
+    }
+    for prefix, tables in (("wh", LOADED_TABLES), ("src", ENTITIES)):
+        for table in tables:
+            hot = (f"if(pmod(hash(id, '{name}'), 4) = 0, id, 1) as {name}" for name in links.get(table, ()))
+            rows = spark.range(40_000).selectExpr(f"id as {table.key}", *hot)
+            rows.write.parquet(str(folder / f"{prefix}_{table.name}.parquet"))
+    return str(folder)
+
+
+HOT_JOINS = {
+    "extract": (lambda star, _: wide_lines(star), 3),
+    "foreign keys": (lambda star, _: broken_foreign_keys(star), 3),
+    "listing": (lambda star, _: warehouse_listing(star), 2),
+    "cascade": (lambda star, _: cascade_status(star.table(FACT_ORDER_ITEMS), star.table(FACT_ORDERS)), 1),
+    "orphans": (lambda _, sources: source_orphans(sources), 3),
+    "reconciliation": (lambda star, sources: line_differences(sources[ORDER_ITEMS], star), 1),
+}
+
 
-    links = {FACT_ORDERS: ["customer_sk"], FACT_ORDER_ITEMS: ["order_id", "customer_sk", "product_sk"]}
-    for table in (DIM_CUSTOMER, DIM_PRODUCT, *links):
-        rows = spark.range(40_000).selectExpr(f"id as {table.key}", *map(hot, links.get(table, ())))
-        rows.write.parquet(str(tmp_path / f"wh_{table.name}.parquet"))
+@pytest.mark.parametrize(("plan", "joins"), HOT_JOINS.values(), ids=HOT_JOINS)
+def test_every_join_on_a_hot_key_is_split(spark, at_scale, hot_dir, explain, plan, joins):
     with settings(spark, LOW_SKEW_LIMITS):
-        result = plan(ExportedStar(spark, str(tmp_path)))
+        result = plan(ExportedStar(spark, hot_dir), read_sources(spark, hot_dir))
         result.collect()
     assert len(steps(explain(result), r"\w+Join\(skew=true\)")) == joins
