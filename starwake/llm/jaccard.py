@@ -12,7 +12,8 @@ Comparing whole size bands would be quadratic, so each band is first divided wit
 4. Single blocks go first. Pairs of blocks follow, except those within the component that by then holds most of a
    circle, so the work on a huge family of near copies follows its size and not the square.
 
-Texts are read three times and sets are made again, which costs less than storing them.
+Texts are read three times and sets are made again, which costs less than storing them. Summaries are staged before
+they are joined, which lets adaptive execution split a hot circle or set.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from starwake.llm.arrays import find, mix, offsets_of
 from starwake.llm.shingles import BAND_BITS, Sets, Similarity
 from starwake.llm.tasks import computed, map_texts
 from starwake.operators.components import components
-from starwake.operators.joins import lookup, matching
+from starwake.operators.joins import matching
 from starwake.runtime.scratch import new_folder, scratch_scope, stage
 from starwake.sources.tables import write_table
 
@@ -66,7 +67,7 @@ def near_duplicate_groups(
     with scratch_scope(docs.sparkSession):
         profiles, members, sets = _prepare(docs, similarity, tiling)
         roots = _roots(members, sets, similarity).withColumnRenamed("node", "original")
-        groups = lookup(profiles, roots, "original").selectExpr("doc_id", "size", "coalesce(root, original) as node")
+        groups = profiles.join(roots, "original", "left").withColumn("node", F.coalesce("root", "original"))
         return write_table(_one_row_per_id(stage(groups)), new_folder(docs.sparkSession, "near-duplicates"))
 
 
@@ -198,7 +199,7 @@ def _circle_members(circles: DataFrame, profiles: DataFrame, tiling: Tiling) ->
         .agg(F.least(load, F.lit(1.0)).alias("load"))
     )
     totals = members.groupBy(*_CIRCLE).agg(F.count("*").alias("members"), F.ceil(F.sum("load")).alias("blocks"))
-    return stage(lookup(members, totals.where("members > 1").drop("members"), _CIRCLE, "inner"))
+    return stage(members.join(stage(totals.where("members > 1").drop("members")), _CIRCLE))
 
 
 def _roots(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -245,7 +246,7 @@ def _block_pairs(members: DataFrame, roots: DataFrame) -> DataFrame:
     is_main, main, rest = F.col("label") == F.col("main"), F.col("main_blocks"), F.col("rest_blocks")
     partners = F.sequence(F.lit(0), F.when(is_main, rest).otherwise(rest + main) - 1)
     block = F.when(is_main, rest + _block(main, F.lit(0))).otherwise(_block(rest, F.lit(0)))
-    return lookup(labelled, circles, _CIRCLE, "inner").select(
+    return labelled.join(stage(circles), _CIRCLE).select(
         *_CIRCLE, "doc_id", "label", block.alias("block"), F.explode(partners).alias("other_block")
     )
 
@@ -280,5 +281,5 @@ def _one_row_per_id(groups: DataFrame) -> DataFrame:
     torn = folded.where("node != last").selectExpr("doc_id", "node as neighbour")
     if not torn.isEmpty():
         joined = components(groups.join(torn, "doc_id"))
-        folded = lookup(folded, joined, "node").withColumn("node", F.coalesce("root", "node"))
+        folded = folded.join(joined, "node", "left").withColumn("node", F.coalesce("root", "node"))
     return folded.selectExpr("doc_id", "size as n_shingles", "node as component_id")
