@@ -48,7 +48,7 @@ def describe_files(written: Mapping[Table, DataFrame]) -> dict[str, DataFile]:
     return described
 
 
-def survey(files: Mapping[str, DataFile], keys: DataFrame) -> tuple[set[str], Extent]:
+def candidate_files(files: Mapping[str, DataFile], keys: DataFrame) -> tuple[set[str], Extent]:
     """The files that no column of `keys` rules out, and the extent of the keys, from one pass over them.
 
     The ends of a column's ranges cut its values into stretches, and only the stretches that are hit are collected.

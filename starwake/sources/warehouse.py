@@ -29,7 +29,7 @@ from starwake.runtime.files import Folder, OwnFolder
 from starwake.runtime.session import run_together
 from starwake.runtime.sizing import input_bytes, small_input_bytes
 from starwake.schemas import Table
-from starwake.sources.ranges import DataFile, describe_files, file_name, survey
+from starwake.sources.ranges import DataFile, candidate_files, describe_files, file_name
 
 SINGLE_FILE_BYTES = "spark.starwake.singleFileBytes"
 
@@ -188,7 +188,7 @@ class Snapshot:
             files = {name: file for name, file in files.items() if 1 in file.ranges.get(flag, ())}
         names, extent = files, None
         if sum(file.size for file in files.values()) > small_input_bytes(self.spark):
-            names, extent = survey(files, keys)
+            names, extent = candidate_files(files, keys)
         if names:
             rows = self._read(table, names).select("*", file_name(table))
         else:
