@@ -80,6 +80,6 @@ def test_a_budget_below_the_longest_sequence_is_refused():
         Batching(max_length=100, batch_tokens=99)
 
 
-def test_the_plan_of_the_corpus_holds_all_its_tokens(spark, data_dir):
+def test_the_plan_of_the_corpus_holds_all_its_tokens(spark, data_dir, tokenizer_dir):
     planned = length_bucket_batches(spark, data_dir).groupBy("doc_id").agg(F.sum("n_tokens"))
     assert_same_rows(planned, rows_of(token_digests(spark, data_dir).select("doc_id", "n_tokens")))
