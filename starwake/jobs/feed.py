@@ -11,7 +11,8 @@ from starwake.plans.products import monthly_prices
 from starwake.runtime.scratch import new_folder, stage
 from starwake.schemas import CHANGE_FEED, CUSTOMER, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCT, PRODUCTS, REJECTED_MESSAGES
 from starwake.sources.feed import changes
-from starwake.sources.tables import append_new, read_feed, read_source, replace_partitions, write_table
+from starwake.sources.partitions import replace_partitions
+from starwake.sources.tables import append_new, read_feed, read_source, write_table
 
 
 def decode_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,10 @@ def decode_order_item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_route_by_topic(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the changes to one folder per entity and arrival day, and count what became of every message."""
+    """Write the changes to one folder per entity and arrival day, and count what became of every message.
+
+    A rerun replaces the days that it writes. Their earlier files stay, so read with `feed_upkeep.read_routed`.
+    """
     feed = read_feed(spark, data_dir)
     aside = stage(feed_upkeep.set_aside(feed))
     replace_partitions(feed_upkeep.routed(feed, aside), out or new_folder(spark, "routed_feed"), feed_upkeep.ROUTE)

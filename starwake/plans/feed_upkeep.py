@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwake.functions.times import hour_start
@@ -20,6 +20,7 @@ from starwake.sources.feed import (
     value_columns,
     with_entity,
 )
+from starwake.sources.partitions import read_partitions
 
 # The folders that changes are routed to.
 ROUTE = ("entity", "ingest_date")
@@ -49,6 +50,11 @@ def routed(feed: DataFrame, aside: DataFrame) -> DataFrame:
     )
 
 
+def read_routed(spark: SparkSession, path: str) -> DataFrame:
+    """The changes in a routed feed, each entity and day as its last finished run wrote it."""
+    return read_partitions(spark, path, f"{CHANGE_FEED.schema}, entity string, ingest_date date", ROUTE)
+
+
 def outcome_counts(feed: DataFrame, aside: DataFrame) -> DataFrame:
     """The number of messages per topic, day and outcome. No message text is read."""
     return (

@@ -25,6 +25,11 @@ class Folder:
     def has_match(self, pattern: str) -> bool:
         return bool(self._system.globStatus(self._at(pattern)))
 
+    def names(self, subfolder: str) -> list[str]:
+        """What a subfolder holds; nothing, if there is no such folder."""
+        statuses = self._system.listStatus(self._at(subfolder)) if self.exists(subfolder) else ()
+        return [status.getPath().getName() for status in statuses]
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:

@@ -110,11 +110,6 @@ def append_new(rows: DataFrame, path: str, key: str, split_by: Sequence[str] = (
     return _read_back(rows, path)
 
 
-def replace_partitions(rows: DataFrame, path: str, split_by: Sequence[str]) -> None:
-    """Write `rows` in place of the partitions that they fall into, leaving all other partitions alone."""
-    rows.write.partitionBy(*split_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-
-
 def _read(spark: SparkSession, table: Table, path: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,6 +12,8 @@ from pyspark.errors import AnalysisException
 from starwake.jobs import loads, reports
 from starwake.jobs import feed as feed_jobs
 from starwake.operators.facts import cascade_status
+from starwake.plans.feed_upkeep import read_routed
+from starwake.runtime.files import Folder
 from starwake.schemas import CHANGE_FEED, FACT_ORDER_ITEMS, FACT_ORDERS
 from starwake.sources.tables import FEED_FORMATS, ExportedStar, read_feed
 from tests.support.frames import assert_same_rows, rows_of, write_file
@@ -37,8 +40,34 @@ def test_routing_again_replaces_the_days_it_writes_and_no_others(spark, tmp_path
     for name, messages in (("all", feed * 2), ("second_day", feed[1:2])):
         write_file(tmp_path / name, CHANGE_FEED.schema, messages)
         feed_jobs.feed_route_by_topic(spark, str(tmp_path / name), str(out))
-    assert subfolders(out, "*/*") == {"entity=customers/ingest_date=2025-03-08", "entity=orders/ingest_date=2025-03-09"}
-    assert_same_rows(spark.read.parquet(str(out)).select(*CHANGE_FEED.columns), feed[:2])
+    days = subfolders(out, "*/*") - subfolders(out, "_runs/*")
+    assert days == {"entity=customers/ingest_date=2025-03-08", "entity=orders/ingest_date=2025-03-09"}
+    assert_same_rows(read_routed(spark, str(out)).select(*CHANGE_FEED.columns), feed[:2])
+
+
+def test_only_a_finished_routing_replaces_a_day_and_none_removes_a_file(spark, tmp_path, monkeypatch):
+    feed, out = Feed(), tmp_path / "out"
+    for customer_id in (1, 2, 3):
+        feed.customer(customer_id)
+
+    def route(name: str, messages: list) -> None:
+        write_file(tmp_path / name, CHANGE_FEED.schema, messages)
+        feed_jobs.feed_route_by_topic(spark, str(tmp_path / name), str(out))
+
+    def assert_routed(messages: list) -> None:
+        assert_same_rows(read_routed(spark, str(out)).select(*CHANGE_FEED.columns), messages)
+
+    route("nothing", [])
+    assert_routed([])
+    route("first", feed[:2])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(Folder, "publish_text", Mock(side_effect=OSError("lost")))
+        route("failed", feed[:1])
+    assert_routed(feed[:2])
+    earlier_files = set(out.rglob("*.parquet"))
+    route("corrected", feed[2:])
+    assert_routed(feed[2:])
+    assert earlier_files < set(out.rglob("*.parquet"))
 
 
 def test_quarantining_again_adds_nothing(spark, awkward_dir, tmp_path):
