@@ -7,6 +7,7 @@ batches in the same way, so that numpy does the work per node.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,19 +18,24 @@ NO_NODE = -1
 
 _BATCH = 256
 _STEP_NODES = 4
+_CACHED_VALUES = 2**16
+# The bit that marks a node in a beam as not yet expanded.
+_OPEN = 1
 
 
 @dataclass(frozen=True)
 class Graph:
-    """Each node has `2 * links + 1` places in the bottom layer and `links + 1` above; unused ones hold NO_NODE.
+    """Each node has `2 * links` places in the bottom layer and `links` above; unused ones hold NO_NODE.
 
-    The last place points to the next node of the layer, in a ring, so that pruning can't cut a node off.
+    `spare` more places follow. While a graph is built they take up new links, so that lists are seldom pruned. In
+    a finished graph there is one, which points to the layer's next node, in a ring, so that no node is cut off.
     """
 
     vectors: np.ndarray
     links: int
     layer_sizes: np.ndarray
     neighbours: np.ndarray
+    spare: int = 1
 
     @classmethod
     def build(cls, vectors: np.ndarray, links: int, beam: int) -> Graph:
@@ -37,21 +43,24 @@ class Graph:
         sizes = [len(vectors)]
         while sizes[-1] >= links:
             sizes.append(sizes[-1] // links)
-        places = sum(sizes) * (links + 1) + sizes[0] * links
-        graph = cls(vectors, links, np.array(sizes), np.full(places, NO_NODE, np.int32))
+        places = (2 * sum(sizes) + sizes[0]) * links
+        draft = cls(vectors, links, np.array(sizes), np.full(places, NO_NODE, np.int32), spare=links)
         inserted = 1
         while inserted < len(vectors):
-            batch = np.arange(inserted, min(2 * inserted, inserted + _BATCH, len(vectors)))
-            graph._insert(batch, beam)
+            batch = np.arange(inserted, min(2 * inserted, inserted + _BATCH, len(vectors)), dtype=np.int32)
+            draft._insert(batch, beam)
             inserted += len(batch)
-        for layer in graph.layers:
-            layer[:, -1] = np.roll(np.arange(len(layer)), -1)
-        return graph
+        finished = []
+        for layer in draft.layers:
+            nodes = np.arange(len(layer), dtype=np.int32)
+            draft._prune(layer, nodes, layer)
+            finished.append(np.column_stack([layer[:, : -draft.spare], np.roll(nodes, -1)]).ravel())
+        return cls(vectors, links, draft.layer_sizes, np.concatenate(finished))
 
     @property
     def layers(self) -> list[np.ndarray]:
         """A view of each layer, bottom first, with one row of neighbours per node."""
-        widths = np.where(np.arange(len(self.layer_sizes)) == 0, 2 * self.links, self.links) + 1
+        widths = np.where(np.arange(len(self.layer_sizes)) == 0, 2 * self.links, self.links) + self.spare
         parts = np.split(self.neighbours, offsets_of(self.layer_sizes * widths)[1:-1])
         return [part.reshape(-1, width) for part, width in zip(parts, widths)]
 
@@ -81,64 +90,98 @@ class Graph:
     def _search_layer(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> np.ndarray:
         """Each step expands the best unexpanded nodes in every query's beam, until no beam has any left."""
         width = max(beam, entries.shape[1])
-        nodes = np.pad(entries, [(0, 0), (0, width - entries.shape[1])], constant_values=NO_NODE)
-        scores, is_open = self._scores(queries, nodes), nodes != NO_NODE
-        is_seen = np.zeros((len(queries), len(layer) + 1), bool)
-        is_seen[np.arange(len(queries))[:, None], nodes] = is_seen[:, NO_NODE] = True
-
-        while len(active := np.flatnonzero(is_open.any(axis=1))):
-            rows = active[:, None]
-            picked = np.argsort(~is_open[active], axis=1, kind="stable")[:, :_STEP_NODES]
-            reached = np.where(is_open[rows, picked, None], layer[nodes[rows, picked]], NO_NODE)
-            is_open[rows, picked] = False
+        entries = np.pad(entries, [(0, 0), (0, width - entries.shape[1])], constant_values=NO_NODE)
+        beams = _ranked(self._scores(queries, entries), entries)
+        # One flag for each query and node, after one for NO_NODE.
+        is_seen = np.zeros(len(queries) * (len(layer) + 1), bool)
+        first_flag = np.arange(len(queries))[:, None] * (len(layer) + 1) - NO_NODE
+        is_seen[first_flag + entries] = is_seen[first_flag + NO_NODE] = True
+
+        while len(active := np.flatnonzero((beams & _OPEN).any(axis=1))):
+            ranks, flags, rows = beams[active], first_flag[active], np.arange(len(active))[:, None]
+            picked = np.argsort((ranks & _OPEN) == 0, axis=1, kind="stable")[:, :_STEP_NODES]
+            expanded = ranks[rows, picked]
+            ranks[rows, picked] = expanded & ~_OPEN
+            reached = layer[_nodes_of(expanded)]
+            reached[(expanded & _OPEN) == 0] = NO_NODE
             reached = reached.reshape(len(active), -1)
-            reached = _distinct(np.where(is_seen[rows, reached], NO_NODE, reached))
-            is_seen[rows, reached] = True
+            reached = _distinct(_without(reached, is_seen.take(flags + reached)))
+            is_seen[flags + reached] = True
 
-            pooled = np.hstack([scores[active], self._scores(queries[active], reached)])
-            best = np.argsort(-pooled, axis=1, kind="stable")[:, :width]
-            scores[active] = np.take_along_axis(pooled, best, 1)
-            nodes[active] = np.take_along_axis(np.hstack([nodes[active], reached]), best, 1)
-            is_open[active] = np.take_along_axis(np.hstack([is_open[active], reached != NO_NODE]), best, 1)
-        return nodes[:, :beam]
+            pooled = np.hstack([ranks, _ranked(self._scores(queries[active], reached), reached)])
+            pooled.sort(axis=1)
+            beams[active] = pooled[:, :width]
+        return _nodes_of(beams[:, :beam])
 
     def _link(self, layer: np.ndarray, nodes: np.ndarray, candidates: np.ndarray) -> None:
         """Choose each node's neighbours: those nearer to it than to any chosen before, then the nearest others."""
-        degree = layer.shape[1] - 1
-        candidates = _distinct(np.where(candidates == nodes[:, None], NO_NODE, candidates))
+        degree = layer.shape[1] - self.spare
+        candidates = _distinct(_without(candidates, candidates == nodes[:, None]))
         scores = self._scores(self.vectors[nodes], candidates)
         order = np.argsort(-scores, axis=1)
         candidates, scores = np.take_along_axis(candidates, order, 1), np.take_along_axis(scores, order, 1)
 
-        vectors = self.vectors[candidates]
-        is_apart = vectors @ vectors.transpose(0, 2, 1) <= scores[:, None, :]
+        is_apart = np.empty((*candidates.shape, candidates.shape[1]), bool)
+        for rows, vectors in self._gathered(candidates):
+            np.less_equal(vectors @ vectors.transpose(0, 2, 1).copy(), scores[rows, None, :], out=is_apart[rows])
+        is_apart |= np.tri(candidates.shape[1], dtype=bool)
         is_chosen = candidates != NO_NODE
         for place in range(candidates.shape[1]):
-            is_chosen[:, place + 1 :] &= is_apart[:, place, place + 1 :] | ~is_chosen[:, place, None]
+            is_chosen &= is_apart[:, place] | ~is_chosen[:, place, None]
         kept = np.take_along_axis(candidates, np.argsort(~is_chosen, axis=1, kind="stable")[:, :degree], 1)
-        layer[nodes, :degree] = np.pad(kept, [(0, 0), (0, degree - kept.shape[1])], constant_values=NO_NODE)
+        layer[nodes] = np.pad(kept, [(0, 0), (0, layer.shape[1] - kept.shape[1])], constant_values=NO_NODE)
 
     def _link_back(self, layer: np.ndarray, nodes: np.ndarray) -> None:
-        """Offer the new nodes to their neighbours, a few per neighbour at a time."""
+        """Add the new nodes to their neighbours' lists, a few per list at a time, and prune those that overflow."""
         row, place = np.nonzero(layer[nodes] != NO_NODE)
         order = np.argsort(layer[nodes[row], place], kind="stable")
         sources, targets = nodes[row][order], layer[nodes[row], place][order]
-        turns, columns = np.divmod(places_in_runs(changes(targets)), self.links // 2)
+        turns, columns = np.divmod(places_in_runs(changes(targets)), self.spare)
         for turn in np.unique(turns):
             receivers, receiver = np.unique(targets[turns == turn], return_inverse=True)
-            offered = np.full((len(receivers), self.links // 2), NO_NODE, np.int32)
+            offered = np.full((len(receivers), self.spare), NO_NODE, np.int32)
             offered[receiver, columns[turns == turn]] = sources[turns == turn]
-            for part in np.array_split(np.arange(len(receivers)), -(-len(receivers) // _BATCH)):
-                self._link(layer, receivers[part], np.hstack([layer[receivers[part]], offered[part]]))
+            pooled = np.sort(np.hstack([layer[receivers], offered]), axis=1)
+            layer[receivers] = pooled[:, self.spare :]
+            overflows = pooled[:, self.spare - 1] != NO_NODE
+            self._prune(layer, receivers[overflows], pooled[overflows])
+
+    def _prune(self, layer: np.ndarray, nodes: np.ndarray, candidates: np.ndarray) -> None:
+        for start in range(0, len(nodes), _BATCH):
+            self._link(layer, nodes[start : start + _BATCH], candidates[start : start + _BATCH])
 
     def _scores(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        products = (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
-        return np.where(nodes == NO_NODE, -np.inf, products)
+        products = np.empty((*nodes.shape, 1), np.float32)
+        for rows, vectors in self._gathered(nodes):
+            np.matmul(vectors, queries[rows, :, None], out=products[rows])
+        return np.where(nodes == NO_NODE, -np.inf, products[:, :, 0])
+
+    def _gathered(self, nodes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """The vectors of a few rows of nodes at a time, so that they are used while still in the processor's cache."""
+        step = 1 + _CACHED_VALUES // max(nodes.shape[1] * self.vectors.shape[1], 1)
+        for start in range(0, len(nodes), step):
+            yield slice(start, start + step), self.vectors.take(nodes[start : start + step], axis=0)
+
+
+def _ranked(scores: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Score, node and the _OPEN bit as one integer that sorts the nearest first, so that one sort updates a beam."""
+    bits = (-scores).view(np.int32)
+    in_order = bits ^ (bits >> 31 & 0x7FFFFFFF)
+    return in_order.astype(np.int64) << 32 | ((nodes - NO_NODE) << 1 | (nodes != NO_NODE))
+
+
+def _nodes_of(ranks: np.ndarray) -> np.ndarray:
+    return (ranks.astype(np.int32) >> 1) + NO_NODE
+
+
+def _without(nodes: np.ndarray, is_dropped: np.ndarray) -> np.ndarray:
+    """NO_NODE has every bit set, so a node is dropped without a branch."""
+    return nodes | -is_dropped.view(np.int8)
 
 
 def _distinct(nodes: np.ndarray) -> np.ndarray:
     """Each row's nodes once, in as few columns as the fullest row needs."""
     nodes = np.sort(nodes, axis=1)
-    nodes[:, 1:][nodes[:, 1:] == nodes[:, :-1]] = NO_NODE
+    nodes[:, 1:] = _without(nodes[:, 1:], nodes[:, 1:] == nodes[:, :-1])
     nodes.sort(axis=1)
-    return nodes[:, np.count_nonzero(nodes == NO_NODE, axis=1).min() :]
+    return nodes[:, np.count_nonzero(nodes.max(axis=0) == NO_NODE) :]

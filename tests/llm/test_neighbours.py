@@ -89,3 +89,20 @@ def test_recall_on_the_corpus(spark, data_root):
     folder = data_root / "sf0.1"
     vectors = np.array(pq.read_table(folder / "embeddings.parquet").sort_by("vec_id")["embedding"].to_pylist())
     assert recall(nearest_embeddings(spark, str(folder)), vectors, range(0, len(vectors), 20), 20) >= 0.95
+
+
+@pytest.mark.parametrize("size", [1, 2, 9, 300])
+def test_a_beam_as_wide_as_the_graph_finds_every_node_in_order(size):
+    rng = np.random.default_rng(4)
+    vectors, queries = (rng.integers(-9, 10, (rows, 5)).astype(np.float32) for rows in (size, 20))
+    found = Graph.build(vectors, links=2, beam=4).search(queries, size)
+    assert (np.sort(found) == np.arange(size)).all()
+    assert (np.diff(np.take_along_axis(queries @ vectors.T, found, 1)) <= 0).all()
+
+
+def test_pruned_lists_hold_no_node_twice_and_no_loop():
+    graph = Graph.build(np.random.default_rng(5).lognormal(size=(900, 6)).astype(np.float32), links=4, beam=16)
+    for layer in graph.layers:
+        for node, neighbours in enumerate(layer[:, :-1]):
+            linked = [node, *neighbours[neighbours != NO_NODE]]
+            assert len(set(linked)) == len(linked)
