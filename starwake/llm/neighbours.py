@@ -2,7 +2,10 @@
 
 Vectors are dealt into shards of bounded size by a hash of their id, so no cluster of similar vectors can crowd a
 shard. The index is an ordinary table with one row of flat arrays per shard, and can be written and used again.
-Queries go to the shards in blocks of bounded size.
+
+A search pairs blocks of queries with bundles of shards, both of bounded size. A task merges the answers of its
+bundle, so a query and its answers are shuffled once per bundle, not per shard. Single-precision vectors are stored
+and shuffled as they are.
 
 A row takes no part if its id or vector is null, or its vector is zero or has a null or non-finite component.
 Vectors meet only those of their own length. Of rows with the same id, the one with the greatest vector counts.
@@ -10,70 +13,112 @@ Vectors meet only those of their own length. Of rows with the same id, the one w
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starwake.llm.arrays import changes, mix, offsets_of, places_in_runs, spans
 from starwake.llm.hnsw import NO_NODE, Graph
 from starwake.runtime.scratch import stage
 
 # Equal vectors are one node. The ids of node n are vec_ids[id_offsets[n]:id_offsets[n + 1]], in ascending order.
-INDEX_SCHEMA = (
+_INDEX_SCHEMA = (
     "dimension int, shard bigint, links int, layer_sizes array<bigint>, neighbours array<int>,"
-    "vectors array<double>, vec_ids array<bigint>, id_offsets array<bigint>"
+    "vectors {vector_type}, vec_ids array<bigint>, id_offsets array<bigint>"
 )
+_ANSWER = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_NEAREST_FIRST = [("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")]
 
+# However short the vectors are, links and answers take room for each of them. So rows are bounded too.
+_SHARD_ROWS, _BLOCK_ROWS, _BUNDLE_ROWS = 2**14, 2**15, 2**17
 _RESCORED_QUERIES = 256
 
 
 def build_index(
-    embeddings: DataFrame, shard_values: int = 2**20, links: int = 16, build_beam: int = 64
+    embeddings: DataFrame, shard_values: int = 2**22, links: int = 16, build_beam: int = 64
 ) -> DataFrame:
-    """Index every row of (vec_id, embedding), in shards of about `shard_values` vector components."""
+    """Index every row of (vec_id, embedding), in shards of up to about 16,000 rows or `shard_values` components."""
     if links < 2:
         raise ValueError(f"a node needs at least two links, not {links}")
     vectors = _usable(embeddings)
-    sharded = vectors.withColumn("shard", _dealt(_groups_needed(vectors, shard_values)))
-    return sharded.groupBy("dimension", "shard").applyInArrow(
-        lambda rows: _index_shard(rows, links, build_beam), INDEX_SCHEMA
-    )
-
-
-def search(index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 160, block_values: int = 2**20) -> DataFrame:
+    shards = _groups_needed(vectors, _SHARD_ROWS, shard_values)
+    schema = _INDEX_SCHEMA.format(vector_type=dict(vectors.dtypes)["embedding"])
+    sharded = _grouped_evenly(vectors.withColumn("shard", _dealt(shards)), "shard", shards)
+    return sharded.applyInArrow(lambda rows: _index_shard(rows, links, build_beam), schema)
+
+
+def search(
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    beam: int = 160,
+    block_values: int = 2**22,
+    bundle_values: int = 2**23,
+) -> DataFrame:
     """(query_id, rank, vec_id, score) for the `k` nearest found of each query (vec_id, embedding), itself aside.
 
     The graphs only propose: `score` is the inner product of the original vectors, summed in order in double
-    precision, and ties go to the lower id. A wider `beam` finds more of the true neighbours. `index` is read
-    twice, so it should be a stored table.
+    precision, and ties go to the lower id. A wider `beam` finds more of the true neighbours. A task holds about
+    `block_values` components of queries and `bundle_values` of shards at most. `index` is read twice, so it
+    should be a stored table.
     """
-    queries = stage(_usable(queries))
-    blocks = _groups_needed(queries, block_values)
-    shards = dict(index.groupBy("dimension").agg(F.max("shard") + 1).collect())
-    tile = ["dimension", "shard", "block"]
-    asked = queries.withColumn("block", _dealt(blocks)).withColumn("shard", _each_of(shards)).groupBy(*tile)
-    found = asked.cogroup(index.withColumn("block", _each_of(blocks)).groupBy(*tile)).applyInArrow(
-        lambda block, shard: _search_shard(block, shard, k, max(beam, k + 1)),
-        "query_id long, vec_id long, score double",
+    if k < 1:
+        raise ValueError(f"at least one neighbour must be asked for, not {k}")
+    queries, cores = stage(_usable(queries)), index.sparkSession.sparkContext.defaultParallelism
+    blocks, bundles = _groups_needed(queries, _BLOCK_ROWS, block_values), {}
+    stock = index.groupBy("dimension").agg(F.max("shard") + 1, F.sum(F.col("layer_sizes")[0]))
+    for size, shards, nodes in stock.where(F.col("dimension").isin(*blocks)).collect():
+        # Bundles are made smaller where full ones would leave cores idle.
+        bundles[size] = min(shards, max(_groups(nodes, size, _BUNDLE_ROWS, bundle_values), cores // blocks[size]))
+    tiles = {size: count * blocks[size] for size, count in bundles.items()}
+
+    def tiled(rows: DataFrame, block: Column, bundle: Column) -> GroupedData:
+        tile = F.col("bundle") * _by_dimension(blocks) + F.col("block")
+        placed = rows.withColumn("block", block).withColumn("bundle", bundle).select(*rows.columns, tile.alias("tile"))
+        return _grouped_evenly(placed, "tile", tiles)
+
+    asked = tiled(queries, _dealt(blocks), _each_of(bundles))
+    found = asked.cogroup(tiled(index, _each_of(blocks), F.col("shard") % _by_dimension(bundles))).applyInArrow(
+        lambda block, bundle: _search_bundle(block, bundle, k, max(beam, k + 1)), from_arrow_schema(_ANSWER)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
     vectors = embeddings.selectExpr(
-        "bigint(vec_id)", "cast(embedding as array<double>)", "size(embedding) as dimension"
+        "bigint(vec_id) as vec_id",
+        f"cast(embedding as array<{'float' if is_single else 'double'}>) as embedding",
+        "size(embedding) as dimension",
     )
-    is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    return vectors.where(F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda value: value != 0))
+    # NaN counts as greater than infinity, and a fruitless search gives null if the vector holds a null.
+    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    is_whole = F.isnotnull(F.array_contains("embedding", F.lit("inf").cast("float")))
+    return vectors.where(F.isnotnull("vec_id") & (largest > 0) & (largest < float("inf")) & is_whole)
+
+
+def _groups(rows: int, dimension: int, max_rows: int, max_values: int) -> int:
+    return max(-(-rows // max_rows), -(-rows * dimension // max_values))
 
 
-def _groups_needed(vectors: DataFrame, values: int) -> dict[int, int]:
-    """For each length of vector, into how many groups of about `values` components its rows must be dealt."""
-    return {size: -(-size * rows // values) for size, rows in vectors.groupBy("dimension").count().collect()}
+def _groups_needed(vectors: DataFrame, max_rows: int, max_values: int) -> dict[int, int]:
+    """For each length of vector, into how many groups its rows must be dealt to keep to both bounds."""
+    counts = vectors.groupBy("dimension").count().collect()
+    return {size: _groups(rows, size, max_rows, max_values) for size, rows in counts}
+
+
+def _grouped_evenly(rows: DataFrame, number: str, groups: Mapping[int, int]) -> GroupedData:
+    """Groups are costly for their bytes, so they go to the tasks in turn, not by a hash or coalesced by size."""
+    spark = rows.sparkSession
+    most = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    tasks = min(max(groups.values(), default=1), most)
+    placed = rows.withColumn("task", ((F.col("dimension") + F.col(number)) % tasks).cast("int"))
+    return placed.repartitionById(tasks, "task").groupBy("task", "dimension", number)
 
 
 def _by_dimension(counts: Mapping[int, int]) -> Column:
@@ -121,28 +166,39 @@ def _index_shard(rows: pa.Table, links: int, beam: int) -> pa.Table:
     return pa.table({**place, "links": pa.array([links], pa.int32()), **cells})
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, beam: int) -> pa.Table:
-    tables = [pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()]
-    if not len(block) or not len(shard):
-        return tables[0]
+def _search_bundle(block: pa.Table, bundle: pa.Table, k: int, beam: int) -> pa.Table:
+    """Each query's `k` nearest in all these shards, of which one is unpacked at a time."""
+    best = _ANSWER.empty_table()
+    if not len(block):
+        return best
+    query_ids, queries = _ids_and_vectors(block)
+    for row in range(len(bundle)):
+        found = pa.concat_tables([best, *_search_shard(query_ids, queries, bundle.slice(row, 1), k, beam)])
+        found = found.combine_chunks().sort_by(_NEAREST_FIRST)
+        best = found.filter(places_in_runs(changes(found["query_id"].to_numpy())) < k)
+    return best
+
+
+def _search_shard(query_ids: np.ndarray, queries: np.ndarray, shard: pa.Table, k: int, beam: int) -> Iterator[pa.Table]:
+    """What the graph proposes, scored exactly, as far as it can be among a query's `k` nearest."""
     sizes, neighbours, vectors, ids, id_offsets = (
         shard[name][0].values.to_numpy() for name in ("layer_sizes", "neighbours", "vectors", "vec_ids", "id_offsets")
     )
     vectors = vectors.reshape(sizes[0], -1)
     graph = Graph(_navigable(vectors), shard["links"][0].as_py(), sizes, neighbours)
-    query_ids, queries = _ids_and_vectors(block)
+    columns = np.ascontiguousarray(vectors.T)
+    # However many equal vectors a node stands for, only its lowest ids can be among the nearest.
+    usable_ids = np.minimum(np.diff(id_offsets), k + 1)
 
     for start in range(0, len(queries), _RESCORED_QUERIES):
-        asking, asked = query_ids[start : start + _RESCORED_QUERIES], queries[start : start + _RESCORED_QUERIES]
+        asked = queries[start : start + _RESCORED_QUERIES].astype(np.float64)
         proposed = graph.search(_navigable(asked, axis=1), beam)
-        query, nodes = np.nonzero(proposed != NO_NODE)[0], proposed[proposed != NO_NODE]
-        scores = sum(column[nodes] * factors[query] for column, factors in zip(vectors.T, asked.T))
-
-        # However many equal vectors a node stands for, only its lowest ids can be among the nearest.
-        taken = np.minimum(np.diff(id_offsets)[nodes], k + 1)
-        query, found, scores = np.repeat(query, taken), ids[spans(id_offsets[nodes], taken)], np.repeat(scores, taken)
-        order = np.lexsort([found, -scores, query])
-        order = order[found[order] != asking[query[order]]]
-        best = order[places_in_runs(changes(query[order])) < k]
-        tables.append(pa.table({"query_id": asking[query[best]], "vec_id": found[best], "score": scores[best]}))
-    return pa.concat_tables(tables)
+        scores = sum(column.take(proposed) * factors[:, None] for column, factors in zip(columns, asked.T))
+        scores[proposed == NO_NODE] = -np.inf
+        is_beaten = scores < np.sort(scores, axis=1)[:, -k - 1 :][:, :1]
+        query, place = np.nonzero((proposed != NO_NODE) & ~is_beaten)
+
+        nodes = proposed[query, place]
+        taken = usable_ids[nodes]
+        asking, found = np.repeat(query_ids[start + query], taken), ids[spans(id_offsets[nodes], taken)]
+        yield pa.table([asking, found, np.repeat(scores[query, place], taken)], schema=_ANSWER).filter(asking != found)

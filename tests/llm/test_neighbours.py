@@ -73,6 +73,25 @@ def test_odd_rows(spark):
     assert_same_rows(search(stage(build_index(rows)), rows), exact_neighbours(usable, 20))
 
 
+def test_single_precision_is_stored_as_it_is_and_scored_in_double(spark):
+    singles = np.random.default_rng(6).normal(size=(90, 5)).astype(np.float32)
+    singles[0], singles[1] = 3e38, -1e-44
+    unusable = [[1.0, None, 1.0, 1.0, 1.0], [math.inf] * 5, [math.nan] * 5, [0.0] * 5]
+    rows = table(spark, VECTORS.replace("double", "float"), enumerate([*singles.tolist(), *unusable]))
+    index = stage(build_index(rows))
+    assert dict(index.dtypes)["vectors"] == "array<float>"
+    assert_same_rows(search(index, rows, k=4), exact_neighbours(dict(enumerate(singles.tolist())), 4))
+
+
+@pytest.mark.parametrize("bundle_values", [1, 300, 2**23])
+def test_answers_are_the_same_however_shards_are_bundled(spark, bundle_values):
+    vectors = dict(enumerate(np.random.default_rng(7).integers(1, 6, (300, 4)).astype(float).tolist()))
+    rows = table(spark, VECTORS, vectors.items())
+    found = search(stage(build_index(rows, shard_values=40)), rows, k=5, block_values=500, bundle_values=bundle_values)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 3
+    assert_same_rows(found, exact_neighbours(vectors, 5))
+
+
 def test_empty_tables(spark):
     nothing, something = table(spark, VECTORS, []), table(spark, VECTORS, [(1, [1.0]), (2, [2.0])])
     assert search(build_index(nothing), something).isEmpty()
