@@ -8,7 +8,9 @@ import operator
 import re
 from collections.abc import Iterator, Mapping
 from decimal import Decimal
+from fractions import Fraction
 from typing import Any
+from urllib.parse import unquote
 
 MAX_DEPTH = 100
 
@@ -31,9 +33,15 @@ _BOUNDS = {
     "maxLength": ("string", operator.le),
     "minItems": ("array", operator.ge),
     "maxItems": ("array", operator.le),
+    "minProperties": ("object", operator.ge),
+    "maxProperties": ("object", operator.le),
 }
-_STRUCTURE = ("type", "enum", "const", "pattern", "items", "properties", "required", "additionalProperties", "anyOf")
-_REMARKS = ("$schema", "title", "description", "default", "examples", "format")
+_VALUES = ("type", "enum", "const", "pattern", "multipleOf", "uniqueItems", "required")
+_WITH_SCHEMA = ("items", "additionalProperties", "not")
+_WITH_SCHEMAS = ("prefixItems", "allOf", "anyOf", "oneOf")
+_DEFINITIONS = ("$defs", "definitions")
+_REMARKS = ("$schema", "$comment", "title", "description", "default", "examples", "format", "deprecated")
+_KEYWORDS = {*_BOUNDS, *_VALUES, *_WITH_SCHEMA, *_WITH_SCHEMAS, *_DEFINITIONS, *_REMARKS, "properties", "$ref"}
 
 
 def parse(text: str) -> Any:
@@ -64,27 +72,48 @@ def canonical(value: Any, depth_left: int = 2 * MAX_DEPTH) -> str:
     return _number(value) if isinstance(value, float) else json.dumps(value, ensure_ascii=False)
 
 
-def require_supported(schema: Mapping | bool) -> None:
-    """Raise ValueError for a keyword that `violations` would pass over, so that no rule goes unchecked."""
-    if isinstance(schema, bool):
-        return
-    if unknown := schema.keys() - {*_BOUNDS, *_STRUCTURE, *_REMARKS} | set(_type_names(schema)) - _TYPES.keys():
-        raise ValueError(f"unsupported in a schema: {', '.join(sorted(unknown))}")
-    re.compile(schema.get("pattern", ""))
-    inner = [schema.get("items", True), schema.get("additionalProperties", True), *schema.get("anyOf", ())]
-    for part in (*inner, *schema.get("properties", {}).values()):
-        require_supported(part)
+def prepared(schema: Mapping | bool) -> Mapping | bool:
+    """The schema as `violations` takes it, with every `$ref` replaced by what it points to.
+
+    So that no rule goes unchecked, raises ValueError for an unknown keyword, and for a reference that leads
+    nowhere, out of the schema or round in a circle.
+    """
+
+    def expand(part: Mapping | bool, followed: tuple[str, ...]) -> Mapping | bool:
+        if isinstance(part, bool):
+            return part
+        if not isinstance(part, Mapping):
+            raise ValueError(f"not a schema: {part!r}")
+        if unknown := part.keys() - _KEYWORDS | set(_type_names(part)) - _TYPES.keys():
+            raise ValueError(f"unsupported in a schema: {', '.join(sorted(unknown))}")
+        if not part.get("multipleOf", 1) > 0:
+            raise ValueError("multipleOf must be above 0")
+        re.compile(part.get("pattern", ""))
+        rules = {key: rule for key, rule in part.items() if key in _BOUNDS or key in _VALUES}
+        rules |= {key: expand(part[key], followed) for key in _WITH_SCHEMA if key in part}
+        rules |= {key: [expand(inner, followed) for inner in part[key]] for key in _WITH_SCHEMAS if key in part}
+        rules["properties"] = {name: expand(inner, followed) for name, inner in part.get("properties", {}).items()}
+        if (pointer := part.get("$ref")) in followed:
+            raise ValueError(f"a schema refers to itself through {pointer}")
+        if pointer is not None:
+            rules["allOf"] = [*rules.get("allOf", ()), expand(_pointed_to(schema, pointer), (*followed, pointer))]
+        return rules
+
+    return expand(schema, ())
 
 
 def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[str]:
-    """`path: keyword` for every rule of the schema that the value breaks."""
+    """`path: keyword` for every rule of a `prepared` schema that the value breaks."""
     if isinstance(schema, bool):
         yield from () if schema else [f"{path}: unexpected"]
         return
     yield from (f"{path}: {keyword}" for keyword in schema if not _holds(value, keyword, schema))
+    for part in schema.get("allOf", ()):
+        yield from violations(value, part, path)
     if isinstance(value, list):
+        leading = dict(enumerate(schema.get("prefixItems", ())))
         for index, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{index}]")
+            yield from violations(item, leading.get(index, schema.get("items", True)), f"{path}[{index}]")
     if isinstance(value, dict):
         yield from (f"{path}.{key}: required" for key in schema.get("required", ()) if key not in value)
         for key, member in sorted(value.items()):
@@ -106,11 +135,31 @@ def _holds(value: Any, keyword: str, schema: Mapping) -> bool:
             return canonical(value) == canonical(rule)
         case "pattern":
             return not isinstance(value, str) or re.search(rule, value) is not None
+        case "multipleOf":
+            return not _is_of(value, "number") or Fraction(repr(value)) % Fraction(repr(rule)) == 0
+        case "uniqueItems":
+            return not (rule and isinstance(value, list)) or len(set(map(canonical, value))) == len(value)
         case "anyOf":
             return not all(any(violations(value, choice)) for choice in rule)
+        case "oneOf":
+            return sum(not any(violations(value, choice)) for choice in rule) == 1
+        case "not":
+            return any(violations(value, rule))
     return True
 
 
+def _pointed_to(schema: Mapping, pointer: str) -> Any:
+    """What a JSON Pointer (RFC 6901) after `#` names within the schema."""
+    start, *steps = unquote(pointer).split("/")
+    found = schema if start == "#" else None
+    for step in steps:
+        members = {str(index): item for index, item in enumerate(found)} if isinstance(found, list) else found
+        found = members.get(step.replace("~1", "/").replace("~0", "~")) if isinstance(members, Mapping) else None
+    if found is None:
+        raise ValueError(f"the schema holds nothing at {pointer}")
+    return found
+
+
 def _type_names(schema: Mapping) -> list[str]:
     names = schema.get("type", [])
     return [names] if isinstance(names, str) else names

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starwake.llm.json_values import canonical, parse, require_supported, violations
+from starwake.llm.json_values import canonical, parse, prepared, violations
 from starwake.operators.joins import stack
 from starwake.runtime.scratch import stage
 
@@ -50,8 +50,7 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> Data
 
     Repeated rows count once, null entries in lists are skipped, and a hash of the content settles ties in `turn`.
     """
-    for schema in schemas.values():
-        require_supported(schema)
+    schemas = {name: prepared(schema) for name, schema in schemas.items()}
     content = F.struct("role", "text", F.array_compact("tool_calls").alias("tool_calls"), "tool_call_id")
     messages = messages.select("conv_id", "turn", F.xxhash64(F.to_json(content)), content).toDF(*_MESSAGE, "content")
     results, others = messages.where(_IS_RESULT), messages.where(f"not ({_IS_RESULT})")

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starwake.llm.json_values import canonical, parse, require_supported, violations
+from starwake.llm.json_values import canonical, parse, prepared, violations
 from starwake.llm.tool_calls import link_tool_calls, transcripts
 from tests.llm.corpus import table, with_columns_named
 from tests.support.frames import assert_same_rows
@@ -138,13 +138,41 @@ def test_doubtful_json_is_refused(text):
         ({"required": ["a"]}, {"a": None}, {"b": 1}, "$.a: required"),
         ({"properties": {"a": {"additionalProperties": False}}}, {"a": {}}, {"a": {"b": 1}}, "$.a.b: unexpected"),
         ({"anyOf": [{"type": "string"}, {"minimum": 5}]}, 6, 4, "$: anyOf"),
+        ({"oneOf": [{"type": "integer"}, {"minimum": 5}]}, 4, 6, "$: oneOf"),
+        ({"allOf": [{"type": "integer"}, {"minimum": 5}]}, 6, 4, "$: minimum"),
+        ({"not": {"type": "null"}}, 0, None, "$: not"),
+        ({"multipleOf": 0.1}, 0.3, 0.35, "$: multipleOf"),
+        ({"uniqueItems": True}, [1, True], [1, 1.0], "$: uniqueItems"),
+        ({"prefixItems": [{"type": "string"}], "items": False}, ["a"], ["a", "b"], "$[1]: unexpected"),
+        ({"minProperties": 1}, {"a": 1}, {}, "$: minProperties"),
+        ({"$defs": {"a/b": {"maximum": 3}}, "items": {"$ref": "#/$defs/a~1b"}}, [3], [4], "$[0]: maximum"),
+        ({"anyOf": [{"maximum": 3}], "items": {"$ref": "#/anyOf/0", "minimum": 2}}, [2], [1], "$[0]: minimum"),
     ],
 )
 def test_schema_keywords(schema, good, bad, complaint):
-    require_supported(schema)
+    schema = prepared(schema)
     assert (list(violations(good, schema)), list(violations(bad, schema))) == ([], [complaint])
 
 
-def test_a_schema_with_rules_that_would_go_unchecked_is_refused():
-    with pytest.raises(ValueError, match="oneOf"):
-        require_supported({"properties": {"a": {"oneOf": []}}})
+@pytest.mark.parametrize(
+    ("inner", "complaint"),
+    [
+        ({"patternProperties": {}}, "patternProperties"),
+        ({"$ref": "#/$defs/vague"}, "contains"),
+        ({"$ref": "#/$defs/absent"}, "nothing at"),
+        ({"$ref": "other.json#/$defs/vague"}, "nothing at"),
+        ({"$ref": "#"}, "refers to itself"),
+        ({"items": [True]}, "not a schema"),
+        ({"multipleOf": 0}, "above 0"),
+    ],
+)
+def test_a_schema_with_rules_that_would_go_unchecked_is_refused(inner, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        prepared({"properties": {"a": inner}, "$defs": {"vague": {"contains": True}}})
+
+
+def test_arguments_are_checked_against_shared_definitions(spark):
+    schema = {"$defs": {"count": {"type": "integer"}}, "additionalProperties": {"$ref": "#/$defs/count"}}
+    rows = [asks(1, 0, call("a", arguments='{"n": 1, "m": "2"}')), answers(1, 1, "a")]
+    linked = link_tool_calls(table(spark, MESSAGES, rows), {"add": schema})
+    assert linked.first().problems == ["invalid_arguments $.m: type"]
