@@ -30,6 +30,8 @@ _VISIT = ["address", "fetched_at"]
 _GRID_STEP_BITS, _NEVER_MS = 3, 2**58
 # An optional scheme and user, the host (1), an optional port, and the path (2).
 _URL = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?+(?:[^/?#]*@)?(\[[0-9a-f:.]+\]|[^\s/?#:@]+)(?::\d*)?(/[^?#]*|)(?:[?#]|$)"
+# A percent sign that doesn't begin the escape of a letter, a digit or one of - . _ ~ (the unreserved of RFC 3986).
+_LITERAL_PERCENT = r"%(?![46][1-9a-f]|[57][0-9a]|3[0-9]|2d|2e|5f|7e)"
 
 
 def validity_intervals(events: DataFrame) -> DataFrame:
@@ -97,10 +99,30 @@ def judge_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def address(url: Column) -> Column:
-    """`host/path` in lower case, without scheme, user, port, query, fragment or empty segments; null without a host."""
+    """`host/path` in lower case, without scheme, user, port, query, fragment or empty segments; null without a host.
+
+    Needless escapes are undone and `.` and `..` are followed, so that no other spelling gets past a list that way.
+    """
     cleaned = F.lower(F.trim(url))
-    host = F.nullif(F.btrim(F.regexp_extract(cleaned, _URL, 1), F.lit(".")), F.lit(""))
-    return F.concat(host, F.regexp_replace(F.regexp_extract(cleaned, _URL, 2), "/(?=/|$)", ""))
+    host, path = (_unescaped(F.regexp_extract(cleaned, _URL, part)) for part in (1, 2))
+    path = F.regexp_replace(path, r"/\.?(?=/|$)", "")
+    path = F.when(path.contains("/.."), _without_detours(path)).otherwise(path)
+    return F.concat(F.nullif(F.btrim(host, F.lit(".")), F.lit("")), path)
+
+
+def _unescaped(text: Column) -> Column:
+    shielded = F.replace(F.regexp_replace(text, _LITERAL_PERCENT, "%25"), F.lit("+"), F.lit("%2b"))
+    return F.lower(F.url_decode(shielded))
+
+
+def _without_detours(path: Column) -> Column:
+    """Each `..` takes back the segment before it, if there is one."""
+
+    def follow(so_far: Column, segment: Column) -> Column:
+        parent = F.left(so_far, F.length(so_far) - F.length(F.substring_index(so_far, "/", -1)) - 1)
+        return F.when(segment == "..", parent).otherwise(F.concat(so_far, F.lit("/"), segment))
+
+    return F.aggregate(F.array_remove(F.split(path, "/"), ""), F.lit(""), follow)
 
 
 def _active_entries(visits: DataFrame, intervals: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import posixpath
 import random
 from datetime import UTC, datetime, timedelta
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,12 +98,27 @@ def test_addresses(spark):
         "//a.test/": "a.test",
         "http://good.test@bad.test/@x": "bad.test/@x",
         "http://[2001:db8::1]:80/x": "[2001:db8::1]/x",
+        "http://%41.test/%46or%75m/%7e%2D": "a.test/forum/~-",
+        "a.test/a%2Fb/c+d%20%2541/%zz%e9%": "a.test/a%2fb/c+d%20%2541/%zz%e9%",
+        "a.test/../x/./y/%2e%2E//../z/..a/...": "a.test/z/..a/...",
         **dict.fromkeys([None, "", "http://", "http:///x", "not a url", "/path", "http://..."]),
     }
     urls = table(spark, "url string", [(url,) for url in cases])
     assert dict(rows_of(urls.select("url", address(F.col("url"))))) == cases
 
 
+def test_another_spelling_of_a_path_gets_the_same_verdict(spark, any_scale):
+    rng = random.Random(4)
+    paths = ["/".join(rng.choices(["p", "%70", "q", ".", "..", "%2E."], k=rng.randint(1, 6))) for _ in range(300)]
+    captures = [(f"http://a.test/{path}", day(2)) for path in paths]
+    events = table(spark, EVENTS, [("spam", "a.test/p", "block", day(1), None)])
+    is_blocked = [f"{posixpath.normpath(unquote(f'/{path}'))}/".startswith("/p/") for path in paths]
+    assert_same_rows(
+        judge_captures(table(spark, CAPTURES, captures), events).select("url", F.col("verdict") == "blocked"),
+        [(url, blocked) for (url, _), blocked in zip(captures, is_blocked)],
+    )
+
+
 def test_odd_captures(spark):
     long_url = "http://" + "x." * 5_000 + "a.test" + "/y" * 50_000
     rows = [(None, day(1)), ("", None), ("a.test", None), ("a.test", day(1)), ("a.test", day(1)), (long_url, day(2))]
