@@ -70,15 +70,16 @@ def plan_batches(docs: DataFrame, batching: Batching = Batching()) -> DataFrame:
 def fill_batches(plan: DataFrame, docs: DataFrame, pad_id: int, batching: Batching = Batching()) -> DataFrame:
     """One row per batch of `plan`, with the padded `input_ids` of its sequences and their true `lengths`.
 
-    `docs` has doc_id and `token_ids`. Tokens are cut before they are shuffled, so each travels with its own
-    sequence only. If rows share a doc_id but differ, the greatest tokens fill all their places.
+    `docs` has doc_id and `token_ids`. Tokens are cut before they are sorted or shuffled, so each travels with its
+    own sequence only. If rows share a doc_id but differ, the greatest tokens fill all their places.
     """
     key = ["doc_id", "token_start", "n_tokens"]
     ids = F.slice(F.coalesce("token_ids", F.array()), F.col("token_start").cast("int") + 1, batching.max_length)
     cut = (
         _sequences(docs.withColumn("n_tokens", F.size("token_ids")), batching.max_length, "token_ids")
+        .select(*key, ids.alias("ids"))
         .groupBy(*key)
-        .agg(F.max(ids).alias("ids"))
+        .agg(F.max("ids").alias("ids"))
     )
     padded = F.concat("ids", F.array_repeat(F.lit(pad_id), F.col("padding").cast("int")))
     return (

@@ -1,8 +1,9 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -71,6 +72,14 @@ def test_batches_are_filled_with_padded_tokens(spark):
     assert filled == [(0, [-1, -1, -1]), (1, [6, -1, -1]), (1, [6, -1, -1]), (2, [4, 5, -1]), (3, [1, 2, 3])]
 
 
+def test_a_long_document_is_cut_before_its_sequences_are_sorted(spark):
+    docs = table(spark, "doc_id bigint, token_ids array<int>", [(1, list(range(5_000)))])
+    batches = fill_batches(plan_batches(docs.withColumn("n_tokens", F.size("token_ids")), SMALL), docs, -1, SMALL)
+    steps = batches._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not any(" Sort [" in step and re.search(r", token_ids#\d+", below) for step, below in pairwise(steps))
+    assert sorted(token for row in batches.collect() for ids in row.input_ids for token in ids) == list(range(5_000))
+
+
 def test_an_empty_table(spark):
     assert plan_batches(table(spark, LENGTHS, [])).isEmpty()
 
