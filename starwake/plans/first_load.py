@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starwake.functions.calendar import DEFAULT_CALENDAR, Calendar
 from starwake.functions.times import time_literal
 from starwake.operators.facts import key_orders, with_missing_parent
-from starwake.plans.load import fixed_dimensions
+from starwake.plans.load import commit_rebuilt, fixed_dimensions
 from starwake.runtime.scratch import reusable, scratch_scope
 from starwake.schemas import (
     BEFORE_FEED,
@@ -70,7 +70,7 @@ def load_snapshot(
             Edit(DIM_PRODUCT, products),
             *fixed_dimensions(blank),
         ]
-        return warehouse.commit(blank.edited(edits))
+        return commit_rebuilt(blank.edited(edits))
 
 
 def _first_versions(rows: DataFrame, dimension: Dimension) -> DataFrame:

@@ -40,6 +40,8 @@ log = logging.getLogger(__name__)
 ARRIVED_LATE = "arrived_late"
 
 _TABLE_OF: Mapping[Table, Table] = dict(zip(ENTITIES, LOADED_TABLES))
+# Keys are left free for up to this many seqs before the first that is loaded, since those may still come late.
+_KEYS_LEFT_FREE = 2**40
 
 
 def backfill(
@@ -53,7 +55,7 @@ def backfill(
 def take_over(feed: DataFrame, star: Star, warehouse: Warehouse, entities: Sequence[Table] = ENTITIES) -> Snapshot:
     """Fill `warehouse` with the tables of another `star`, the feed merged in. Their keys are kept."""
     with scratch_scope(warehouse.spark):
-        return load(feed, copy_of(star, warehouse, entities), entities)
+        return load(feed, copy_of(star, warehouse, entities), entities, kept_reports(warehouse.latest()))
 
 
 def copy_of(star: Star, warehouse: Warehouse, entities: Sequence[Table] = ENTITIES) -> Snapshot:
@@ -62,6 +64,12 @@ def copy_of(star: Star, warehouse: Warehouse, entities: Sequence[Table] = ENTITI
     return replace(warehouse.latest().blank(star.calendar), inherited=inherited).advanced(is_taken_over=True)
 
 
+def commit_rebuilt(rebuilt: Snapshot) -> Snapshot:
+    """Commit a new generation, together with the reports that the warehouse has kept so far."""
+    warehouse = rebuilt.warehouse
+    return warehouse.commit(refresh_reports(rebuilt, rebuilt, kept_reports(warehouse.latest())))
+
+
 def load(
     feed: DataFrame,
     stored: Snapshot,
@@ -90,11 +98,10 @@ def load(
             return stored
         stored = stored.advanced(last_arrival_ms=_of_known(max, arrival, stored.progress.last_arrival_ms))
         if is_ahead:
-            stored = stored.advanced(last_seq=last, key_offset=key_offset_for(stored, first))
+            left_free = min(max(first, 0), _KEYS_LEFT_FREE)
+            stored = stored.advanced(last_seq=last, key_offset=key_offset_for(stored, first - left_free))
         if late is not None:
-            count, earliest = late.agg(F.count("*"), F.min("seq")).first()
-            log.warning("%d messages arrived behind seq %d and are quarantined until they are recovered", count, mark)
-            stored = stored.advanced(earliest_late=_of_known(min, earliest, stored.progress.earliest_late))
+            stored = _noting_late(late, stored)
 
         merge = Merge.of(feed if mark is None else feed.where(F.col("seq") > mark), entities, stored)
         set_aside = [] if late is None else [late]
@@ -185,5 +192,13 @@ def _never_taken(feed: DataFrame, stored: Snapshot, first: int | None) -> DataFr
     return stage(late, spark=stored.spark)
 
 
+def _noting_late(late: DataFrame, stored: Snapshot) -> Snapshot:
+    """`stored` with the earliest of these messages that needs recovery noted in its progress."""
+    seq, repaired = F.col("seq"), stored.progress.repaired_seq
+    count, earliest = late.agg(F.count("*"), F.min(seq if repaired is None else F.when(seq > repaired, seq))).first()
+    log.warning("%d messages arrived behind later ones and are quarantined", count)
+    return stored.advanced(earliest_late=_of_known(min, earliest, stored.progress.earliest_late))
+
+
 def _of_known(choose: Callable, *values: int | None) -> int | None:
     return choose((value for value in values if value is not None), default=None)

@@ -17,17 +17,26 @@ from starwake.functions.times import time_literal
 from starwake.operators.joins import stack
 from starwake.operators.numbering import numbered
 from starwake.plans.feed_upkeep import PARENT_RANK
-from starwake.plans.load import copy_of, fixed_dimensions, key_offset_for
+from starwake.plans.load import commit_rebuilt, copy_of, fixed_dimensions, key_offset_for
 from starwake.plans.merge import Merge
 from starwake.plans.reconcile import dimension_differences, line_differences, order_differences
 from starwake.runtime.scratch import reusable, scratch_scope
-from starwake.schemas import DIMENSIONS, ENTITIES, ORDER_ITEMS, ORDERS, Table
+from starwake.schemas import (
+    DIMENSIONS,
+    ENTITIES,
+    ORDER_ITEMS,
+    ORDERS,
+    REJECTED_MESSAGES,
+    SKIPPED_ORDERS,
+    TAKEN_MESSAGES,
+    Table,
+)
 from starwake.sources.feed import value_columns
 from starwake.sources.tables import Star
-from starwake.sources.warehouse import Snapshot, Warehouse
+from starwake.sources.warehouse import Edit, Snapshot, Warehouse
 
-# Repairs are numbered from here, so that they count as older than any message that is loaded after them.
-_FIRST_SEQ = -(2**62)
+# Repairs are numbered within this range, so that they count as older than any message that is loaded after them.
+_FIRST_SEQ, _LAST_SEQ = -(2**62), -(2**61)
 
 
 def repair(sources: Mapping[Table, DataFrame], star: Star, warehouse: Warehouse, load_time: datetime) -> Snapshot:
@@ -35,6 +44,10 @@ def repair(sources: Mapping[Table, DataFrame], star: Star, warehouse: Warehouse,
 
     Customers and products that the source no longer has are closed at `load_time`, which also stands in for a
     missing updated_at. Facts that it no longer has stay, as they do after a delete.
+
+    If `star` is the state of a loaded warehouse, the snapshot must not be older than its last message. The result
+    then keeps its place in the feed and its quarantine, so no message is applied again on top of the repair. The
+    snapshot supersedes the line changes that were waiting and the messages that came, or still come, too late.
     """
     with scratch_scope(warehouse.spark):
         stored = copy_of(star, warehouse)
@@ -42,8 +55,23 @@ def repair(sources: Mapping[Table, DataFrame], star: Star, warehouse: Warehouse,
         changes = reusable(stack(_corrections(entity, sources, star, load_time) for entity in ENTITIES))
         in_order = numbered(changes, [F.expr(PARENT_RANK), "entity_id"])
         merge = Merge(in_order.withColumn("seq", F.col("position") + (_FIRST_SEQ - 1)), ENTITIES, stored)
-        repaired = stored.edited(chain(fixed_dimensions(stored), merge.edits()))
-        return warehouse.commit(repaired.advanced(key_offset=None))
+        repaired = stored.edited(chain(fixed_dimensions(stored), merge.edits())).advanced(key_offset=None)
+        return commit_rebuilt(_in_place_of(star, repaired) if isinstance(star, Snapshot) else repaired)
+
+
+def _in_place_of(earlier: Snapshot, repaired: Snapshot) -> Snapshot:
+    """`repaired` where `earlier` stood in the feed, with its records of the messages taken and set aside."""
+    records = filter(earlier.has, (TAKEN_MESSAGES, REJECTED_MESSAGES, SKIPPED_ORDERS))
+    carried = repaired.edited(Edit(table, earlier.table(table).where(F.col("seq") > _LAST_SEQ)) for table in records)
+    place = earlier.progress
+    return carried.advanced(
+        entities=place.entities,
+        last_seq=place.last_seq,
+        repaired_seq=place.last_seq,
+        last_arrival_ms=place.last_arrival_ms,
+        broker_positions=place.broker_positions,
+        key_offset=None if place.last_seq is None else key_offset_for(repaired, place.last_seq + 1),
+    )
 
 
 def _corrections(entity: Table, sources: Mapping[Table, DataFrame], star: Star, load_time: datetime) -> DataFrame:

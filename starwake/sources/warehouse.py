@@ -45,7 +45,8 @@ class Progress:
     """How far the feed has been applied. It is committed with the tables, so the two never disagree.
 
     Every rebuild starts a new `generation`. `earliest_late` is the lowest seq that came too late to be applied
-    and awaits recovery. `broker_positions` is None until the warehouse follows the broker.
+    and awaits recovery; none up to `repaired_seq` does, because a repair has made up for those.
+    `broker_positions` is None until the warehouse follows the broker.
     """
 
     generation: str = "first"
@@ -55,6 +56,7 @@ class Progress:
     last_arrival_ms: int | None = None
     key_offset: int | None = None
     earliest_late: int | None = None
+    repaired_seq: int | None = None
     broker_positions: Mapping[str, Mapping[str, int | None]] | None = None
 
 

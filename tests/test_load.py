@@ -186,7 +186,7 @@ def test_a_second_version_flagged_current_is_never_used_by_a_later_load(spark, t
     first = take_over(feed_frame(spark, feed[:1]), ExportedStar(spark, str(tmp_path)), warehouse, [CUSTOMERS])
     second = load(feed_frame(spark, feed[1:]), first, [CUSTOMERS])
     flags = second.table(DIM_CUSTOMER).select("customer_sk", "is_current")
-    assert_same_rows(flags, [(1, True), (2, False), (returned, True)])
+    assert_same_rows(flags, [(1, True), (2, False), (returned + 3, True)])
 
 
 def test_loads_after_a_take_over_end_where_one_merge_does(spark, any_scale, awkward_dir, warehouse):

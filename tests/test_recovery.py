@@ -13,8 +13,10 @@ from starwake.plans.live_reports import live_report
 from starwake.plans.load import load, take_over
 from starwake.plans.recovery import recover
 from starwake.plans.repair import repair
-from starwake.plans.reports import ITEMS_BY_PRODUCT
+from starwake.plans.reports import ITEMS_BY_PRODUCT, TOP_CUSTOMERS
 from starwake.schemas import (
+    BROKER_RECORDS,
+    CHANGE_FEED,
     CUSTOMERS,
     DIM_CUSTOMER,
     ENTITIES,
@@ -26,8 +28,10 @@ from starwake.schemas import (
     WAITING_LINES,
 )
 from starwake.sources.tables import ExportedStar
+from starwake.streaming.ingest import load_records, start_ingest
+from starwake.streaming.runner import stream_feed
 from tests.support.awkward import random_feed
-from tests.support.frames import assert_same_rows, frame, rows_of
+from tests.support.frames import assert_same_rows, frame, rows_of, write_file
 from tests.support.messages import Feed, feed_frame
 from tests.support.model import Model
 
@@ -45,6 +49,10 @@ def sources(spark, rows) -> dict:
     return {entity: frame(spark, entity.schema, rows.get(entity, [])) for entity in ENTITIES}
 
 
+def names(state) -> list[tuple]:
+    return rows_of(state.table(DIM_CUSTOMER).orderBy("customer_sk").select("customer_id", "customer_name"))
+
+
 def test_a_message_that_misses_its_turn_is_quarantined_once_and_then_recovered(spark, warehouse):
     feed = three_customers()
     for batch in (feed[::2], feed, feed):
@@ -83,7 +91,17 @@ def test_recovery_keeps_the_rows_of_a_snapshot(spark, warehouse):
     for batch in (feed[::2], feed):
         loaded = load(feed_frame(spark, batch), warehouse.latest(), [CUSTOMERS])
     versions = recover(feed_frame(spark, feed), loaded).table(DIM_CUSTOMER)
-    assert_same_rows(versions.select("customer_id", "customer_sk"), [(15, 15), (1, 16), (2, 26), (3, 36)])
+    assert_same_rows(versions.select("customer_id", "customer_sk"), [(15, 15), (1, 26), (2, 36), (3, 46)])
+
+
+def test_the_very_first_message_after_a_snapshot_can_be_recovered(spark, warehouse):
+    feed = three_customers()
+    load_snapshot(sources(spark, {CUSTOMERS: [(15, "Ann", True)]}), warehouse, LOAD_TIME)
+    for batch in (feed[1:], feed):
+        loaded = load(feed_frame(spark, batch), warehouse.latest(), [CUSTOMERS])
+    recovered = recover(feed_frame(spark, feed), loaded)
+    assert names(recovered) == [(15, "Ann"), (1, "Ann"), (2, "Ann"), (3, "Ann")]
+    assert set(rows_of(loaded.table(DIM_CUSTOMER))) < set(rows_of(recovered.table(DIM_CUSTOMER)))
 
 
 def test_a_message_that_a_take_over_missed_is_not_recovered_at_the_cost_of_its_rows(spark, awkward_dir, warehouse):
@@ -119,3 +137,58 @@ def test_a_repair_changes_only_what_differs_and_the_feed_goes_on(spark, warehous
         lines.select("order_item_id", "status_sk", "quantity", "unity_price"),
         [(1, 4, 2, 2), (2, 4, 9, 5), (3, 4, 2, 2), (4, 4, 1, 3)],
     )
+
+
+def test_a_stream_goes_on_after_a_repair_without_undoing_it(spark, tmp_path, warehouse):
+    feed, inbox = Feed(), tmp_path / "inbox"
+    for name in ("Ann", "Lost"):
+        feed.customer(1, customer_name=name)
+    broken = feed.raw("customers", "{")
+    for customer_id in (2, 3):
+        feed.customer(customer_id)
+
+    def deliver(*messages):
+        write_file(inbox, CHANGE_FEED.schema, messages)
+        stream = stream_feed(spark, str(inbox))
+        start_ingest(stream, warehouse, [CUSTOMERS], read_archive=lambda: feed_frame(spark, feed)).awaitTermination()
+        return warehouse.latest()
+
+    repair(sources(spark, {CUSTOMERS: [(1, "Lost", True)]}), deliver(feed[0], feed[2]), warehouse, LOAD_TIME)
+    assert names(deliver(feed[4])) == [(1, "Ann"), (1, "Lost"), (3, "Ann")]
+
+    final = deliver(feed[1], feed[3])
+    assert names(final) == [(1, "Ann"), (1, "Lost"), (2, "Ann"), (3, "Ann")]
+    assert final.progress.earliest_late is None
+    set_aside = [(feed[1].seq, "arrived_late"), (broken, "bad_json")]
+    assert_same_rows(final.table(REJECTED_MESSAGES).select("seq", "reason"), set_aside)
+
+
+def test_repairs_keep_the_broker_offsets_and_list_no_skipped_order_twice(spark, warehouse):
+    feed = Feed()
+    feed.customer(1)
+    feed.order(1, customer_id=9)
+    rows = [(sent.seq, sent.topic, 0, sent.msg_key, sent.msg_value, sent.ingest_ts) for sent in feed]
+    records = frame(spark, BROKER_RECORDS.schema, rows)
+    state = load_records(records, warehouse.latest())
+    truth = sources(spark, {CUSTOMERS: [(1, "Bea", True)], ORDERS: [(2, None, None, 9, "PENDING")]})
+    for _ in range(2):
+        state = repair(truth, state, warehouse, LOAD_TIME)
+    assert load_records(records, state) == state
+    assert names(state) == [(1, "Ann"), (1, "Bea")]
+    assert_same_rows(state.table(SKIPPED_ORDERS).select("order_id"), [(1,), (2,)])
+
+
+def test_kept_reports_outlast_every_kind_of_rebuild(spark, warehouse):
+    def with_orders(count: int) -> dict:
+        orders = [(order_id, None, None, 1, "PENDING") for order_id in range(count)]
+        return sources(spark, {CUSTOMERS: [(1, "Ann", True)], ORDERS: orders})
+
+    def kept_counts(state) -> list[int]:
+        return [row.order_count for row in live_report(state, TOP_CUSTOMERS).collect()]
+
+    feed = Feed()
+    feed.order(7)
+    load(feed_frame(spark, []), warehouse.latest(), [CUSTOMERS], [TOP_CUSTOMERS])
+    assert kept_counts(load_snapshot(with_orders(1), warehouse, LOAD_TIME)) == [1]
+    assert kept_counts(repair(with_orders(2), warehouse.latest(), warehouse, LOAD_TIME)) == [2]
+    assert kept_counts(take_over(feed_frame(spark, feed), warehouse.latest(), warehouse)) == [3]
