@@ -30,8 +30,18 @@ _VISIT = ["address", "fetched_at"]
 _GRID_STEP_BITS, _NEVER_MS = 3, 2**58
 # An optional scheme and user, the host (1), an optional port, and the path (2).
 _URL = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?+(?:[^/?#]*@)?(\[[0-9a-f:.]+\]|[^\s/?#:@]+)(?::\d*)?(/[^?#]*|)(?:[?#]|$)"
-# A percent sign that doesn't begin the escape of a letter, a digit or one of - . _ ~ (the unreserved of RFC 3986).
-_LITERAL_PERCENT = r"%(?![46][1-9a-f]|[57][0-9a]|3[0-9]|2d|2e|5f|7e)"
+# The escape of a letter, a digit or one of - . _ ~ (the unreserved of RFC 3986).
+_UNRESERVED = "%(?:[46][1-9a-f]|[57][0-9a]|3[0-9]|2d|2e|5f|7e)"
+# The escapes of one character beyond ASCII, in well-formed UTF-8 (RFC 3629).
+_TAIL = "%[89ab][0-9a-f]"
+_BEYOND_ASCII = (
+    "(?!%c[01]|%e0%[89]|%ed%[ab]|%f0%8|%f4%[9ab])"
+    f"(?:%[cd][0-9a-f]{_TAIL}|%e[0-9a-f]{_TAIL * 2}|%f[0-4]{_TAIL * 3})"
+)
+# All (1) up to the next percent sign that belongs to neither.
+_UP_TO_LITERAL_PERCENT = rf"\G((?:[^%]++|{_UNRESERVED}|{_BEYOND_ASCII})*+)%"
+# The flag that lets Java's host name conversion take characters newer than its tables.
+_ALLOW_UNASSIGNED = 1
 
 
 def validity_intervals(events: DataFrame) -> DataFrame:
@@ -78,43 +88,51 @@ def judge_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
     Every input row gives one output row, repeated rows too.
     """
     intervals = stage(validity_intervals(events))
-    visit = [address(F.col("url")), F.col("fetched_at")]
-    active = _active_entries(captures.select(visit).toDF(*_VISIT).dropna(), intervals)
+    # The address travels as `verdict` and the ruling as `list_name`, so that no other column has to make way.
+    addressed = captures.drop("list_name").withColumn("verdict", address(F.col("url")))
+    visit, found = [F.col("verdict"), F.col("fetched_at")], F.col("list_name")
+    active = _active_entries(addressed.select(visit).toDF(*_VISIT).dropna(), intervals)
 
     host_length = F.length(F.substring_index("pattern", "/", 1))
     precedence = F.struct(-host_length, -F.length("pattern"), F.col("action") != "block", "list_name")
     ruling = F.min_by(F.struct("action", *VERDICT_COLUMNS[1:]), precedence)
-    # The ruling travels as `verdict`, so that no column of the input has to make way for it.
-    rulings = active.groupBy(*_VISIT).agg(F.struct(*_VISIT, ruling.alias("entry")).alias("verdict"))
-    rulings = stage(rulings.select("verdict"))
+    rulings = active.groupBy(*_VISIT).agg(F.struct(*_VISIT, ruling.alias("entry")).alias("list_name"))
+    rulings = stage(rulings.select(found))
 
-    found = F.col("verdict")
     verdict = (
         F.when(visit[0].isNull(), "bad_url")
         .when(visit[1].isNull(), "undated")
         .otherwise(F.coalesce(F.concat(found["entry"]["action"], F.lit("ed")), F.lit("unlisted")))
     )
-    judged = captures.drop("verdict").join(rulings, [part == found[name] for part, name in zip(visit, _VISIT)], "left")
+    judged = addressed.join(rulings, [part == found[name] for part, name in zip(visit, _VISIT)], "left")
     return judged.withColumns({"verdict": verdict, **{name: found["entry"][name] for name in VERDICT_COLUMNS[1:]}})
 
 
 def address(url: Column) -> Column:
     """`host/path` in lower case, without scheme, user, port, query, fragment or empty segments; null without a host.
 
-    Needless escapes are undone and `.` and `..` are followed, so that no other spelling gets past a list that way.
+    So that no other spelling gets past a list, the URL is read as a browser reads it: a backslash is a slash, tabs
+    and line breaks don't count, escaped letters are decoded, `.` and `..` are followed, and an international host
+    takes its `xn--` form. Spark doesn't accept that last step in a join condition, so select the address first.
     """
-    cleaned = F.lower(F.trim(url))
+    cleaned = F.lower(F.trim(F.translate(url, "\\\t\r\n", "/")))
     host, path = (_unescaped(F.regexp_extract(cleaned, _URL, part)) for part in (1, 2))
     path = F.regexp_replace(path, r"/\.?(?=/|$)", "")
     path = F.when(path.contains("/.."), _without_detours(path)).otherwise(path)
-    return F.concat(F.nullif(F.btrim(host, F.lit(".")), F.lit("")), path)
+    return F.concat(F.nullif(F.btrim(_in_ascii(host), F.lit(".")), F.lit("")), path)
 
 
 def _unescaped(text: Column) -> Column:
-    shielded = F.replace(F.regexp_replace(text, _LITERAL_PERCENT, "%25"), F.lit("+"), F.lit("%2b"))
+    shielded = F.replace(F.regexp_replace(text, _UP_TO_LITERAL_PERCENT, "$1%25"), F.lit("+"), F.lit("%2b"))
     return F.lower(F.url_decode(shielded))
 
 
+def _in_ascii(host: Column) -> Column:
+    """The host by the rules of RFC 3490. One that they refuse, as for an overlong label, stays as it is."""
+    converted = F.try_reflect(F.lit("java.net.IDN"), F.lit("toASCII"), host, F.lit(_ALLOW_UNASSIGNED))
+    return F.coalesce(F.when(host.rlike(r"\P{ASCII}"), converted), host)
+
+
 def _without_detours(path: Column) -> Column:
     """Each `..` takes back the segment before it, if there is one."""
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 import posixpath
 import random
 from datetime import UTC, datetime, timedelta
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 import pytest
 from pyspark.sql import functions as F
 
 from starwake.llm.url_lists import ACTIONS, VERDICT_COLUMNS, address, judge_captures, validity_intervals
+from starwake.runtime.scratch import stage
 from tests.llm.corpus import table, with_columns_named
 from tests.support.frames import assert_same_rows, rows_of
 
@@ -101,6 +102,14 @@ def test_addresses(spark):
         "http://%41.test/%46or%75m/%7e%2D": "a.test/forum/~-",
         "a.test/a%2Fb/c+d%20%2541/%zz%e9%": "a.test/a%2fb/c+d%20%2541/%zz%e9%",
         "a.test/../x/./y/%2e%2E//../z/..a/...": "a.test/z/..a/...",
+        "http://bad.test\\@good.test/x": "bad.test/@good.test/x",
+        "\thttp:\\\\b\na\td.test\\x\r\n": "bad.test/x",
+        "http://BÜCHER.test/CAF%C3%89/%F0%9F%98%80": "xn--bcher-kva.test/café/😀",
+        "http://b%C3%BCcher.test": "xn--bcher-kva.test",
+        "http://ｂａｄ。test": "bad.test",
+        "http://ü..test": "ü..test",
+        "a.test/%c0%af/%ed%a0%80/%e2%82%41/%ff%c3%a9": "a.test/%c0%af/%ed%a0%80/%e2%82a/%ffé",
+        "a.test/" + "%c3%a9" * 20_000: "a.test/" + "é" * 20_000,
         **dict.fromkeys([None, "", "http://", "http:///x", "not a url", "/path", "http://..."]),
     }
     urls = table(spark, "url string", [(url,) for url in cases])
@@ -119,6 +128,23 @@ def test_another_spelling_of_a_path_gets_the_same_verdict(spark, any_scale):
     )
 
 
+def test_an_international_address_meets_its_entry_in_either_spelling(spark, any_scale):
+    places = [("bücher.test", "größe"), ("пример.test", "путь"), ("例え.test", "道")]
+    plain = [f"{host}/{path}" for host, path in places]
+    encoded = [f"{host.encode('idna').decode()}/{quote(path)}" for host, path in places]
+    captures = [(f"https://www.{place}{more}", day(2)) for place in plain + encoded for more in ("/x", "x")]
+    events = [("spam", pattern, "block", day(1), None) for pattern in (plain[0], *encoded[1:])]
+    judged = judge_captures(table(spark, CAPTURES, captures), table(spark, EVENTS, events))
+    expected = [(url, "blocked" if url.endswith("/x") else "unlisted") for url, _ in captures]
+    assert_same_rows(judged.select("url", "verdict"), expected)
+
+
+def test_verdicts_need_no_page_to_be_read(spark, capsys):
+    pages = stage(with_columns_named(table(spark, CAPTURES, [("a.test", day(1))]), "html"))
+    judge_captures(pages, table(spark, EVENTS, [])).select("verdict").explain("formatted")
+    assert "ReadSchema: struct<url:string,fetched_at:timestamp_ntz>" in capsys.readouterr().out
+
+
 def test_odd_captures(spark):
     long_url = "http://" + "x." * 5_000 + "a.test" + "/y" * 50_000
     rows = [(None, day(1)), ("", None), ("a.test", None), ("a.test", day(1)), ("a.test", day(1)), (long_url, day(2))]
