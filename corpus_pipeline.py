@@ -7,6 +7,10 @@ trained on the `documents` and `labels` of the folder, so a text's fate doesn't
 
 from __future__ import annotations
 
+import argparse
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starwake.llm.bpe import Vocabulary, count_tokens
@@ -15,8 +19,10 @@ from starwake.llm.language import keep_identified, train_languages
 from starwake.llm.packing import plan_batches
 from starwake.llm.queries import read_documents, read_table
 from starwake.llm.shingles import Similarity
+from starwake.llm.stages import rows_by_stage, run_stages
 from starwake.llm.toxicity import drop_toxic, train_toxicity
-from starwake.runtime.scratch import stage
+from starwake.runtime.scratch import new_folder
+from starwake.runtime.session import build_session
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +54,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each result to the shared folder and reading it back."""
-    docs = read_documents(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, writing each result as Parquet and reading it back.
+
+    Results go to `work_dir`, by default a new folder under the shared one. Given the folder of a run that was cut
+    short, it carries on after the last stage that finished.
+    """
+    return run_stages(STAGES, read_documents(spark, sf_dir), sf_dir, work_dir or new_folder(spark, "corpus"))
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline, or carry it on, and print how many rows each stage returned."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("work_dir", help="the folder for every stage's result")
+    args, spark = parser.parse_args(argv), spark or build_session()
+    run(spark, args.data_dir, args.work_dir)
+    print(json.dumps(rows_by_stage(spark, STAGES, args.work_dir)))
+
+
+if __name__ == "__main__":
+    main()
