@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import random
 
 import pytest
@@ -46,3 +47,12 @@ def test_the_corpus_keeps_its_clean_texts_once_each(spark, data_dir):
     assert len(texts) == len(set(texts))
     assert len(clean & set(texts)) >= 0.9 * len(clean)
     assert len(toxic & set(texts)) <= 0.3 * len(toxic)
+
+
+def test_the_command_line_counts_each_stage_and_a_second_run_repeats_none(spark, data_root, tmp_path, capsys):
+    folder = str(data_root / "sf0.001")
+    corpus_pipeline.main([folder, str(tmp_path)], spark)
+    counts, written = json.loads(capsys.readouterr().out), sorted(tmp_path.iterdir())
+    assert list(counts) == [name for name, _ in corpus_pipeline.STAGES]
+    assert corpus_pipeline.run(spark, folder, str(tmp_path)).count() == counts["packing"] > 0
+    assert sorted(tmp_path.iterdir()) == written
