@@ -75,13 +75,24 @@ def matching(stored: DataFrame, keys: DataFrame, extent: Extent | None = None) -
         extent = Extent(*keys.agg(Extent.of(keys)).first()[0])
     if extent:
         stored = stored.where(F.col(keys.columns[0]).between(extent.low, extent.high))
-    if extent and extent.rows <= int(stored.sparkSession.conf.get(BROADCAST_KEYS, str(_DEFAULT_BROADCAST_KEYS))):
+    if extent and extent.rows <= _broadcast_limit(stored):
         keys = F.broadcast(keys)
     elif not is_small(keys):
         keys = splittable(keys.distinct(), stored)
     return stored.join(keys, keys.columns, "left_semi")
 
 
+def without(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `matching` leaves out. Here too, keys that are found few spare a large table the shuffle."""
+    if not is_small(stored) and keys.count() <= _broadcast_limit(stored):
+        keys = F.broadcast(keys)
+    return stored.join(keys, keys.columns, "left_anti")
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_KEYS, str(_DEFAULT_BROADCAST_KEYS)))
+
+
 def latest_by_key(rows: DataFrame, key: Sequence[str], rank: str) -> DataFrame:
     """Each key's row with the highest `rank`. An aggregate, so a hot key shrinks before the shuffle."""
     others = ", ".join(column for column in rows.columns if column not in key)

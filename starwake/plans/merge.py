@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from starwake.functions.calendar import DEFAULT_CALENDAR
 from starwake.operators import facts, versions
 from starwake.operators.joins import splittable, stack
-from starwake.runtime.scratch import stage, stage_apart
+from starwake.runtime.scratch import reusable, stage, stage_apart
 from starwake.runtime.session import run_together
+from starwake.runtime.sizing import is_small
 from starwake.schemas import (
     BEFORE_FEED,
     CUSTOMER,
@@ -122,7 +123,11 @@ class Merge:
         """The stored rows with any of these `keys`, and the `file` that each is in."""
         if self.stored is None or not self.stored.may_have_rows(table):
             return table.empty(self.spark)
-        return stage(stack(self.stored.located(table, wanted, flag) for wanted in keys))
+        found = stack(self.stored.located(table, wanted, flag) for wanted in keys)
+        if len(keys) > 1 and not all(map(is_small, keys)):
+            # Each search may shuffle the table, so they only move its key columns, and whole rows are fetched once.
+            found = self.stored.located(table, stage(found.select(table.key)), flag)
+        return stage(found)
 
     def _versions(self, dimension: Dimension, referring: list[DataFrame]) -> DataFrame:
         changes = self.changes(dimension.source)
@@ -162,8 +167,8 @@ class Merge:
 
     def _order_edit(self) -> Edit:
         overwritten = self._order_outlines.where(F.col("final_seq") > BEFORE_FEED).select("order_id")
-        found = self._stored_orders.join(overwritten, "order_id", "left_semi")
-        return Edit(FACT_ORDERS, facts.order_facts(self.applied_orders), overwritten, found)
+        found = reusable(self._stored_orders.join(overwritten, "order_id", "left_semi"))
+        return Edit(FACT_ORDERS, facts.order_facts(self.applied_orders), found.select("order_id"), found)
 
     def _line_edit(self) -> Edit:
         ready = self.lines.where("applied_seq is not null")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwake.functions.calendar import DEFAULT_CALENDAR, Calendar
-from starwake.operators.joins import matching
+from starwake.operators.joins import matching, without
 from starwake.runtime.files import Folder, OwnFolder
 from starwake.runtime.session import run_together
 from starwake.runtime.sizing import input_bytes, small_input_bytes
@@ -246,7 +246,7 @@ class Snapshot:
         if rewritten or table.name in self.inherited:
             kept = self._read(table, rewritten) if rewritten else self.inherited[table.name]
             if edit.replaces is not None:
-                kept = kept.join(edit.replaces, edit.replaces.columns, "left_anti")
+                kept = without(kept, edit.replaces)
             rows = rows.unionByName(kept)
         return _Written(table, self._write(table, rows), rewritten)
 

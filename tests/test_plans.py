@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 from starwake.cli import JOBS
 from starwake.operators.facts import cascade_status
 from starwake.operators.history import History
-from starwake.operators.joins import lookup, matching
+from starwake.operators.joins import lookup, matching, without
 from starwake.plans import feed_upkeep
 from starwake.plans.dashboards import wide_lines
 from starwake.plans.listing import warehouse_listing
+from starwake.plans.load import load
+from starwake.plans.merge import Merge
 from starwake.plans.quality import broken_foreign_keys
 from starwake.plans.reconcile import line_differences, source_orphans
 from starwake.runtime.scratch import stage
 from starwake.schemas import ENTITIES, FACT_ORDER_ITEMS, FACT_ORDERS, LOADED_TABLES, ORDER_ITEMS, PARENTS
 from starwake.sources.tables import ExportedStar, read_feed, read_sources
-from tests.support.frames import settings
+from tests.support.frames import assert_same_rows, frame, settings
+from tests.support.messages import Feed, feed_frame
 
 LOW_SKEW_LIMITS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
@@ -137,3 +140,27 @@ def test_every_join_on_a_hot_key_is_split(spark, at_scale, hot_dir, explain, pla
         result = plan(ExportedStar(spark, hot_dir), read_sources(spark, hot_dir))
         result.collect()
     assert len(steps(explain(result), r"\w+Join\(skew=true\)")) == joins
+
+
+@pytest.mark.parametrize(("keys", "is_broadcast"), [(40, True), (41, False)])
+def test_replacing_few_rows_does_not_shuffle_those_that_stay(spark, at_scale, explain, keys, is_broadcast):
+    replaced = frame(spark, "id bigint", [(key,) for key in (None, 0, *range(keys - 2))])
+    kept = without(spark.range(100), replaced)
+    assert (not steps(explain(kept), "Exchange")) == is_broadcast
+    assert_same_rows(kept, [(key,) for key in range(keys - 2, 100)])
+
+
+def test_a_stored_line_is_fetched_once_though_both_it_and_its_order_change(spark, warehouse, request):
+    feed = Feed()
+    feed.customer(1)
+    feed.product(1)
+    feed.order(1)
+    feed.line(1)
+    feed.line(2)
+    feed.line(1, quantity=5)
+    feed.order(1, status="COMPLETED")
+    stored = load(feed_frame(spark, feed[:5]), warehouse.latest())
+    request.getfixturevalue("at_scale")
+    *_, lines = Merge.of(feed_frame(spark, feed[5:]), stored=stored).edits()
+    assert_same_rows(lines.found.select("order_item_id"), [(1,), (2,)])
+    assert_same_rows(lines.rows.select("order_item_id", "quantity", "status_sk"), [(1, 5, 4), (2, 2, 4)])
