@@ -44,7 +44,12 @@ def refresh_reports(before: Snapshot, after: Snapshot, wanted: Sequence[Report]
     """`after` with the `wanted` reports, and all that `before` already kept, up to date."""
     kept = kept_reports(before)
     begun = [report for report in REPORTS.values() if report in wanted and report not in kept]
-    updates = run_together(after.spark, (partial(_edit, report, before, after) for report in kept))
+    tallied = {_tally_of(report): report for report in kept}
+    summed = run_together(after.spark, (partial(_differences, report, before, after) for report in tallied.values()))
+    differences = dict(zip(tallied, summed))
+    updates = run_together(
+        after.spark, (partial(_edit, report, differences[_tally_of(report)], before, after) for report in kept)
+    )
     return after.edited([*updates, *(Edit(kept_table(report), report.figures(after)) for report in begun)])
 
 
@@ -56,22 +61,33 @@ def kept_table(report: Report) -> Table:
     return Table(f"kept_{report.name}", (*map(fields.get, keys), *labels, *measures), cluster_by=keys)
 
 
-def _edit(report: Report, before: Snapshot, after: Snapshot) -> Edit:
-    table, keys, dimension = kept_table(report), report.status_keys, report.dimension
-    counts = " or ".join(f"{name} != 0" for name in report.measures)
+def _tally_of(report: Report) -> tuple:
+    """Reports that agree in this differ only in their labels, and share one pass over the facts."""
+    return report.fact, report.status_keys, tuple(report.measures.items())
+
+
+def _counts(report: Report) -> str:
+    return " or ".join(f"{name} != 0" for name in report.measures)
+
+
+def _differences(report: Report, before: Snapshot, after: Snapshot) -> DataFrame:
+    keys = report.status_keys
     shares = stack(
         new.rows_beyond(old, report.fact).selectExpr(
             *keys, *(f"{sign}L * {share} as {name}" for name, share in report.measures.items())
         )
         for sign, new, old in ((1, after, before), (-1, before, after))
     )
-    differences = stage(report.add_up(shares, keys).where(counts))
+    return stage(report.add_up(shares, keys).where(_counts(report)))
 
+
+def _edit(report: Report, differences: DataFrame, before: Snapshot, after: Snapshot) -> Edit:
+    table, keys, dimension = kept_table(report), report.status_keys, report.dimension
     affected = differences.select(table.key)
     if dimension:
         # A version that is closed never becomes current again, so its figures can go for good.
         affected = affected.union(after.rows_beyond(before, dimension.table).where("not is_current").select(table.key))
     stored = stage(before.located(table, affected))
-    totals = report.add_up(stack([stored, differences]), keys).where(counts)
+    totals = report.add_up(stack([stored, differences]), keys).where(_counts(report))
     current = after.located(dimension.table, affected, flag="is_current") if dimension else None
     return Edit(table, report.named(totals, after, current), stored.select(*keys), stored)

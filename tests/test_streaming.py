@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from starwake.functions.status import STATUS_FILTERS
 from starwake.plans.live_reports import kept_figures, live_report
 from starwake.plans.load import backfill, load, load_in_steps
-from starwake.plans.reports import REPORTS, TOP_CUSTOMERS
+from starwake.plans.reports import ORDERS_BY_DATE_STATUS, REPORTS, TOP_CUSTOMERS, TOP_DELIVERY_DATES
 from starwake.schemas import (
     BROKER_RECORDS,
     CHANGE_FEED,
@@ -27,7 +27,7 @@ from starwake.schemas import (
 )
 from starwake.sources import broker
 from starwake.sources.feed import changes
-from starwake.sources.warehouse import SINGLE_FILE_BYTES, Warehouse
+from starwake.sources.warehouse import SINGLE_FILE_BYTES, Snapshot, Warehouse
 from starwake.streaming.health import record_health, start_monitor
 from starwake.streaming.ingest import hand_over, load_records, start_broker_ingest, start_ingest
 from starwake.streaming.runner import MarkedDeliveries, stream_feed, stream_records
@@ -294,3 +294,22 @@ def test_one_message_rewrites_one_file_of_one_kept_report(spark, warehouse):
     assert len(before.files["kept_customers"]) == 8
     assert [name.split("/")[0] for name in old ^ new] == ["kept_customers"] * 2
     assert kept_figures(TOP_CUSTOMERS, after).count() == 1_499
+
+
+def test_reports_with_the_same_tally_share_one_pass_over_the_facts(spark, warehouse, monkeypatch):
+    feed, entities, reports = Feed(), [CUSTOMERS, ORDERS], [ORDERS_BY_DATE_STATUS, TOP_DELIVERY_DATES]
+    feed.customer(1)
+    feed.order(1)
+    feed.order(2)
+    first = load(feed_frame(spark, feed[:2]), warehouse.latest(), entities, reports)
+    read, rows_beyond = [], Snapshot.rows_beyond
+
+    def noting_reads(state, other, table):
+        read.append(table.name)
+        return rows_beyond(state, other, table)
+
+    monkeypatch.setattr(Snapshot, "rows_beyond", noting_reads)
+    second = load(feed_frame(spark, feed[2:]), first, entities)
+    assert read == ["fact_orders", "fact_orders"]
+    assert rows_of(live_report(second, ORDERS_BY_DATE_STATUS)) == [("2025-03-18", "PENDING", 2)]
+    assert rows_of(live_report(second, TOP_DELIVERY_DATES)) == [("2025-03-18", 2)]
