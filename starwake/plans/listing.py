@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwake.operators.joins import stack
-from starwake.runtime.scratch import reusable
 from starwake.schemas import (
     CUSTOMER,
     DIM_CUSTOMER,
@@ -71,9 +70,16 @@ def warehouse_listing(star: Star) -> DataFrame:
 
 def effects(before: Star, after: Star) -> DataFrame:
     """The listed rows of two states, each with its `effect`: kept if both have it, else added or removed."""
-    old, new = (reusable(warehouse_listing(star)) for star in (before, after))
-    rows = {"kept": old.intersectAll(new), "added": new.exceptAll(old), "removed": old.exceptAll(new)}
-    return stack(found.withColumn("effect", F.lit(effect)) for effect, found in rows.items())
+    old, new = warehouse_listing(before), warehouse_listing(after)
+    counted = (
+        stack([old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
+        .groupBy(*old.columns)
+        .agg(F.expr("count_if(not is_new) as had"), F.expr("count_if(is_new) as has"))
+    )
+    effect = "case when occurrence > had then 'added' when occurrence > has then 'removed' else 'kept' end as effect"
+    return counted.selectExpr("*", "explode(sequence(1L, greatest(had, has))) as occurrence").selectExpr(
+        *old.columns, effect
+    )
 
 
 def version_listing(star: Star, dimension: Dimension) -> DataFrame:

@@ -86,7 +86,7 @@ def load(
     if broker_positions is None and stored.progress.broker_positions is not None:
         raise ValueError("this warehouse follows the broker, whose records have other seqs than feed files")
     stored, mark = _bound_to(stored, entities).advanced(broker_positions=broker_positions), stored.progress.last_seq
-    with scratch_scope(stored.spark):
+    with scratch_scope(stored.spark, compact=True):
         own_seq = F.when(F.expr(is_on_topics(entities)), F.col("seq"))
         first, last, arrival = feed.agg(F.min(own_seq), F.max(own_seq), epoch_millis(F.max("ingest_ts"))).first()
         feed = on_topics(feed, entities)
@@ -103,11 +103,11 @@ def load(
         if late is not None:
             stored = _noting_late(late, stored)
 
-        merge = Merge.of(feed if mark is None else feed.where(F.col("seq") > mark), entities, stored)
+        merge = Merge.for_load(feed if mark is None else feed.where(F.col("seq") > mark), entities, stored)
         set_aside = [] if late is None else [late]
         bookkeeping = [
             Edit(REJECTED_MESSAGES, stack([merge.rejected, *set_aside])),
-            Edit(TAKEN_MESSAGES, stack(rows.select("seq") for rows in (merge.messages, *set_aside))),
+            Edit(TAKEN_MESSAGES, stack(rows.select("seq") for rows in (merge.seqs, *set_aside))),
         ]
         draft = stored.edited(chain(fixed_dimensions(stored), bookkeeping, merge.edits()))
         committed = stored.warehouse.commit(refresh_reports(stored, draft, reports))

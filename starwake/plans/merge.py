@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starwake.functions.calendar import DEFAULT_CALENDAR
 from starwake.operators import facts, versions
 from starwake.operators.joins import splittable, stack
+from starwake.operators.slicing import Slicing
 from starwake.runtime.scratch import reusable, stage, stage_apart
 from starwake.runtime.session import run_together
 from starwake.runtime.sizing import is_small
@@ -47,15 +48,29 @@ class Merge:
     @classmethod
     def of(cls, feed: DataFrame, entities: Sequence[Table] = ENTITIES, stored: Snapshot | None = None) -> Merge:
         """The merge of raw feed rows, which are decoded once."""
-        return cls(_decode(feed, entities), entities, stored)
+        return cls(_decode(feed, entities).distinct(), entities, stored)
 
-    def __init__(self, decoded: DataFrame, entities: Sequence[Table], stored: Snapshot | None):
+    @classmethod
+    def for_load(cls, feed: DataFrame, entities: Sequence[Table], stored: Snapshot) -> Merge:
+        """As `of`, but only `edits`, `rejected` and `seqs` are sure to be free of copies.
+
+        A change that is applied again at its own seq alters no version and no fact. So a large batch is only shuffled
+        to drop copies if one message has more of them than a task should sort.
+        """
+        if is_small(feed):
+            return cls.of(feed, entities, stored)
+        merge = cls(_decode(feed, entities), entities, stored, copies=True)
+        is_lopsided = Slicing.of(merge.messages, ["seq"], ["seq"]) is not None
+        return cls(merge.messages.distinct(), entities, stored) if is_lopsided else merge
+
+    def __init__(self, decoded: DataFrame, entities: Sequence[Table], stored: Snapshot | None, copies: bool = False):
         lacking = {parent.name for entity in entities for parent in PARENTS.get(entity, ()) if parent not in entities}
         if lacking:
             raise ValueError(f"these entities can't be loaded without {', '.join(sorted(lacking))}")
         self.entities = entities
         self.stored = stored
         self.spark = stored.spark if stored else decoded.sparkSession
+        self._has_copies = copies
         self._decoded = stage_apart(decoded, "entity", [entity.name for entity in entities], self.spark)
         self.messages = stack(self._decoded.values())
 
@@ -67,7 +82,12 @@ class Merge:
 
     @property
     def rejected(self) -> DataFrame:
-        return self.messages.where(IS_REJECTED).selectExpr("seq", "message.*", "ingest_ts", "outcome as reason")
+        rejected = self.messages.where(IS_REJECTED)
+        return self._once(rejected.selectExpr("seq", "message.*", "ingest_ts", "outcome as reason"))
+
+    @property
+    def seqs(self) -> DataFrame:
+        return self._once(self.messages.select("seq"))
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -98,7 +118,7 @@ class Merge:
     @property
     def waiting(self) -> DataFrame:
         """The line changes that still lack a parent at the end of the batch."""
-        return facts.with_missing_parent(self.lines.where("applied_seq is null"), F.isnotnull("order_seq"))
+        return facts.with_missing_parent(self._once(self.lines.where("applied_seq is null")), F.isnotnull("order_seq"))
 
     def edits(self) -> Iterator[Edit]:
         """The rows to write for the chosen entities, parents first and each as soon as it is known."""
@@ -109,11 +129,14 @@ class Merge:
             yield _version_edit(PRODUCT, self.products)
         if ORDERS in self.entities:
             yield self._order_edit()
-            yield Edit(SKIPPED_ORDERS, self.orders.where("reason is not null"))
+            yield Edit(SKIPPED_ORDERS, self._once(self.orders.where("reason is not null")))
         if ORDER_ITEMS in self.entities:
             yield Edit(WAITING_LINES, self.waiting, self._woken.select("order_item_id", "seq"), self._woken)
             yield self._line_edit()
 
+    def _once(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct() if self._has_copies else rows
+
     def _stage_parents(self) -> None:
         """Orders and products don't depend on each other, so they are worked out side by side."""
         if ORDERS in self.entities and PRODUCTS in self.entities:
@@ -179,11 +202,11 @@ class Merge:
 
 
 def _decode(feed: DataFrame, entities: Sequence[Table]) -> DataFrame:
-    """Each message once, with its outcome and typed values. Only a rejected one keeps its raw text."""
+    """Each feed row, with its outcome and typed values. Only a rejected one keeps its raw text."""
     decoded = ["seq", "ingest_ts", "entity", "op", "from_after", "change_time", *value_columns(entities)]
     classified = classify(on_topics(feed, entities), [*decoded, "topic", "msg_key", "msg_value"], entities)
     raw = f"if({IS_REJECTED}, struct(topic, msg_key, msg_value), null) as message"
-    return classified.selectExpr("outcome", *decoded, raw).distinct()
+    return classified.selectExpr("outcome", *decoded, raw)
 
 
 def _version_edit(dimension: Dimension, built: DataFrame) -> Edit:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -16,7 +16,10 @@ from starwake.runtime.sizing import is_small
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+_options: ContextVar[Mapping[str, str]] = ContextVar("scratch_options")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,13 +43,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Everything staged inside this block is removed when it ends."""
+def scratch_scope(spark: SparkSession, compact: bool = False) -> Iterator[None]:
+    """Everything staged inside this block is removed when it ends. With `compact` it is packed more tightly."""
     folder = OwnFolder(spark, shared_folder(spark), "scratch")
-    token = _scope.set(folder)
+    token, options_token = _scope.set(folder), _options.set(_COMPACT if compact else {})
     try:
         yield
     finally:
+        _options.reset(options_token)
         _scope.reset(token)
         folder.remove()
 
@@ -58,7 +62,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or rows.sparkSession
     path = _unused_path(spark)
-    rows.write.parquet(path)
+    rows.write.options(**_options.get({})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -68,7 +72,7 @@ def stage_apart(
     """As `stage`, in one pass, with the rows for each of these `values` of a column as a table of their own."""
     spark = spark or rows.sparkSession
     folder = Folder(spark, _unused_path(spark))
-    rows.write.partitionBy(column).parquet(folder.path)
+    rows.write.options(**_options.get({})).partitionBy(column).parquet(folder.path)
     reader = spark.read.schema(rows.schema).option("basePath", folder.path)
 
     def part(name: str) -> DataFrame:

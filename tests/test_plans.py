@@ -12,7 +12,7 @@ from starwake.cli import JOBS
 from starwake.operators.facts import cascade_status
 from starwake.operators.history import History
 from starwake.operators.joins import lookup, matching, without
-from starwake.plans import feed_upkeep
+from starwake.plans import feed_upkeep, listing
 from starwake.plans.dashboards import wide_lines
 from starwake.plans.listing import warehouse_listing
 from starwake.plans.load import load
@@ -20,10 +20,19 @@ from starwake.plans.merge import Merge
 from starwake.plans.quality import broken_foreign_keys
 from starwake.plans.reconcile import line_differences, source_orphans
 from starwake.runtime.scratch import stage
-from starwake.schemas import ENTITIES, FACT_ORDER_ITEMS, FACT_ORDERS, LOADED_TABLES, ORDER_ITEMS, PARENTS
+from starwake.schemas import (
+    ENTITIES,
+    FACT_ORDER_ITEMS,
+    FACT_ORDERS,
+    LOADED_TABLES,
+    ORDER_ITEMS,
+    PARENTS,
+    TAKEN_MESSAGES,
+)
 from starwake.sources.tables import ExportedStar, read_feed, read_sources
 from tests.support.frames import assert_same_rows, frame, settings
 from tests.support.messages import Feed, feed_frame
+from tests.support.model import Model
 
 LOW_SKEW_LIMITS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
@@ -164,3 +173,34 @@ def test_a_stored_line_is_fetched_once_though_both_it_and_its_order_change(spark
     *_, lines = Merge.of(feed_frame(spark, feed[5:]), stored=stored).edits()
     assert_same_rows(lines.found.select("order_item_id"), [(1,), (2,)])
     assert_same_rows(lines.rows.select("order_item_id", "quantity", "status_sk"), [(1, 5, 4), (2, 2, 4)])
+
+
+def test_two_states_are_compared_as_multisets_in_one_shuffle(spark, at_scale, explain, monkeypatch):
+    monkeypatch.setattr(listing, "warehouse_listing", lambda ids: frame(spark, "id bigint", [(key,) for key in ids]))
+    compared = listing.effects([1, 1, 1, 2, None, 4], [1, 3, 3, None, None, 4])
+    assert len(steps(explain(compared), "Exchange")) == 1
+    expected = {"kept": [1, None, 4], "added": [3, 3, None], "removed": [1, 1, 2]}
+    assert_same_rows(compared, [(key, effect) for effect, ids in expected.items() for key in ids])
+
+
+@pytest.mark.parametrize(("copies", "staged"), [(2, 2), (40, 1)])
+def test_a_large_batch_is_only_shuffled_to_drop_very_many_copies(spark, at_scale, warehouse, copies, staged):
+    feed = Feed()
+    feed.customer(1)
+    assert Merge.for_load(feed_frame(spark, feed * copies), ENTITIES, warehouse.latest()).messages.count() == staged
+
+
+def test_copies_that_stay_in_a_large_batch_reach_no_table(spark, at_scale, warehouse):
+    feed = Feed()
+    feed.customer(1)
+    feed.product(1)
+    feed.order(1)
+    feed.line(1)
+    feed.line(2, order_id=9)
+    feed.customer(1, op="d")
+    feed.order(2)
+    # The broken message is made up for the test.
+    feed.raw("orders", "{")
+    loaded = load(feed_frame(spark, feed * 3), warehouse.latest())
+    Model(feed).assert_matches(loaded)
+    assert_same_rows(loaded.table(TAKEN_MESSAGES), [(message.seq,) for message in feed])
