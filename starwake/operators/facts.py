@@ -25,7 +25,7 @@ _LENT = ("customer_sk", "delivery_date_sk", "status_sk")
 
 def resolve_orders(changes: DataFrame, customers: DataFrame, calendar: Calendar) -> DataFrame:
     """Order changes with their warehouse keys, each tied to the customer version current at its seq."""
-    found = with_version(changes, customers, CUSTOMER, "seq")
+    found = with_version(changes, customers, CUSTOMER, "seq", row_id="seq")
     tied = found.selectExpr("* except (version)", "if(version.since <= seq, version.customer_sk, null) as customer_sk")
     return key_orders(tied, calendar)
 
@@ -75,7 +75,7 @@ def resolve_lines(changes: DataFrame, outlines: DataFrame, products: DataFrame)
     product has a current version. It is null for a change that is still waiting.
     """
     placed = reusable(changes.join(outlines, "order_id", "left"))
-    return with_version(placed, products, PRODUCT, "greatest(seq, order_seq)", "unity_price").selectExpr(
+    return with_version(placed, products, PRODUCT, "greatest(seq, order_seq)", "unity_price", row_id="seq").selectExpr(
         *placed.columns,
         "version.product_sk",
         "version.unity_price",
@@ -100,7 +100,7 @@ def line_facts(ready: DataFrame, stored: DataFrame, states: DataFrame, outlines:
     keeps the order that it was first loaded under, and that order's later changes set its status.
     """
     own, owner = ("product_sk", "quantity", "unity_price"), ("order_id", "final_seq", "final_status_sk")
-    applied = asof_join(ready, states, "order_id", "applied_seq", "seq", "parent").selectExpr(
+    applied = asof_join(ready, states, "order_id", "applied_seq", "seq", "parent", probe_id="seq").selectExpr(
         "order_item_id",
         *owner,
         *own,

@@ -19,7 +19,14 @@ _DEFAULT_BROADCAST_KEYS = 2_000_000
 
 
 def asof_join(
-    probes: DataFrame, timeline: DataFrame, key: str, probe_at: str, entry_at: str, name: str, ahead: bool = False
+    probes: DataFrame,
+    timeline: DataFrame,
+    key: str,
+    probe_at: str,
+    entry_at: str,
+    name: str,
+    ahead: bool = False,
+    probe_id: str | None = None,
 ) -> DataFrame:
     """Add `name` to each probe: the `timeline` row of its key that is nearest at or before its moment.
 
@@ -27,13 +34,15 @@ def asof_join(
     moments are SQL expressions, and a key must have at most one timeline row per moment.
 
     Both sides are sorted into one sequence per key, so the work is their sum and never their product.
+    If a column `probe_id` tells the probes apart, their other values are not read to cut a hot key into slices.
     """
     entry = ", ".join(column for column in timeline.columns if column != key)
     entries = timeline.selectExpr(key, f"{entry_at} as _at", f"{ahead} as _sorts_last", f"struct({entry}) as _entry")
     both = probes.selectExpr("*", f"{probe_at} as _at", f"{not ahead} as _sorts_last").unionByName(
         entries, allowMissingColumns=True
     )
-    history = History.of(both, [key], ["_at", "_sorts_last"], tiebreak=f"xxhash64({', '.join(probes.columns)})")
+    tiebreak = f"xxhash64({probe_id or ', '.join(probes.columns)})"
+    history = History.of(both, [key], ["_at", "_sorts_last"], tiebreak)
     found = history.nearest(name, "_entry", ahead).rows
     return found.where(f"_sorts_last = {not ahead}").select(*probes.columns, name)
 

@@ -111,11 +111,14 @@ def opened_or_closed(versions: DataFrame) -> DataFrame:
     return versions.where(f"since > {BEFORE_FEED} or not is_current")
 
 
-def with_version(rows: DataFrame, versions: DataFrame, dimension: Dimension, at: str, *columns: str) -> DataFrame:
+def with_version(
+    rows: DataFrame, versions: DataFrame, dimension: Dimension, at: str, *columns: str, row_id: str | None = None
+) -> DataFrame:
     """Add `version`: the first of `build_versions` for the row's id that has not closed by the seq `at`.
 
     It is current at that seq if `version.since` is no later, and otherwise the next to open.
     """
     key = dimension.natural_key
     timeline = versions.select(key, dimension.surrogate_key, "since", "closed_seq", *columns)
-    return asof_join(rows, timeline, key, at, f"coalesce(closed_seq, {AFTER_FEED})", "version", ahead=True)
+    until = f"coalesce(closed_seq, {AFTER_FEED})"
+    return asof_join(rows, timeline, key, at, until, "version", ahead=True, probe_id=row_id)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starwake.cli import JOBS
 from starwake.operators.facts import cascade_status
 from starwake.operators.history import History
-from starwake.operators.joins import lookup, matching, without
+from starwake.operators.joins import asof_join, lookup, matching, without
 from starwake.plans import feed_upkeep, listing
 from starwake.plans.dashboards import wide_lines
 from starwake.plans.listing import warehouse_listing
@@ -204,3 +204,10 @@ def test_copies_that_stay_in_a_large_batch_reach_no_table(spark, at_scale, wareh
     loaded = load(feed_frame(spark, feed * 3), warehouse.latest())
     Model(feed).assert_matches(loaded)
     assert_same_rows(loaded.table(TAKEN_MESSAGES), [(message.seq,) for message in feed])
+
+
+def test_a_hot_key_is_sliced_without_reading_the_values_of_probes_that_have_an_id(spark, at_scale):
+    probes = spark.range(60).selectExpr("id", "1L as key", "bigint(raise_error('this column was read')) as value")
+    timeline = spark.range(0, 60, 10).selectExpr("1L as key", "id as since")
+    joined = asof_join(probes, timeline, "key", "id", "since", "entry", probe_id="id")
+    assert_same_rows(joined.select("id", "entry.since"), [(at, at - at % 10) for at in range(60)])
