@@ -15,8 +15,10 @@ from starwake.runtime.files import Folder, OwnFolder
 from starwake.runtime.sizing import is_small
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+# A row group goes to one task whole, so small ones let the next step share a file among all cores.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 2**20)}
 
-_COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+_COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", **SMALL_ROW_GROUPS}
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 _options: ContextVar[Mapping[str, str]] = ContextVar("scratch_options")

@@ -19,7 +19,7 @@ from starwake.plans.load import load
 from starwake.plans.merge import Merge
 from starwake.plans.quality import broken_foreign_keys
 from starwake.plans.reconcile import line_differences, source_orphans
-from starwake.runtime.scratch import stage
+from starwake.runtime.scratch import scratch_scope, stage
 from starwake.schemas import (
     ENTITIES,
     FACT_ORDER_ITEMS,
@@ -211,3 +211,10 @@ def test_a_hot_key_is_sliced_without_reading_the_values_of_probes_that_have_an_i
     timeline = spark.range(0, 60, 10).selectExpr("1L as key", "id as since")
     joined = asof_join(probes, timeline, "key", "id", "since", "entry", probe_id="id")
     assert_same_rows(joined.select("id", "entry.since"), [(at, at - at % 10) for at in range(60)])
+
+
+def test_what_one_task_of_a_load_staged_is_read_by_several(spark):
+    with scratch_scope(spark, compact=True), settings(spark, {"spark.sql.files.maxPartitionBytes": "2m"}):
+        staged = stage(spark.range(600_000, numPartitions=1).selectExpr("sha2(string(id), 256) as text"))
+        shares = [row["count"] for row in staged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 600_000 and max(shares) < 300_000
