@@ -91,6 +91,18 @@ def matching(stored: DataFrame, keys: DataFrame, extent: Extent | None = None) -
     return stored.join(keys, keys.columns, "left_semi")
 
 
+def unmatched(stored: DataFrame, keys: DataFrame, extent: Extent | None = None) -> DataFrame:
+    """The `keys` for which `matching` finds no row. Few keys are looked up first; more take a single join."""
+    if extent is None and not is_small(stored):
+        extent = Extent(*keys.agg(Extent.of(keys)).first()[0])
+    known = stored.select(*keys.columns)
+    if extent and extent.rows <= _broadcast_limit(stored):
+        known = matching(known, keys, extent)
+    elif extent:
+        known = known.where(F.col(keys.columns[0]).between(extent.low, extent.high))
+    return keys.join(known, keys.columns, "left_anti")
+
+
 def without(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `matching` leaves out. Here too, keys that are found few spare a large table the shuffle."""
     if not is_small(stored) and keys.count() <= _broadcast_limit(stored):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starwake.functions.calendar import DEFAULT_CALENDAR, Calendar
 from starwake.functions.status import status_dimension
 from starwake.functions.times import epoch_millis
-from starwake.operators.joins import lookup, matching, stack
+from starwake.operators.joins import matching, stack
 from starwake.operators.versions import with_one_open_version
 from starwake.plans.live_reports import kept_reports, refresh_reports
 from starwake.plans.merge import Merge
@@ -185,7 +185,7 @@ def _never_taken(feed: DataFrame, stored: Snapshot, first: int | None) -> DataFr
     if mark is None or first is None or first > mark:
         return None
     behind = reusable(feed.where(F.col("seq") <= mark).select("seq"))
-    unseen = reusable(lookup(behind, stored.rows_with(TAKEN_MESSAGES, behind), "seq", "left_anti"))
+    unseen = reusable(stored.unknown(TAKEN_MESSAGES, behind))
     if unseen.isEmpty():
         return None
     late = matching(feed, unseen).distinct().withColumn("reason", F.lit(ARRIVED_LATE))

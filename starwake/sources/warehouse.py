@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwake.functions.calendar import DEFAULT_CALENDAR, Calendar
-from starwake.operators.joins import matching, without
+from starwake.operators.joins import Extent, matching, unmatched, without
 from starwake.runtime.files import Folder, OwnFolder
 from starwake.runtime.session import run_together
 from starwake.runtime.sizing import input_bytes, small_input_bytes
@@ -185,6 +185,15 @@ class Snapshot:
 
     def located(self, table: Table, keys: DataFrame, flag: str | None = None) -> DataFrame:
         """As `rows_with`, with each row's `file`, and only among the rows in which the sort column `flag` is true."""
+        rows, extent = self._candidates(table, keys, flag)
+        return matching(rows.where(flag or "true"), keys, extent)
+
+    def unknown(self, table: Table, keys: DataFrame) -> DataFrame:
+        """Those of the `keys` that no row matches. Files that can't hold any are not opened."""
+        rows, extent = self._candidates(table, keys)
+        return unmatched(rows, keys, extent)
+
+    def _candidates(self, table: Table, keys: DataFrame, flag: str | None = None) -> tuple[DataFrame, Extent | None]:
         files = self._files(table.name)
         if flag:
             files = {name: file for name, file in files.items() if 1 in file.ranges.get(flag, ())}
@@ -195,7 +204,7 @@ class Snapshot:
             rows = self._read(table, names).select("*", file_name(table))
         else:
             rows = self.inherited.get(table.name, table.empty(self.spark)).selectExpr("*", "string(null) as file")
-        return matching(rows.where(flag or "true"), keys, extent)
+        return rows, extent
 
     def rows_beyond(self, other: Snapshot, table: Table) -> DataFrame:
         """The rows of this state's files that `other` does not share."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starwake.cli import JOBS
 from starwake.operators.facts import cascade_status
 from starwake.operators.history import History
-from starwake.operators.joins import asof_join, lookup, matching, without
+from starwake.operators.joins import asof_join, lookup, matching, unmatched, without
 from starwake.plans import feed_upkeep, listing
 from starwake.plans.dashboards import wide_lines
 from starwake.plans.listing import warehouse_listing
@@ -218,3 +218,12 @@ def test_what_one_task_of_a_load_staged_is_read_by_several(spark):
         staged = stage(spark.range(600_000, numPartitions=1).selectExpr("sha2(string(id), 256) as text"))
         shares = [row["count"] for row in staged.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 600_000 and max(shares) < 300_000
+
+
+@pytest.mark.parametrize(("count", "is_looked_up"), [(40, True), (41, False)])
+def test_many_keys_are_checked_against_a_table_in_one_join(spark, at_scale, explain, count, is_looked_up):
+    keys = frame(spark, "id bigint", [(key,) for key in (None, 0, 100, 100, *range(count - 4))])
+    unknown = unmatched(spark.range(100), keys)
+    plan = explain(unknown)
+    assert ("LeftSemi" in plan) == ("Broadcast" in plan) == is_looked_up
+    assert_same_rows(unknown, [(None,), (100,), (100,)])
