@@ -73,7 +73,8 @@ def as_feed(records: DataFrame, after_seq: int, saved: Positions | None = None)
     """Distinct records with the columns of feed rows added, numbered on from `after_seq`.
 
     Partitions are interleaved by their clocks, parents first on a tie. A partition's clock is the latest time
-    stamp up to the record, so a stamp that steps back can't reorder one key's changes.
+    stamp up to the record, so a stamp that steps back can't reorder one key's changes. Numbering stages the
+    records, so the result is cheap to read several times.
     """
     stamped = records.withColumn("stamp_ms", epoch_millis(F.col("record_ts")))
     timed = (

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starwake.plans.load import load, load_in_steps
 from starwake.plans.recovery import recover, require_none_late
 from starwake.plans.reports import Report
-from starwake.runtime.scratch import reusable, scratch_scope, stage
+from starwake.runtime.scratch import scratch_scope, stage
 from starwake.schemas import CHANGE_FEED, DIM_DATE, ENTITIES, LOADED_TABLES, Table
 from starwake.sources import broker
 from starwake.sources.feed import on_topics
@@ -99,7 +99,7 @@ def load_records(
         count = fetched.count()
         if not count:
             return stored
-        feed, step = reusable(broker.as_feed(fetched, last_seq, positions)), step_messages or count
+        feed, step = broker.as_feed(fetched, last_seq, positions), step_messages or count
         for done in range(last_seq, last_seq + count, step):
             part = feed.where(F.col("seq").between(done + 1, done + step))
             positions = {**positions, **broker.positions_after(part)}

@@ -9,6 +9,7 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from starwake.functions.status import STATUS_FILTERS
 from starwake.plans.live_reports import kept_figures, live_report
@@ -313,3 +314,18 @@ def test_reports_with_the_same_tally_share_one_pass_over_the_facts(spark, wareho
     assert read == ["fact_orders", "fact_orders"]
     assert rows_of(live_report(second, ORDERS_BY_DATE_STATUS)) == [("2025-03-18", "PENDING", 2)]
     assert rows_of(live_report(second, TOP_DELIVERY_DATES)) == [("2025-03-18", 2)]
+
+
+def test_numbered_records_are_not_staged_again(spark, at_scale, warehouse, monkeypatch):
+    feed, staged, parquet = Feed(), [], DataFrameWriter.parquet
+    feed.customer(1)
+    feed.customer(2)
+
+    def noting_writes(writer, path):
+        parquet(writer, path)
+        staged.append(set(spark.read.parquet(path).columns))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_writes)
+    loaded = load_records(frame(spark, RECORD, as_records(feed, [1, 2])), warehouse.latest(), [CUSTOMERS])
+    assert sum({"msg_offset", "msg_value"} <= columns for columns in staged) == 2
+    assert_same_rows(loaded.table(DIM_CUSTOMER).select("customer_id", "opened_seq"), [(1, 1), (2, 2)])
